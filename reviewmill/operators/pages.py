@@ -1,0 +1,82 @@
+"""Meeting probes with the bounded pages of an index, which is the core of both neighbour searches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reviewmill.operators.arrow import as_numbers
+from reviewmill.operators.joins import lookup
+from reviewmill.workspace import materialize
+
+PROBES_PER_TILE = 20_000
+_PROBES_PER_CALL = 512
+
+
+def probe_pages(
+    members: DataFrame,
+    probes: DataFrame,
+    open_page: Callable[[pa.RecordBatch], Any],
+    search: Callable[[Any, pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``search`` for each probe against the members of the page that it names.
+
+    Both inputs have a ``page`` number; members have an id ``neighbour`` and probes an id ``query``.
+    ``open_page`` gets a page's members in the order of their ids, and ``search`` gets its result
+    with a batch of probes. Only one page is in a task's memory at a time, while probes stream
+    past it. A page with many probes is copied to several tasks, each with a share of them.
+    """
+    spark = probes.sparkSession
+    demand = probes.groupBy("page").agg(F.ceil(F.count("*") / PROBES_PER_TILE).alias("tiles"))
+    demand = materialize(demand)
+    copies = lookup(members, demand, "page", "tiles").withColumn(
+        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    )
+    shares = lookup(probes, demand, "page", "tiles").withColumn(
+        "tile", F.pmod(F.xxhash64("query"), F.col("tiles"))
+    )
+    both = copies.withColumn("is_probe", F.lit(False)).unionByName(
+        shares.withColumn("is_probe", F.lit(True)), allowMissingColumns=True
+    )
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    arranged = (
+        both.drop("tiles")
+        .repartition(tasks, "page", "tile")
+        .sortWithinPartitions("page", "tile", "is_probe", "neighbour")
+    )
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, page = None, [], None
+        for batch in batches:
+            hits = []
+            for tile, is_probe, run in _runs(batch):
+                if tile != current:
+                    current, held, page = tile, [], None
+                if not is_probe:
+                    held.append(run)
+                elif held:
+                    page = page or open_page(pa.concat_batches(held) if held[1:] else held[0])
+                    starts = range(0, run.num_rows, _PROBES_PER_CALL)
+                    hits += [search(page, run.slice(at, _PROBES_PER_CALL)) for at in starts]
+            if hits:
+                yield pa.concat_batches(hits)
+
+    return arranged.mapInArrow(scan, schema)
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[tuple[int, int], bool, pa.RecordBatch]]:
+    """The stretches of a sorted batch that belong to one tile and one side."""
+    marks = np.column_stack([as_numbers(batch[name]) for name in ("page", "tile", "is_probe")])
+    starts = [0, *(np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1).tolist()]
+    for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+        page, tile, is_probe = marks[start].tolist()
+        yield (page, tile), bool(is_probe), batch.slice(start, end - start)

@@ -26,14 +26,17 @@ def top_per_group(
     return rows.withColumn(rank, position).where(F.col(rank) <= count)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One whole row per key: the greatest by the columns ``by``, null lowest.
+def ranking_columns(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> list[str]:
+    """The columns that rank the rows of a key: ``by``, then all others in their table order.
 
-    The remaining columns break ties in their table order, so the choice never depends on the
-    order in which rows arrive.
+    Only equal rows tie, so a choice by this ranking never depends on the order of arrival.
     """
-    tie_breakers = [name for name in rows.columns if name not in (*keys, *by)]
-    order = [F.desc_nulls_last(name) for name in (*by, *tie_breakers)]
+    return [*by, *(name for name in rows.columns if name not in (*keys, *by))]
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """One whole row per key: the greatest by the ``ranking_columns``, null lowest."""
+    order = [F.desc_nulls_last(name) for name in ranking_columns(rows, keys, by)]
     return top_per_group(rows, keys, order, 1, "_recency").drop("_recency")
 
 

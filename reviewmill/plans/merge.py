@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions.times import instant
-from reviewmill.operators.ranking import latest_per_key
+from reviewmill.operators.ranking import latest_per_key, ranking_columns
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.workspace import output_folder
@@ -23,7 +23,7 @@ def merge_load(table: StoredTable, load: DataFrame, name: str) -> DataFrame:
     ``inserted`` a review, ``updated`` it or did not hold it (``kept``). A load with the same
     ``name`` is merged only once, and readers see the old table until the new one is complete.
     """
-    ranked = ["fetched_at", *(c for c in load.columns if c not in ("review_id", "fetched_at"))]
+    ranked = ranking_columns(load, ["review_id"], ["fetched_at"])
     arrived = latest_per_key(load, ["review_id"], ranked)
     if not table.folders():
         return table.replace(arrived.withColumn("outcome", F.lit("inserted")), name)

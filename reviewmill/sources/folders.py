@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,10 +18,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, location = _locate(spark, path)
+    return files.getFileStatus(location).isDirectory()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all."""
     files, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
         stream.write(text.encode())
