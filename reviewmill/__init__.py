@@ -6,5 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# Task functions travel with their own code, so executors need no copy of the package.
+# Task functions travel with their own code, so executors need no copy of the package. Broadcasts
+# do not, so they hold only arrays and built-in containers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

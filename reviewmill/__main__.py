@@ -39,7 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name in jobs.__all__:
         job = getattr(jobs, name)
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         _add_arguments(command, job)
         command.add_argument("--save-as", help="also write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")

@@ -45,12 +45,3 @@ def is_finite_vector(vector: Column | str, dimensions: int) -> Column:
 def has_direction(vector: Column | str, dimensions: int) -> Column:
     """Whether cosines with a vector are defined: it is finite and not all zeros."""
     return is_finite_vector(vector, dimensions) & F.exists(vector, lambda value: value != 0)
-
-
-def vector_mean(vector: str, dimensions: int, weight: str = "1") -> Column:
-    """Aggregate: the element-wise mean of a column of vectors, in double precision.
-
-    Plain sums, one per dimension, are combined before the shuffle however large a group is.
-    """
-    means = (f"sum(double({vector}[{at}]) * {weight}) / sum({weight})" for at in range(dimensions))
-    return F.expr(f"array({', '.join(means)})")

@@ -9,6 +9,7 @@ from reviewmill.embeddings.pretrained import (
 )
 from reviewmill.embeddings.training import (
     embed_unseen_words,
+    similar_trained_words,
     subword_embeddings,
     word_embeddings_cbow,
     word_embeddings_skipgram,
@@ -16,6 +17,7 @@ from reviewmill.embeddings.training import (
 from reviewmill.plans.audits import fact_key_coverage, release_review_summary, replay_daily_staging
 from reviewmill.plans.landing import (
     daily_delivery_check,
+    delivered_files,
     export_play_review_files,
     landing_file_audit,
     load_ios_details,
@@ -24,7 +26,7 @@ from reviewmill.plans.landing import (
     load_play_reviews,
 )
 from reviewmill.plans.merge import merge_fetched_reviews
-from reviewmill.plans.nightly import nightly_warehouse_run
+from reviewmill.plans.nightly import nightly_warehouse_run, warehouse_from_deliveries
 from reviewmill.plans.profiling import (
     rating_distribution,
     review_length_quantiles_approx,
@@ -77,6 +79,7 @@ from reviewmill.plans.topics import (
     topic_model_sweep,
     topic_model_train,
     topic_summary,
+    topic_tagging_sheet,
 )
 from reviewmill.plans.warehouse_jobs import (
     app_dimension,
@@ -92,6 +95,7 @@ from reviewmill.plans.warehouse_jobs import (
     mart_update_insight,
     mart_update_release,
     mart_year_reviews,
+    query_warehouse,
     review_dimension,
     review_fact,
     user_dimension,
@@ -120,6 +124,7 @@ __all__ = [
     "load_ios_details",
     "export_play_review_files",
     "landing_file_audit",
+    "delivered_files",
     "daily_delivery_check",
     "load_date_dimension",
     "load_time_dimension",
@@ -138,6 +143,8 @@ __all__ = [
     "review_fact",
     "app_info_fact",
     "nightly_warehouse_run",
+    "warehouse_from_deliveries",
+    "query_warehouse",
     "replay_daily_staging",
     "merge_fetched_reviews",
     "fact_key_coverage",
@@ -178,6 +185,7 @@ __all__ = [
     "cleaning_variant_comparison",
     "topic_model_train",
     "dominant_topics",
+    "topic_tagging_sheet",
     "topic_summary",
     "topic_model_sweep",
     "topic_coherence",
@@ -210,4 +218,5 @@ __all__ = [
     "stream_score_sentiment",
     "train_topic_baselines",
     "embed_unseen_words",
+    "similar_trained_words",
 ]

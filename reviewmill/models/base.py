@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import cached_property
 from typing import ClassVar, Self
 
 import numpy as np
@@ -32,12 +31,16 @@ class TrainingSet:
     rows: DataFrame
     key: str
     width: int
-    classes: int = 2
+    class_sizes: np.ndarray
 
-    @cached_property
-    def class_sizes(self) -> np.ndarray:
-        counts = (F.count_if(F.col("label") == label) for label in range(self.classes))
-        return np.array(self.rows.agg(*counts).first())
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, width: int, classes: int = 2) -> Self:
+        counts = (F.count_if(F.col("label") == label) for label in range(classes))
+        return cls(rows, key, width, np.array(rows.agg(*counts).first()))
+
+    @property
+    def classes(self) -> int:
+        return len(self.class_sizes)
 
     @property
     def size(self) -> int:

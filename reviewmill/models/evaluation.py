@@ -87,7 +87,8 @@ def write_evaluation(
     """Store the confusion counts and the class report under a name, and return the report."""
     spark, folder = predictions.sparkSession, f"{output_dir}/reports/{name}"
     counts = StoredTable(spark, f"{folder}/confusion").replace(confusion_counts(predictions, by))
-    return StoredTable(spark, f"{folder}/class_report").replace(class_report(counts, by))
+    report = StoredTable(spark, f"{folder}/class_report").replace(class_report(counts.read(), by))
+    return report.read()
 
 
 def headline_scores(report: DataFrame, by: Sequence[str]) -> DataFrame:

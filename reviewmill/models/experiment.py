@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property, reduce
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,20 +28,23 @@ class HoldoutExperiment:
     def __init__(self, documents: DataFrame, key: str, term_rule: str, classes: int = 2):
         self.spark = documents.sparkSession
         self.term_rule = term_rule
-        self.documents = materialize(
+        held_out = F.col("held_out")
+        documents = materialize(
             documents.select(key, "label", "terms", in_holdout(key).alias("held_out"))
         )
-        self.encoder = Tfidf.fit(self.documents.where(~F.col("held_out")))
-        encoded = materialize(self.encoder.encode(self.documents, key))
-        self.test = encoded.where("held_out").drop("held_out")
-        training = encoded.where(~F.col("held_out")).drop("held_out")
-        self.training = TrainingSet(training, key, self.encoder.width, classes)
-
-    @cached_property
+        of_class = (F.count_if(~held_out & (F.col("label") == label)) for label in range(classes))
+        self.test_size, *class_sizes = documents.agg(F.count_if(held_out), *of_class).first()
+        self.encoder = Tfidf.fit(documents.where(~held_out), sum(class_sizes))
+        encoded = materialize(self.encoder.encode(documents, key))
+        self.test = encoded.where(held_out).drop("held_out")
+        training = encoded.where(~held_out).drop("held_out")
+        self.training = TrainingSet(training, key, self.encoder.width, np.array(class_sizes))
+
+    @property
     def sizes(self) -> dict[str, int]:
         return {
             "train_rows": self.training.size,
-            "test_rows": self.test.count(),
+            "test_rows": self.test_size,
             "features": self.encoder.size,
         }
 
@@ -72,8 +76,8 @@ def compare(
         return experiment.score(model).select(F.lit(trial).alias(by), "label", "predicted")
 
     def sizes(trial: str):
-        counts = trials[trial][0].sizes.items()
-        return F.struct(F.lit(trial).alias(by), *(F.lit(n).cast("bigint").alias(c) for c, n in counts))
+        counts = (F.lit(n).cast("bigint").alias(name) for name, n in trials[trial][0].sizes.items())
+        return F.struct(F.lit(trial).alias(by), *counts)
 
     scored = reduce(DataFrame.unionByName, side_by_side(spark, predictions, trials))
     scores = headline_scores(write_evaluation(scored, output_dir, name, [by]), [by])
@@ -98,11 +102,12 @@ def fit_network(
     encoder = TokenIds.fit(documents.where(split == "train"), cap)
     encoded = materialize(encoder.encode(documents.where(split != "test"), key))
     training, validation = (
-        TrainingSet(encoded.where(split == name), key, encoder.size + 1, classes)
+        TrainingSet.of(encoded.where(split == name), key, encoder.size + 1, classes)
         for name in ("train", "valid")
     )
     vectors = vectors_for(encoder.vocabulary.select("term", "term_id"))
-    return TextModel(term_rule, encoder, NeuralClassifier.fit(training, validation, design, vectors))
+    classifier = NeuralClassifier.fit(training, validation, design, vectors)
+    return TextModel(term_rule, encoder, classifier)
 
 
 def evaluate_network(

@@ -1,19 +1,20 @@
 """Encoders, which turn a document's ``terms`` into the ``features`` that a model reads."""
 
-from __future__ import annotations
-
 import uuid
+from abc import ABC, abstractmethod
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Self
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reviewmill.functions.arrays import euclidean_length
-from reviewmill.operators.documents import explode_terms, regroup_terms
-from reviewmill.operators.joins import lookup
-from reviewmill.text import sequences
+from reviewmill.operators.arrow import as_numbers, as_ragged, as_ragged_lists
+from reviewmill.text.sequences import fit_word_index
+from reviewmill.text.term_ids import TermIds
 from reviewmill.text.tfidf import inverse_document_frequency
 from reviewmill.text.vocabulary import ranked_terms, term_statistics
 
@@ -22,29 +23,32 @@ SHARED_FEATURES = 1_000_000
 
 
 @dataclass(frozen=True, eq=False)
-class Encoder:
+class Encoder(ABC):
     """A stored vocabulary of ``size`` terms; models that share one have the same ``uid``."""
 
     vocabulary: DataFrame
     size: int
     uid: str = field(default_factory=lambda: uuid.uuid4().hex)
 
+    @abstractmethod
     def encode(self, documents: DataFrame, key: str) -> DataFrame:
         """Replace ``terms`` by ``features``; unknown terms are ignored."""
-        raise NotImplementedError
+
+    @cached_property
+    def _ids(self) -> TermIds:
+        return TermIds(self.vocabulary)
 
 
 class TokenIds(Encoder):
     """Features are the ids of a capped word index, in text order."""
 
     @classmethod
-    def fit(cls, documents: DataFrame, cap: int) -> TokenIds:
-        index = sequences.fit_word_index(documents, cap)
+    def fit(cls, documents: DataFrame, cap: int) -> Self:
+        index = fit_word_index(documents, cap)
         return cls(index, index.count())
 
     def encode(self, documents: DataFrame, key: str) -> DataFrame:
-        encoded = sequences.encode(documents, key, self.vocabulary)
-        return encoded.withColumnRenamed("token_ids", "features")
+        return self._ids.translate(documents, key).withColumnRenamed("term_ids", "features")
 
 
 class TermCounts(Encoder):
@@ -56,15 +60,14 @@ class TermCounts(Encoder):
     """
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> TermCounts:
+    def fit(cls, documents: DataFrame) -> Self:
         return cls.of(ranked_terms(term_statistics(documents), "doc_freq"))
 
     @classmethod
-    def of(cls, vocabulary: DataFrame) -> TermCounts:
+    def of(cls, vocabulary: DataFrame) -> Self:
         """The encoder for terms that are numbered from 0 in ``term_id``."""
         term_id = F.col("term_id")
-        shared = OWN_FEATURES + (term_id - OWN_FEATURES) % SHARED_FEATURES
-        feature = F.when(term_id < OWN_FEATURES, term_id).otherwise(shared)
+        feature = F.when(term_id < OWN_FEATURES, term_id).otherwise(_shared_feature(term_id))
         return cls(vocabulary.withColumn("feature", feature), vocabulary.count())
 
     @property
@@ -72,71 +75,51 @@ class TermCounts(Encoder):
         return max(1, min(self.size, OWN_FEATURES + SHARED_FEATURES))
 
     def encode(self, documents: DataFrame, key: str) -> DataFrame:
-        entry = F.struct("feature", self._term_weight().alias("weight")).alias("entry")
-        known = self.vocabulary.select("term", "doc_freq", entry)
-        found = lookup(explode_terms(documents, key), known, "term", "doc_freq")
-        listed = regroup_terms(found, key, F.sort_array(F.collect_list("entry")).alias("entries"))
-        sparse = listed.withColumn("runs", _runs(F.col("entries")))
-        sparse = sparse.withColumn("values", _run_totals(F.col("runs")))
-        values = self._scaled(F.col("values")).alias("values")
-        features = F.struct(F.col("runs.feature").alias("indices"), values)
-        return sparse.withColumn("features", features).drop("entries", "runs", "values")
+        width, idf = self.width, self._idf
+
+        @F.arrow_udf("indices array<int>, values array<double>")
+        def sparse_vectors(lists: pa.Array) -> pa.Array:
+            ids, lengths = as_ragged(lists)
+            features = np.where(ids < OWN_FEATURES, ids, _shared_feature(ids))
+            cells = np.repeat(np.arange(len(lengths)) * width, lengths) + features
+            cells, counts = np.unique(cells, return_counts=True)
+            rows, indices, values = cells // width, (cells % width).astype("i4"), counts * 1.0
+            if idf is not None:
+                values *= idf.value[indices]
+                values /= np.sqrt(np.bincount(rows, values * values))[rows]
+            parts = [as_ragged_lists(part, rows, len(lengths)) for part in (indices, values)]
+            return pa.StructArray.from_arrays(parts, ["indices", "values"])
 
-    def _term_weight(self) -> Column:
-        return F.lit(1.0)
+        translated = self._ids.translate(documents, key)
+        return translated.withColumn("features", sparse_vectors("term_ids")).drop("term_ids")
 
-    def _scaled(self, values: Column) -> Column:
-        return values
+    @cached_property
+    def _idf(self) -> Broadcast | None:
+        return None
 
 
 class Tfidf(TermCounts):
     """Features are counts times smoothed inverse document frequencies, scaled to unit length."""
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> Tfidf:
-        idf = inverse_document_frequency(documents.count())
+    def fit(cls, documents: DataFrame, count: int | None = None) -> Self:
+        """Fit to stored documents, whose ``count`` may be given if it is known."""
+        idf = inverse_document_frequency(documents.count() if count is None else count)
         return cls.of(ranked_terms(term_statistics(documents), "doc_freq").withColumn("idf", idf))
 
-    def _term_weight(self) -> Column:
-        return F.col("idf")
-
-    def _scaled(self, values: Column) -> Column:
-        # Inside a lambda, the length would be computed again for every value.
-        lengths = F.array_repeat(euclidean_length(values), F.size(values))
-        return F.zip_with(values, lengths, lambda value, length: value / length)
-
-
-def _runs(entries: Column) -> Column:
-    """The last of each run of sorted entries with one feature, with its position as ``end``."""
-    placed = F.transform(entries, lambda entry, at: entry.withField("end", at))
-    return F.filter(
-        placed, lambda entry, at: ~entry["feature"].eqNullSafe(F.get(entries, at + 1)["feature"])
-    )
+    @cached_property
+    def _idf(self) -> Broadcast:
+        """One weight per feature; a shared feature has that of its most widespread term."""
+        first_terms = self.vocabulary.where(F.col("term_id") < self.width)
+        weights = first_terms.select("term_id", "idf").toArrow().sort_by("term_id")["idf"]
+        return self.vocabulary.sparkSession.sparkContext.broadcast(as_numbers(weights))
 
 
-def _run_totals(runs: Column) -> Column:
-    def total(run: Column, at: Column) -> Column:
-        return run["weight"] * (run["end"] - F.coalesce(F.get(runs, at - 1)["end"], F.lit(-1)))
-
-    return F.transform(runs, total)
+def _shared_feature(term_ids):
+    return OWN_FEATURES + (term_ids - OWN_FEATURES) % SHARED_FEATURES
 
 
 def feature_entries(rows: DataFrame, *columns: str) -> DataFrame:
     """One row per entry of the sparse ``features``: ``feature``, ``value`` and ``columns``."""
     entries = F.inline(F.arrays_zip("features.indices", "features.values"))
     return rows.select(*columns, entries.alias("feature", "value"))
-
-
-def as_ml_vector(features: Column, width: int) -> Column:
-    """Sparse features as an MLlib vector.
-
-    No cast or function builds a sparse vector, but the JSON reader does, and it stays in the JVM.
-    """
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        features["indices"].alias("indices"),
-        features["values"].alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]

@@ -41,43 +41,45 @@ def dropout(
     return values * scale, lambda gradient, _: gradient * scale
 
 
-def lstm(
-    vectors: np.ndarray, lengths: np.ndarray, weights: Weights
-) -> tuple[np.ndarray, Backward]:
+def lstm(vectors: np.ndarray, lengths: np.ndarray, weights: Weights) -> tuple[np.ndarray, Backward]:
     """The last hidden state of each text (Hochreiter and Schmidhuber, 1997)."""
     recurrent = weights["lstm_recurrent"]
     units = len(recurrent)
-    drive, drive_backward = dense(vectors, weights, "lstm_input")
+    # Tokens are put in step order, longest text first, so that each step works on one slice.
+    texts = np.argsort(-lengths, kind="stable")
+    alive = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    steps = np.repeat(np.arange(len(alive)), alive)
+    order = starts_of(lengths)[texts][spans(np.zeros_like(alive), alive)] + steps
+    drive, drive_backward = dense(vectors[order], weights, "lstm_input")
+
     hidden, cell = np.zeros((2, len(lengths), units), vectors.dtype)
-    hidden_before = np.empty((len(vectors), units), vectors.dtype)
-    starts, steps = starts_of(lengths), []
-    for step in range(lengths.max()):
-        texts = np.flatnonzero(lengths > step)
-        at = starts[texts] + step
-        hidden_before[at], cell_before = hidden[texts], cell[texts]
-        total = (drive[at] + hidden[texts] @ recurrent).reshape(-1, 4, units).swapaxes(0, 1)
+    hidden_before, tape = np.empty((len(vectors), units), vectors.dtype), []
+    for start, count in zip(starts_of(alive).tolist(), alive.tolist()):
+        at = slice(start, start + count)
+        hidden_before[at], cell_before = hidden[:count], cell[:count]
+        total = (drive[at] + hidden[:count] @ recurrent).reshape(-1, 4, units).swapaxes(0, 1)
         (forget, admit, emit), proposal = 0.5 + 0.5 * np.tanh(0.5 * total[:3]), np.tanh(total[3])
-        cell[texts] = forget * cell_before + admit * proposal
-        squashed = np.tanh(cell[texts])
-        hidden[texts] = emit * squashed
-        steps.append((texts, at, cell_before, forget, admit, emit, proposal, squashed))
+        cell = forget * cell_before + admit * proposal
+        squashed = np.tanh(cell)
+        hidden[:count] = emit * squashed
+        tape.append((count, at, cell_before, forget, admit, emit, proposal, squashed))
 
     def backward(gradient: np.ndarray, gradients: Weights) -> np.ndarray:
-        d_hidden, d_cell, d_total = gradient.copy(), np.zeros_like(cell), np.empty_like(drive)
-        for texts, at, cell_before, forget, admit, emit, proposal, squashed in reversed(steps):
-            d_state = d_cell[texts] + d_hidden[texts] * emit * (1 - squashed**2)
+        d_hidden, d_cell, d_total = gradient[texts], np.zeros_like(hidden), np.empty_like(drive)
+        for count, at, cell_before, forget, admit, emit, proposal, squashed in reversed(tape):
+            d_state = d_cell[:count] + d_hidden[:count] * emit * (1 - squashed**2)
             d_gates = [
                 d_state * cell_before * forget * (1 - forget),
                 d_state * proposal * admit * (1 - admit),
-                d_hidden[texts] * squashed * emit * (1 - emit),
+                d_hidden[:count] * squashed * emit * (1 - emit),
                 d_state * admit * (1 - proposal**2),
             ]
-            d_total[at] = np.concatenate(d_gates, axis=1)
-            d_hidden[texts], d_cell[texts] = d_total[at] @ recurrent.T, d_state * forget
+            np.concatenate(d_gates, axis=1, out=d_total[at])
+            d_hidden[:count], d_cell[:count] = d_total[at] @ recurrent.T, d_state * forget
         gradients["lstm_recurrent"] = hidden_before.T @ d_total
-        return drive_backward(d_total, gradients)
+        return drive_backward(d_total, gradients)[np.argsort(order)]
 
-    return hidden, backward
+    return hidden[np.argsort(texts)], backward
 
 
 def pooled_convolutions(
@@ -89,7 +91,8 @@ def pooled_convolutions(
     owners = np.repeat(np.arange(len(lengths)), window_counts)
     offsets = spans(np.zeros_like(lengths), window_counts)[:, None] * stride + np.arange(widest)
     # A window that runs past the end of its text reads an added row of zeros.
-    taken = np.where(offsets < lengths[owners, None], starts_of(lengths)[owners, None] + offsets, -1)
+    inside = offsets < lengths[owners, None]
+    taken = np.where(inside, starts_of(lengths)[owners, None] + offsets, -1)
     padded = np.vstack([vectors, np.zeros_like(vectors[:1])])
     windows = padded[taken].reshape(len(taken), -1)
 

@@ -32,7 +32,7 @@ def minimise(
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
     for _ in range(max_iterations):
         direction = -_inverse_hessian_times(gradient, history, curvature)
-        slope = gradient @ direction
+        slope = _dot(gradient, direction)
         if -slope <= tolerance * max(value, 1.0):
             break
         step = 1.0
@@ -45,22 +45,27 @@ def minimise(
             if step < _SMALLEST_STEP:
                 return point
         move, change = step * direction, next_gradient - gradient
-        if move @ change > 0:
+        if _dot(move, change) > 0:
             history.append((move, change))
         point, value, gradient = point + move, next_value, next_gradient
     return point
 
 
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Unlike ``@``, this wakes no pool of threads, which costs far more than the product."""
+    return np.einsum("i,i", left, right)
+
+
 def _inverse_hessian_times(vector: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
     result = vector.copy()
     shares = []
     for move, change in reversed(history):
-        shares.append(move @ result / (move @ change))
+        shares.append(_dot(move, result) / _dot(move, change))
         result -= shares[-1] * change
     result /= curvature
     if history:
         move, change = history[-1]
-        result *= move @ change / (change @ (change / curvature))
+        result *= _dot(move, change) / _dot(change, change / curvature)
     for (move, change), share in zip(history, reversed(shares)):
-        result += (share - change @ result / (move @ change)) * move
+        result += (share - _dot(change, result) / _dot(move, change)) * move
     return result

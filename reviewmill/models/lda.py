@@ -1,23 +1,34 @@
-"""Topic models: MLlib's online latent Dirichlet allocation, kept together with its dictionary."""
+"""Topic models by latent Dirichlet allocation, each kept together with its dictionary.
 
-from __future__ import annotations
+In a pass, every task infers the topic mixtures of its documents and adds up how much of each term
+falls to each topic; the sums are the next topics. Any number of models share a pass, so a sweep
+reads the corpus no more often than one fit does. MLlib's estimator, which fits one model at a time
+and one document at a time, takes about ten times as long.
+"""
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewmill.functions.arrays import argmax, array_sum, in_order
+from reviewmill.models import mixtures
 from reviewmill.models.base import matrix_table
-from reviewmill.models.features import TermCounts, as_ml_vector
+from reviewmill.models.features import TermCounts
+from reviewmill.models.passes import TrainingShards
+from reviewmill.operators.arrow import as_lists, as_sparse
 from reviewmill.operators.ranking import top_per_group
 
 KEYWORDS = 10
+PASSES = 20
+
+_MIN_SHARD_ROWS = 1_000
 
 
 class Priors(NamedTuple):
@@ -40,93 +51,148 @@ class Priors(NamedTuple):
         return cls([weight / sum(weights) for weight in weights], 1 / topics)
 
 
-def count_vectors(encoded: DataFrame, dictionary: TermCounts) -> DataFrame:
-    """The documents that have a known term, in the form that fitting and the bound take."""
-    known = encoded.where(F.size("features.indices") > 0)
-    return known.select(as_ml_vector(F.col("features"), dictionary.width).alias("_counts"))
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TopicModel:
-    """A fitted model. It is only ever applied through its own dictionary, so ids always match."""
-
-    dictionary: TermCounts
-    lda: LocalLDAModel
+    """A fitted model. It is only ever applied through its own dictionary, so ids always match.
 
-    @classmethod
-    def fit(
-        cls,
-        vectors: DataFrame,
-        dictionary: TermCounts,
-        priors: Priors,
-        passes: int = 20,
-        seed: int = 42,
-    ) -> Self:
-        """Fit to stored ``count_vectors``, with one update of the topics per pass."""
-        if vectors.isEmpty():
-            passes = 0
-            nothing = F.struct(F.lit([0]).alias("indices"), F.lit([0.0]).alias("values"))
-            blank = as_ml_vector(nothing, dictionary.width).alias("_counts")
-            vectors = vectors.sparkSession.range(1).select(blank)
-        learner = LDA(
-            featuresCol="_counts",
-            topicDistributionCol="_shares",
-            k=len(priors.topics),
-            docConcentration=priors.topics,
-            topicConcentration=priors.word,
-            optimizeDocConcentration=False,
-            maxIter=passes,
-            subsamplingRate=1.0,
-            # Every update sees a whole corpus, so old estimates can be forgotten quickly.
-            learningOffset=1.0,
-            learningDecay=0.15,
-            seed=seed,
-        )
-        return cls(dictionary, learner.fit(vectors))
+    ``weights`` has a row per topic with the pseudo-count of each feature. ``word_bound`` is the
+    variational bound on the log likelihood of the training corpus, per term.
+    """
 
-    @property
-    def topics(self) -> int:
-        return self.lda.getK()
+    dictionary: TermCounts
+    priors: Priors
+    weights: np.ndarray
+    word_bound: float | None
 
     def term_weights(self) -> DataFrame:
         """Per ``topic`` and ``term``: its pseudo-count ``weight`` and share ``probability``."""
-        vocabulary = self.dictionary.vocabulary
-        matrix = np.ascontiguousarray(self.lda.topicsMatrix().toArray())
-        weights = matrix_table(vocabulary.sparkSession, matrix)
-        per_topic = vocabulary.join(weights, F.col("feature") == F.col("row")).select(
-            F.posexplode("values").alias("topic", "weight"), "term", "occurrences"
-        )
-        total = F.lit(matrix.sum(axis=0).tolist())[F.col("topic")]
-        return per_topic.select(
-            "topic", "term", "occurrences", "weight", (F.col("weight") / total).alias("probability")
-        )
+        total = F.lit(self.weights.sum(axis=1).tolist())[F.col("topic")]
+        listed = _term_weights(self.dictionary, self.weights)
+        return listed.withColumn("probability", F.col("weight") / total)
 
     def top_terms(self, count: int = KEYWORDS) -> list[list[str]]:
         """Each topic's heaviest terms, heaviest first; ties go to the smaller term."""
-        order = [F.desc("weight"), "term"]
-        best = top_per_group(self.term_weights(), ["topic"], order, count, "rank")
-        lists = dict(best.groupBy("topic").agg(in_order("rank", "term")).collect())
-        return [lists.get(topic, []) for topic in range(self.topics)]
-
-    def word_bound(self, vectors: DataFrame) -> float | None:
-        """The variational bound on the log likelihood of the training corpus, per term."""
-        terms = self.dictionary.vocabulary.agg(F.sum("occurrences")).first()[0]
-        return self.lda.logLikelihood(vectors) / terms if terms else None
+        return top_terms([self], count)[0]
 
     def assign(self, documents: DataFrame, key: str) -> DataFrame:
         """Replace ``terms`` by the number of ``known_terms`` and the document's topic mixture.
 
         ``dominant_topic`` is the greatest of the ``topic_shares`` and ``contribution`` its share.
+        A document without known terms gets the shares of the prior.
         """
-        encoded = self.dictionary.encode(documents, key)
-        counts = as_ml_vector(F.col("features"), self.dictionary.width)
-        inferred = self.lda.transform(encoded.withColumn("_counts", counts))
-        even = F.lit([1 / self.topics] * self.topics)
-        shares = F.when(F.col("known_terms") > 0, vector_to_array(F.col("_shares"))).otherwise(even)
+        _, term_odds, prior = _for_inference(self.priors, self.weights)
+        odds = documents.sparkSession.sparkContext.broadcast(term_odds)
+
+        @F.arrow_udf("array<double>")
+        def topic_shares(features: pa.Array) -> pa.Array:
+            counts = np.empty((len(features), len(prior)))
+            for block in mixtures.blocks(as_sparse(features)):
+                counts[block.rows] = mixtures.infer(block, odds.value, prior).T
+            return as_lists(counts / counts.sum(axis=1, keepdims=True))
+
         return (
-            inferred.withColumn("known_terms", array_sum("features.values").cast("int"))
-            .withColumn("topic_shares", shares)
+            self.dictionary.encode(documents, key)
+            .withColumn("known_terms", array_sum("features.values").cast("int"))
+            .withColumn("topic_shares", topic_shares("features"))
             .withColumn("dominant_topic", argmax("topic_shares"))
             .withColumn("contribution", F.round(F.array_max("topic_shares"), 4))
-            .drop("features", "_counts", "_shares")
+            .drop("features")
         )
+
+
+def top_terms(models: Sequence[TopicModel], count: int = KEYWORDS) -> list[list[list[str]]]:
+    """The heaviest terms of every topic of models that share one dictionary."""
+    weights = _term_weights(models[0].dictionary, np.vstack([model.weights for model in models]))
+    best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], count, "rank")
+    lists = dict(best.groupBy("topic").agg(in_order("rank", "term")).collect())
+    ends = np.cumsum([len(model.weights) for model in models]).tolist()
+    return [[lists.get(topic, []) for topic in range(*span)] for span in zip([0, *ends], ends)]
+
+
+def _term_weights(dictionary: TermCounts, weights: np.ndarray) -> DataFrame:
+    by_feature = matrix_table(dictionary.vocabulary.sparkSession, weights.T)
+    return (
+        dictionary.vocabulary.join(by_feature, F.col("feature") == F.col("row"))
+        .select("term", "occurrences", F.posexplode("values").alias("topic", "weight"))
+        .select("topic", "term", "occurrences", "weight")
+    )
+
+
+def fit_topic_models(
+    bags: DataFrame,
+    dictionary: TermCounts,
+    settings: Sequence[Priors],
+    passes: int = PASSES,
+    starts: int = 1,
+    seed: int = 42,
+) -> list[TopicModel]:
+    """Fit one model for each of the ``settings`` to the stored ``features`` of a corpus.
+
+    An unlucky start merges two themes for good. With several ``starts``, they compete for the
+    first third of the passes, and only the one with the best bound goes on.
+    """
+    random = np.random.default_rng(seed)
+    trials = [
+        (priors, 1 + random.exponential(size=(len(priors.topics), dictionary.width)))
+        for priors in settings
+        for _ in range(starts)
+    ]
+    with TrainingShards(bags.select("features"), bags.count(), _MIN_SHARD_ROWS) as shards:
+        for done in range(1, passes + 1):
+            trials = _improved(shards, trials)
+            if starts > 1 and done == math.ceil(passes / 3):
+                winners = _bounds(shards, trials).reshape(-1, starts).argmax(axis=1)
+                trials = [trials[at * starts + start] for at, start in enumerate(winners)]
+        bounds = _bounds(shards, trials).tolist()
+
+    terms = dictionary.vocabulary.agg(F.sum("occurrences")).first()[0]
+    return [
+        TopicModel(dictionary, priors, weights, bound / terms if terms else None)
+        for (priors, weights), bound in zip(trials, bounds)
+    ]
+
+
+_Trial = tuple[Priors, np.ndarray]
+
+
+def _for_inference(priors: Priors, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The terms' expected log probabilities, their odds, and the topic prior as a column."""
+    logs = mixtures.expected_logs(weights, axis=1)
+    return logs, mixtures.odds(logs), np.array(priors.topics)[:, None]
+
+
+def _improved(shards: TrainingShards, trials: list[_Trial]) -> list[_Trial]:
+    models = [(odds, prior) for _, odds, prior in starmap(_for_inference, trials)]
+    ends = np.cumsum([weights.size for _, weights in trials]).tolist()
+    sums = shards.total(_topic_counts, models, ends[-1])
+    return [
+        (priors, priors.word + counts.reshape(weights.shape))
+        for (priors, weights), counts in zip(trials, np.split(sums, ends))
+    ]
+
+
+def _bounds(shards: TrainingShards, trials: list[_Trial]) -> np.ndarray:
+    models = list(starmap(_for_inference, trials))
+    of_topics = [mixtures.divergence(weights, priors.word, axis=1) for priors, weights in trials]
+    return shards.total(_document_bounds, models, len(models)) - of_topics
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[mixtures.Block]:
+    for batch in batches:
+        yield from mixtures.blocks(as_sparse(batch["features"]))
+
+
+def _topic_counts(batches: Iterator[pa.RecordBatch], models: list[tuple]) -> np.ndarray:
+    totals = [np.zeros(odds.shape) for odds, _ in models]
+    for block in _blocks(batches):
+        for total, model in zip(totals, models):
+            for topic, counts in zip(total, mixtures.expected_counts(block, *model)):
+                np.add.at(topic, block.terms.ravel(), counts.ravel().astype(np.float64))
+    return np.concatenate(totals, axis=None)
+
+
+def _document_bounds(batches: Iterator[pa.RecordBatch], models: list[tuple]) -> np.ndarray:
+    totals = np.zeros(len(models))
+    for block in _blocks(batches):
+        totals += [mixtures.document_bound(block, *model) for model in models]
+    return totals

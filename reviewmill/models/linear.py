@@ -32,7 +32,7 @@ Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
-_MIN_SHARD_ROWS = 10_000
+_MIN_SHARD_ROWS = 20_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -199,19 +199,28 @@ def _loss_and_gradient(
 def _fit_penalised(training: TrainingSet, loss: Loss, outputs: int, bend: float) -> np.ndarray:
     """Minimise a summed loss plus half the squared weights, with one Spark pass per step.
 
-    ``bend`` is a typical second derivative of the loss; it only affects the number of steps.
+    ``bend`` is a typical second derivative of the loss. The search runs as if the features were
+    centred, which frees the intercepts from the weights. Both only affect the number of steps.
     """
-    squares = np.vstack([_per_feature(training, F.sum(F.col("value") ** 2)), [[training.size]]])
-    curvature = np.repeat(1 + bend * squares, outputs, axis=1)
+    sums, squares = _per_feature(training, F.sum("value"), F.sum(F.col("value") ** 2)).T
+    means = sums / max(training.size, 1)
+    spreads = np.append(squares - sums * means, training.size)
+    curvature = np.repeat(1 + bend * spreads, outputs)
     kernel = partial(_loss_and_gradient, loss)
     examples = training.rows.select("label", "features")
 
+    def weights_at(point: np.ndarray) -> np.ndarray:
+        weights = point.reshape(-1, outputs).copy()
+        weights[-1] -= np.einsum("f,fo", means, weights[:-1])
+        return weights
+
     with TrainingShards(examples, training.size, _MIN_SHARD_ROWS) as shards:
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            sums = shards.total(kernel, point.reshape(curvature.shape), point.size + 1)
-            penalised = np.append(point[:-outputs], np.zeros(outputs))
-            return sums[-1] + penalised @ penalised / 2, sums[:-1] + penalised
+            weights = weights_at(point)
+            totals = shards.total(kernel, weights, weights.size + 1)
+            gradient = totals[:-1].reshape(weights.shape)
+            gradient[:-1] += weights[:-1] - np.outer(means, gradient[-1])
+            return totals[-1] + (weights[:-1] ** 2).sum() / 2, gradient.ravel()
 
-        best = lbfgs.minimise(objective, curvature.ravel(), MAX_ITERATIONS, TOLERANCE)
-    return best.reshape(curvature.shape)
+        return weights_at(lbfgs.minimise(objective, curvature, MAX_ITERATIONS, TOLERANCE))

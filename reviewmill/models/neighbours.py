@@ -8,24 +8,17 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.functions.arrays import in_order
 from reviewmill.models.base import Classifier, TrainingSet, with_class_probabilities
-from reviewmill.operators.joins import lookup
 from reviewmill.operators.ranking import top_per_group
-from reviewmill.operators.sparse_search import nearest_sparse
+from reviewmill.operators.sparse_search import fingerprint, with_nearest
 from reviewmill.workspace import materialize
 
 
-def _fingerprint() -> Column:
-    return F.unhex(F.md5(F.col("features").cast("string")))
-
-
 @dataclass(frozen=True, eq=False)
 class NearestNeighbours(Classifier):
     """Lists the keys of the ``count`` best training rows by dot product as ``neighbours``.
 
-    Copies cost nothing: of training rows with equal features only ``count`` can ever be listed,
-    and rows to score are searched once per distinct vector, so equal texts get equal answers.
+    Copies cost nothing: of training rows with equal features only ``count`` can ever be listed.
     """
 
     examples: DataFrame
@@ -34,30 +27,21 @@ class NearestNeighbours(Classifier):
 
     @classmethod
     def fit(cls, training: TrainingSet, count: int = 5) -> Self:
-        rows = training.rows.withColumn("_vector", _fingerprint())
+        rows = training.rows.withColumn("_vector", fingerprint("features"))
         listable = top_per_group(rows, ["_vector"], [training.key], count, "_copy")
         neighbour = F.struct(F.col(training.key).alias("key"), "label").alias("neighbour")
         return cls(materialize(listable.select(neighbour, "features")), count, training.classes)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        rows = materialize(rows.withColumn("query", _fingerprint()))
-        distinct = top_per_group(rows.select("query", "features"), ["query"], ["query"], 1, "_copy")
-        hits = nearest_sparse(materialize(distinct), self.examples, self.count)
-        best_first = in_order(-F.col("similarity"), "neighbour").alias("_found")
-        found = lookup(rows, materialize(hits.groupBy("query").agg(best_first)), "query")
-
-        # Where too few share a word with the text, all others tie at zero and any of them will do.
-        some = self.examples.select("neighbour").orderBy("neighbour").limit(self.count)
-        fillers = some.agg(F.sort_array(F.collect_list("neighbour"))).scalar()
-        nearest = F.slice(F.array_union(F.coalesce("_found", fillers), fillers), 1, self.count)
-        listed = found.withColumn("_found", nearest).withColumn("neighbours", F.col("_found.key"))
+        found = with_nearest(rows, self.examples, self.count)
+        listed = found.withColumn("neighbours", F.col("nearest.key"))
 
         def share(label: int) -> Column:
-            votes = F.size(F.filter("_found.label", lambda vote: vote == label))
-            return votes / F.greatest(F.size("_found"), F.lit(1))
+            votes = F.size(F.filter("nearest.label", lambda vote: vote == label))
+            return votes / F.greatest(F.size("nearest"), F.lit(1))
 
         shares = F.array(*map(share, range(self.classes)))
-        return with_class_probabilities(listed, shares, self.classes).drop("query", "_found")
+        return with_class_probabilities(listed, shares, self.classes).drop("nearest")
 
     def save(self, spark: SparkSession, path: str) -> dict:
         self.examples.write.parquet(path)

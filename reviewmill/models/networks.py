@@ -1,8 +1,9 @@
 """Recurrent and convolutional text classifiers, trained data-parallel on Spark.
 
-In each epoch every shard improves the broadcast weights on its own rows with Adam, and the results
-are averaged (McDonald et al., 2010). A second pass measures the validation loss for early
-stopping. The cap of the word index bounds the size of the weights.
+Every shard improves the broadcast weights on its own rows with Adam, and the results are averaged
+(McDonald et al., 2010). Large shards take an epoch in several parts, so that their weights do not
+drift far apart. After each epoch a pass measures the validation loss for early stopping. The cap of
+the word index bounds the size of the weights.
 """
 
 import math
@@ -32,6 +33,8 @@ from reviewmill.operators.arrow import as_lists, as_matrix, as_numbers, as_ragge
 from reviewmill.text.sequences import PADDING_ID
 
 _MIN_SHARD_ROWS = 2_000
+_ROWS_BETWEEN_AVERAGES = 100_000
+_MAX_EPOCH_PARTS = 200
 _SCORING_ROWS = 256
 _SAVED_ROW_LENGTH = 1_024
 
@@ -84,7 +87,7 @@ class Network:
     def unpack(self, flat: np.ndarray) -> Weights:
         """The weight matrices, as views of the flat array."""
         parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self.shapes.values()]))
-        return {name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)}
+        return {name: part.reshape(self.shapes[name]) for name, part in zip(self.shapes, parts)}
 
     def initial_weights(self, random: np.random.Generator) -> np.ndarray:
         """Glorot's uniform start, with zero embeddings and open forget gates."""
@@ -109,7 +112,8 @@ class Network:
             return layer[0]
 
         ids, lengths = as_ragged(texts)
-        values = through(layers.dropout(weights["embedding"][ids], design.embedding_dropout, random))
+        values = weights["embedding"][ids]
+        values = through(layers.dropout(values, design.embedding_dropout, random))
         if design.lstm_units:
             values = through(layers.lstm(values, lengths, weights))
         else:
@@ -136,10 +140,9 @@ class Network:
         return gradients, ids
 
     def probabilities(self, flat: np.ndarray, texts: pa.Array) -> np.ndarray:
-        weights = self.unpack(flat)
-        starts = range(0, len(texts), _SCORING_ROWS)
-        parts = [self.forward(weights, texts.slice(at, _SCORING_ROWS))[0] for at in starts]
-        shares = np.concatenate(parts).astype(np.float64)
+        weights, shares = self.unpack(flat), np.empty((len(texts), self.classes))
+        for rows in _by_length(texts, np.arange(len(texts)), _SCORING_ROWS):
+            shares[rows] = self.forward(weights, texts.take(rows))[0]
         return shares / shares.sum(axis=1, keepdims=True)
 
 
@@ -173,9 +176,13 @@ class NeuralClassifier(Classifier):
 
         best, best_epoch, history = weights, 0, []
         with _shards(training) as learning, _shards(validation) as checking:
+            shard_rows = training.size / learning.count
+            parts = min(math.ceil(shard_rows / _ROWS_BETWEEN_AVERAGES), _MAX_EPOCH_PARTS)
             for epoch in range(design.max_epochs if training.size else 0):
-                improve = partial(_train_shard, network, training.size, (seed, epoch))
-                weights = learning.total(improve, weights, network.size, np.float32)
+                for part in range(parts):
+                    improve = partial(_train_shard, network, (seed, epoch, part))
+                    sums = learning.total(improve, weights, network.size + 1, "f4", (part, parts))
+                    weights = sums[:-1] / sums[-1] if sums[-1] else weights
                 (loss,) = checking.total(partial(_summed_loss, network), weights, 1)
                 history.append(float(loss) / max(validation.size, 1))
                 if history[-1] <= min(history):
@@ -214,31 +221,43 @@ def _shards(examples: TrainingSet) -> TrainingShards:
     return TrainingShards(rows, examples.size, _MIN_SHARD_ROWS)
 
 
+def _by_length(texts: pa.Array, rows: np.ndarray, size: int) -> list[np.ndarray]:
+    """The rows in groups of texts of similar length, so that no short text waits for a long one."""
+    ordered = rows[np.argsort(as_numbers(texts.value_lengths())[rows], kind="stable")]
+    return np.split(ordered, range(size, len(rows), size))
+
+
+def _mini_batches(
+    batch: pa.RecordBatch, design: Design, random: np.random.Generator
+) -> Iterator[pa.RecordBatch]:
+    shuffled, size = random.permutation(batch.num_rows), design.batch_rows
+    if design.lstm_units:
+        groups = _by_length(batch["features"], shuffled, size)
+        random.shuffle(groups)
+    else:
+        groups = np.split(shuffled, range(size, batch.num_rows, size))
+    return map(batch.take, groups)
+
+
 def _train_shard(
-    network: Network,
-    all_rows: int,
-    seed: tuple[int, int],
-    batches: Iterator[pa.RecordBatch],
-    start: np.ndarray,
+    network: Network, seed: tuple[int, ...], batches: Iterator[pa.RecordBatch], start: np.ndarray
 ) -> np.ndarray:
-    """One epoch of Adam on a shard; the result is weighted by the shard's share of all rows."""
+    """Adam over a shard's rows; returns the weights times the number of rows, then that number."""
     random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
     flat, design = start.copy(), network.design
     weights, means, squares = map(network.unpack, (flat, np.zeros_like(flat), np.zeros_like(flat)))
-    rows_seen = step = 0
-    for batch in batches:
-        shuffled = batch.take(random.permutation(batch.num_rows))
-        rows_seen += batch.num_rows
-        for at in range(0, batch.num_rows, design.batch_rows):
-            step += 1
-            rate = design.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-            gradients, ids = network.gradients(weights, shuffled.slice(at, design.batch_rows), random)
-            for name, gradient in gradients.items():
-                rows = ids if name == "embedding" else slice(None)
-                means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
-                squares[name][rows] = square = 0.999 * squares[name][rows] + 0.001 * gradient**2
-                weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
-    return flat * (rows_seen / all_rows)
+    rows_seen = 0
+    steps = (examples for batch in batches for examples in _mini_batches(batch, design, random))
+    for step, examples in enumerate(steps, 1):
+        rows_seen += examples.num_rows
+        rate = design.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+        gradients, ids = network.gradients(weights, examples, random)
+        for name, gradient in gradients.items():
+            rows = ids if name == "embedding" else slice(None)
+            means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
+            squares[name][rows] = square = 0.999 * squares[name][rows] + 0.001 * gradient**2
+            weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
+    return np.append(flat, np.float32(1)) * rows_seen
 
 
 def _summed_loss(

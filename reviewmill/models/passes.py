@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 Kernel = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
 
+_PACKED = "number int, batch binary"
 _PIECES = "piece int, numbers binary"
 _PIECE_LENGTH = 4_096
 _DIRECT_COLLECT_BYTES = 16 << 20
@@ -29,7 +30,7 @@ class TrainingShards:
         self._context = rows.sparkSession.sparkContext
         wanted = max(1, math.ceil(row_count / min_shard_rows))
         self.count = min(wanted, self._context.defaultParallelism)
-        self._batches = rows.repartition(self.count).mapInArrow(_pack, "batch binary").persist()
+        self._batches = rows.repartition(self.count).mapInArrow(_pack, _PACKED).persist()
 
     def __enter__(self) -> TrainingShards:
         return self
@@ -37,11 +38,19 @@ class TrainingShards:
     def __exit__(self, *_) -> None:
         self._batches.unpersist()
 
-    def total(self, kernel: Kernel, model: Any, size: int, dtype: type = np.float64) -> np.ndarray:
+    def total(
+        self,
+        kernel: Kernel,
+        model: Any,
+        size: int,
+        dtype: str = "f8",
+        part: tuple[int, int] = (0, 1),
+    ) -> np.ndarray:
         """The sum over all shards of ``kernel(batches, model)``, an array of ``size`` numbers.
 
         ``model`` is broadcast, so the caller must bound its size. When the shards' arrays together
         are large, they are added up piece by piece in a shuffle and only one sum is collected.
+        ``part=(i, n)`` takes every n-th batch of each shard, starting from the i-th.
         """
         shared = self._context.broadcast(model)
 
@@ -53,7 +62,9 @@ class TrainingShards:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _piece_batch(_sum_pieces(batches, dtype))
 
-        pieces = self._batches.mapInArrow(run_shard, _PIECES)
+        first, step = part
+        chosen = self._batches.where(F.col("number") % step == first) if step > 1 else self._batches
+        pieces = chosen.mapInArrow(run_shard, _PIECES)
         if (self.count - 1) * size * np.dtype(dtype).itemsize > _DIRECT_COLLECT_BYTES:
             pieces = pieces.repartition(self.count, F.col("piece")).mapInArrow(add_up, _PIECES)
         try:
@@ -67,11 +78,12 @@ class TrainingShards:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for number, batch in enumerate(batches):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, batch.schema) as stream:
             stream.write_batch(batch)
-        yield pa.record_batch({"batch": [sink.getvalue().to_pybytes()]})
+        packed = sink.getvalue().to_pybytes()
+        yield pa.record_batch({"number": pa.array([number], pa.int32()), "batch": [packed]})
 
 
 def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +97,7 @@ def _piece_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.record_batch({"piece": pa.array(list(pieces), pa.int32()), "numbers": numbers})
 
 
-def _sum_pieces(batches: Iterator[pa.RecordBatch], dtype: type) -> dict[int, np.ndarray]:
+def _sum_pieces(batches: Iterator[pa.RecordBatch], dtype: str) -> dict[int, np.ndarray]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for start, cell in zip(batch["piece"].to_pylist(), batch["numbers"]):

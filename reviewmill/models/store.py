@@ -12,12 +12,11 @@ import re
 import threading
 import uuid
 
-from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import SparkSession
 
-from reviewmill.models.base import TextModel
+from reviewmill.models.base import TextModel, matrix_table, read_matrix
 from reviewmill.models.features import Encoder, TermCounts, Tfidf, TokenIds
-from reviewmill.models.lda import TopicModel
+from reviewmill.models.lda import Priors, TopicModel
 from reviewmill.models.linear import LinearSvm, LogisticRegression, NaiveBayes, NearestCentroid
 from reviewmill.models.neighbours import NearestNeighbours
 from reviewmill.models.networks import NeuralClassifier
@@ -90,14 +89,20 @@ class ModelStore:
 
     def save_topics(self, name: str, model: TopicModel, **scores: float | None) -> int:
         parameters = self.new_parameter_folder(name)
-        model.lda.write().session(self.spark).save(f"{self.root}/{parameters}")
-        encoder = self._save_encoder(model.dictionary)
-        return self.record(name, {"encoder": encoder, "parameters": parameters, **scores})
+        matrix_table(self.spark, model.weights.T).write.parquet(f"{self.root}/{parameters}")
+        description = {
+            "encoder": self._save_encoder(model.dictionary),
+            "parameters": parameters,
+            "priors": model.priors._asdict(),
+            "word_bound": model.word_bound,
+        }
+        return self.record(name, description | scores)
 
     def load_topics(self, name: str, version: int | None = None) -> TopicModel:
         saved = self.describe(name, version)
-        lda = LocalLDAModel.read().session(self.spark).load(f"{self.root}/{saved['parameters']}")
-        return TopicModel(self._load_encoder(saved["encoder"]), lda)
+        weights = read_matrix(self.spark, f"{self.root}/{saved['parameters']}").T.copy()
+        dictionary = self._load_encoder(saved["encoder"])
+        return TopicModel(dictionary, Priors(**saved["priors"]), weights, saved["word_bound"])
 
     @staticmethod
     def new_parameter_folder(name: str) -> str:

@@ -14,13 +14,19 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmill.models.base import Classifier, TrainingSet, with_class_probabilities
-from reviewmill.models.features import as_ml_vector, feature_entries
+from reviewmill.models.features import feature_entries
 
-_COLUMNS = {
+_SETTINGS = {
+    # MLlib puts thresholds at quantiles that include the zeros. A word is absent from nearly all
+    # texts, so further bins would only cut off its few smallest values, at a multiple of the cost.
+    "maxBins": 4,
+    "cacheNodeIds": True,
     "featuresCol": "_screened",
     "probabilityCol": "_shares",
     "rawPredictionCol": "",
@@ -28,6 +34,21 @@ _COLUMNS = {
 }
 
 
+def as_ml_vector(features: Column, width: int) -> Column:
+    """Sparse features as an MLlib vector.
+
+    No cast or function builds a sparse vector, but the JSON reader does, and it stays in the JVM.
+    """
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(width).alias("size"),
+        features["indices"].alias("indices"),
+        features["values"].alias("values"),
+    )
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
+
+
 def most_telling_features(training: TrainingSet, count: int) -> list[int]:
     """The features whose presence splits the training rows into the purest two groups."""
     labels = range(training.classes)
@@ -89,7 +110,7 @@ class DecisionTree(TreeClassifier):
 
     @classmethod
     def fit(cls, training: TrainingSet, depth: int = 30, features: int = 1_000) -> Self:
-        learner = DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=0, **_COLUMNS)
+        learner = DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=0, **_SETTINGS)
         return cls._grow(training, learner, features)
 
 
@@ -100,5 +121,5 @@ class RandomForest(TreeClassifier):
     def fit(
         cls, training: TrainingSet, trees: int = 100, depth: int = 12, features: int = 500
     ) -> Self:
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0, **_COLUMNS)
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0, **_SETTINGS)
         return cls._grow(training, learner, features)

@@ -34,6 +34,12 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def as_ragged_lists(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> pa.Array:
+    """A column of ``count`` lists, from values and the ascending numbers of their lists."""
+    offsets = np.searchsorted(owners, np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
@@ -43,13 +49,19 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - starts_of(lengths), lengths) + np.arange(lengths.sum())
 
 
+def sum_runs(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows. Adding all runs of one length at once beats ``reduceat``."""
+    starts, sums = starts_of(lengths), np.empty((len(lengths), rows.shape[1]), rows.dtype)
+    for length in np.unique(lengths):
+        runs = np.flatnonzero(lengths == length)
+        sums[runs] = rows[np.arange(length)[:, None] + starts[runs]].sum(axis=0)
+    return sums
+
+
 def sum_by_id(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids and, for each, the sum of its rows."""
-    distinct, slots = np.unique(ids, return_inverse=True)
-    width = rows.shape[1]
-    cells = (slots[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, rows.ravel(), len(distinct) * width)
-    return distinct, sums.reshape(-1, width).astype(rows.dtype)
+    distinct, lengths = np.unique(ids, return_counts=True)
+    return distinct, sum_runs(rows[np.argsort(ids, kind="stable")], lengths)
 
 
 class SparseRows(NamedTuple):

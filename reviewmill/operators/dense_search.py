@@ -4,7 +4,8 @@ Vectors are grouped into cells around k-means centres. Each vector first searche
 which gives it a floor: its k-th best similarity so far. By the triangle inequality on angles, a
 cell whose rim is further away than that holds nothing better, so probing all other cells gives
 the exact answer. The approximate search probes only the nearest of them, and measures on a sample
-how many that must be for the wanted recall.
+how many that must be for the wanted recall. An exact search among vectors that are small enough to
+broadcast needs no cells.
 """
 
 import math
@@ -21,16 +22,19 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.arrays import euclidean_length
 from reviewmill.operators.arrow import as_matrix, as_numbers
+from reviewmill.operators.joins import can_broadcast
 from reviewmill.operators.pages import probe_pages
 from reviewmill.operators.ranking import top_per_group
+from reviewmill.sources.tables import spread
 from reviewmill.workspace import materialize
 
 CELL_SIZE = 512
 MAX_CELLS = 16_384
 CALIBRATION_QUERIES = 256
 
+_RESULT = ("query", "rank", "neighbour", "similarity")
 _SAMPLE_PER_CELL = 64
-_ROWS_PER_PRODUCT = 512
+_ROWS_PER_PRODUCT = 256
 _MARGIN = 1e-8
 
 
@@ -49,14 +53,18 @@ def nearest_vectors(
     """
     vectors = materialize(vectors.select("id", "vector"))
     # Of equal vectors, only those with the smallest ids can ever be listed.
-    listable = top_per_group(vectors, ["vector"], ["id"], count + 1, "copy")
-    index = _CellIndex(materialize(listable.select("id", "vector")), count, cell_size)
+    copies = top_per_group(vectors, ["vector"], ["id"], count + 1, "copy")
+    listable = materialize(copies.select("id", "vector"))
     similarity = F.col("similarity") if decimals is None else F.round("similarity", decimals)
 
     def best(hits: DataFrame) -> DataFrame:
         return top_per_group(hits, ["query"], [similarity.desc(), "neighbour"], count, "rank")
 
     queries = vectors.withColumnRenamed("id", "query")
+    if recall is None and can_broadcast(listable):
+        return best(_search_in_task(spread(queries), listable, count)).select(*_RESULT)
+
+    index = _CellIndex(listable, count, cell_size)
     at_home = queries.withColumns({"cell": index.home_cell("vector"), "floor": F.lit(-1.0)})
     first = materialize(best(index.search(at_home)).drop("rank"))
 
@@ -64,9 +72,25 @@ def nearest_vectors(
     floors = queries.join(first.groupBy("query").agg(floor), "query", "left").fillna(-1.0, "floor")
     depth = len(index.centres) if recall is None else index.depth_for(recall)
     abroad = floors.withColumn("cell", F.explode(index.promising_cells(depth)("vector", "floor")))
-    return best(first.unionByName(index.search(abroad))).select(
-        "query", "rank", "neighbour", "similarity"
-    )
+    return best(first.unionByName(index.search(abroad))).select(*_RESULT)
+
+
+def _hit_schema(vectors: DataFrame) -> str:
+    id_type = vectors.schema["id"].dataType.simpleString()
+    return f"query {id_type}, neighbour {id_type}, similarity double"
+
+
+def _search_in_task(queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
+    members = vectors.withColumnRenamed("id", "neighbour").toArrow()
+    context = vectors.sparkSession.sparkContext
+    page = context.broadcast((members["neighbour"].combine_chunks(), _unit(members["vector"])))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
+                yield _search_page(count, page.value, batch.slice(start, _ROWS_PER_PRODUCT))
+
+    return queries.withColumn("floor", F.lit(-1.0)).mapInArrow(scan, _hit_schema(vectors))
 
 
 class _CellIndex:
@@ -75,8 +99,7 @@ class _CellIndex:
     def __init__(self, vectors: DataFrame, count: int, cell_size: int):
         self._context = vectors.sparkSession.sparkContext
         self._count = count
-        id_type = vectors.schema["id"].dataType.simpleString()
-        self._hits = f"query {id_type}, neighbour {id_type}, similarity double"
+        self._hits = _hit_schema(vectors)
 
         self.centres = _fit_centres(vectors, cell_size)
         centres = self._context.broadcast(self.centres)
@@ -88,8 +111,8 @@ class _CellIndex:
             return pa.StructArray.from_arrays([cells.astype(np.int32), angles], ["cell", "angle"])
 
         self.home_cell = lambda vector: place(vector)["cell"]
-        placed = vectors.select(F.col("id").alias("neighbour"), "vector", place("vector").alias("p"))
-        self._members = materialize(placed.select("neighbour", "vector", "p.*"))
+        placed = vectors.withColumnRenamed("id", "neighbour").withColumn("place", place("vector"))
+        self._members = materialize(placed.select("neighbour", "vector", "place.*"))
         pages = F.ceil(F.count("*") / (4 * cell_size)).alias("pages")
         cells = self._members.groupBy("cell").agg(F.max("angle").alias("radius"), pages)
         self._cells = F.broadcast(materialize(cells))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.sources.folders import files_are_within
@@ -12,7 +12,21 @@ BROADCAST_BYTES_SETTING = "spark.reviewmill.lookup.broadcastBytes"
 HOT_KEYS_SETTING = "spark.reviewmill.lookup.hotKeys"
 
 _BROADCAST_BYTES = 16 << 20
-_HOT_KEYS = 50_000
+_HOT_KEYS = 100_000
+
+
+def can_broadcast(table: DataFrame, as_arrays: bool = False) -> bool:
+    """Whether the files behind a table, which must not have more rows than they do, are small.
+
+    Plain arrays take a fraction of the memory of a hash table, so they may be four times as large.
+    """
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES))
+    return files_are_within(table, int(limit) * (4 if as_arrays else 1))
+
+
+def hot_key_count(spark: SparkSession) -> int:
+    """How many entries of a table that is too large to broadcast are broadcast all the same."""
+    return int(spark.conf.get(HOT_KEYS_SETTING, str(_HOT_KEYS)))
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, usage: str | None = None) -> DataFrame:
@@ -22,19 +36,19 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, usage: str | None = None
     number of most used keys are broadcast. Rows with those keys or a null key are not shuffled at
     all, and each remaining key has too small a share of the rows to unbalance their shuffle.
 
-    ``usage`` names a column of ``table`` that tells how common a key is. Without it, the common
-    keys are estimated from ``rows``; which keys are picked never changes the result.
+    ``usage`` names a column of ``table`` that tells how common a key is; ``rows`` is then read
+    twice. Without it, ``rows`` is computed once and stored, and the common keys are estimated from
+    a sample of it. Which keys are picked never changes the result.
     """
-    settings = rows.sparkSession.conf
-    if files_are_within(table, int(settings.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
 
     if usage is None:
+        rows = materialize(rows)
         usage, counted = "count", rows.select(key).sample(0.01, seed=0).groupBy(key).count()
     else:
         counted = table
-    most = int(settings.get(HOT_KEYS_SETTING, str(_HOT_KEYS)))
-    hot_keys = materialize(counted.orderBy(F.desc(usage)).limit(most).select(key))
+    hot_keys = materialize(_most_used(counted, usage).select(key))
     hot_entries = table.join(F.broadcast(hot_keys), key, "left_semi")
 
     marked = rows.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
@@ -42,3 +56,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, usage: str | None = None
     common = marked.where(stays).join(F.broadcast(hot_entries), key, "left")
     rare = marked.where(~stays).join(table, key, "left")
     return common.unionByName(rare).drop("_hot")
+
+
+def _most_used(counted: DataFrame, usage: str) -> DataFrame:
+    """The keys with more than one part in ``hot_key_count`` of all uses; there cannot be more."""
+    all_uses = counted.agg(F.sum(usage)).scalar()
+    return counted.where(F.col(usage) > all_uses / hot_key_count(counted.sparkSession))

@@ -1,4 +1,4 @@
-"""Meeting probes with the bounded pages of an index, which is the core of both neighbour searches."""
+"""Meeting probes with the bounded pages of an index: the core of both neighbour searches."""
 
 from __future__ import annotations
 

@@ -1,5 +1,8 @@
 """Exact top-k search by dot product among sparse, non-negative vectors of at most unit length.
 
+Candidates that are small enough to broadcast are searched inside each task through an inverted
+index. Any others are searched in a shuffle, as follows.
+
 Features must be numbered from the most to the least widespread. Two vectors are compared under
 the rarest feature they share, so all they have in common lies in their *heads*: the entries up to
 that feature. The length of a head is its *reach*, and a dot product cannot exceed the product of
@@ -11,19 +14,19 @@ only the later pages whose reach could beat that floor. A widespread feature has
 nearly all vectors, so its long list is hardly touched.
 """
 
-from __future__ import annotations
-
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from reviewmill.functions.arrays import euclidean_length
-from reviewmill.operators.arrow import as_numbers, as_sparse
-from reviewmill.operators.joins import lookup
+from reviewmill.functions.arrays import euclidean_length, in_order
+from reviewmill.operators.arrow import SparseRows, as_numbers, as_sparse
+from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.operators.pages import probe_pages
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.workspace import materialize
@@ -32,14 +35,75 @@ PAGE_SIZE = 512
 _BANDS = 32
 
 
-def nearest_sparse(
-    queries: DataFrame, candidates: DataFrame, count: int, slack: float = 0.0
-) -> DataFrame:
+def fingerprint(features: str) -> Column:
+    """A short value that equal sparse vectors share."""
+    return F.unhex(F.md5(F.col(features).cast("string")))
+
+
+def with_nearest(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Add ``nearest``: the ``neighbour`` of each row's best ``count`` candidates, best first.
+
+    Rows and stored candidates have ``features``. Rows with equal features get equal lists.
+    """
+    if can_broadcast(candidates, as_arrays=True):
+        return rows.withColumn("nearest", _nearest_in_task(candidates, count))
+
+    rows = materialize(rows.withColumn("query", fingerprint("features")))
+    distinct = top_per_group(rows.select("query", "features"), ["query"], ["query"], 1, "_copy")
+    hits = nearest_sparse(materialize(distinct), candidates, count)
+    best_first = in_order(-F.col("similarity"), "neighbour").alias("nearest")
+    found = lookup(rows, materialize(hits.groupBy("query").agg(best_first)), "query")
+
+    # Where too few share a feature with the row, all others tie at zero and any of them will do.
+    some = candidates.select("neighbour").orderBy("neighbour").limit(count)
+    fillers = some.agg(F.sort_array(F.collect_list("neighbour"))).scalar()
+    filled = F.slice(F.array_union(F.coalesce("nearest", fillers), fillers), 1, count)
+    return found.withColumn("nearest", filled).drop("query")
+
+
+def _nearest_in_task(candidates: DataFrame, count: int) -> Column:
+    table = candidates.select("neighbour", "features").toArrow().sort_by("neighbour")
+    entries = as_sparse(table["features"])
+    by_feature = np.argsort(entries.indices, kind="stable")
+    postings = (*(part[by_feature] for part in entries[:3]), entries.count)
+    context = candidates.sparkSession.sparkContext
+    index = context.broadcast((table["neighbour"].combine_chunks(), postings))
+    count = min(count, entries.count)
+
+    @F.arrow_udf(ArrayType(candidates.schema["neighbour"].dataType))
+    def nearest(features: pa.Array) -> pa.Array:
+        neighbours, postings = index.value
+        best = _best_postings(as_sparse(features), SparseRows(*postings), count)
+        offsets = np.arange(len(best) + 1, dtype=np.int32) * count
+        return pa.ListArray.from_arrays(offsets, neighbours.take(best.ravel()))
+
+    # The mark keeps Spark from searching once more for each column that is made from the result.
+    return nearest.asNondeterministic()("features")
+
+
+def _best_postings(queries: SparseRows, postings: SparseRows, count: int) -> np.ndarray:
+    """For each query, the rows of its best candidates; ``postings`` are sorted by feature."""
+    starts, ends = (
+        np.searchsorted(postings.indices, queries.indices, side) for side in ("left", "right")
+    )
+    best, scores = np.empty((queries.count, count), np.int64), np.empty(postings.count)
+    for row, entries in enumerate(pairwise(np.searchsorted(queries.rows, range(len(best) + 1)))):
+        scores.fill(0)
+        for entry in range(*entries):
+            holders = slice(starts[entry], ends[entry])
+            products = postings.values[holders] * queries.values[entry]
+            np.add.at(scores, postings.rows[holders], products)
+        for rank in range(count):
+            best[row, rank] = winner = scores.argmax()
+            scores[winner] = -1
+    return best
+
+
+def nearest_sparse(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """For each ``query``, its best ``count`` of the candidates that share a feature with it.
 
     ``queries`` has ``query`` and ``features``, ``candidates`` has ``neighbour`` and ``features``,
     and both are read several times. The result has ``query``, ``neighbour`` and ``similarity``.
-    With ``slack``, pages that could beat the floor by less than that share are skipped.
     """
     postings = _heads(candidates, "neighbour").withColumn("band", _band(F.col("reach")))
     before_band = (F.count_if(F.col("band") < band) for band in range(_BANDS + 1))
@@ -68,7 +132,7 @@ def nearest_sparse(
 
     floor = F.when(F.count("*") == count, F.min("similarity")).otherwise(0.0).alias("floor")
     floors = queries.join(first.groupBy("query").agg(floor), "query")
-    needed_reach = F.col("floor") * (1 + slack) / F.col("reach")
+    needed_reach = F.col("floor") / F.col("reach")
     last_page = F.ceil(F.col("before")[_band(needed_reach) + 1] / PAGE_SIZE) - 1
     later = (
         lookup(_heads(floors, "query", "floor"), lists, "feature", "length")

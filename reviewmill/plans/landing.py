@@ -6,16 +6,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewmill.functions.text import is_blank
-from reviewmill.functions.times import epoch_seconds, micros_of_day, utc_day
+from reviewmill.functions.times import DAY, epoch_seconds, micros_of_day, on_day, utc_day
 from reviewmill.sources import feeds
 from reviewmill.sources.feeds import Feed
 from reviewmill.sources.formats import JSON_LINES
 from reviewmill.sources.json_records import FILE_COLUMNS, parse_records, split_records
 from reviewmill.sources.stored import StoredTable
-from reviewmill.sources.tables import read_table, spread
-from reviewmill.workspace import materialize, output_folder, scratch_path
+from reviewmill.sources.tables import SCHEMAS, read_table, spread
+from reviewmill.workspace import materialize, output_folder, scratch_path, side_by_side
 
 _FILE_SCHEMA = "file_id bigint, app_name string, file_day date"
 _EXPORT_SCHEMA = (
@@ -34,9 +35,13 @@ _IOS_LISTING_OVERVIEW = (
 
 
 def raw_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:
-    """The accepted records of a feed, with the file each came from, split by app."""
+    """The accepted records of a feed, with the file each came from.
+
+    It is split by app, unless the feed has just one record per file, which would give tiny files.
+    """
     schema = f"{_FILE_SCHEMA}, {feed.schema}"
-    return StoredTable(spark, f"{output_dir}/raw/{feed.name}", schema, split_by="app_name")
+    split_by = None if feed.layout == "object" else "app_name"
+    return StoredTable(spark, f"{output_dir}/raw/{feed.name}", schema, split_by=split_by)
 
 
 def rejected_table(spark: SparkSession, output_dir: str, feed: Feed) -> StoredTable:
@@ -61,7 +66,41 @@ def load_feed(landing_files: DataFrame, feed: Feed, output_dir: str | None = Non
     parsed = materialize(parse_records(records, feed))
     accepted = F.col("problem").isNull()
     rejected_table(spark, output_dir, feed).append_new(parsed.where(~accepted), ["file_id"])
-    return raw.append(parsed.where(accepted))
+    return raw.append(parsed.where(accepted)).read()
+
+
+def load_all_feeds(landing_files: DataFrame, output_dir: str) -> dict[str, DataFrame]:
+    """Load every feed, and return the raw tables with the columns that staging reads.
+
+    A record that does not say when it was fetched counts as fetched at the end of its file's day.
+    """
+
+    def load(feed: Feed) -> DataFrame:
+        own = [F.col("fetched_at")] if "fetched_at" in feed.columns else []
+        fetched_at = F.coalesce(*own, on_day("file_day", DAY))
+        rows = load_feed(landing_files, feed, output_dir).withColumn("fetched_at", fetched_at)
+        return rows.select(*StructType.fromDDL(SCHEMAS[feed.name]).names)
+
+    loaded = side_by_side(landing_files.sparkSession, load, feeds.FEEDS)
+    return {feed.name: rows for feed, rows in zip(feeds.FEEDS, loaded)}
+
+
+def delivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files that lie at ``<folder>/<feed>/<app>/<YYYY-MM-DD>*`` as ``landing_files`` rows.
+
+    A file's id is a hash of those three parts, so it stays the same as more files arrive. Spark
+    passes over files of no bytes.
+    """
+    days = "[0-9]" * 4 + "-[0-9][0-9]" * 2 + "*"
+    files = spark.read.format("binaryFile").load(f"{folder}/*/*", pathGlobFilter=days)
+    feed, app, name = (F.split_part("path", F.lit("/"), F.lit(part)) for part in (-3, -2, -1))
+    return files.select(
+        F.xxhash64(feed, app, name).alias("file_id"),
+        feed.alias("feed"),
+        app.alias("app_name"),
+        F.to_date(F.left(name, F.lit(10))).alias("file_day"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+    )
 
 
 def write_json_lines(records: DataFrame, path: str) -> None:
@@ -184,4 +223,4 @@ def export_play_review_files(
         {f"{name}_epoch": epoch_seconds(f"{name}_at") for name in ("created", "replied", "fetched")}
     )
     path = f"{output_folder(spark, output_dir)}/exports/play_review_files"
-    return StoredTable(spark, path, _EXPORT_SCHEMA, JSON_LINES, "app_name").replace(records)
+    return StoredTable(spark, path, _EXPORT_SCHEMA, JSON_LINES, "app_name").replace(records).read()

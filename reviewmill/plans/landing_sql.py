@@ -20,7 +20,8 @@ def _is(name: str, kind: str) -> str:
 
 def _iso_time(name: str) -> str:
     text = f"(record ->> '{name}')"
-    return f"CASE WHEN regexp_full_match({text}, '{_ISO_TIME}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+    well_formed = f"regexp_full_match({text}, '{_ISO_TIME}')"
+    return f"CASE WHEN {well_formed} THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
 
 
 def _utc_text(name: str) -> str:
@@ -39,7 +40,8 @@ def _judged_listings(feed: Feed) -> str:
     for name, _, kind, mode in feed.fields:
         absent = f"(record ->> '{name}') IS NULL"
         if mode == "REPEATED":
-            elements = f"list_has_all(['NULL', {_JSON_TYPES[kind]}], json_type(record, '$.{name}[*]'))"
+            found = f"json_type(record, '$.{name}[*]')"
+            elements = f"list_has_all(['NULL', {_JSON_TYPES[kind]}], {found})"
             checks.append(f"({absent} OR json_type(record, '$.{name}') = 'ARRAY' AND {elements})")
         elif kind in _JSON_TYPES:
             checks.append(_is(name, kind))
@@ -67,7 +69,8 @@ JUDGED_IOS_RECORDS = f"""
 WITH documents AS (
     SELECT *, CASE WHEN json_type(document) = 'ARRAY' THEN 'list'
                    WHEN json_type(document) = 'OBJECT'
-                        AND list_has_all(['OBJECT', 'NULL'], json_type(document, '$.*')) THEN 'columns'
+                        AND list_has_all(['OBJECT', 'NULL'], json_type(document, '$.*'))
+                            THEN 'columns'
               END AS layout
     FROM ({_documents("ios_reviews")})
 ), fields AS (
@@ -79,7 +82,8 @@ WITH documents AS (
     FROM documents WHERE layout = 'list'
     UNION ALL
     SELECT file_id, app_name, file_day, json_group_object(field, cell)
-    FROM (SELECT *, unnest(json_keys(cells)) AS row_label, unnest(json_extract(cells, '$.*')) AS cell
+    FROM (SELECT *, unnest(json_keys(cells)) AS row_label,
+        unnest(json_extract(cells, '$.*')) AS cell
           FROM fields)
     GROUP BY file_id, app_name, file_day, row_label
     UNION ALL
@@ -116,7 +120,8 @@ FROM ({JUDGED_IOS_RECORDS}) WHERE accepted
 LOAD_PLAY_DETAILS = f"""
 SELECT file_id, app_name, record ->> 'appId' AS app_id, record ->> 'title' AS title,
        record ->> 'version' AS app_version, CAST(record ->> 'score' AS DOUBLE) AS score,
-       CAST(record ->> 'ratings' AS BIGINT) AS ratings, CAST(record ->> 'reviews' AS BIGINT) AS reviews,
+       CAST(record ->> 'ratings' AS BIGINT) AS ratings,
+       CAST(record ->> 'reviews' AS BIGINT) AS reviews,
        coalesce(CAST(record -> 'histogram' AS BIGINT[]), []) AS histogram,
        record ->> 'size' AS size_text, record ->> 'released' AS released_text,
        CAST(record ->> 'free' AS BOOLEAN) AS is_free,
@@ -127,7 +132,8 @@ FROM ({_judged_listings(PLAY_DETAILS)}) WHERE accepted
 """
 
 LOAD_IOS_DETAILS = f"""
-SELECT file_id, app_name, CAST(record ->> 'id' AS BIGINT) AS ios_app_id, record ->> 'appId' AS app_id,
+SELECT file_id, app_name, CAST(record ->> 'id' AS BIGINT) AS ios_app_id,
+       record ->> 'appId' AS app_id,
        record ->> 'title' AS title, record ->> 'version' AS app_version,
        coalesce(CAST(record -> 'genres' AS VARCHAR[]), []) AS genres,
        CAST(record ->> 'score' AS DOUBLE) AS score, CAST(record ->> 'reviews' AS BIGINT) AS reviews,
@@ -158,7 +164,8 @@ FROM counted
 
 DAILY_DELIVERY_CHECK = """
 WITH days AS (
-    SELECT CAST(unnest(generate_series(min(file_day), max(file_day), INTERVAL 1 DAY)) AS DATE) AS file_day
+    SELECT CAST(unnest(generate_series(min(file_day), max(file_day), INTERVAL 1 DAY)) AS DATE)
+           AS file_day
     FROM landing_files
 ), feed_days AS (
     SELECT unnest(['play_reviews', 'ios_reviews', 'play_details', 'ios_details']) AS feed, file_day

@@ -26,7 +26,7 @@ def merge_load(table: StoredTable, load: DataFrame, name: str) -> DataFrame:
     ranked = ranking_columns(load, ["review_id"], ["fetched_at"])
     arrived = latest_per_key(load, ["review_id"], ranked)
     if not table.folders():
-        return table.replace(arrived.withColumn("outcome", F.lit("inserted")), name)
+        return table.replace(arrived.withColumn("outcome", F.lit("inserted")), name).read()
 
     old = table.read().select("review_id", F.struct(*ranked).alias("old"))
     new = arrived.select("review_id", F.struct(*ranked).alias("new"))
@@ -40,7 +40,7 @@ def merge_load(table: StoredTable, load: DataFrame, name: str) -> DataFrame:
         .select("review_id", F.greatest("old", "new").alias("winner"), outcome.alias("outcome"))
         .select("review_id", "winner.*", "outcome")
     )
-    return table.replace(merged.select(*load.columns, "outcome"), name)
+    return table.replace(merged.select(*load.columns, "outcome"), name).read()
 
 
 def merge_fetched_reviews(

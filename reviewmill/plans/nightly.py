@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewmill.plans.landing import load_all_feeds
 from reviewmill.plans.staging import RunDays
 from reviewmill.plans.warehouse import REPORT_YEAR, Warehouse, layer_of, stored_table
 from reviewmill.sources.stored import StoredTable
+from reviewmill.sources.tables import read_table
 from reviewmill.workspace import output_folder, side_by_side
 
 # The tables of one step depend only on earlier steps and are written at the same time.
@@ -38,12 +41,40 @@ def nightly_warehouse_run(
     tables that are still missing.
     """
     output_dir = output_folder(spark, output_dir)
-    days = RunDays.of(first_day, last_day)
+    return _run(spark, data_dir, output_dir, RunDays.of(first_day, last_day), year, loaded={})
+
+
+def warehouse_from_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+    year: int = REPORT_YEAR,
+) -> DataFrame:
+    """Load the new files of all four feeds, then do the nightly run on the loaded raw tables.
+
+    This is the whole way from delivered files to the marts, and it resumes as the nightly run does.
+    """
+    output_dir = output_folder(spark, output_dir)
+    loaded = load_all_feeds(read_table(spark, data_dir, "landing_files"), output_dir)
+    return _run(spark, data_dir, output_dir, RunDays.of(first_day, last_day), year, loaded)
+
+
+def _run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    days: RunDays,
+    year: int,
+    loaded: Mapping[str, DataFrame],
+) -> DataFrame:
     log = StoredTable(spark, f"{output_dir}/reports/nightly_run")
     finished_runs = len(log.labels())
     label = f"run{finished_runs + 1}_{days}_{year}"
+    is_first = not finished_runs
     warehouse = Warehouse(
-        spark, data_dir, output_dir, days=days, with_migrations=not finished_runs, year=year
+        spark, data_dir, output_dir, days=days, with_migrations=is_first, year=year, loaded=loaded
     )
     publish = partial(warehouse.publish, label=label)
     sources, dimensions, facts, marts = STEPS
@@ -63,4 +94,4 @@ def nightly_warehouse_run(
         for step in STEPS
         for name in step
     )
-    return log.replace(reduce(DataFrame.unionByName, counts), label)
+    return log.replace(reduce(DataFrame.unionByName, counts), label).read()

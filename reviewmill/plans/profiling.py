@@ -9,7 +9,7 @@ from reviewmill.functions import labels, text
 from reviewmill.operators.sampling import draw_positions, three_way_split
 from reviewmill.sources.tables import read_table, spread
 from reviewmill.text.reviews import distinct_reviews, polar_reviews, review_texts
-from reviewmill.workspace import materialize
+from reviewmill.workspace import materialize, small_table
 
 PERCENTS = (25, 50, 75, 90)
 
@@ -128,7 +128,7 @@ def vocabulary_size_approx(spark: SparkSession, data_dir: str, sketch_bits: int
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_tokens"),
     )
     # A roll-up of no rows has no grand total, which the report still needs.
-    nothing = spark.sql("SELECT '' AS app_name, 'all' AS scope, 0L AS tokens, 0L AS distinct_tokens")
+    nothing = small_table(spark, [("", "all", 0, 0)], totals.schema)
     return (
         totals.fillna("", "app_name")
         .unionByName(nothing)

@@ -42,16 +42,21 @@ REVIEW_LENGTH_SUMMARY = " UNION ALL ".join(
     ]
 )
 
-FETCHED_TOKENS = f"SELECT app_name, {TOKENS} AS tokens FROM play_reviews WHERE review_text IS NOT NULL"
+FETCHED_TOKENS = (
+    f"SELECT app_name, {TOKENS} AS tokens FROM play_reviews WHERE review_text IS NOT NULL"
+)
 
 SENTIMENT_BALANCED_SAMPLE = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY md5('42' || review_id), review_id)
                - 1 AS INTEGER) AS draw_no
 FROM (SELECT *, {sentiment("score")} AS sentiment FROM ({DISTINCT_REVIEWS}))
-QUALIFY draw_no < 700 AND count(*) OVER (PARTITION BY sentiment) > least(100000, count(*) OVER () / 50)
+QUALIFY draw_no < 700 AND count(*) OVER (PARTITION BY sentiment) > least(100000,
+    count(*) OVER () / 50)
 """
 
-POLAR_REVIEWS = f"SELECT *, CAST(score > 3 AS INTEGER) AS label FROM ({REVIEW_TEXTS}) WHERE score <> 3"
+POLAR_REVIEWS = (
+    f"SELECT *, CAST(score > 3 AS INTEGER) AS label FROM ({REVIEW_TEXTS}) WHERE score <> 3"
+)
 
 STRATIFIED_THREE_WAY_SPLIT = f"""
 SELECT review_id, label,
@@ -59,6 +64,7 @@ SELECT review_id, label,
             WHEN place <= ceil(n / 5) + ceil((n - ceil(n / 5)) / 5) THEN 'valid'
             ELSE 'train' END AS split_name
 FROM (SELECT *, count(*) OVER (PARTITION BY label) AS n,
-             row_number() OVER (PARTITION BY label ORDER BY md5('42' || review_id), review_id) AS place
+             row_number() OVER (PARTITION BY label ORDER BY md5('42' || review_id), review_id)
+                 AS place
       FROM ({POLAR_REVIEWS}))
 """

@@ -27,7 +27,7 @@ from reviewmill.plans.warehouse_jobs import mart_sentiment_sample
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text.lexicon import Lexicon
 from reviewmill.text.reviews import polar_reviews, review_texts
-from reviewmill.workspace import materialize, output_folder, side_by_side
+from reviewmill.workspace import materialize, output_folder, side_by_side, together
 
 VOTERS = (
     "decision_tree",
@@ -212,17 +212,22 @@ def persist_sentiment_predictions(
     """
     output_dir = output_folder(spark, output_dir)
     store = ModelStore(spark, output_dir)
-    if not store.versions(BASELINE_ENSEMBLE):
-        _save_baselines(spark, data_dir, output_dir)
-    mart = Warehouse(spark, data_dir, year=year).ready_for_review_marts().mart_year_reviews
-    in_months = mart.where(F.col("created_date") >= times.on_day(date(year, first_month, 1)))
-    reviews = materialize(in_months.select("review_id", "review").dropna())
 
+    def saved_ensemble() -> VotingEnsemble:
+        if not store.versions(BASELINE_ENSEMBLE):
+            _save_baselines(spark, data_dir, output_dir)
+        return VotingEnsemble.load(store, BASELINE_ENSEMBLE)
+
+    def due_reviews() -> DataFrame:
+        mart = Warehouse(spark, data_dir, year=year).ready_for_review_marts().mart_year_reviews
+        in_months = mart.where(F.col("created_date") >= times.on_day(date(year, first_month, 1)))
+        return materialize(in_months.select("review_id", "review").dropna())
+
+    ensemble, reviews = together(spark, saved_ensemble, due_reviews)
     table = StoredTable(spark, f"{output_dir}/mart/sentiment_predictions", _PREDICTIONS_SCHEMA)
-    ensemble = VotingEnsemble.load(store, BASELINE_ENSEMBLE)
     scored = ensemble.score(table.unseen(reviews, ["review_id"]), "review_id", "review")
-    stored = table.append(scored.withColumn("sentiment", F.col("predicted").cast("string")))
-    return stored.join(reviews, "review_id", "left_semi")
+    table.append(scored.withColumn("sentiment", F.col("predicted").cast("string")))
+    return table.read().join(reviews, "review_id", "left_semi")
 
 
 def sentiment_voting_ensemble(
@@ -249,7 +254,8 @@ def sentiment_stacking_ensemble(
     """Train a second model on the outputs of four sentiment models, and score the holdout."""
     store = ModelStore(spark, output_folder(spark, output_dir))
     reviews = materialize(polar_reviews(spark, data_dir).drop("score"))
-    members = Members.load(store, word_experiment(reviews).fit_and_save(store, "sentiment", STACKED))
+    versions = word_experiment(reviews).fit_and_save(store, "sentiment", STACKED)
+    members = Members.load(store, versions)
     held_out = in_holdout("review_id")
     ensemble = StackingEnsemble.fit(members, reviews.where(~held_out), "review_id", "review_text")
     ensemble.save(store, "sentiment_stacking")
@@ -286,7 +292,9 @@ def _save_voting_networks(
     return dict(zip(NETWORKS, side_by_side(spark, save, NETWORKS)))
 
 
-def _network_job(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> DataFrame:
+def _network_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+) -> DataFrame:
     reviews = materialize(polar_reviews(spark, data_dir))
     documents = _with_tokens(three_way_split(reviews, "label", "review_id", seed=42))
     model = _fit_network(spark, data_dir, documents, name)

@@ -10,7 +10,8 @@ def _vectors(documents: str) -> str:
     return f"""
 SELECT doc, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY doc)) AS value
 FROM (SELECT doc, term, count(*) * idf AS raw
-      FROM (SELECT doc, unnest({FEATURE_WORDS}) AS term FROM {documents}) JOIN vocabulary USING (term)
+      FROM (SELECT doc, unnest({FEATURE_WORDS}) AS term FROM {documents})
+          JOIN vocabulary USING (term)
       GROUP BY doc, term, idf)
 """
 
@@ -37,7 +38,8 @@ def naive_bayes_scores(scored: str, columns: str) -> str:
     return f"""{_with_features(scored)}, evidence AS (
     SELECT doc, sum(value * log_odds) AS log_odds
     FROM vectors
-    JOIN (SELECT term, ln((sum1 + 1) / sum(sum1 + 1) OVER ()) - ln((sum0 + 1) / sum(sum0 + 1) OVER ())
+    JOIN (SELECT term, ln((sum1 + 1) / sum(sum1 + 1) OVER ())
+        - ln((sum0 + 1) / sum(sum0 + 1) OVER ())
                  AS log_odds FROM sums) USING (term)
     GROUP BY doc
 )
@@ -75,7 +77,8 @@ WITH outcomes AS MATERIALIZED ({SENTIMENT_NAIVE_BAYES}), classes AS (
     SELECT CAST(class AS VARCHAR) AS entry, count(*) FILTER (label = predicted) AS hits,
            count(*) FILTER (label = class) AS support,
            coalesce(hits / nullif(count(*) FILTER (predicted = class), 0), 0) AS p,
-           coalesce(hits / nullif(support, 0), 0) AS r, coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
+           coalesce(hits / nullif(support, 0), 0) AS r,
+           coalesce(2 * p * r / nullif(p + r, 0), 0) AS f
     FROM (SELECT *, unnest(list_distinct([label, predicted])) AS class FROM outcomes) GROUP BY class
 )
 SELECT entry, p AS precision, r AS recall, f AS f1, CAST(support AS BIGINT) AS support

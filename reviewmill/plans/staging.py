@@ -170,10 +170,25 @@ def backfilled_play_reviews(
 ) -> DataFrame:
     """The last fetched copy of each review written more than a week before ``run_at``."""
     winners = latest_per_key(play_reviews, REVIEW_KEY, ["fetched_at"])
-    old = winners.where(F.col("created_at") < times.instant(run_at - BACKFILL_AGE))
+    old = winners.where(_is_backfilled(run_at))
     return as_staged_play_reviews(old.withColumn("run_at", times.instant(run_at)), tracked_apps)
 
 
+def staged_and_backfilled_play_reviews(
+    play_reviews: DataFrame, tracked_apps: DataFrame, days: RunDays = ALL_DAYS
+) -> DataFrame:
+    """The rows of the daily runs and of the backfill, for which copies are chosen only once."""
+    daily = F.when(days.cover("created_at"), run_time("created_at"))
+    backfill = F.when(_is_backfilled(MIGRATION_TIME), times.instant(MIGRATION_TIME))
+    winners = latest_per_key(play_reviews, REVIEW_KEY, ["fetched_at"])
+    runs = winners.withColumn("run_at", F.explode(F.array(daily, backfill)))
+    return as_staged_play_reviews(runs.dropna(subset="run_at"), tracked_apps)
+
+
+def _is_backfilled(run_at: datetime) -> Column:
+    return F.col("created_at") < times.instant(run_at - BACKFILL_AGE)
+
+
 def _shared_listing_columns() -> dict[str, Column]:
     return {
         "app_name": F.col("title"),

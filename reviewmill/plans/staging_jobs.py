@@ -36,13 +36,14 @@ def _stage(
 ) -> DataFrame:
     name, platform = _DESTINATIONS[source]
     raw, tracked = (read_table(spark, data_dir, table) for table in (source, "tracked_apps"))
-    table = stored_table(spark, output_dir, name)
-    stored = table.append_new(select(raw, tracked, runs), STAGING_IDENTITIES[name])
     if isinstance(runs, RunDays):
         of_runs = runs.cover("run_at") & (F.col("run_at") == staging.run_time("run_at"))
     else:
         of_runs = F.col("run_at") == times.instant(runs)
-    return stored.where((F.col("platform") == platform) & of_runs)
+    own = (F.col("platform") == platform) & of_runs
+    table = stored_table(spark, output_dir, name)
+    table.append_new(select(raw, tracked, runs), STAGING_IDENTITIES[name], within=own)
+    return table.read().where(own)
 
 
 def stage_play_reviews(

@@ -36,13 +36,18 @@ WHERE {condition}
 """
 
 
-STAGE_PLAY_REVIEWS = _play_reviews(one_o_clock(utc_day("created_at")), in_daily_window("created_at"))
+STAGE_PLAY_REVIEWS = _play_reviews(
+    one_o_clock(utc_day("created_at")), in_daily_window("created_at")
+)
 
-BACKFILL_PLAY_REVIEWS = _play_reviews(_MIGRATION, "created_at < TIMESTAMPTZ '2021-03-28 00:00:00+00'")
+BACKFILL_PLAY_REVIEWS = _play_reviews(
+    _MIGRATION, "created_at < TIMESTAMPTZ '2021-03-28 00:00:00+00'"
+)
 
 STAGE_IOS_REVIEWS = f"""
 SELECT app_name, CAST(ios_app_id AS VARCHAR) AS app_id, review_id, user_name, '' AS user_image,
-       title || ', ' || review_text AS review, score AS rating, CAST(0 AS BIGINT) AS thumbs_up_count,
+       title || ', ' || review_text AS review, score AS rating,
+       CAST(0 AS BIGINT) AS thumbs_up_count,
        app_version, updated_at AS created_date, '' AS reply, {EPOCH} AS replied_at,
        'App Store' AS platform, {one_o_clock(utc_day("updated_at"))} AS run_at
 FROM (SELECT * FROM ios_reviews
@@ -55,7 +60,8 @@ _RELEASED_DATE = r"""
 CASE WHEN regexp_full_match(released_text, '\d{1,2} [A-Za-z]{3} \d{4}') THEN to_timestamp(epoch(
     TRY_CAST(split_part(released_text, ' ', 3) || '-' || list_position(
         ['Jan', 'Feb', 'Mar', 'Apr', 'Mei', 'Jun', 'Jul', 'Agu', 'Sep', 'Okt', 'Nov', 'Des'],
-        split_part(released_text, ' ', 2)) || '-' || split_part(released_text, ' ', 1) AS DATE))) END
+        split_part(released_text, ' ', 2)) || '-'
+            || split_part(released_text, ' ', 1) AS DATE))) END
 """
 
 STAGE_PLAY_DETAILS = rf"""
@@ -65,7 +71,8 @@ SELECT app_id, play_app_id AS alt_app_id, title AS app_name, store_url AS url,
        reviews AS review_count, {_number("original_price")} AS original_price, is_on_sale, is_free,
        currency,
        CASE WHEN regexp_full_match(size_text, '\d+(,\d+)?M')
-            THEN CAST(replace(replace(size_text, ',', '.'), 'M', 'e6') AS DOUBLE) END AS size_in_byte,
+            THEN CAST(replace(replace(size_text, ',', '.'), 'M', 'e6') AS DOUBLE) END
+                AS size_in_byte,
        nullif(min_os_version, 'Bervariasi') AS min_os_version, {_RELEASED_DATE} AS released_date,
        updated_at AS updated_date, coalesce(screenshots, []) AS screenshots, recent_changes,
        developer, developer_id, developer_email, developer_website,
@@ -80,13 +87,16 @@ STAGE_IOS_DETAILS = f"""
 SELECT app_id, CAST(ios_app_id AS VARCHAR) AS alt_app_id, title AS app_name, store_url AS url,
        app_version AS version, description, 'App Store' AS platform,
        CAST(genre_id AS VARCHAR) AS genre_id, genre, score AS rating, reviews AS rating_count,
-       reviews AS review_count, CAST(price AS DOUBLE) AS original_price, false AS is_on_sale, is_free,
-       currency, {_number("size_text")} AS size_in_byte, min_os_version, released_at AS released_date,
+       reviews AS review_count, CAST(price AS DOUBLE) AS original_price, false AS is_on_sale,
+       is_free,
+       currency, {_number("size_text")} AS size_in_byte, min_os_version,
+       released_at AS released_date,
        updated_at AS updated_date, coalesce(screenshots, []) AS screenshots, recent_changes,
        developer, CAST(developer_id AS VARCHAR) AS developer_id, '' AS developer_email,
        developer_website, content_rating, {one_o_clock(utc_day("updated_at"))} AS run_at
 FROM (SELECT * FROM ios_details WHERE app_name IN (SELECT app_name FROM tracked_apps)
-      QUALIFY row_number() OVER (PARTITION BY app_name, app_id, app_version, coalesce(screenshots, [])
+      QUALIFY row_number() OVER (PARTITION BY app_name, app_id, app_version,
+          coalesce(screenshots, [])
                                  ORDER BY {greatest_first("updated_at fetched_at")}) = 1)
 WHERE {in_daily_window("updated_at")}
 """

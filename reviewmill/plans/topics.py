@@ -12,9 +12,10 @@ from reviewmill.functions.arrays import in_order
 from reviewmill.models.coherence import coherence
 from reviewmill.models.evaluation import MEASURES, class_measures, ratio
 from reviewmill.models.features import TermCounts
-from reviewmill.models.lda import KEYWORDS, Priors, TopicModel, count_vectors
+from reviewmill.models.lda import KEYWORDS, PASSES, Priors, TopicModel, fit_topic_models, top_terms
 from reviewmill.models.store import ModelStore
 from reviewmill.operators.ranking import numbered, top_per_group
+from reviewmill.plans.profiling import sentiment_balanced_sample
 from reviewmill.plans.warehouse import Warehouse
 from reviewmill.text.corpus import (
     export_csv,
@@ -25,29 +26,41 @@ from reviewmill.text.corpus import (
 )
 from reviewmill.text.lexicon import Lexicon
 from reviewmill.text.vocabulary import pruned_vocabulary
-from reviewmill.workspace import materialize, output_folder, side_by_side
+from reviewmill.workspace import materialize, output_folder, small_table
 
 TOPICS = 4
+STARTS = 3
+REVIEW_TOPICS = "review_topics"
 CONFIDENT_CONTRIBUTION = 0.9
 SWEEP = (*((topics, "symmetric") for topics in range(2, 11)), (5, "sparse"), (5, "asymmetric"))
 
 
-def _vectors(corpus: DataFrame, dictionary: TermCounts) -> DataFrame:
+def _bags(corpus: DataFrame, dictionary: TermCounts) -> DataFrame:
+    """The term counts of the documents that have a known term."""
     encoded = dictionary.encode(corpus.select("review_id", "terms"), "review_id")
-    return materialize(count_vectors(encoded, dictionary))
+    return materialize(encoded.select("features").where(F.size("features.indices") > 0))
+
+
+def _fit_sparse_topics(corpus: DataFrame, dictionary: TermCounts, topics: int) -> TopicModel:
+    bags = _bags(corpus, dictionary)
+    return fit_topic_models(bags, dictionary, [Priors.sparse(topics)], starts=STARTS)[0]
 
 
 def fit_review_topics(corpus: DataFrame, topics: int = TOPICS) -> TopicModel:
     """Fit sparse topics to a stored corpus under its pruned dictionary."""
-    dictionary = TermCounts.of(pruned_vocabulary(corpus))
-    return TopicModel.fit(_vectors(corpus, dictionary), dictionary, Priors.sparse(topics))
+    return _fit_sparse_topics(corpus, TermCounts.of(pruned_vocabulary(corpus)), topics)
+
+
+def validly_tagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared texts whose hand-given tag is one of the topics."""
+    return prepared_tagged_reviews(spark, data_dir).where(F.col("topic_tag").between(0, TOPICS - 1))
 
 
 def _mean_coherences(corpus: DataFrame, models: list[list[list[str]]]) -> list[float | None]:
     """The mean coherence of each model's lists of top terms, from one pass over the corpus."""
     distinct = list({tuple(sorted(terms)) for model in models for terms in model if terms})
-    topics = corpus.sparkSession.createDataFrame(
-        list(enumerate(distinct)), "topic int, top_terms array<string>"
+    topics = small_table(
+        corpus.sparkSession, enumerate(distinct), "topic int, top_terms array<string>"
     )
     scored = coherence(corpus, "review_id", materialize(topics.coalesce(1))).collect()
     scores = {distinct[row.topic]: row.coherence for row in scored}
@@ -68,13 +81,11 @@ def topic_model_train(
     prepared = prepare(mart, "review_id", "review", Lexicon.read(spark, data_dir), min_terms=0)
     corpus = materialize(prepared.select("review_id", "terms"))
     dictionary = TermCounts.fit(corpus)
-    vectors = _vectors(corpus, dictionary)
-    model = TopicModel.fit(vectors, dictionary, Priors.sparse(topics))
+    model = _fit_sparse_topics(corpus, dictionary, topics)
 
     (mean_coherence,) = _mean_coherences(corpus, [model.top_terms()])
-    ModelStore(spark, output_folder(spark, output_dir)).save_topics(
-        "mart_topics", model, word_bound=model.word_bound(vectors), coherence=mean_coherence
-    )
+    store = ModelStore(spark, output_folder(spark, output_dir))
+    store.save_topics("mart_topics", model, coherence=mean_coherence)
 
     # Every topic lists every term, so a position in the overall order gives the rank in a topic.
     ordered = numbered(model.term_weights(), ["topic", F.desc("weight"), "term"], "term_rank")
@@ -82,6 +93,11 @@ def topic_model_train(
     return ordered.withColumn("term_rank", rank.cast("int"))
 
 
+def _with_topics(corpus: DataFrame, model: TopicModel) -> DataFrame:
+    keywords = F.lit([", ".join(terms) for terms in model.top_terms()])[F.col("dominant_topic")]
+    return model.assign(corpus, "review_id").withColumn("keywords", keywords)
+
+
 def dominant_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = TOPICS
 ) -> DataFrame:
@@ -93,15 +109,40 @@ def dominant_topics(
     output_dir = output_folder(spark, output_dir)
     corpus = materialize(topic_corpus(spark, data_dir))
     store = ModelStore(spark, output_dir)
-    version = store.save_topics("review_topics", fit_review_topics(corpus, topics))
-    model = store.load_topics("review_topics", version)
-
-    keywords = F.lit([", ".join(terms) for terms in model.top_terms()])[F.col("dominant_topic")]
-    assigned = materialize(model.assign(corpus, "review_id").withColumn("keywords", keywords))
+    version = store.save_topics(REVIEW_TOPICS, fit_review_topics(corpus, topics))
+    assigned = materialize(_with_topics(corpus, store.load_topics(REVIEW_TOPICS, version)))
     export_csv(assigned.drop("known_terms", "topic_shares"), output_dir, "dominant_topics")
     return assigned.drop("review_processed")
 
 
+def topic_tagging_sheet(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    size: int = 700,
+    seed: int = 42,
+) -> DataFrame:
+    """Export the balanced sample with the saved model's topics as CSV, to be checked by hand.
+
+    Drawn reviews with fewer than two terms are left out, and ``topic_tag`` is left empty for the
+    person who checks. The model is fitted to all reviews first if the output folder holds none.
+    """
+    output_dir = output_folder(spark, output_dir)
+    store = ModelStore(spark, output_dir)
+    if not store.versions(REVIEW_TOPICS):
+        store.save_topics(REVIEW_TOPICS, fit_review_topics(prepared_reviews(spark, data_dir)))
+    sample = sentiment_balanced_sample(spark, data_dir, size=size, seed=seed)
+    prepared = prepare(sample, "review_id", "review_text", Lexicon.read(spark, data_dir))
+    sheet = _with_topics(prepared, store.load_topics(REVIEW_TOPICS)).select(
+        *sample.columns,
+        "dominant_topic",
+        "contribution",
+        "keywords",
+        F.lit(None).cast("bigint").alias("topic_tag"),
+    )
+    return export_csv(sheet, output_dir, "topic_tagging_sheet")
+
+
 def topic_summary(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
     """Summarise each topic: the reviews it dominates, its total weight and three leading terms."""
     corpus = prepared_reviews(spark, data_dir)
@@ -120,26 +161,24 @@ def topic_summary(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> D
     return totals.select(F.inline("lines"))
 
 
-def topic_model_sweep(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
+def topic_model_sweep(spark: SparkSession, data_dir: str, passes: int = PASSES) -> DataFrame:
     """Fit models of 2 to 10 topics and of several priors, and mark the most coherent one."""
     corpus = prepared_reviews(spark, data_dir)
     dictionary = TermCounts.of(pruned_vocabulary(corpus))
-    vectors = _vectors(corpus, dictionary)
-
-    def trial(setting: tuple[int, str]) -> tuple[list[list[str]], float | None]:
-        topics, prior = setting
-        model = TopicModel.fit(vectors, dictionary, getattr(Priors, prior)(topics), passes)
-        return model.top_terms(), model.word_bound(vectors)
+    bags = _bags(corpus, dictionary)
+    settings = [getattr(Priors, prior)(topics) for topics, prior in SWEEP]
+    models = fit_topic_models(bags, dictionary, settings, passes)
 
-    trials = side_by_side(spark, trial, SWEEP)
-    scores = _mean_coherences(corpus, [top_terms for top_terms, _ in trials])
+    leading = top_terms(models)
+    scores = _mean_coherences(corpus, leading)
     best = 0 if None in scores else scores.index(max(scores))
-    documents = vectors.count()
+    sizes = bags.count(), dictionary.size
     rows = [
-        (*setting, documents, dictionary.size, *outcome, score, at == best)
-        for at, (setting, outcome, score) in enumerate(zip(SWEEP, trials, scores))
+        (*SWEEP[at], *sizes, leading[at], model.word_bound, scores[at], at == best)
+        for at, model in enumerate(models)
     ]
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         rows,
         "topics int, prior string, documents bigint, vocabulary bigint, "
         "top_terms array<array<string>>, word_bound double, coherence double, best boolean",
@@ -170,7 +209,7 @@ def best_matching(agreements: np.ndarray) -> list[int]:
 def topic_accuracy_on_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge the topic model by the hand-given tags, over all texts and over the confident ones."""
     model = fit_review_topics(prepared_reviews(spark, data_dir))
-    tagged = prepared_tagged_reviews(spark, data_dir).where(F.col("topic_tag").between(0, TOPICS - 1))
+    tagged = validly_tagged_reviews(spark, data_dir)
     confident = (F.col("contribution") >= CONFIDENT_CONTRIBUTION).cast("int")
     tallies = model.assign(tagged, "document_no").groupBy(confident, "dominant_topic", "topic_tag")
     cells = np.zeros((2, TOPICS, TOPICS), int)
@@ -179,7 +218,8 @@ def topic_accuracy_on_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
     scopes = {"all": cells.sum(axis=0), "confident": cells[1]}
     tag_of = best_matching(scopes["all"])
-    counts = spark.createDataFrame(
+    counts = small_table(
+        spark,
         [
             (scope, tag, tag_of[topic], int(documents))
             for scope, matrix in scopes.items()

@@ -32,7 +32,8 @@ WITH documents AS MATERIALIZED ({PREPARED_TAGGED_REVIEWS}), topics AS (
     JOIN shares aa ON aa.a = t.a AND aa.b = t.a
     JOIN shares bb ON bb.a = t.b AND bb.b = t.b
 ), cosines AS (
-    SELECT topic_tag, list_cosine_similarity(list(npmi ORDER BY b), list(whole ORDER BY b)) AS cosine
+    SELECT topic_tag, list_cosine_similarity(list(npmi ORDER BY b), list(whole ORDER BY b))
+           AS cosine
     FROM (SELECT *, sum(npmi) OVER (PARTITION BY topic_tag, b) AS whole FROM pairs)
     GROUP BY topic_tag, a
 )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.plans import dimensions, facts, marts, staging
+from reviewmill.sources.folders import matching_paths
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.workspace import materialize, output_folder, side_by_side
@@ -32,11 +34,23 @@ def stored_table(spark: SparkSession, output_dir: str | None, name: str) -> Stor
     return StoredTable(spark, f"{output_folder(spark, output_dir)}/{layer_of(name)}/{name}")
 
 
+def register_views(spark: SparkSession, output_dir: str) -> list[str]:
+    """Make each written table of the three layers a view for ``spark.sql``; returns their names."""
+    names = []
+    for path in matching_paths(spark, f"{output_dir}/{{staging,warehouse,mart}}/*"):
+        table = StoredTable(spark, path)
+        if table.folders():
+            names.append(path.rsplit("/", 1)[1])
+            table.read().createOrReplaceTempView(names[-1])
+    return names
+
+
 class Warehouse:
     """Every table of the warehouse as an attribute that is planned when first asked for.
 
     A table starts as a lazy plan over the raw tables. Once it is published or kept, the attribute
-    is a scan of the written files, and tables planned afterwards are built from those.
+    is a scan of the written files, and tables planned afterwards are built from those. ``loaded``
+    holds raw tables that take the place of those in the data folder.
     """
 
     def __init__(
@@ -49,6 +63,7 @@ class Warehouse:
         with_migrations: bool = True,
         year: int = REPORT_YEAR,
         topic_days: tuple[date, date] = (TOPIC_FIRST_DAY, TOPIC_LAST_DAY),
+        loaded: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
@@ -57,8 +72,11 @@ class Warehouse:
         self.with_migrations = with_migrations
         self.year = year
         self.topic_days = topic_days
+        self.loaded = loaded or {}
 
     def raw(self, name: str) -> DataFrame:
+        if name in self.loaded:
+            return self.loaded[name]
         return read_table(self.spark, self.data_dir, name)
 
     def publish(self, name: str, label: str = "") -> DataFrame:
@@ -67,14 +85,14 @@ class Warehouse:
         A table that already has a finished write with this ``label`` is only read.
         """
         table = stored_table(self.spark, self.output_dir, name)
-        if label and label in table.labels():
-            written = table.read()
-        elif name in STAGING_IDENTITIES:
-            written = table.append_new(getattr(self, name), STAGING_IDENTITIES[name], label)
-        else:
-            written = table.replace(getattr(self, name), label)
-        setattr(self, name, written)
-        return written
+        if not label or label not in table.labels():
+            if name in STAGING_IDENTITIES:
+                of_runs = None if self.with_migrations else self.days.cover("run_at")
+                table.append_new(getattr(self, name), STAGING_IDENTITIES[name], label, of_runs)
+            else:
+                table.replace(getattr(self, name), label)
+        setattr(self, name, table.read())
+        return getattr(self, name)
 
     def keep(self, *names: str) -> Warehouse:
         """Compute independent tables once into scratch space, because several steps read them."""
@@ -91,13 +109,12 @@ class Warehouse:
     @cached_property
     def staged_reviews(self) -> DataFrame:
         play, tracked = self.raw("play_reviews"), self.raw("tracked_apps")
-        runs = [
-            staging.staged_play_reviews(play, tracked, self.days),
-            staging.staged_ios_reviews(self.raw("ios_reviews"), tracked, self.days),
-        ]
         if self.with_migrations:
-            runs.append(staging.backfilled_play_reviews(play, tracked))
-        return reduce(DataFrame.unionByName, runs)
+            staged = staging.staged_and_backfilled_play_reviews(play, tracked, self.days)
+        else:
+            staged = staging.staged_play_reviews(play, tracked, self.days)
+        ios = staging.staged_ios_reviews(self.raw("ios_reviews"), tracked, self.days)
+        return staged.unionByName(ios)
 
     @cached_property
     def staged_details(self) -> DataFrame:

@@ -12,6 +12,7 @@ from reviewmill.plans.warehouse import (
     TOPIC_FIRST_DAY,
     TOPIC_LAST_DAY,
     Warehouse,
+    register_views,
     stored_table,
 )
 from reviewmill.sources.formats import delimited
@@ -26,7 +27,8 @@ def load_date_dimension(
 ) -> DataFrame:
     """Replace the date dimension from the calendar sheet, a semicolon-separated file."""
     sheet = CALENDAR_SHEET.reader(spark, SCHEMAS["calendar_days"]).load(sheet_path)
-    return stored_table(spark, output_dir, "date_dimension").replace(dimensions.dates(sheet))
+    table = stored_table(spark, output_dir, "date_dimension")
+    return table.replace(dimensions.dates(sheet)).read()
 
 
 def load_time_dimension(
@@ -34,7 +36,14 @@ def load_time_dimension(
 ) -> DataFrame:
     """Replace the time dimension from the time-of-day sheet, a comma-separated file."""
     sheet = CLOCK_SHEET.reader(spark, SCHEMAS["clock_seconds"]).load(sheet_path)
-    return stored_table(spark, output_dir, "time_dimension").replace(dimensions.times_of_day(sheet))
+    table = stored_table(spark, output_dir, "time_dimension")
+    return table.replace(dimensions.times_of_day(sheet)).read()
+
+
+def query_warehouse(spark: SparkSession, output_dir: str, statement: str) -> DataFrame:
+    """Run a SQL statement over the tables that were written to an output folder."""
+    register_views(spark, output_dir)
+    return spark.sql(statement)
 
 
 def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def mart_sentiment_sample(
     """Draw the training sample: equally many non-neutral texts for each common rating."""
     dataset = Warehouse(spark, data_dir).keep("mart_sentiment_dataset").mart_sentiment_dataset
     sample = marts.sentiment_sample(dataset, threshold, size, seed)
-    return stored_table(spark, output_dir, "mart_sentiment_sample").replace(sample)
+    return stored_table(spark, output_dir, "mart_sentiment_sample").replace(sample).read()
 
 
 def mart_topic_reviews(

@@ -41,11 +41,13 @@ QUALIFY row_number() OVER (
 
 CURRENT_APP_DETAILS = f"""
 SELECT sha512_base64(concat_ws(', ', app_id, version)) AS id, * FROM ({STAGED_DETAILS})
-QUALIFY row_number() OVER (PARTITION BY concat_ws(', ', app_id, version) ORDER BY {_DETAIL_ORDER}) = 1
+QUALIFY row_number() OVER (PARTITION BY concat_ws(', ', app_id, version)
+    ORDER BY {_DETAIL_ORDER}) = 1
 """
 
 APP_DIMENSION = f"""
-SELECT * EXCLUDE (rating, rating_count, review_count, original_price, size_in_byte, updated_date, run_at)
+SELECT * EXCLUDE (rating, rating_count, review_count, original_price, size_in_byte, updated_date,
+       run_at)
 FROM ({CURRENT_APP_DETAILS})
 """
 
@@ -113,7 +115,8 @@ SELECT a.app_name, a.app_id, a.alt_app_id, review_id,
        CASE WHEN user_key IS NOT NULL THEN user_name END AS user_name,
        CASE WHEN user_key IS NOT NULL THEN user_image END AS user_image,
        review, r.rating, thumbs_up_count, a.version AS app_version,
-       CASE WHEN review_date_key + review_time_key IS NOT NULL THEN r.created_date END AS created_date,
+       CASE WHEN review_date_key + review_time_key IS NOT NULL
+           THEN r.created_date END AS created_date,
        reply, replied_at, r.platform
 FROM keyed r LEFT JOIN apps a ON a.id = r.app_key
 """
@@ -124,11 +127,14 @@ WHERE review_date_key IS NOT NULL AND year({utc_day("r.created_date")}) = 2021
 
 MART_UPDATE_INSIGHT = f"""{_WITH_KEYED_VERSIONS}
 SELECT a.app_id, a.alt_app_id, a.version, a.platform, r.rating, r.rating_count, r.review_count,
-       CASE WHEN updated_date_key + updated_time_key IS NOT NULL THEN r.updated_date END AS updated_date
+       CASE WHEN updated_date_key + updated_time_key IS NOT NULL
+           THEN r.updated_date END AS updated_date
 FROM keyed r LEFT JOIN apps a ON a.id = r.app_key
 """
 
-MART_UPDATE_RELEASE = f"SELECT app_id, alt_app_id, version, updated_date FROM ({MART_UPDATE_INSIGHT})"
+MART_UPDATE_RELEASE = (
+    f"SELECT app_id, alt_app_id, version, updated_date FROM ({MART_UPDATE_INSIGHT})"
+)
 
 MART_SENTIMENT_DATASET = f"""
 SELECT sha512_base64(review_id) AS review_key, review, rating, {sentiment("rating")} AS sentiment

@@ -20,7 +20,12 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Training repeats the same steps, whose compiled code should outlast the steps between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Only ASCII text is lower-cased, so no executor needs to spend seconds on ICU's case tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # Noting the Python line of every column operation triples the time to build a wide plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -43,8 +43,14 @@ def delimited(separator: str, line_end: str | None = "\n") -> FileFormat:
         **({"lineSep": line_end} if line_end else {}),
         **_TIMESTAMPS,
     }
-    # The reader turns every cell equal to nullValue into null, so that must be no real text.
-    reading = {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+    reading = {
+        "multiLine": "true",
+        "enforceSchema": "false",
+        # The reader turns every cell equal to this into null, so it must be no real text.
+        "nullValue": uuid.uuid4().hex,
+        # By default this is the NUL character, which the reader then drops from quoted texts.
+        "charToEscapeQuoteEscaping": '"',
+    }
     return FileFormat("csv", {**options, **reading}, options)
 
 

@@ -1,7 +1,8 @@
 """Cutting delivered JSON files into records and checking those against a feed's declaration.
 
 Values are parsed as variants, which keep their JSON type. That tells ``5`` from ``"5"`` and
-``5.0``, which Spark's plain JSON reader partly converts without notice.
+``5.0``, which Spark's plain JSON reader partly converts without notice. The expressions for the
+fields are SQL text, because building thousands of column objects takes seconds.
 """
 
 from __future__ import annotations
@@ -23,7 +24,11 @@ _JSON_TYPES = {
     "BOOLEAN": "BOOLEAN",
     "EPOCH_SECONDS": "BIGINT",
 }
-_TEXT_TIMES = {"TIMESTAMP": parse_iso_time, "UTC_TEXT": parse_utc_text}
+_TIMES = {
+    "TIMESTAMP": lambda member: parse_iso_time(member.try_cast("string")),
+    "UTC_TEXT": lambda member: parse_utc_text(member.try_cast("string")),
+    "EPOCH_SECONDS": lambda member: from_epoch_seconds(member.try_cast("bigint")),
+}
 
 
 def split_records(files: DataFrame, feed: Feed) -> DataFrame:
@@ -44,34 +49,38 @@ def parse_records(records: DataFrame, feed: Feed) -> DataFrame:
 
     A record is accepted if its ``problem`` stays null; only the others keep their text.
     """
-    members = _with_document(records, "record").select(
-        *records.columns,
-        (F.col("document").isNotNull() & F.col("record").rlike(r"\A\s*\{")).alias("is_object"),
-        *(F.try_variant_get("document", _path(f), "variant").alias(f.column) for f in feed.fields),
+    kept = records.columns
+    members = _with_document(records, "record").selectExpr(
+        *kept,
+        r"document IS NOT NULL AND record RLIKE r'\A\s*\{' AS is_object",
+        *(f"try_variant_get(document, {_path(f)}, 'variant') AS `{f.column}`" for f in feed.fields),
     )
+    timed = [field for field in feed.fields if field.type in _TIMES]
+    times = {f"_{field.column}": _TIMES[field.type](F.col(field.column)) for field in timed}
     checked = [f for f in feed.fields if not (feed.any_text and f.sql_type == "string")]
-    mistyped = F.concat_ws(", ", *(F.when(~_has_type(f), f.name) for f in checked))
-    typed = members.select(
-        *records.columns,
+    complaints = "".join(f", if({_has_type(f)}, NULL, {_quoted(f.name)})" for f in checked)
+    typed = members.withColumns(times).selectExpr(
+        *kept,
         "is_object",
-        mistyped.alias("mistyped"),
-        *(_value(field, feed.any_text).alias(field.column) for field in feed.fields),
+        f"concat_ws(', '{complaints}) AS mistyped",
+        *(f"{_value(field, feed.any_text)} AS `{field.column}`" for field in feed.fields),
     )
     problem = F.coalesce(
         "problem",
         F.when(~F.col("is_object"), "not a complete JSON object"),
         F.when(F.col("mistyped") != "", F.concat(F.lit("wrong type: "), "mistyped")),
     )
-    return typed.select(
-        *FILE_COLUMNS,
-        F.when(problem.isNotNull(), F.col("record")).alias("record"),
-        problem.alias("problem"),
-        *feed.columns,
-    )
+    judged = typed.withColumn("problem", problem)
+    record = "if(problem IS NULL, NULL, record) AS record"
+    return judged.selectExpr(*FILE_COLUMNS, record, "problem", *(f"`{c}`" for c in feed.columns))
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _path(field: Field) -> str:
-    return f"$['{field.name}']"
+    return _quoted(f"$['{field.name}']")
 
 
 def _with_document(rows: DataFrame, text: str) -> DataFrame:
@@ -88,29 +97,26 @@ def _with_document(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _has_type(field: Field) -> Column:
-    member = F.col(field.column)
-    absent = member.isNull() | F.is_variant_null(member)
-    if field.type in _TEXT_TIMES:
-        return absent | _value(field, any_text=False).isNotNull()
+def _has_type(field: Field) -> str:
+    found = f"coalesce(schema_of_variant(`{field.column}`), 'VOID')"
+    if field.type not in _JSON_TYPES:
+        return f"`_{field.column}` IS NOT NULL OR {found} = 'VOID'"
     allowed = _JSON_TYPES[field.type]
     pattern = f"ARRAY<(VOID|{allowed})>" if field.repeated else allowed
-    return absent | F.schema_of_variant(member).rlike(rf"\A({pattern})\z")
+    return rf"{found} RLIKE r'\A(VOID|{pattern})\z'"
 
 
-def _value(field: Field, any_text: bool) -> Column:
-    member = F.col(field.column)
+def _value(field: Field, any_text: bool) -> str:
+    member = f"`{field.column}`"
+    value = f"try_cast({member} AS {field.sql_type})"
     if field.repeated:
-        return F.coalesce(member.try_cast(field.sql_type), F.array())
-    if field.type in _TEXT_TIMES:
-        return _TEXT_TIMES[field.type](member.try_cast("string"))
-    if field.type == "EPOCH_SECONDS":
-        return from_epoch_seconds(member.try_cast("bigint"))
+        return f"coalesce({value}, array())"
+    if field.type in _TIMES:
+        return f"`_{field.column}`"
     if field.type == "STRING" and any_text:
-        other_value = ~F.schema_of_variant(member).isin("STRING", "VOID")
-        as_written = F.get_json_object("record", _path(field))
-        return F.when(other_value, as_written).otherwise(member.try_cast("string"))
-    return member.try_cast(field.sql_type)
+        is_other_value = f"schema_of_variant({member}) NOT IN ('STRING', 'VOID')"
+        return f"if({is_other_value}, get_json_object(record, {_path(field)}), {value})"
+    return value
 
 
 def _member_text(name: Column, value: Column) -> Column:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reviewmill.sources.folders import matching_paths
 from reviewmill.sources.formats import PARQUET, FileFormat
+from reviewmill.workspace import small_table
 
 _LABEL = r"[\w.-]*"
 _WRITE_FOLDER = re.compile(rf"(.*/write=(\d+)-(replace|append)-?({_LABEL}))(?:/_SUCCESS)?")
@@ -66,7 +67,7 @@ class StoredTable:
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self.spark.createDataFrame([], self.schema)
+            return small_table(self.spark, [], self.schema)
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
         rows = reader.load(folders).drop("write")
         if self.split_by:
@@ -74,26 +75,41 @@ class StoredTable:
             rows = rows.withColumn(self.split_by, F.coalesce(self.split_by, F.lit("")))
         return rows.select(*self.schema.names) if self.schema else rows
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table and return it."""
+    def replace(self, rows: DataFrame, label: str = "") -> Self:
+        """Make ``rows`` the whole table."""
         return self._write(rows, "replace", label)
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` and return the whole table."""
+    def append(self, rows: DataFrame, label: str = "") -> Self:
+        """Add ``rows`` to the table."""
         return self._write(rows, "append", label)
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> DataFrame:
-        """Add the rows whose ``keys`` the table does not hold yet and return the whole table."""
-        return self.append(self.unseen(rows, keys), label)
+    def append_new(
+        self, rows: DataFrame, keys: Sequence[str], label: str = "", within: Column | None = None
+    ) -> Self:
+        """Add the rows that are ``unseen``."""
+        return self.append(self.unseen(rows, keys, within), label)
 
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` the table does not hold; null keys count as equal."""
+    def unseen(
+        self, rows: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> DataFrame:
+        """The rows whose ``keys`` the table does not hold; null keys count as equal.
+
+        ``within`` is a condition on the keys that all of ``rows`` meet. It reaches the scan, which
+        then skips most of a long history.
+        """
         if not self.folders():
             return rows
-        held = self.read().select(*(F.col(key).alias(f"held_{key}") for key in keys)).distinct()
+        held = self.read() if within is None else self.read().where(within)
+        held = held.select(*(F.col(key).alias(f"held_{key}") for key in keys)).distinct()
         same = [F.col(key).eqNullSafe(F.col(f"held_{key}")) for key in keys]
         return rows.join(held, same, "left_anti")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced and stopped writes, which whoever runs the jobs may delete."""
+        newest = max((write.number for write in self._writes()), default=0)
+        older = (write.path for write in self._writes(finished=False) if write.number < newest)
+        return sorted(set(older) - set(self.folders()))
+
     def _writes(self, finished: bool = True) -> list[_Write]:
         paths = matching_paths(self.spark, f"{self.path}/write=*{'/_SUCCESS' if finished else ''}")
         found = (match.groups() for match in map(_WRITE_FOLDER.fullmatch, paths) if match)
@@ -102,7 +118,7 @@ class StoredTable:
             for path, number, kind, label in found
         )
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, label: str) -> Self:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-': {label!r}")
         if self.schema is None:
@@ -118,4 +134,4 @@ class StoredTable:
                 partitionBy=self.split_by,
                 **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             )
-        return self.read()
+        return self

@@ -13,7 +13,7 @@ from reviewmill.sources.json_records import parse_records, split_records
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.streaming.runner import BATCHES, KeyedTable, StreamJob
-from reviewmill.workspace import materialize, side_by_side
+from reviewmill.workspace import materialize, together
 
 _COUNTS_SCHEMA = (
     "app_name string, file_day date, files bigint, loaded bigint, rejected bigint, "
@@ -24,7 +24,8 @@ _COUNTS_SCHEMA = (
 def load_review_files(job: StreamJob, landing_files: DataFrame) -> DataFrame:
     """Load a stream of delivered files and return the running counts per app and day.
 
-    Each write carries the number of its batch, so a replayed batch is not written twice.
+    Each write carries the number of its batch, so a replayed batch is not written twice. Files
+    that the batch loader has taken already are counted, but not loaded again.
     """
     spark = job.spark
     raw = raw_table(spark, job.output_dir, PLAY_REVIEWS)
@@ -42,12 +43,15 @@ def load_review_files(job: StreamJob, landing_files: DataFrame) -> DataFrame:
             (~accepted).cast("int").alias("rejected"),
             F.when(accepted, F.col("created_at")).alias("newest_review"),
         )
-        writes = (
-            (raw.append, parsed.where(accepted)),
-            (rejected.append, parsed.where(~accepted)),
-            (counts.replace, _added_up(counts.read(), per_file, per_line)),
+        label = f"batch{batch_no}"
+        first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+        in_batch = F.col("file_id").between(first, last)
+        together(
+            spark,
+            lambda: raw.append_new(parsed.where(accepted), ["file_id"], label, in_batch),
+            lambda: rejected.append_new(parsed.where(~accepted), ["file_id"], label, in_batch),
+            lambda: counts.replace(_added_up(counts.read(), per_file, per_line), label),
         )
-        side_by_side(spark, lambda write: write[0](write[1], f"batch{batch_no}"), writes)
 
     job.run(landing_files.where(F.col("feed") == PLAY_REVIEWS.name), load_batch)
     return counts.read()

@@ -39,7 +39,7 @@ class StreamJob:
         if not is_folder(self.spark, path):
             parts = StoredTable(self.spark, f"{self.folder}/input/{table}")
             cores = self.spark.sparkContext.defaultParallelism
-            rows = parts.replace(rows.repartition(batches * cores), "cut")
+            rows = parts.replace(rows.repartition(batches * cores), "cut").read()
             (path,) = parts.folders()
         files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
         reader = self.spark.readStream.schema(SCHEMAS[table])
@@ -48,7 +48,8 @@ class StreamJob:
     def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand the new or changed rows of each batch, and its number, to ``handle_batch``."""
         writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch)
-        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{self.folder}/progress")
+        progress = f"{self.folder}/progress"
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress)
         try:
             query.awaitTermination()
         finally:

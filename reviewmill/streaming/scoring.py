@@ -28,7 +28,8 @@ def score_ios_reviews(job: StreamJob, ios_reviews: DataFrame, model: TextModel)
         keyed = texts.withColumn("row", F.monotonically_increasing_id())
         table.append(model.score(keyed, "row", "review"), f"batch{batch_no}")
 
-    texts = ios_reviews.select("review_id", "app_name", "fetched_at", ios_review_text().alias("review"))
+    text = ios_review_text().alias("review")
+    texts = ios_reviews.select("review_id", "app_name", "fetched_at", text)
     job.run(texts.where(F.col("review").isNotNull()), score_batch)
     return table.read()
 

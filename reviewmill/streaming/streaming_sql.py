@@ -8,7 +8,8 @@ from reviewmill.plans.staging_sql import STAGE_IOS_REVIEWS, STAGE_PLAY_REVIEWS
 _OLDEST_FIRST = "ORDER BY fetched_at, review_text NULLS FIRST, score NULLS FIRST"
 
 STREAM_LOAD_PLAY_REVIEWS = f"""
-SELECT f.app_name, f.file_day, count(DISTINCT file_id) AS files, count(*) FILTER (accepted) AS loaded,
+SELECT f.app_name, f.file_day, count(DISTINCT file_id) AS files,
+       count(*) FILTER (accepted) AS loaded,
        count(*) FILTER (NOT accepted) AS rejected,
        to_timestamp(max(TRY_CAST(record ->> 'at' AS BIGINT)) FILTER (accepted)) AS newest_review
 FROM landing_files f LEFT JOIN ({JUDGED_PLAY_LINES}) USING (file_id)
@@ -27,7 +28,8 @@ FROM play_reviews GROUP BY review_id
 
 STREAM_APP_RELEASES = """
 SELECT platform, app_name, app_version, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen,
-       last(updated_at ORDER BY fetched_at) AS updated_at, last(score ORDER BY fetched_at) AS rating,
+       last(updated_at ORDER BY fetched_at) AS updated_at,
+       last(score ORDER BY fetched_at) AS rating,
        last(ratings ORDER BY fetched_at) AS rating_count
 FROM (SELECT 'Play Store' AS platform, app_name, app_version, fetched_at, updated_at, score, ratings
       FROM play_details

@@ -1,7 +1,7 @@
 """Running summaries of fetched reviews and listings.
 
-Each summary is an aggregation whose result does not depend on the order of its rows, so it works
-on a stream or a table alike. None has a watermark: a row counts however late it comes.
+Each summary is an aggregation whose result depends neither on the order of its rows nor on how they
+are cut into batches. None has a watermark: a row counts however late it comes.
 """
 
 from __future__ import annotations
@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions import labels, times
 from reviewmill.plans.staging import APP_STORE, DEFAULT_VERSION, PLAY_STORE, VERSION_VARIES
+from reviewmill.sources.stored import StoredTable
 from reviewmill.streaming.runner import BATCHES, StreamJob
 from reviewmill.text.reviews import COPY_ORDER
+from reviewmill.workspace import materialize
 
 _RELEASE_KEY = ("platform", "app_name", "app_version")
+_DAILY_SCHEMA = (
+    "app_name string, review_day date, postings bigint, negative bigint, neutral bigint, "
+    "positive bigint, rated bigint, stars double"
+)
 
 
 def review_states(play_reviews: DataFrame) -> DataFrame:
@@ -61,19 +67,40 @@ def app_releases(play_details: DataFrame, ios_details: DataFrame) -> DataFrame:
     )
 
 
-def daily_sentiment(play_reviews: DataFrame) -> DataFrame:
-    """Per app and day of writing, the postings by sentiment; an edit counts again, a refetch not."""
-    postings = play_reviews.select("app_name", "review_id", "created_at", "score")
-    return (
-        postings.where(F.col("created_at").isNotNull())
-        .dropDuplicates()
-        .groupBy("app_name", times.utc_day("created_at").alias("review_day"))
-        .agg(
-            F.count("*").alias("postings"),
-            *labels.sentiment_counts("score"),
-            F.avg("score").alias("mean_rating"),
-        )
+def count_daily_sentiment(job: StreamJob, play_reviews: DataFrame) -> DataFrame:
+    """Per app and day of writing, count postings by sentiment; an edit counts again, a refetch not.
+
+    ``dropDuplicates`` would send all copies of a posting to one task. An aggregation combines them
+    first, and a posting is new if the first batch that held it is also the last.
+    """
+    postings = (
+        play_reviews.where(F.col("created_at").isNotNull())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("app_name", "review_id", "created_at", "score")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
+    totals = StoredTable(job.spark, f"{job.output_dir}/mart/daily_sentiment", _DAILY_SCHEMA)
+
+    def add_batch(changed: DataFrame, batch_no: int) -> None:
+        day = times.utc_day("created_at").alias("review_day")
+        additions = (
+            changed.where("is_new")
+            .groupBy("app_name", day)
+            .agg(
+                F.count("*").alias("postings"),
+                *labels.sentiment_counts("score"),
+                F.count("score").alias("rated"),
+                F.sum(F.col("score").cast("double")).alias("stars"),
+            )
+        )
+        sums = (F.sum(name).alias(name) for name in additions.columns[2:])
+        # A replayed batch is not written again, but must still be read to renew the stream's state.
+        days = totals.read().unionByName(materialize(additions)).groupBy("app_name", "review_day")
+        totals.replace(days.agg(*sums), f"batch{batch_no}")
+
+    job.run(postings, add_batch)
+    mean_rating = F.try_divide("stars", "rated")
+    return totals.read().withColumn("mean_rating", mean_rating).drop("rated", "stars")
 
 
 def stream_latest_reviews(
@@ -99,5 +126,4 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep counts of negative, neutral and positive reviews for each app and day of writing."""
     job = StreamJob(spark, output_dir, "daily_sentiment")
-    days = daily_sentiment(job.source(data_dir, "play_reviews", batches))
-    return job.keep_latest(days, ["app_name", "review_day"], "mart/daily_sentiment")
+    return count_daily_sentiment(job, job.source(data_dir, "play_reviews", batches))

@@ -53,7 +53,7 @@ def export_csv(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace a CSV export with a header and return it as read back under the rows' schema."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, output_dir)}/exports/{name}"
-    return StoredTable(spark, path, rows.schema, CSV).replace(rows)
+    return StoredTable(spark, path, rows.schema, CSV).replace(rows).read()
 
 
 def topic_corpus(
@@ -76,7 +76,7 @@ def topic_vocabulary(
     """Build and save the topic dictionary, pruned of rare and of very common terms."""
     vocabulary = pruned_vocabulary(prepared_reviews(spark, data_dir))
     path = f"{output_folder(spark, output_dir)}/text/topic_vocabulary"
-    return StoredTable(spark, path).replace(vocabulary)
+    return StoredTable(spark, path).replace(vocabulary).read()
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewmill.functions.arrays import in_order
 from reviewmill.operators.documents import explode_terms, regroup_terms
 from reviewmill.operators.joins import lookup
 from reviewmill.sources.tables import read_table
@@ -56,12 +55,10 @@ class Lexicon:
             marked = lookup(words, stops.withColumn("is_stop", F.lit(True)), "term")
             words = marked.withColumn("term", F.when(F.isnull("is_stop"), F.col("term")))
         words = _replace(words, self.slang, "formal")
-        return regroup_terms(
-            words,
-            key,
-            in_order("position", "term").alias("words"),
-            in_order("position", "formal").alias("terms"),
-        )
+        kept = F.when(F.col("term").isNotNull(), F.struct("position", "term", "formal"))
+        listed = regroup_terms(words, key, F.sort_array(F.collect_list(kept)).alias("kept"))
+        forms = {"words": F.col("kept.term"), "terms": F.col("kept.formal")}
+        return listed.withColumns(forms).drop("kept")
 
 
 def _replace(words: DataFrame, forms: DataFrame | None, into: str) -> DataFrame:

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.functions import labels
-from reviewmill.functions.arrays import in_order, one_hot, pad_sequence
-from reviewmill.operators.documents import explode_terms, regroup_terms
-from reviewmill.operators.joins import lookup
+from reviewmill.functions.arrays import one_hot, pad_sequence
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text.reviews import tokenised_reviews
+from reviewmill.text.term_ids import TermIds
 from reviewmill.text.vocabulary import ranked_terms, term_statistics
 from reviewmill.workspace import materialize, output_folder
 
@@ -23,13 +22,6 @@ def fit_word_index(documents: DataFrame, cap: int | None = None) -> DataFrame:
     return index if cap is None else materialize(index.where(F.col("term_id") < cap))
 
 
-def encode(documents: DataFrame, key: str, index: DataFrame) -> DataFrame:
-    """Replace ``terms`` by ``token_ids``, in text order; terms outside the index are left out."""
-    ids = index.select("term", "term_id", "occurrences")
-    found = lookup(explode_terms(documents, key), ids, "term", "occurrences")
-    return regroup_terms(found, key, in_order("position", "term_id").alias("token_ids"))
-
-
 def word_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cap: int = 50_000
 ) -> DataFrame:
@@ -43,7 +35,7 @@ def word_index(
         F.lit(cap).alias("cap"),
     )
     path = f"{output_folder(spark, output_dir)}/text/word_index"
-    return StoredTable(spark, path).replace(index).drop("cap")
+    return StoredTable(spark, path).replace(index).read().drop("cap")
 
 
 def padded_sequences(
@@ -51,10 +43,10 @@ def padded_sequences(
 ) -> DataFrame:
     """Encode each review as exactly ``length`` token ids, with its sentiment as a one-hot list."""
     reviews = materialize(tokenised_reviews(spark, data_dir))
-    encoded = encode(reviews, "review_id", fit_word_index(reviews, cap))
+    encoded = TermIds(fit_word_index(reviews, cap)).translate(reviews, "review_id")
     return encoded.select(
         "review_id",
-        pad_sequence(F.col("token_ids"), length).alias("token_ids"),
-        F.least(F.size("token_ids"), F.lit(length)).alias("used"),
+        pad_sequence(F.col("term_ids"), length).alias("token_ids"),
+        F.least(F.size("term_ids"), F.lit(length)).alias("used"),
         one_hot(labels.sentiment("score"), len(labels.SENTIMENT_NAMES)).alias("label_one_hot"),
     )

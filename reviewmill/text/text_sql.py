@@ -1,6 +1,6 @@
 """What the text jobs return, stated independently in DuckDB SQL.
 
-DuckDB cannot decompose characters, so whoever runs the accent folding provides ``lower_nfkd(text)``.
+DuckDB cannot decompose characters, so the accent folding needs a function ``lower_nfkd(text)``.
 """
 
 from reviewmill.plans.warehouse_sql import MART_YEAR_REVIEWS
@@ -8,7 +8,8 @@ from reviewmill.plans.warehouse_sql import MART_YEAR_REVIEWS
 DISTINCT_REVIEWS = """
 SELECT review_id, review_text, score FROM play_reviews
 QUALIFY row_number() OVER (PARTITION BY review_id
-                           ORDER BY fetched_at DESC, review_text DESC NULLS LAST, score DESC NULLS LAST) = 1
+                           ORDER BY fetched_at DESC, review_text DESC NULLS LAST,
+                               score DESC NULLS LAST) = 1
 """
 
 REVIEW_TEXTS = f"SELECT * FROM ({DISTINCT_REVIEWS}) WHERE review_text IS NOT NULL"
@@ -29,7 +30,8 @@ SELECT review_id, lower(regexp_replace({WITHOUT_TAGS}, '[^A-Za-z]', ' ', 'g')) A
        concat(cleaned, array_to_string(list_filter(
            regexp_extract_all(review_text, '[^\t-\r\x{{85}}\p{{Z}}]+'),
            lambda piece: unicode(piece) > 127), ' ')) AS with_emoji,
-       coalesce(array_to_string(list_filter({WORDS}, lambda word: NOT list_contains(stops, word)), ' '), '')
+       coalesce(array_to_string(list_filter({WORDS}, lambda word: NOT list_contains(stops, word)),
+           ' '), '')
            AS without_stop_words
 FROM (SELECT *, (SELECT coalesce(list(word), []) FROM stop_words) AS stops FROM ({REVIEW_TEXTS}))
 """
@@ -110,12 +112,15 @@ WITH documents AS ({documents}), counted AS (
     FROM (SELECT {key}, unnest(terms) AS term FROM documents) GROUP BY {key}, term
 )
 SELECT * EXCLUDE (raw), raw / sqrt(sum(raw * raw) OVER (PARTITION BY {key})) AS weight
-FROM (SELECT *, term_count * (1 + ln((1 + (SELECT count(*) FROM documents)) / (1 + doc_freq))) AS raw
+FROM (SELECT *, term_count * (1 + ln((1 + (SELECT count(*) FROM documents)) / (1 + doc_freq)))
+    AS raw
       FROM counted)
 """
 
 
-TFIDF_WEIGHTS = _tfidf(f"SELECT review_id, {FEATURE_WORDS} AS terms FROM ({REVIEW_TEXTS})", "review_id")
+TFIDF_WEIGHTS = _tfidf(
+    f"SELECT review_id, {FEATURE_WORDS} AS terms FROM ({REVIEW_TEXTS})", "review_id"
+)
 
 TFIDF_ACCENT_FOLDED = _tfidf(
     r"""

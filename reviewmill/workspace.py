@@ -7,10 +7,14 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -54,11 +58,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table that lives in the plan, so that reading it starts no Python worker."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that their Spark jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [task.result() for task in running]
+
+
 def side_by_side(
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Apply ``step`` to all items at once, so that their Spark jobs share the cluster."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
-        return [task.result() for task in running]
+    """Apply ``step`` to all items ``together``."""
+    return together(spark, *(partial(step, item) for item in items))

@@ -14,15 +14,24 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEYS_SETTING
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import SCHEMAS
 
+# Settings under which every table counts as large.
+NO_BROADCASTS = {
+    BROADCAST_BYTES_SETTING: 0,
+    HOT_KEYS_SETTING: 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "bigint": pa.int64(),
@@ -118,6 +127,14 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def dense(rows: list[dict], width: int) -> np.ndarray:
+    """The sparse ``features`` of rows as a matrix."""
+    matrix = np.zeros((len(rows), width))
+    for at, row in enumerate(rows):
+        matrix[at, row["features"]["indices"]] = row["features"]["values"]
+    return matrix
+
+
 def mean_class_recall(rows: list[dict], label: str = "label") -> float:
     classes = {row[label] for row in rows}
     outcomes = [[row["predicted"] == c for row in rows if row[label] == c] for c in classes]

@@ -6,7 +6,6 @@ import pytest
 
 from reviewmill import jobs
 from reviewmill.embeddings import pretrained_sql
-from reviewmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEYS_SETTING
 from reviewmill.plans import (
     landing_sql,
     profiling_sql,
@@ -17,7 +16,7 @@ from reviewmill.plans import (
 )
 from reviewmill.streaming import streaming_sql
 from reviewmill.text import text_sql
-from tests.support import assert_same_rows, query, session_settings
+from tests.support import NO_BROADCASTS, assert_same_rows, query, session_settings
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -69,10 +68,5 @@ def test_awkward_data_in_another_time_zone(spark, awkward_dir, name):
     ],
 )
 def test_when_no_table_is_small_enough_to_broadcast(spark, awkward_dir, name):
-    settings = {
-        BROADCAST_BYTES_SETTING: 0,
-        HOT_KEYS_SETTING: 2,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, NO_BROADCASTS):
         check(spark, awkward_dir, name)

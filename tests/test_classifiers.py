@@ -14,7 +14,15 @@ from reviewmill.models.ensembles import Members, StackingEnsemble, VotingEnsembl
 from reviewmill.models.evaluation import class_report, confusion_counts
 from reviewmill.models.store import BASELINES, ModelStore
 from reviewmill.plans.sentiment import word_experiment
-from tests.support import assert_same_rows, is_held_out, mean_class_recall, rows_of
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    dense,
+    is_held_out,
+    mean_class_recall,
+    rows_of,
+    session_settings,
+)
 
 TELLING = [["jelek", "lambat", "rusak"], ["bagus", "cepat", "murah"], ["biasa", "cukup", "lumayan"]]
 FILLERS = [first + second for first in "abcdef" for second in "uvwxyz"]
@@ -35,13 +43,6 @@ def experiment(spark, request):
     return word_experiment(corpus(spark, request.param), classes=request.param)
 
 
-def dense(rows: list[dict], width: int) -> np.ndarray:
-    matrix = np.zeros((len(rows), width))
-    for at, row in enumerate(rows):
-        matrix[at, row["features"]["indices"]] = row["features"]["values"]
-    return matrix
-
-
 def test_features_are_tfidf_of_the_training_rows_alone(spark, experiment):
     texts = {r.review_id: r.review_text.split() for r in corpus(spark, experiment.training.classes).collect()}
     training = [words for key, words in texts.items() if not is_held_out(key)]
@@ -93,12 +94,14 @@ def test_a_model_learns_and_predicts_the_same_when_read_back(spark, experiment,
     assert_same_rows(again.drop("review_text"), scored)
 
 
-def test_neighbours_are_the_five_best_even_for_copies_and_empty_texts(experiment):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "pages"])
+def test_neighbours_are_the_five_best_even_for_copies_and_empty_texts(spark, experiment, settings):
     training, test = rows_of(experiment.training.rows), rows_of(experiment.test)
     places = {row["review_id"]: at for at, row in enumerate(training)}
     width = experiment.encoder.width
     products = dict(zip((r["review_id"] for r in test), dense(test, width) @ dense(training, width).T))
-    scored = experiment.score(experiment.fit("nearest_neighbours")).collect()
+    with session_settings(spark, settings):
+        scored = experiment.score(experiment.fit("nearest_neighbours")).collect()
     assert len(scored) == len(test)
     for row in scored:
         assert len(set(row.neighbours)) == 5
@@ -157,6 +160,16 @@ def test_large_models_are_added_up_in_a_shuffle(spark, monkeypatch):
         assert np.array_equal(shards.total(kernel, model, len(model)), 4_950 * model)
 
 
+def test_the_parts_of_a_pass_cover_every_row_once(spark):
+    def seen(batches, _):
+        return sum((np.bincount(batch["id"], minlength=200) for batch in batches), np.zeros(200))
+
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        with passes.TrainingShards(spark.range(200), 200, min_shard_rows=100) as shards:
+            parts = np.array([shards.total(seen, None, 200, part=(at, 3)) for at in range(3)])
+    assert (parts.sum(axis=0) == 1).all() and parts.sum(axis=1).min() > 50
+
+
 def test_the_report_counts_undefined_measures_as_zero(spark):
     pairs = spark.createDataFrame([(0, 0), (0, 0), (0, 2), (1, 0)], "label int, predicted int")
     report = {row.entry: row[1:] for row in class_report(confusion_counts(pairs)).collect()}

@@ -8,7 +8,9 @@ from reviewmill import jobs
 
 def test_every_job_is_a_command():
     parser = command_line.build_parser()
-    assert all(parser.parse_args([name, "input"]).job == name for name in jobs.__all__)
+    for name in jobs.__all__:
+        inputs = ["output", "SELECT 1"] if name == "query_warehouse" else ["input"]
+        assert parser.parse_args([name, *inputs]).job == name
     assert "nightly_warehouse_run" in parser.format_help()
 
 

@@ -11,7 +11,14 @@ from reviewmill import jobs
 from reviewmill.plans.landing import load_feed, raw_table, rejected_table
 from reviewmill.sources import feeds
 from reviewmill.sources.tables import read_table
-from tests.support import assert_same_rows, rows_of, stopping_after_writes, utc, write_tables
+from tests.support import (
+    assert_same_rows,
+    column_types,
+    rows_of,
+    stopping_after_writes,
+    utc,
+    write_tables,
+)
 
 
 def delivered(folder, feed: str, *texts: str) -> str:
@@ -89,6 +96,24 @@ def test_a_feed_can_be_declared_in_json(spark, tmp_path):
         feeds.Feed.from_json("posts", "lines", '[{"name": "x", "type": "COLOUR"}]')
 
 
+def test_files_in_folders_become_landing_rows(spark, tmp_path):
+    texts = {
+        ("play_reviews", "shop é", "2021-01-01.json"): '{"content": "😀"}\r\n{}\n',
+        ("play_reviews", "shop é", "2021-01-01-again.json"): "{}",
+        ("ios_details", "mall", "2021-02-03.json"): "{\n}",
+    }
+    for parts, text in (texts | {("ios_details", "mall", "notes.txt"): "no delivery"}).items():
+        tmp_path.joinpath(*parts[:2]).mkdir(parents=True, exist_ok=True)
+        tmp_path.joinpath(*parts).write_bytes(text.encode())
+    files = jobs.delivered_files(spark, str(tmp_path))
+    assert dict(files.dtypes) == column_types("landing_files")
+    rows = files.collect()
+    assert len({row.file_id for row in rows}) == 3
+    assert {row[1:] for row in rows} == {
+        (feed, app, date.fromisoformat(name[:10]), text) for (feed, app, name), text in texts.items()
+    }
+
+
 def test_an_export_replaces_the_one_before_even_with_nothing(spark, tiny_dir, tmp_path, output_dir):
     assert jobs.export_play_review_files(spark, tiny_dir, output_dir).count() > 0
     assert jobs.export_play_review_files(spark, write_tables(tmp_path), output_dir).collect() == []

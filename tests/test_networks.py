@@ -14,7 +14,7 @@ from reviewmill.models.experiment import fit_network
 from reviewmill.models.networks import Design, Network
 from reviewmill.models.store import ModelStore
 from reviewmill.workspace import materialize
-from tests.support import assert_same_rows, mean_class_recall, rows_of
+from tests.support import assert_same_rows, mean_class_recall, rows_of, session_settings
 
 DESIGNS = {
     "lstm": Design(0.02, lstm_units=6, hidden_units=8, embedding_dropout=0.1, dimensions=8),
@@ -50,7 +50,11 @@ def test_a_text_is_scored_alike_in_any_batch(name):
 
 
 @pytest.mark.parametrize("name", DESIGNS)
-def test_shards_learn_word_order_together_and_the_model_reads_back(spark, output_dir, name):
+@pytest.mark.parametrize("rows_per_part", [100_000, 1_000])
+def test_shards_learn_word_order_together_and_the_model_reads_back(
+    spark, monkeypatch, output_dir, name, rows_per_part
+):
+    monkeypatch.setattr("reviewmill.models.networks._ROWS_BETWEEN_AVERAGES", rows_per_part)
     draws, rows = random.Random(0), []
     for number in range(6_000):
         label, split = draws.randrange(2), draws.choice(["train"] * 8 + ["valid", "test"])
@@ -64,7 +68,9 @@ def test_shards_learn_word_order_together_and_the_model_reads_back(spark, output
         return index.withColumn("embedding", F.array(*(F.randn(seed) for seed in range(8))))
 
     design = replace(DESIGNS[name], max_epochs=3)
-    model = fit_network(documents, "key", "tokens", 2, design, 100, random_vectors)
+    batch_rows = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_part // 10}
+    with session_settings(spark, batch_rows):
+        model = fit_network(documents, "key", "tokens", 2, design, 100, random_vectors)
     texts = documents.where("split_name = 'test'").select("key", "label", F.array_join("terms", " ").alias("text"))
     scored = rows_of(model.score(texts, "key", "text"))
     assert mean_class_recall(scored) > 0.98

@@ -14,8 +14,10 @@ from reviewmill.operators.documents import explode_terms, regroup_terms
 from reviewmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEYS_SETTING, lookup
 from reviewmill.operators.ranking import latest_per_key, numbered
 from reviewmill.operators.sampling import draw_positions, stratified_sample, three_way_split
+from reviewmill.operators.vectors import mean_vectors
+from reviewmill.text.term_ids import TermIds
 from reviewmill.workspace import materialize
-from tests.support import assert_same_rows, session_settings
+from tests.support import NO_BROADCASTS, assert_same_rows, session_settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -54,7 +56,7 @@ def test_numbering_has_no_gaps_across_ranges(spark, size):
 def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, usage):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
-    table = materialize(spark.range(20_000).selectExpr("id AS key", "-id AS uses"))
+    table = materialize(spark.range(20_000).selectExpr("id AS key", "if(id = 0, 10000, id % 2) AS uses"))
     settings = MANY_PARTITIONS | {
         BROADCAST_BYTES_SETTING: 0,
         HOT_KEYS_SETTING: 5,
@@ -67,6 +69,49 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, usage):
     assert max(tasks.values()) < 3_000
 
 
+def test_chained_lookups_in_large_tables_compute_their_rows_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).mapInArrow(counted, "id long")
+    table = materialize(spark.range(50).selectExpr("id", "id AS a", "-id AS b"))
+    with session_settings(spark, NO_BROADCASTS):
+        found = lookup(lookup(rows, table.drop("a"), "id"), table.drop("b"), "id").collect()
+    assert len(found) == calls.value == 100
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
+def test_terms_get_their_ids_in_a_vocabulary_of_any_size(spark, settings):
+    ids = {term: at for at, term in enumerate(["x" * 500, "😀", *(f"w{n}" for n in range(30))])}
+    draws = random.Random(0)
+    texts = [draws.choices([*ids, "unknown"], k=draws.choice([0, 1, 2, 40])) for _ in range(200)]
+    rows = [(key, str(key), terms) for key, terms in enumerate([None, *texts])]
+    documents = spark.createDataFrame(rows, "key int, note string, terms array<string>")
+    vocabulary = materialize(spark.createDataFrame(list(ids.items()), "term string, term_id int"))
+    with session_settings(spark, settings):
+        found = TermIds(vocabulary).translate(documents, "key").collect()
+    assert sorted(map(tuple, found)) == [
+        (key, note, [ids[term] for term in terms or [] if term in ids]) for key, note, terms in rows
+    ]
+
+
+@pytest.mark.parametrize("mostly_adjacent", [True, False])
+def test_vector_means_run_across_batches_and_tasks(spark, mostly_adjacent):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 5)).alias("key")
+    vector = F.array(F.sin("id"), F.sqrt("id")).alias("vector")
+    rows = spark.range(400).select(key, (F.col("id") % 4 + 1).alias("weight"), vector)
+    means = (F.sum(F.col("vector")[at] * F.col("weight")) / F.sum("weight") for at in (0, 1))
+    expected = rows.groupBy("key").agg(
+        F.sum("weight").cast("double").alias("weight"), F.array(*means).alias("vector")
+    )
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        assert_same_rows(mean_vectors(rows, "key", mostly_adjacent=mostly_adjacent), expected)
+
+
 def test_documents_survive_being_taken_apart(spark):
     rows = [(1, "text", ["a", "b", "a"]), (2, None, []), (3, "", None)]
     documents = spark.createDataFrame(rows, "key int, note string, terms array<string>")

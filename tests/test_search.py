@@ -8,7 +8,7 @@ import pytest
 from reviewmill import jobs
 from reviewmill.operators import pages, sparse_search
 from reviewmill.operators.dense_search import nearest_vectors
-from tests.support import query
+from tests.support import NO_BROADCASTS, query, session_settings
 
 
 def vector_frame(spark, matrix: np.ndarray):
@@ -26,13 +26,15 @@ def clustered(rows: int, dimensions: int, noise: float) -> np.ndarray:
     return (centres + noise * random.normal(size=(rows, dimensions))).astype(np.float32)
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "cells"])
 @pytest.mark.parametrize("noise", [0.2, 5.0])
-def test_the_exact_search_survives_many_cells_copies_and_busy_pages(spark, monkeypatch, noise):
+def test_the_exact_search_survives_copies_and_busy_pages(spark, monkeypatch, noise, settings):
     monkeypatch.setattr(pages, "PROBES_PER_TILE", 100)
     matrix = clustered(900, 8, noise)
     matrix[::3] = matrix[0]
     matrix[1] = 4 * matrix[0]
-    found = nearest_vectors(vector_frame(spark, matrix), 5, decimals=9, cell_size=16).collect()
+    with session_settings(spark, settings):
+        found = nearest_vectors(vector_frame(spark, matrix), 5, decimals=9, cell_size=16).collect()
     truth = cosines(matrix)
     best = np.argsort(-truth.round(9), axis=1, kind="stable")[:, :5]
     assert {(r.query, r.rank - 1): r.neighbour for r in found} == dict(np.ndenumerate(best))
@@ -49,8 +51,9 @@ def test_the_approximate_search_reaches_its_recall_with_or_without_clusters(spar
 
 
 @pytest.mark.parametrize("rows", [0, 1, 4])
-def test_few_vectors_list_all_the_others(spark, rows):
-    found = nearest_vectors(vector_frame(spark, clustered(rows, 3, 1.0)), 10, recall=0.9)
+@pytest.mark.parametrize("recall", [None, 0.9])
+def test_few_vectors_list_all_the_others(spark, rows, recall):
+    found = nearest_vectors(vector_frame(spark, clustered(rows, 3, 1.0)), 10, recall)
     assert found.count() == rows * (rows - 1)
 
 

@@ -8,8 +8,10 @@ import pytest
 from reviewmill import jobs
 from reviewmill.models.store import BASELINES, ModelStore
 from reviewmill.plans import profiling_sql, sentiment_sql, warehouse_sql
+from reviewmill.plans.sentiment import word_experiment
 from reviewmill.sources.stored import StoredTable
-from tests.support import assert_same_rows, is_held_out, mean_class_recall, query, rows_of
+from reviewmill.text.reviews import polar_reviews
+from tests.support import assert_same_rows, dense, is_held_out, mean_class_recall, query, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,6 @@ def by_review(data_dir: str, sql: str, column: str) -> dict:
         ("linear_svm", 0.78),
         ("decision_tree", 0.7),
         ("random_forest", 0.65),
-        ("nearest_neighbours", 0.65),
     ],
 )
 def test_two_class_models(spark, data_dir, output_dir, holdout, kind, recall):
@@ -43,6 +44,23 @@ def test_two_class_models(spark, data_dir, output_dir, holdout, kind, recall):
     assert ModelStore(spark, output_dir).versions(f"sentiment_{kind}") == [1]
 
 
+def test_the_neighbours_and_their_vote_equal_brute_force(spark, data_dir, output_dir, holdout):
+    scored = rows_of(jobs.sentiment_nearest_neighbours(spark, data_dir, output_dir))
+    assert labelled(scored) == holdout
+    assert ModelStore(spark, output_dir).versions("sentiment_nearest_neighbours") == [1]
+
+    experiment = word_experiment(polar_reviews(spark, data_dir))
+    training, test = rows_of(experiment.training.rows), rows_of(experiment.test)
+    places = {row["review_id"]: at for rows in (training, test) for at, row in enumerate(rows)}
+    products = dense(test, experiment.encoder.width) @ dense(training, experiment.encoder.width).T
+    for row in scored:
+        own, listed = products[places[row["review_id"]]], [places[key] for key in row["neighbours"]]
+        assert len(set(listed)) == 5
+        assert np.allclose(own[listed], np.sort(own)[:-6:-1], rtol=0, atol=1e-12)
+        votes = sum(training[at]["label"] for at in listed)
+        assert (row["probability"], row["predicted"]) == (votes / 5, votes > 2)
+
+
 def test_three_classes(spark, data_dir):
     scored = rows_of(jobs.sentiment_three_class(spark, data_dir))
     shares = np.array([row["probabilities"] for row in scored])

@@ -26,11 +26,13 @@ def ids(table: StoredTable) -> list[int]:
 def test_appends_count_from_the_last_replacement(spark, output_dir):
     table = StoredTable(spark, output_dir)
     table.append(spark.range(2))
-    earlier = table.append(spark.range(2, 4))
+    earlier = table.append(spark.range(2, 4)).read()
     table.replace(earlier.where("id > 2"))
     table.append(spark.range(9, 10))
     assert ids(StoredTable(spark, output_dir)) == [3, 9]
     assert earlier.count() == 4
+    superseded = [path.rsplit("=")[-1] for path in table.superseded_folders()]
+    assert superseded == ["000001-append", "000002-append"]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
@@ -69,7 +71,8 @@ def test_every_text_survives_a_round_trip(spark, output_dir, file_format):
     texts = [None, "null", "\\N", *map("".join, itertools.product(SIGNS, repeat=3))]
     rows = [(text, at, utc("2021-03-04 05:06:07.000008"), text) for at, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "first string, id int, moment timestamp, last string")
-    assert_same_rows(StoredTable(spark, output_dir, frame.schema, file_format).replace(frame), frame)
+    table = StoredTable(spark, output_dir, frame.schema, file_format)
+    assert_same_rows(table.replace(frame).read(), frame)
 
 
 def test_csv_can_be_read_by_other_programs(spark, output_dir):

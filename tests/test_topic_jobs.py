@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from reviewmill import jobs
 from reviewmill.models.lda import Priors
 from reviewmill.models.store import BASELINES, ModelStore
-from reviewmill.plans import topics_sql, warehouse_sql
+from reviewmill.plans import profiling_sql, topics_sql, warehouse_sql
 from reviewmill.plans.topics import SWEEP, best_matching
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text import text_sql
@@ -56,6 +57,12 @@ def test_every_review_gets_a_mixture_and_its_topic_keywords(spark, data_dir, out
     assert len({(row.dominant_topic, row.keywords) for row in found}) == 4
     assert list(Path(output_dir, "exports/dominant_topics").rglob("*.csv"))
 
+    sheet = jobs.topic_tagging_sheet(spark, data_dir, output_dir).collect()
+    drawn = {row["review_id"] for row in query(data_dir, profiling_sql.SENTIMENT_BALANCED_SAMPLE)}
+    verdict = attrgetter("review_id", "dominant_topic", "keywords")
+    assert sorted(map(verdict, sheet)) == sorted(verdict(r) for r in found if r.review_id in drawn)
+    assert ModelStore(spark, output_dir).versions("review_topics") == [1]
+
 
 def test_the_summary_adds_up_to_the_corpus(spark, data_dir, corpus):
     found = jobs.topic_summary(spark, data_dir).collect()
@@ -104,7 +111,7 @@ def test_the_found_topics_agree_with_the_tags(spark, data_dir, tags):
         documents = sum(row.support for row in rows)
         assert documents == sum(row.predicted for row in rows) <= len(tags)
         assert rows[0].accuracy == pytest.approx(sum(row.hits for row in rows) / documents)
-        assert rows[0].accuracy >= 0.55
+        assert rows[0].accuracy >= 0.8
 
 
 def test_the_classifier_of_tags(spark, data_dir, tags):

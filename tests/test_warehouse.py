@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from reviewmill import jobs
 from reviewmill.plans import staging_sql, warehouse_sql
+from reviewmill.plans.landing import raw_table
 from reviewmill.plans.nightly import STEPS
 from reviewmill.plans.warehouse import stored_table
+from reviewmill.sources.feeds import FEEDS
 from tests.support import (
     assert_same_rows,
     column_types,
@@ -72,6 +74,21 @@ def test_several_nights_end_where_one_catch_up_does(spark, awkward_dir, output_d
     assert_complete_warehouse(spark, awkward_dir, output_dir, report)
 
 
+def test_deliveries_reach_the_marts_and_can_be_queried(spark, tiny_dir, tmp_path, output_dir):
+    report = jobs.warehouse_from_deliveries(spark, tiny_dir, output_dir)
+    fixed = ("tracked_apps", "calendar_days", "clock_seconds")
+    tables = {name: query(tiny_dir, f"FROM {name}") for name in fixed}
+    for feed in FEEDS:
+        tables[feed.name] = rows_of(raw_table(spark, output_dir, feed).read())
+        for row in tables[feed.name]:
+            row["fetched_at"] = row.get("fetched_at") or utc(str(row["file_day"] + timedelta(1)))
+    assert_complete_warehouse(spark, write_tables(tmp_path / "loaded", **tables), output_dir, report)
+
+    statement = "SELECT count(*) FROM review_fact JOIN review_dimension ON review_key = id"
+    (joined,) = jobs.query_warehouse(spark, output_dir, statement).first()
+    assert joined == report.where("table_name = 'review_fact'").first().row_count
+
+
 def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, output_dir):
     with stopping_after_writes(1):
         jobs.merge_fetched_reviews(spark, awkward_dir, output_dir)
