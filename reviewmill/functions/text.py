@@ -62,7 +62,8 @@ def feature_words(text: Column | str) -> Column:
 
 def non_ascii_pieces(text: Column | str) -> Column:
     """The pieces between white space that begin with an emoji or another non-ASCII sign."""
-    return F.filter(F.split(text, r"\p{IsWhite_Space}+"), lambda piece: F.ascii(piece) > 127)
+    piece = r"[^\x00-\x7F\p{IsWhite_Space}]\P{IsWhite_Space}*+"
+    return F.regexp_extract_all(text, F.lit(rf"(?:\A|\p{{IsWhite_Space}})({piece})"), 1)
 
 
 @F.pandas_udf(StringType())

@@ -50,6 +50,13 @@ class Priors(NamedTuple):
         weights = [1 / (topic + math.sqrt(topics)) for topic in range(topics)]
         return cls([weight / sum(weights) for weight in weights], 1 / topics)
 
+    @classmethod
+    def named(cls, kind: str, topics: int) -> Self:
+        kinds = {"symmetric": cls.symmetric, "sparse": cls.sparse, "asymmetric": cls.asymmetric}
+        if kind not in kinds:
+            raise ValueError(f"The prior must be one of {', '.join(kinds)}, not {kind!r}")
+        return kinds[kind](topics)
+
 
 @dataclass(frozen=True, eq=False)
 class TopicModel:

@@ -8,7 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Kernel = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
@@ -19,6 +19,11 @@ _PIECE_LENGTH = 4_096
 _DIRECT_COLLECT_BYTES = 16 << 20
 
 
+def shard_count(spark: SparkSession, rows: int, min_shard_rows: int) -> int:
+    """One shard per core, or fewer if the shards would be too small to repay their overhead."""
+    return max(1, min(math.ceil(rows / min_shard_rows), spark.sparkContext.defaultParallelism))
+
+
 class TrainingShards:
     """Training rows dealt out to at most one shard per core and cached as Arrow batches.
 
@@ -28,8 +33,7 @@ class TrainingShards:
 
     def __init__(self, rows: DataFrame, row_count: int, min_shard_rows: int):
         self._context = rows.sparkSession.sparkContext
-        wanted = max(1, math.ceil(row_count / min_shard_rows))
-        self.count = min(wanted, self._context.defaultParallelism)
+        self.count = shard_count(rows.sparkSession, row_count, min_shard_rows)
         self._batches = rows.repartition(self.count).mapInArrow(_pack, _PACKED).persist()
 
     def __enter__(self) -> TrainingShards:

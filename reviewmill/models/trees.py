@@ -21,12 +21,10 @@ from pyspark.sql.types import StructType
 
 from reviewmill.models.base import Classifier, TrainingSet, with_class_probabilities
 from reviewmill.models.features import feature_entries
+from reviewmill.models.passes import shard_count
+from reviewmill.workspace import small_table
 
-_SETTINGS = {
-    # MLlib puts thresholds at quantiles that include the zeros. A word is absent from nearly all
-    # texts, so further bins would only cut off its few smallest values, at a multiple of the cost.
-    "maxBins": 4,
-    "cacheNodeIds": True,
+_COLUMNS = {
     "featuresCol": "_screened",
     "probabilityCol": "_shares",
     "rawPredictionCol": "",
@@ -63,6 +61,13 @@ def most_telling_features(training: TrainingSet, count: int) -> list[int]:
     return sorted(row.feature for row in best) or [0]
 
 
+def _blank_rows(training: TrainingSet) -> DataFrame:
+    """MLlib cannot fit to nothing; these rows give a tree that holds all labels equally likely."""
+    rows = [(label, ([], [])) for label in range(training.classes)]
+    schema = training.rows.select("label", "features").schema
+    return small_table(training.rows.sparkSession, rows, schema)
+
+
 @dataclass(frozen=True)
 class TreeClassifier(Classifier):
     """Predicts the share of each label among the training rows of a row's leaf or leaves."""
@@ -71,16 +76,19 @@ class TreeClassifier(Classifier):
     width: int
 
     @classmethod
-    def _grow(cls, training: TrainingSet, learner: Estimator, features: int) -> Self:
-        if not training.size:
-            raise ValueError("A tree needs at least one training row.")
+    def _grow(
+        cls, training: TrainingSet, learner: Estimator, features: int, min_shard_rows: int
+    ) -> Self:
+        rows = training.rows if training.size else _blank_rows(training)
+        # Every partition shuffles a histogram for every open node, so there should be few.
+        rows = rows.coalesce(shard_count(rows.sparkSession, training.size, min_shard_rows))
         screen = VectorSlicer(
             inputCol="_vector",
             outputCol="_screened",
             indices=most_telling_features(training, features),
         )
         classes = {"ml_attr": {"type": "nominal", "num_vals": training.classes}}
-        examples = training.rows.select(
+        examples = rows.select(
             F.col("label").cast("double").alias("label", metadata=classes),
             as_ml_vector(F.col("features"), training.width).alias("_vector"),
         ).persist()
@@ -110,8 +118,8 @@ class DecisionTree(TreeClassifier):
 
     @classmethod
     def fit(cls, training: TrainingSet, depth: int = 30, features: int = 1_000) -> Self:
-        learner = DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=0, **_SETTINGS)
-        return cls._grow(training, learner, features)
+        learner = DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=0, **_COLUMNS)
+        return cls._grow(training, learner, features, min_shard_rows=15_000)
 
 
 class RandomForest(TreeClassifier):
@@ -121,5 +129,7 @@ class RandomForest(TreeClassifier):
     def fit(
         cls, training: TrainingSet, trees: int = 100, depth: int = 12, features: int = 500
     ) -> Self:
-        learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0, **_SETTINGS)
-        return cls._grow(training, learner, features)
+        learner = RandomForestClassifier(
+            numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=0, **_COLUMNS
+        )
+        return cls._grow(training, learner, features, min_shard_rows=2_500)

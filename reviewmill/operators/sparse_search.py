@@ -1,17 +1,16 @@
-"""Exact top-k search by dot product among sparse, non-negative vectors of at most unit length.
+"""Top-k search by dot product among sparse, non-negative vectors of at most unit length.
 
-Candidates that are small enough to broadcast are searched inside each task through an inverted
-index. Any others are searched in a shuffle, as follows.
+Candidates that are small enough to broadcast are searched exactly inside each task, through an
+inverted index. Any others are searched in a shuffle, as follows.
 
-Features must be numbered from the most to the least widespread. Two vectors are compared under
-the rarest feature they share, so all they have in common lies in their *heads*: the entries up to
-that feature. The length of a head is its *reach*, and a dot product cannot exceed the product of
-the two reaches (Anastasiu and Karypis, "L2AP", 2014).
+Features must be numbered from the most to the least widespread. A vector's *reach* at a feature is
+the length of its entries up to that feature. A dot product cannot exceed the product of the two
+reaches at the rarest shared feature (Anastasiu and Karypis, "L2AP", 2014).
 
 Each feature's vectors are cut into pages, the longest reaches first. A query looks at the first
-page of each of its features, which gives it a floor: its k-th best score so far. It then visits
-only the later pages whose reach could beat that floor. A widespread feature has short reaches in
-nearly all vectors, so its long list is hardly touched.
+page of each of its features, which gives it a floor: its k-th best score so far. The exact search
+then visits all later pages whose reach could beat that floor. The approximate search measures on a
+sample how many pages deep it must go for the wanted recall, and stops there.
 """
 
 from functools import partial
@@ -24,33 +23,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from reviewmill.functions.arrays import euclidean_length, in_order
-from reviewmill.operators.arrow import SparseRows, as_numbers, as_sparse
+from reviewmill.functions.arrays import in_order
+from reviewmill.operators.arrow import (
+    SparseRows,
+    as_numbers,
+    as_ragged,
+    as_ragged_lists,
+    as_sparse,
+    starts_of,
+)
 from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.operators.pages import probe_pages
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.workspace import materialize
 
 PAGE_SIZE = 512
+CALIBRATION_QUERIES = 512
+
 _BANDS = 32
+_PAGE_BITS = 32
 
 
 def fingerprint(features: str) -> Column:
-    """A short value that equal sparse vectors share."""
-    return F.unhex(F.md5(F.col(features).cast("string")))
+    """A 128-bit hash that equal sparse vectors share."""
+    return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), features)) for half in (0, 1)))
 
 
-def with_nearest(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+def with_nearest(
+    rows: DataFrame, candidates: DataFrame, count: int, recall: float | None = None
+) -> DataFrame:
     """Add ``nearest``: the ``neighbour`` of each row's best ``count`` candidates, best first.
 
     Rows and stored candidates have ``features``. Rows with equal features get equal lists.
+    ``recall`` allows an approximate search where the candidates are too many to broadcast.
     """
     if can_broadcast(candidates, as_arrays=True):
         return rows.withColumn("nearest", _nearest_in_task(candidates, count))
 
     rows = materialize(rows.withColumn("query", fingerprint("features")))
     distinct = top_per_group(rows.select("query", "features"), ["query"], ["query"], 1, "_copy")
-    hits = nearest_sparse(materialize(distinct), candidates, count)
+    hits = nearest_sparse(materialize(distinct), candidates, count, recall)
     best_first = in_order(-F.col("similarity"), "neighbour").alias("nearest")
     found = lookup(rows, materialize(hits.groupBy("query").agg(best_first)), "query")
 
@@ -86,74 +98,109 @@ def _best_postings(queries: SparseRows, postings: SparseRows, count: int) -> np.
     starts, ends = (
         np.searchsorted(postings.indices, queries.indices, side) for side in ("left", "right")
     )
+    # An unpickled array has a type object of its own, with which ``add.at`` is ten times slower.
+    weights = postings.values.view(np.float64)
     best, scores = np.empty((queries.count, count), np.int64), np.empty(postings.count)
     for row, entries in enumerate(pairwise(np.searchsorted(queries.rows, range(len(best) + 1)))):
         scores.fill(0)
         for entry in range(*entries):
             holders = slice(starts[entry], ends[entry])
-            products = postings.values[holders] * queries.values[entry]
-            np.add.at(scores, postings.rows[holders], products)
+            np.add.at(scores, postings.rows[holders], weights[holders] * queries.values[entry])
         for rank in range(count):
             best[row, rank] = winner = scores.argmax()
             scores[winner] = -1
     return best
 
 
-def nearest_sparse(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+def nearest_sparse(
+    queries: DataFrame, candidates: DataFrame, count: int, recall: float | None = None
+) -> DataFrame:
     """For each ``query``, its best ``count`` of the candidates that share a feature with it.
 
     ``queries`` has ``query`` and ``features``, ``candidates`` has ``neighbour`` and ``features``,
-    and both are read several times. The result has ``query``, ``neighbour`` and ``similarity``.
+    and both are read several times. The result has ``query``, ``neighbour`` and their true
+    ``similarity``. The search is exact unless ``recall`` is the share of true neighbours to find.
     """
-    postings = _heads(candidates, "neighbour").withColumn("band", _band(F.col("reach")))
-    before_band = (F.count_if(F.col("band") < band) for band in range(_BANDS + 1))
-    lists = materialize(
-        postings.groupBy("feature").agg(
-            F.array(*before_band).alias("before"), F.count("*").alias("length")
+    index = _PagedIndex(candidates, count)
+    last_page = None if recall is None else index.last_page_for(queries, recall)
+    return index.search(queries, last_page).drop("number")
+
+
+class _PagedIndex:
+    def __init__(self, candidates: DataFrame, count: int):
+        self._count = count
+        postings = _postings(candidates, "neighbour").withColumn("band", _band(F.col("reach")))
+        before_band = (F.count_if(F.col("band") < band) for band in range(_BANDS + 1))
+        self._lists = materialize(
+            postings.groupBy("feature").agg(
+                F.array(*before_band).alias("before"), F.count("*").alias("length")
+            )
+        )
+        # Within a band the order is arbitrary, so a hash stands in for an exact rank.
+        start, end = F.col("before")[F.col("band")], F.col("before")[F.col("band") + 1]
+        place = start + F.pmod(F.xxhash64("neighbour"), end - start)
+        self._members = lookup(postings, self._lists, "feature", "length").select(
+            _page(F.floor(place / PAGE_SIZE)).alias("page"), "neighbour", "features"
         )
-    )
 
-    # Within a band the order is arbitrary, so a hash stands in for an exact rank.
-    start, end = F.col("before")[F.col("band")], F.col("before")[F.col("band") + 1]
-    place = start + F.pmod(F.xxhash64("neighbour"), end - start)
-    members = lookup(postings, lists, "feature", "length").select(
-        _page(F.floor(place / PAGE_SIZE)).alias("page"), "neighbour", "head"
-    )
-    schema = (
-        f"query {queries.schema['query'].dataType.simpleString()}, "
-        f"neighbour {candidates.schema['neighbour'].dataType.simpleString()}, similarity float"
-    )
+    def search(self, queries: DataFrame, last_page: int | None = None) -> DataFrame:
+        """The best hits, each with the ``number`` of the earliest page that it was met on."""
+        opening = {"number": F.lit(0), "floor": F.lit(0.0)}
+        first = self._best(self._probe(_postings(queries, "query").withColumns(opening)))
+        if last_page == 0:
+            return first
+
+        first = materialize(first)
+        floor = F.when(F.count("*") == self._count, F.min("similarity")).otherwise(0.0)
+        floors = queries.join(first.groupBy("query").agg(floor.alias("floor")), "query")
+        needed_reach = F.col("floor") / F.col("reach")
+        promising = F.ceil(F.col("before")[_band(needed_reach) + 1] / PAGE_SIZE) - 1
+        last = promising if last_page is None else F.least(promising, F.lit(last_page))
+        later = (
+            lookup(_postings(floors, "query", "floor"), self._lists, "feature", "length")
+            .where((needed_reach < 1) & (last > 0))
+            .withColumn("number", F.explode(F.sequence(F.lit(1), last)))
+        )
+        return self._best(first.unionByName(self._probe(later)))
+
+    def last_page_for(self, queries: DataFrame, recall: float) -> int:
+        """The page by which a sample of the queries has met that share of its true neighbours."""
+        drawn = queries.orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES)
+        numbers = [row.number for row in self.search(materialize(drawn)).select("number").collect()]
+        return int(np.quantile(numbers or [0], recall, method="higher"))
+
+    def _probe(self, probes: DataFrame) -> DataFrame:
+        probes = probes.select(_page(F.col("number")).alias("page"), "query", "features", "floor")
+        schema = (
+            f"query {probes.schema['query'].dataType.simpleString()}, "
+            f"neighbour {self._members.schema['neighbour'].dataType.simpleString()}, "
+            "similarity float, number long"
+        )
+        search = partial(_search_page, self._count)
+        return probe_pages(self._members, probes, _open_page, search, schema)
 
-    def search(probes: DataFrame, number: Column, floor: Column) -> DataFrame:
-        probes = probes.select(_page(number).alias("page"), "query", "head", floor.alias("floor"))
-        return probe_pages(members, probes, _open_page, partial(_search_page, count), schema)
+    def _best(self, hits: DataFrame) -> DataFrame:
+        """A pair may have been met under several features."""
+        pairs = hits.repartition("query").groupBy("query", "neighbour")
+        once = pairs.agg(F.max("similarity").alias("similarity"), F.min("number").alias("number"))
+        order = [F.desc("similarity"), "neighbour"]
+        return top_per_group(once, ["query"], order, self._count, "rank").drop("rank")
 
-    first = materialize(_best(search(_heads(queries, "query"), F.lit(0), F.lit(0.0)), count))
 
-    floor = F.when(F.count("*") == count, F.min("similarity")).otherwise(0.0).alias("floor")
-    floors = queries.join(first.groupBy("query").agg(floor), "query")
-    needed_reach = F.col("floor") / F.col("reach")
-    last_page = F.ceil(F.col("before")[_band(needed_reach) + 1] / PAGE_SIZE) - 1
-    later = (
-        lookup(_heads(floors, "query", "floor"), lists, "feature", "length")
-        .where((needed_reach < 1) & (last_page > 0))
-        .withColumn("number", F.explode(F.sequence(F.lit(1), last_page)))
-    )
-    return _best(first.unionByName(search(later, F.col("number"), F.col("floor"))), count)
+def _postings(vectors: DataFrame, *columns: str) -> DataFrame:
+    """One row per vector and ``feature`` of it, with the vector's ``reach`` at that feature."""
 
+    @F.arrow_udf("array<double>")
+    def reaches(lists: pa.Array) -> pa.Array:
+        values, lengths = as_ragged(lists)
+        rows, sums = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(np.append(0, values**2))
+        squares = np.maximum(sums[1:] - sums[starts_of(lengths)[rows]], values**2)
+        return as_ragged_lists(np.sqrt(squares), rows, len(lengths))
 
-def _heads(vectors: DataFrame, *columns: str) -> DataFrame:
-    """One row per vector and ``feature`` of it, with the ``head`` up to there and its ``reach``."""
-    entries = vectors.select(
-        *columns, "features", F.posexplode("features.indices").alias("at", "feature")
-    )
-    indices, values = (
-        F.slice(F.col("features")[part], 1, F.col("at") + 1) for part in ("indices", "values")
-    )
-    head = F.struct(indices.alias("indices"), values.cast("array<float>").alias("values"))
-    return entries.select(
-        *columns, "feature", head.alias("head"), euclidean_length(values).alias("reach")
-    )
+    compact = F.col("features").cast("struct<indices array<int>, values array<float>>")
+    entries = F.inline(F.arrays_zip("features.indices", "reaches")).alias("feature", "reach")
+    measured = vectors.withColumn("reaches", reaches("features.values"))
+    return measured.withColumn("features", compact).select(*columns, "features", entries)
 
 
 def _band(reach: Column) -> Column:
@@ -162,15 +209,7 @@ def _band(reach: Column) -> Column:
 
 
 def _page(number: Column) -> Column:
-    return F.shiftleft(F.col("feature").cast("bigint"), 32) + number
-
-
-def _best(hits: DataFrame, count: int) -> DataFrame:
-    """A pair met under several features has its full score under the rarest: the greatest."""
-    pairs = hits.repartition("query").groupBy("query", "neighbour")
-    scored = pairs.agg(F.max("similarity").alias("similarity"))
-    order = [F.desc("similarity"), "neighbour"]
-    return top_per_group(scored, ["query"], order, count, "rank").drop("rank")
+    return F.shiftleft(F.col("feature").cast("bigint"), _PAGE_BITS) + number
 
 
 class _Page(NamedTuple):
@@ -181,20 +220,20 @@ class _Page(NamedTuple):
 
 def _open_page(members: pa.RecordBatch) -> _Page:
     """The members as columns of a dense matrix over the features that occur in the page."""
-    heads = as_sparse(members["head"])
-    features, slots = np.unique(heads.indices, return_inverse=True)
-    weights = np.zeros((len(features), heads.count), np.float32)
-    weights[slots, heads.rows] = heads.values
+    vectors = as_sparse(members["features"])
+    features, slots = np.unique(vectors.indices, return_inverse=True)
+    weights = np.zeros((len(features), vectors.count), np.float32)
+    weights[slots, vectors.rows] = vectors.values
     return _Page(members["neighbour"], features, weights)
 
 
 def _search_page(count: int, page: _Page, probes: pa.RecordBatch) -> pa.RecordBatch:
-    heads = as_sparse(probes["head"])
-    slots = np.searchsorted(page.features, heads.indices)
-    shared = page.features[slots] == heads.indices
+    vectors = as_sparse(probes["features"])
+    slots = np.searchsorted(page.features[:-1], vectors.indices)
+    shared = page.features[slots] == vectors.indices
     used, columns = np.unique(slots[shared], return_inverse=True)
-    queries = np.zeros((heads.count, len(used)), np.float32)
-    queries[heads.rows[shared], columns] = heads.values[shared]
+    queries = np.zeros((vectors.count, len(used)), np.float32)
+    queries[vectors.rows[shared], columns] = vectors.values[shared]
     scores = queries @ page.weights[used]
 
     keep = min(count, scores.shape[1])
@@ -206,5 +245,6 @@ def _search_page(count: int, page: _Page, probes: pa.RecordBatch) -> pa.RecordBa
             "query": probes["query"].take(rows),
             "neighbour": page.ids.take(best[rows, places]),
             "similarity": best_scores[rows, places],
+            "number": as_numbers(probes["page"])[rows] % (1 << _PAGE_BITS),
         }
     )

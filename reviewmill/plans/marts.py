@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reviewmill.functions import keys, labels, times
 from reviewmill.operators.joins import lookup
 from reviewmill.operators.sampling import common_strata, stratified_sample
-from reviewmill.plans.facts import USER_NAME_LENGTH, with_moment_keys
+from reviewmill.plans.facts import USER_NAME_LENGTH, with_app_key, with_moment_keys
 
 REVIEW_MART_COLUMNS = (
     "app_name app_id alt_app_id review_id user_name user_image review rating thumbs_up_count "
@@ -37,10 +37,10 @@ def _with_moment(
     return dated.withColumn(name, moment).drop("full_date", "second_of_day")
 
 
-def reviews_between(fact: DataFrame, dates: DataFrame, first: date, last: date) -> DataFrame:
-    """The part of the review fact whose date key lies in a range of days, both included."""
-    days = dates.where(F.col("full_date").between(first, last))
-    return fact.join(days, F.col("review_date_key") == F.col("date_key"), "left_semi")
+def _listings(apps: DataFrame) -> DataFrame:
+    """What the review marts show of the app dimension."""
+    version = F.col("version").alias("app_version")
+    return apps.select(F.col("id").alias("app_key"), "app_name", "app_id", "alt_app_id", version)
 
 
 def app_reviews(
@@ -55,23 +55,38 @@ def app_reviews(
 
     Texts are joined last, so they pass through one shuffle only.
     """
-    listings = apps.select(
-        F.col("id").alias("app_key"),
-        "app_name",
-        "app_id",
-        "alt_app_id",
-        F.col("version").alias("app_version"),
-    )
     authors = users.where(F.col("id").isNotNull()).select(
         F.concat("id", F.length("user_name")).alias("author"), "user_name", "user_image"
     )
     flat = fact.withColumn("author", F.concat("user_key", USER_NAME_LENGTH))
-    flat = lookup(lookup(flat, authors, "author"), listings, "app_key")
+    flat = lookup(lookup(flat, authors, "author"), _listings(apps), "app_key")
     flat = _with_moment(flat, "review", "created_date", dates, clock)
     texts = reviews.withColumnRenamed("id", "review_key")
     return flat.join(texts, "review_key", "left").select(*REVIEW_MART_COLUMNS)
 
 
+def app_reviews_between(
+    current_reviews: DataFrame,
+    apps: DataFrame,
+    dates: DataFrame,
+    clock: DataFrame,
+    first: date,
+    last: date,
+) -> DataFrame:
+    """The rows of ``app_reviews`` from a range of calendar days, both included.
+
+    A current review still has its text and its author, so the two large dimensions are not joined.
+    """
+    dated = _on_calendar_days(current_reviews, dates, clock, first, last)
+    has_author = F.col("user_name").isNotNull() & F.col("user_image").isNotNull()
+    flat = (
+        with_app_key(dated, apps, "app_id", "app_version")
+        .drop("app_name", "app_id", "app_version")
+        .withColumns({c: F.when(has_author, F.col(c)) for c in ("user_name", "user_image")})
+    )
+    return lookup(flat, _listings(apps), "app_key").select(*REVIEW_MART_COLUMNS)
+
+
 def update_insight(
     app_info_fact: DataFrame, apps: DataFrame, dates: DataFrame, clock: DataFrame
 ) -> DataFrame:
@@ -122,9 +137,15 @@ def topic_reviews(
     current_reviews: DataFrame, dates: DataFrame, clock: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Texts and stars of the reviews from a range of calendar days, both included."""
-    in_range = current_reviews.where(times.utc_day("created_date").between(first, last))
-    keyed = with_moment_keys(in_range, "created_date", dates, clock)
-    created = F.when(F.col("time_key").isNotNull(), F.col("created_date")).alias("created_date")
-    return keyed.where(F.col("date_key").isNotNull()).select(
-        "review_id", "review", "rating", created
-    )
+    dated = _on_calendar_days(current_reviews, dates, clock, first, last)
+    return dated.select("review_id", "review", "rating", "created_date")
+
+
+def _on_calendar_days(
+    reviews: DataFrame, dates: DataFrame, clock: DataFrame, first: date, last: date
+) -> DataFrame:
+    """The reviews of those days that the calendar has; a time that the clock lacks becomes null."""
+    in_range = reviews.where(times.utc_day("created_date").between(first, last))
+    keyed = with_moment_keys(in_range, "created_date", dates, clock).dropna(subset="date_key")
+    known_time = F.when(F.col("time_key").isNotNull(), F.col("created_date"))
+    return keyed.withColumn("created_date", known_time).drop("date_key", "time_key")

@@ -50,8 +50,8 @@ SENTIMENT_BALANCED_SAMPLE = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY md5('42' || review_id), review_id)
                - 1 AS INTEGER) AS draw_no
 FROM (SELECT *, {sentiment("score")} AS sentiment FROM ({DISTINCT_REVIEWS}))
-QUALIFY draw_no < 700 AND count(*) OVER (PARTITION BY sentiment) > least(100000,
-    count(*) OVER () / 50)
+QUALIFY draw_no < 700
+    AND count(*) OVER (PARTITION BY sentiment) > least(100000, count(*) OVER () / 50)
 """
 
 POLAR_REVIEWS = (

@@ -26,7 +26,7 @@ from reviewmill.plans.warehouse import REPORT_YEAR, Warehouse
 from reviewmill.plans.warehouse_jobs import mart_sentiment_sample
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text.lexicon import Lexicon
-from reviewmill.text.reviews import polar_reviews, review_texts
+from reviewmill.text.reviews import graded_reviews, polar_reviews
 from reviewmill.workspace import materialize, output_folder, side_by_side, together
 
 VOTERS = (
@@ -126,7 +126,7 @@ def sentiment_three_class(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train logistic regression on negative (0), neutral (1) and positive (2) reviews."""
-    reviews = review_texts(spark, data_dir).withColumn("label", labels.sentiment("score"))
+    reviews = graded_reviews(spark, data_dir)
     experiment = word_experiment(reviews, classes=len(labels.SENTIMENT_NAMES))
     model = experiment.fit("logistic")
     ModelStore(spark, output_folder(spark, output_dir)).save("sentiment_three_class", model)
@@ -219,7 +219,7 @@ def persist_sentiment_predictions(
         return VotingEnsemble.load(store, BASELINE_ENSEMBLE)
 
     def due_reviews() -> DataFrame:
-        mart = Warehouse(spark, data_dir, year=year).ready_for_review_marts().mart_year_reviews
+        mart = Warehouse(spark, data_dir, year=year).keep("app_dimension").mart_year_reviews
         in_months = mart.where(F.col("created_date") >= times.on_day(date(year, first_month, 1)))
         return materialize(in_months.select("review_id", "review").dropna())
 
@@ -267,12 +267,15 @@ def _with_tokens(split_reviews: DataFrame) -> DataFrame:
     return materialize(split_reviews.select("review_id", "label", "split_name", terms))
 
 
-def _fit_network(spark: SparkSession, data_dir: str, documents: DataFrame, name: str) -> TextModel:
+def _fit_network(
+    spark: SparkSession, data_dir: str, documents: DataFrame, name: str, classes: int = 2
+) -> TextModel:
     def pretrained(index: DataFrame) -> DataFrame:
         return index.join(usable_word_vectors(spark, data_dir), "term")
 
-    design = NETWORKS[name]
-    return fit_network(documents, "review_id", "tokens", 2, design, NETWORK_WORD_CAP, pretrained)
+    return fit_network(
+        documents, "review_id", "tokens", classes, NETWORKS[name], NETWORK_WORD_CAP, pretrained
+    )
 
 
 def _save_voting_networks(
@@ -293,19 +296,31 @@ def _save_voting_networks(
 
 
 def _network_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str
+    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, with_neutral: bool
 ) -> DataFrame:
-    reviews = materialize(polar_reviews(spark, data_dir))
-    documents = _with_tokens(three_way_split(reviews, "label", "review_id", seed=42))
-    model = _fit_network(spark, data_dir, documents, name)
-    return evaluate_network(model, documents, "review_id", output_folder(spark, output_dir), name)
+    reviews = (graded_reviews if with_neutral else polar_reviews)(spark, data_dir)
+    documents = _with_tokens(three_way_split(materialize(reviews), "label", "review_id", seed=42))
+    model = _fit_network(spark, data_dir, documents, name, classes=3 if with_neutral else 2)
+    saved_as = f"{name}_three_class" if with_neutral else name
+    output_dir = output_folder(spark, output_dir)
+    return evaluate_network(model, documents, "review_id", output_dir, saved_as)
 
 
-def sentiment_lstm(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a recurrent network on pretrained vectors, and score a stratified test fifth."""
-    return _network_job(spark, data_dir, output_dir, "sentiment_lstm")
+def sentiment_lstm(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, with_neutral: bool = False
+) -> DataFrame:
+    """Train a recurrent network on pretrained vectors, and score a stratified test fifth.
 
+    ``with_neutral`` makes the labels negative (0), neutral (1) and positive (2).
+    """
+    return _network_job(spark, data_dir, output_dir, "sentiment_lstm", with_neutral)
 
-def sentiment_cnn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train a network with five widths of filters, and score a stratified test fifth."""
-    return _network_job(spark, data_dir, output_dir, "sentiment_cnn")
+
+def sentiment_cnn(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, with_neutral: bool = False
+) -> DataFrame:
+    """Train a network with five widths of filters, and score a stratified test fifth.
+
+    ``with_neutral`` makes the labels negative (0), neutral (1) and positive (2).
+    """
+    return _network_job(spark, data_dir, output_dir, "sentiment_cnn", with_neutral)

@@ -55,6 +55,10 @@ _PLAY_LISTING_FIELDS = [
 ]
 _IOS_LISTING_FIELDS = [*_LISTING_FIELDS, "ios_app_id", "price", "released_at"]
 
+# What makes snapshots those of one version, and which of them is the latest.
+_PLAY_VERSION, _PLAY_RECENCY = ("app_name", "app_id", "app_version"), ("fetched_at",)
+_IOS_VERSION, _IOS_RECENCY = (*_PLAY_VERSION, "screenshots"), ("updated_at", "fetched_at")
+
 
 @dataclass(frozen=True)
 class RunDays:
@@ -254,8 +258,7 @@ def staged_play_details(
 ) -> DataFrame:
     """The last snapshot of each Play Store version released on the run days, values parsed."""
     snapshots = _snapshots(play_details, _PLAY_LISTING_FIELDS)
-    keys = ("app_name", "app_id", "app_version")
-    winners = _daily_winners(snapshots, keys, ["fetched_at"], "updated_at", days)
+    winners = _daily_winners(snapshots, _PLAY_VERSION, _PLAY_RECENCY, "updated_at", days)
     tracked = _of_tracked_apps(winners, tracked_apps, "play_app_id")
     return tracked.withColumns(_play_listing_columns()).select(*DETAIL_COLUMNS)
 
@@ -265,8 +268,7 @@ def staged_ios_details(
 ) -> DataFrame:
     """The last snapshot of each App Store version and screenshot set released on the run days."""
     snapshots = _snapshots(ios_details, _IOS_LISTING_FIELDS)
-    keys = ("app_name", "app_id", "app_version", "screenshots")
-    winners = _daily_winners(snapshots, keys, ["updated_at", "fetched_at"], "updated_at", days)
+    winners = _daily_winners(snapshots, _IOS_VERSION, _IOS_RECENCY, "updated_at", days)
     tracked = _of_tracked_apps(winners, tracked_apps, "ios_app_id")
     return tracked.withColumns(_ios_listing_columns()).select(*DETAIL_COLUMNS)
 
@@ -276,7 +278,7 @@ def default_play_versions(
 ) -> DataFrame:
     """An 'unknown version' row for each Play Store app, made from its last snapshot."""
     snapshots = _snapshots(play_details, _PLAY_LISTING_FIELDS)
-    latest = latest_per_key(snapshots, ["app_name"], ["fetched_at"])
+    latest = latest_per_key(snapshots, ["app_name"], _PLAY_RECENCY)
     columns = _play_listing_columns() | _unknown_version_columns(run_at)
     tracked = _of_tracked_apps(latest, tracked_apps, "play_app_id")
     return tracked.withColumns(columns).select(*DETAIL_COLUMNS)
@@ -287,7 +289,18 @@ def default_ios_versions(
 ) -> DataFrame:
     """An 'unknown version' row for each App Store app, made from its newest release."""
     snapshots = _snapshots(ios_details, _IOS_LISTING_FIELDS)
-    latest = latest_per_key(snapshots, ["app_name"], ["updated_at", "fetched_at"])
+    latest = latest_per_key(snapshots, ["app_name"], _IOS_RECENCY)
     columns = _ios_listing_columns() | _unknown_version_columns(run_at)
     tracked = _of_tracked_apps(latest, tracked_apps, "ios_app_id")
     return tracked.withColumns(columns).select(*DETAIL_COLUMNS)
+
+
+def latest_snapshots(play_details: DataFrame, ios_details: DataFrame) -> list[DataFrame]:
+    """Both stores' last snapshot of each version: all that daily runs and default rows can take."""
+    return [
+        latest_per_key(_snapshots(details, fields), version, recency)
+        for details, fields, version, recency in (
+            (play_details, _PLAY_LISTING_FIELDS, _PLAY_VERSION, _PLAY_RECENCY),
+            (ios_details, _IOS_LISTING_FIELDS, _IOS_VERSION, _IOS_RECENCY),
+        )
+    ]

@@ -88,8 +88,7 @@ SELECT app_id, CAST(ios_app_id AS VARCHAR) AS alt_app_id, title AS app_name, sto
        app_version AS version, description, 'App Store' AS platform,
        CAST(genre_id AS VARCHAR) AS genre_id, genre, score AS rating, reviews AS rating_count,
        reviews AS review_count, CAST(price AS DOUBLE) AS original_price, false AS is_on_sale,
-       is_free,
-       currency, {_number("size_text")} AS size_in_byte, min_os_version,
+       is_free, currency, {_number("size_text")} AS size_in_byte, min_os_version,
        released_at AS released_date,
        updated_at AS updated_date, coalesce(screenshots, []) AS screenshots, recent_changes,
        developer, CAST(developer_id AS VARCHAR) AS developer_id, '' AS developer_email,

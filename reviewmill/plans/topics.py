@@ -41,14 +41,13 @@ def _bags(corpus: DataFrame, dictionary: TermCounts) -> DataFrame:
     return materialize(encoded.select("features").where(F.size("features.indices") > 0))
 
 
-def _fit_sparse_topics(corpus: DataFrame, dictionary: TermCounts, topics: int) -> TopicModel:
-    bags = _bags(corpus, dictionary)
-    return fit_topic_models(bags, dictionary, [Priors.sparse(topics)], starts=STARTS)[0]
+def _fit(corpus: DataFrame, dictionary: TermCounts, priors: Priors, passes: int) -> TopicModel:
+    return fit_topic_models(_bags(corpus, dictionary), dictionary, [priors], passes, STARTS)[0]
 
 
 def fit_review_topics(corpus: DataFrame, topics: int = TOPICS) -> TopicModel:
     """Fit sparse topics to a stored corpus under its pruned dictionary."""
-    return _fit_sparse_topics(corpus, TermCounts.of(pruned_vocabulary(corpus)), topics)
+    return _fit(corpus, TermCounts.of(pruned_vocabulary(corpus)), Priors.sparse(topics), PASSES)
 
 
 def validly_tagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +70,27 @@ def _mean_coherences(corpus: DataFrame, models: list[list[list[str]]]) -> list[f
 
 
 def topic_model_train(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = TOPICS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    topics: int = TOPICS,
+    prior: str = "sparse",
+    passes: int = PASSES,
+    stem: bool = True,
+    formalise: bool = True,
 ) -> DataFrame:
     """Fit topics to all terms of the topic mart, save the model, and rank each topic's terms.
 
-    The model's likelihood bound per word and its coherence are saved with it.
+    ``prior`` is 'sparse', 'symmetric' or 'asymmetric'. The model's likelihood bound per word and
+    its coherence are saved with it.
     """
+    priors = Priors.named(prior, topics)
     mart = Warehouse(spark, data_dir).mart_topic_reviews.select("review_id", "review")
-    prepared = prepare(mart, "review_id", "review", Lexicon.read(spark, data_dir), min_terms=0)
+    lexicon = Lexicon.read(spark, data_dir, stem=stem, formalise=formalise)
+    prepared = prepare(mart, "review_id", "review", lexicon, min_terms=0)
     corpus = materialize(prepared.select("review_id", "terms"))
     dictionary = TermCounts.fit(corpus)
-    model = _fit_sparse_topics(corpus, dictionary, topics)
+    model = _fit(corpus, dictionary, priors, passes)
 
     (mean_coherence,) = _mean_coherences(corpus, [model.top_terms()])
     store = ModelStore(spark, output_folder(spark, output_dir))
@@ -166,7 +175,7 @@ def topic_model_sweep(spark: SparkSession, data_dir: str, passes: int = PASSES)
     corpus = prepared_reviews(spark, data_dir)
     dictionary = TermCounts.of(pruned_vocabulary(corpus))
     bags = _bags(corpus, dictionary)
-    settings = [getattr(Priors, prior)(topics) for topics, prior in SWEEP]
+    settings = [Priors.named(prior, topics) for topics, prior in SWEEP]
     models = fit_topic_models(bags, dictionary, settings, passes)
 
     leading = top_terms(models)

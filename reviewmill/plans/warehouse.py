@@ -101,11 +101,6 @@ class Warehouse:
             setattr(self, name, kept)
         return self
 
-    def ready_for_review_marts(self) -> Warehouse:
-        """Keep the tables that the flat review marts read more than once or look up in."""
-        self.keep("staged_reviews", "current_details")
-        return self.keep("current_reviews", "user_dimension")
-
     @cached_property
     def staged_reviews(self) -> DataFrame:
         play, tracked = self.raw("play_reviews"), self.raw("tracked_apps")
@@ -119,6 +114,9 @@ class Warehouse:
     @cached_property
     def staged_details(self) -> DataFrame:
         play, ios, tracked = map(self.raw, ("play_details", "ios_details", "tracked_apps"))
+        if self.with_migrations:
+            # Each history is then scanned once, not again for the default rows.
+            play, ios = staging.latest_snapshots(play, ios)
         runs = [
             staging.staged_play_details(play, tracked, self.days),
             staging.staged_ios_details(ios, tracked, self.days),
@@ -171,13 +169,15 @@ class Warehouse:
 
     @cached_property
     def mart_app_reviews(self) -> DataFrame:
-        return self._flat_reviews(self.review_fact)
+        apps, dates, clock = self.small_dimensions
+        return marts.app_reviews(
+            self.review_fact, apps, self.review_dimension, self.user_dimension, dates, clock
+        )
 
     @cached_property
     def mart_year_reviews(self) -> DataFrame:
         year = date(self.year, 1, 1), date(self.year, 12, 31)
-        fact = marts.reviews_between(self.review_fact, self.date_dimension, *year)
-        return self._flat_reviews(fact)
+        return marts.app_reviews_between(self.current_reviews, *self.small_dimensions, *year)
 
     @cached_property
     def mart_update_insight(self) -> DataFrame:
@@ -196,9 +196,3 @@ class Warehouse:
         return marts.topic_reviews(
             self.current_reviews, self.date_dimension, self.time_dimension, *self.topic_days
         )
-
-    def _flat_reviews(self, fact: DataFrame) -> DataFrame:
-        apps, dates, clock = self.small_dimensions
-        return marts.app_reviews(
-            fact, apps, self.review_dimension, self.user_dimension, dates, clock
-        )

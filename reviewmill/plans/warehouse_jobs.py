@@ -88,8 +88,8 @@ def mart_app_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the flat review mart from the review fact and its five dimensions."""
-    warehouse = Warehouse(spark, data_dir, output_dir)
-    return warehouse.ready_for_review_marts().publish("mart_app_reviews")
+    warehouse = Warehouse(spark, data_dir, output_dir).keep("staged_reviews", "app_dimension")
+    return warehouse.keep("current_reviews", "user_dimension").publish("mart_app_reviews")
 
 
 def mart_year_reviews(
@@ -97,7 +97,7 @@ def mart_year_reviews(
 ) -> DataFrame:
     """Rebuild the flat review mart of one calendar year."""
     warehouse = Warehouse(spark, data_dir, output_dir, year=year)
-    return warehouse.ready_for_review_marts().publish("mart_year_reviews")
+    return warehouse.keep("app_dimension").publish("mart_year_reviews")
 
 
 def mart_update_insight(

@@ -46,14 +46,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def file_count(scan: DataFrame) -> int:
+    """How many files ``scan`` reads. ``inputFiles`` would fetch their names one by one."""
+    return len(scan._jdf.inputFiles())
+
+
 def files_are_within(scan: DataFrame, max_bytes: int) -> bool:
     """Whether ``scan`` reads files, and at most ``max_bytes`` of them."""
     spark = scan.sparkSession
-    addresses = scan.inputFiles()
+    addresses = scan._jdf.inputFiles()
     total = 0
     for address in addresses:
         files, location = _locate(spark, spark._jvm.java.net.URI(address))
         total += files.getFileStatus(location).getLen()
         if total > max_bytes:
             return False
-    return bool(addresses)
+    return len(addresses) > 0

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.sources.feeds import IOS_DETAILS, PLAY_DETAILS
-from reviewmill.sources.folders import files_are_within
+from reviewmill.sources.folders import file_count, files_are_within
 
 SCHEMAS = {
     "play_reviews": (
@@ -59,6 +59,6 @@ def spread(scan: DataFrame) -> DataFrame:
     An input with a row group for every core is left as it is, so large tables are not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) < cores and files_are_within(scan, cores * _ROW_GROUP_BYTES):
+    if file_count(scan) < cores and files_are_within(scan, cores * _ROW_GROUP_BYTES):
         return scan.repartition(cores)
     return scan

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators.ranking import top_per_group
-from reviewmill.sources.folders import is_folder
+from reviewmill.sources.folders import file_count, is_folder
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import SCHEMAS, read_table, table_path
 from reviewmill.workspace import output_folder
@@ -41,7 +41,7 @@ class StreamJob:
             cores = self.spark.sparkContext.defaultParallelism
             rows = parts.replace(rows.repartition(batches * cores), "cut").read()
             (path,) = parts.folders()
-        files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+        files_per_batch = max(1, math.ceil(file_count(rows) / batches))
         reader = self.spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 

@@ -41,7 +41,7 @@ def prepared_tagged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def processed_year_reviews(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The year's review mart with each text processed, before and after the slang stage."""
-    mart = Warehouse(spark, data_dir, year=year).ready_for_review_marts().mart_year_reviews
+    mart = Warehouse(spark, data_dir, year=year).keep("app_dimension").mart_year_reviews
     return prepare(mart, "review_id", "review", Lexicon.read(spark, data_dir)).select(
         *REVIEW_MART_COLUMNS,
         F.array_join("words", " ").alias("review_processed"),

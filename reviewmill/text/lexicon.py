@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators.documents import explode_terms, regroup_terms
-from reviewmill.operators.joins import lookup
+from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.sources.tables import read_table
 
 
@@ -48,6 +49,10 @@ class Lexicon:
         Each stage applies once: a formal form is not looked up again, stays even if it is a stop
         word, and is one term even if it holds a space.
         """
+        only_stop_words = self.stems is None and self.slang is None and self.stop_words is not None
+        if only_stop_words and can_broadcast(self.stop_words):
+            return _without(documents, self.stop_words).withColumn("words", F.col("terms"))
+
         words = explode_terms(documents, key, "words")
         words = _replace(words, self.stems, "term")
         if self.stop_words is not None:
@@ -61,6 +66,13 @@ class Lexicon:
         return listed.withColumns(forms).drop("kept")
 
 
+def _without(documents: DataFrame, stop_words: DataFrame) -> DataFrame:
+    listed = stop_words.select("word").toArrow()["word"].unique().to_pylist()
+    remover = StopWordsRemover(inputCol="words", outputCol="terms", caseSensitive=True)
+    never_null = documents.withColumn("words", F.coalesce("words", F.array()))
+    return remover.setStopWords(listed).transform(never_null)
+
+
 def _replace(words: DataFrame, forms: DataFrame | None, into: str) -> DataFrame:
     if forms is None:
         return words.withColumn(into, F.col("term"))

@@ -24,6 +24,11 @@ def review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_reviews(spark, data_dir).where(F.col("review_text").isNotNull())
 
 
+def graded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review texts with ``label`` 0 for negative, 1 for neutral and 2 for positive."""
+    return review_texts(spark, data_dir).withColumn("label", labels.sentiment("score"))
+
+
 def polar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review texts that are not neutral, with ``label`` 0 for negative and 1 for positive."""
     labelled = review_texts(spark, data_dir).withColumn("label", labels.polarity("score"))

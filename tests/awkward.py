@@ -15,9 +15,23 @@ from tests.support import column_types, utc, write_tables
 
 APPS = ["shop", "Shop", "007", "a b/c=d%", "", "untracked"]
 VERSIONS = [None, "", "1.0", "1.1", "2", "Bervariasi berdasarkan perangkat"]
-DAYS = "2015-06-01 2020-10-31 2020-11-01 2020-12-31 2021-01-01 2021-03-27 2021-03-28 2021-04-04 2021-09-01 2021-11-30 2021-12-01 2021-12-02 2021-12-31 2022-01-01".split()
-CLOCK = ["00:00:00", "01:00:00", "01:00:00.000001", "12:30:15", "13:00:00", "23:59:59", "23:59:59.4"]
-WORDS = "bagus Bagus BAGUS jelek lambat cepat kirim dikirim pengiriman bgs gk yang dan di a harga murah mahal".split()
+DAYS = (
+    "2015-06-01 2020-10-31 2020-11-01 2020-12-31 2021-01-01 2021-03-27 2021-03-28 2021-04-04 "
+    "2021-09-01 2021-11-30 2021-12-01 2021-12-02 2021-12-31 2022-01-01"
+).split()
+CLOCK = [
+    "00:00:00",
+    "01:00:00",
+    "01:00:00.000001",
+    "12:30:15",
+    "13:00:00",
+    "23:59:59",
+    "23:59:59.4",
+]
+WORDS = (
+    "bagus Bagus BAGUS jelek lambat cepat kirim dikirim pengiriman bgs gk yang dan di a harga "
+    "murah mahal"
+).split()
 ODD_PIECES = [
     *("<b>", "</b>", "a<i>c", "<", ">", "<br\n>", "<a\r>", "<😀>", "<<x>>"),
     *("😀", "👍🏽", "❤️", "⭐x", "café", "cafe\u0301", "İ", "\u212a", "ﬁn", "™", "ポル", "x_1", "42"),
@@ -41,8 +55,28 @@ JSON_VALUES = {
     "TIMESTAMP": ["2021-01-01T23:00:00-07:00", "2021-01-01T00:00:00.5Z"],
     "UTC_TEXT": ["2021-01-01 00:42:38"],
 }
-WRONG_VALUES = ["5", "five", "", 4.5, 5.0, True, [1], {"a": 1}, 7, "2021-02-30T00:00:00Z", "2021-01-01"]
-BROKEN_TEXTS = ["<html>503</html>", "5", '"text"', "null", '{"score": 5} trailing', "{'score': 5}", "{}{}"]
+WRONG_VALUES = [
+    "5",
+    "five",
+    "",
+    4.5,
+    5.0,
+    True,
+    [1],
+    {"a": 1},
+    7,
+    "2021-02-30T00:00:00Z",
+    "2021-01-01",
+]
+BROKEN_TEXTS = [
+    "<html>503</html>",
+    "5",
+    '"text"',
+    "null",
+    '{"score": 5} trailing',
+    "{'score': 5}",
+    "{}{}",
+]
 
 
 class _Draws(random.Random):
@@ -95,7 +129,9 @@ class _Draws(random.Random):
                 "ios_app_id": self.choice([None, APPS.index(app), APPS.index(app)]),
                 "app_version": self.choice(VERSIONS),
                 "min_os_version": self.choice([None, "5.0", "Bervariasi"]),
-                "size_text": self.choice([None, "48M", "8,2M", "8.2M", "15,M", "900k", " 12 ", "1e3"]),
+                "size_text": self.choice(
+                    [None, "48M", "8,2M", "8.2M", "15,M", "900k", " 12 ", "1e3"]
+                ),
                 "original_price": self.choice([None, "29000", "9.5", "Rp 9.000", "NaN", "1d"]),
                 "released_text": self.choice(
                     [None, "12 Agu 2014", "1 Mei 2020", "29 Feb 2021", "12 Aug 2014", "2  Des 2014"]
@@ -113,7 +149,9 @@ class _Draws(random.Random):
         return record | {"unknown": [1]}
 
     def spoiled(self, text: str) -> str:
-        return self.choice([text] * 8 + [text[: len(text) // 2], self.choice(BROKEN_TEXTS), "", " \r"])
+        return self.choice(
+            [text] * 8 + [text[: len(text) // 2], self.choice(BROKEN_TEXTS), "", " \r"]
+        )
 
     def play_review_file(self) -> str:
         times = dict.fromkeys(["at", "repliedAt", "dag_execution_date"], "EPOCH_SECONDS")
@@ -136,7 +174,9 @@ class _Draws(random.Random):
         record = {}
         for field in self.sample(feed.fields, 25):
             values = JSON_VALUES[field.type]
-            record[field.name] = self.choice([None, [], values] if field.repeated else [None, *values])
+            record[field.name] = self.choice(
+                [None, [], values] if field.repeated else [None, *values]
+            )
         if self.random() < 0.4:
             record[self.choice(list(record))] = self.choice(WRONG_VALUES)
         return self.spoiled(json.dumps(record))
@@ -163,7 +203,11 @@ class _Draws(random.Random):
     def vectors(self, count: int, dimensions: int) -> list[list]:
         plain = [[self.randint(-8, 8) / 4 for _ in range(dimensions)] for _ in range(count)]
         ones = [1.0] * (dimensions - 1)
-        odd = [[0.0] * dimensions, ones, *([*ones, bad] for bad in (None, float("nan"), float("inf")))]
+        odd = [
+            [0.0] * dimensions,
+            ones,
+            *([*ones, bad] for bad in (None, float("nan"), float("inf"))),
+        ]
         return odd + [plain[0]] * 14 + [[2 * value for value in plain[0]]] + plain
 
 
@@ -182,7 +226,9 @@ def write_all(folder: Path, seed: int = 0) -> str:
     clock = [
         {name: draws.choice(cells) for name in column_types("clock_seconds")}
         | {"time_key": key, "time_id": time}
-        for key, time in enumerate(["00:00:00", "01:00:00", "12:30:15", "23:59:59", "23:59:59", "x"])
+        for key, time in enumerate(
+            ["00:00:00", "01:00:00", "12:30:15", "23:59:59", "23:59:59", "x"]
+        )
     ]
     forms = {
         "stem": {"dikirim": "kirim", "pengiriman": "dikirim", "mahal": "yang", "murah": "gk"},
@@ -201,19 +247,34 @@ def write_all(folder: Path, seed: int = 0) -> str:
         ios_details=draws.listings("ios_details"),
         landing_files=draws.landing_files(),
         tagged_reviews=[
-            {"document_no": n, "review_text": draws.text(), "topic_tag": draws.choice([None, 0, 1, 2, 3, 7])}
+            {
+                "document_no": n,
+                "review_text": draws.text(),
+                "topic_tag": draws.choice([None, 0, 1, 2, 3, 7]),
+            }
             for n in range(-5, 150)
         ],
         calendar_days=calendar,
         clock_seconds=clock,
         stop_words=[
-            {"word": word, "list_name": "base"} for word in ["yang", "dan", "dan", "Di", "harga murah"]
+            {"word": word, "list_name": "base"} for word in [
+                "yang",
+                "dan",
+                "dan",
+                "Di",
+                "harga murah",
+            ]
         ],
         word_forms=[
             {"word": word, "kind": kind, "replacement": replacement}
             for kind, entries in forms.items()
             for word, replacement in entries.items()
         ],
-        word_vectors=[{"word": w, "embedding": v} for w, v in zip(draws.sample(names, 100), draws.vectors(80, 100))],
-        embeddings=[{"vec_id": n, "embedding": v} for n, v in enumerate([None, *draws.vectors(40, 64)])],
+        word_vectors=[
+            {"word": w, "embedding": v}
+            for w, v in zip(draws.sample(names, 100), draws.vectors(80, 100))
+        ],
+        embeddings=[
+            {"vec_id": n, "embedding": v} for n, v in enumerate([None, *draws.vectors(40, 64)])
+        ],
     )

@@ -44,12 +44,17 @@ def experiment(spark, request):
 
 
 def test_features_are_tfidf_of_the_training_rows_alone(spark, experiment):
-    texts = {r.review_id: r.review_text.split() for r in corpus(spark, experiment.training.classes).collect()}
+    texts = {
+        r.review_id: r.review_text.split()
+        for r in corpus(spark, experiment.training.classes).collect()
+    }
     training = [words for key, words in texts.items() if not is_held_out(key)]
     terms = [row.term for row in experiment.encoder.vocabulary.orderBy("feature").collect()]
     assert sorted(terms) == sorted(set(sum(training, [])))
 
-    idf = 1 + np.log([(1 + len(training)) / (1 + sum(t in words for words in training)) for t in terms])
+    idf = 1 + np.log(
+        [(1 + len(training)) / (1 + sum(t in words for words in training)) for t in terms]
+    )
     rows = rows_of(experiment.test)
     raw = np.array([[texts[row["review_id"]].count(term) for term in terms] for row in rows]) * idf
     expected = raw / np.maximum(np.linalg.norm(raw, axis=1, keepdims=True), 1e-9)
@@ -99,7 +104,9 @@ def test_neighbours_are_the_five_best_even_for_copies_and_empty_texts(spark, exp
     training, test = rows_of(experiment.training.rows), rows_of(experiment.test)
     places = {row["review_id"]: at for at, row in enumerate(training)}
     width = experiment.encoder.width
-    products = dict(zip((r["review_id"] for r in test), dense(test, width) @ dense(training, width).T))
+    products = dict(
+        zip((r["review_id"] for r in test), dense(test, width) @ dense(training, width).T)
+    )
     with session_settings(spark, settings):
         scored = experiment.score(experiment.fit("nearest_neighbours")).collect()
     assert len(scored) == len(test)
@@ -118,7 +125,9 @@ def test_a_leaf_holds_the_share_of_its_training_rows(spark):
 
 def test_saving_again_makes_a_new_version(spark, output_dir):
     experiment, store = word_experiment(corpus(spark, 2)), ModelStore(spark, output_dir)
-    versions = [store.save("m", experiment.fit(kind)) for kind in ("naive_bayes", "nearest_centroid")]
+    versions = [
+        store.save("m", experiment.fit(kind)) for kind in ("naive_bayes", "nearest_centroid")
+    ]
     assert versions == store.versions("m") == [1, 2]
     assert isinstance(store.load("m", 1).classifier, BASELINES["naive_bayes"])
     assert isinstance(store.load("m").classifier, BASELINES["nearest_centroid"])
@@ -131,7 +140,9 @@ def test_ensembles_combine_their_members_in_order(spark, output_dir):
     columns = "review_id", "review_text"
     versions = word_experiment(texts).fit_and_save(store, "m", ["nearest_centroid", "naive_bayes"])
     members = Members.load(store, versions)
-    centroid, bayes = ({r.review_id: r for r in m.score(texts, *columns).collect()} for m in members.models)
+    centroid, bayes = (
+        {r.review_id: r for r in m.score(texts, *columns).collect()} for m in members.models
+    )
 
     VotingEnsemble(members).save(store, "vote")
     votes = VotingEnsemble.load(store, "vote").score(texts, *columns).collect()

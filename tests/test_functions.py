@@ -22,7 +22,9 @@ CASES = [
         {
             "12 Agu 2014": utc("2014-08-12"),
             "29 Feb 2020": utc("2020-02-29"),
-            **dict.fromkeys(["29 Feb 2021", "12 Aug 2014", "Mei 1, 2020", "1 Des 2020\n", "", None]),
+            **dict.fromkeys(
+                ["29 Feb 2021", "12 Aug 2014", "Mei 1, 2020", "1 Des 2020\n", "", None]
+            ),
         },
     ),
     (
@@ -46,7 +48,10 @@ CASES = [
             **dict.fromkeys(["2021-01-01T00:00:00", "2021-02-30T00:00:00Z", "Invalid Date"]),
         },
     ),
-    (times.parse_clock_text, {"00:00:00": 0, "23:59:59": 86_399, "24:00:00": None, "1:02:03": None}),
+    (
+        times.parse_clock_text,
+        {"00:00:00": 0, "23:59:59": 86_399, "24:00:00": None, "1:02:03": None},
+    ),
     (
         text.strip_tags,
         {"a<b>c": "ac", "a <<b>> c": "a > c", "a<\n>b<\r>": "a<\n>b", "<3 <3": "<3 <3", None: None},

@@ -28,7 +28,13 @@ def delivered(folder, feed: str, *texts: str) -> str:
 
 
 def test_rejected_lines_are_kept_with_their_file_and_reason(spark, tmp_path, output_dir):
-    lines = ['{"score": 5}', '{"score": 5.0, "at": "1"}', "", '{"score": 4', '{"score": 3} and more']
+    lines = [
+        '{"score": 5}',
+        '{"score": 5.0, "at": "1"}',
+        "",
+        '{"score": 4',
+        '{"score": 3} and more',
+    ]
     folder = delivered(tmp_path, "play_reviews", "", "\n".join(lines))
     assert [row.score for row in jobs.load_play_reviews(spark, folder, output_dir).collect()] == [5]
     rejected = rejected_table(spark, output_dir, feeds.PLAY_REVIEWS).read().collect()
@@ -40,20 +46,28 @@ def test_rejected_lines_are_kept_with_their_file_and_reason(spark, tmp_path, out
 
 
 def test_other_values_in_text_fields_become_their_json(spark, tmp_path):
-    line = '{"reviewId": 7, "userName": true, "content": {"z":[1],"a":"é"}, "reviewCreatedVersion": 2.0}'
+    line = (
+        '{"reviewId": 7, "userName": true, "content": {"z":[1],"a":"é"}, '
+        '"reviewCreatedVersion": 2.0}'
+    )
     (row,) = jobs.load_play_reviews(spark, delivered(tmp_path, "play_reviews", line)).collect()
     texts = (row.review_id, row.user_name, row.review_text, row.app_version)
     assert texts == ("7", "true", '{"z":[1],"a":"é"}', "2.0")
 
 
 def test_both_layouts_of_a_document_give_the_same_rows(spark, tmp_path):
-    records = [{"id": "1", "text": 'a"\n😀', "score": 5}, {"id": "2", "updated": "2021-01-01T00:00:00Z"}]
+    records = [
+        {"id": "1", "text": 'a"\n😀', "score": 5},
+        {"id": "2", "updated": "2021-01-01T00:00:00Z"},
+    ]
     columns = {
         name: {str(at): record[name] for at, record in enumerate(records) if name in record}
         for name in ("id", "text", "score", "updated")
     }
     by_record, by_column = (
-        rows_of(jobs.load_ios_reviews(spark, delivered(tmp_path / name, "ios_reviews", json.dumps(d))))
+        rows_of(
+            jobs.load_ios_reviews(spark, delivered(tmp_path / name, "ios_reviews", json.dumps(d)))
+        )
         for name, d in (("records", records), ("columns", columns))
     )
     assert_same_rows(by_record, by_column)
@@ -67,7 +81,9 @@ def test_both_layouts_of_a_document_give_the_same_rows(spark, tmp_path):
 def test_a_stopped_or_repeated_load_takes_each_file_once(spark, tmp_path, output_dir, writes):
     texts = ['{"score": 1}\n{"score": 1}\nbroken', "all broken", '{"score": 2}']
     with stopping_after_writes(writes):
-        jobs.load_play_reviews(spark, delivered(tmp_path / "a", "play_reviews", *texts[:2]), output_dir)
+        jobs.load_play_reviews(
+            spark, delivered(tmp_path / "a", "play_reviews", *texts[:2]), output_dir
+        )
     folder = delivered(tmp_path / "b", "play_reviews", *texts)
     for _ in range(2):
         loaded = jobs.load_play_reviews(spark, folder, output_dir)
@@ -78,7 +94,9 @@ def test_a_stopped_or_repeated_load_takes_each_file_once(spark, tmp_path, output
 def test_the_raw_table_holds_every_declared_field(spark, tiny_dir, output_dir):
     jobs.load_play_details(spark, tiny_dir, output_dir)
     stored = raw_table(spark, output_dir, feeds.PLAY_DETAILS).read()
-    assert stored.drop("file_id", "file_day").dtypes == read_table(spark, tiny_dir, "play_details").dtypes
+    assert stored.drop("file_id", "file_day").dtypes == read_table(
+        spark, tiny_dir, "play_details"
+    ).dtypes
     assert len(feeds.PLAY_DETAILS.fields) == 54
     assert stored.where("developer_slug IS NOT NULL AND size(top_comments) >= 0").count() > 0
 
@@ -110,7 +128,9 @@ def test_files_in_folders_become_landing_rows(spark, tmp_path):
     rows = files.collect()
     assert len({row.file_id for row in rows}) == 3
     assert {row[1:] for row in rows} == {
-        (feed, app, date.fromisoformat(name[:10]), text) for (feed, app, name), text in texts.items()
+        (
+            feed, app, date.fromisoformat(name[:10]), text
+        ) for (feed, app, name), text in texts.items()
     }
 
 

@@ -34,7 +34,9 @@ def test_gradients_agree_with_finite_differences(name):
         shares, _ = network.forward(network.unpack(weights), batch["features"], dropping)
         return -np.log(shares[range(len(labels)), labels]).mean()
 
-    numeric = [(loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in np.eye(len(flat)) * 1e-6]
+    numeric = [
+        (loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in np.eye(len(flat)) * 1e-6
+    ]
     gradients, ids = network.gradients(network.unpack(flat), batch, np.random.default_rng(1))
     assert list(ids) == list(range(6))
     for layer, expected in network.unpack(np.array(numeric)).items():
@@ -71,7 +73,9 @@ def test_shards_learn_word_order_together_and_the_model_reads_back(
     batch_rows = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_part // 10}
     with session_settings(spark, batch_rows):
         model = fit_network(documents, "key", "tokens", 2, design, 100, random_vectors)
-    texts = documents.where("split_name = 'test'").select("key", "label", F.array_join("terms", " ").alias("text"))
+    texts = documents.where("split_name = 'test'").select(
+        "key", "label", F.array_join("terms", " ").alias("text")
+    )
     scored = rows_of(model.score(texts, "key", "text"))
     assert mean_class_recall(scored) > 0.98
 

@@ -56,7 +56,9 @@ def test_numbering_has_no_gaps_across_ranges(spark, size):
 def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, usage):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
-    table = materialize(spark.range(20_000).selectExpr("id AS key", "if(id = 0, 10000, id % 2) AS uses"))
+    table = materialize(
+        spark.range(20_000).selectExpr("id AS key", "if(id = 0, 10000, id % 2) AS uses")
+    )
     settings = MANY_PARTITIONS | {
         BROADCAST_BYTES_SETTING: 0,
         HOT_KEYS_SETTING: 5,
@@ -145,7 +147,9 @@ def test_a_sample_takes_the_first_draws_of_each_stratum(spark, strata):
 
 
 def test_split_sizes_are_exact(spark, strata):
-    found = Counter((r.stratum, r.split_name) for r in three_way_split(strata, "stratum", "key", 7).collect())
+    found = Counter(
+        (r.stratum, r.split_name) for r in three_way_split(strata, "stratum", "key", 7).collect()
+    )
     for stratum in (1, 2, 3):
         total = len(drawn_in_order(strata, stratum))
         test = math.ceil(total / 5)

@@ -60,9 +60,13 @@ def test_few_vectors_list_all_the_others(spark, rows, recall):
 @pytest.mark.parametrize("fixture", ["data_dir", "awkward_dir"])
 def test_similar_vectors_leaves_out_the_unusable(spark, request, fixture):
     folder = request.getfixturevalue(fixture)
-    vectors = {r["vec_id"]: np.array(r["embedding"], float) for r in query(folder, "FROM embeddings")}
+    vectors = {
+        r["vec_id"]: np.array(r["embedding"], float) for r in query(folder, "FROM embeddings")
+    }
     ids = [key for key, v in vectors.items() if v.size == 64 and np.isfinite(v).all() and v.any()]
-    tenth = dict(zip(ids, np.sort(cosines(np.array([vectors[key] for key in ids])), axis=1)[:, -10]))
+    tenth = dict(
+        zip(ids, np.sort(cosines(np.array([vectors[key] for key in ids])), axis=1)[:, -10])
+    )
     found = jobs.similar_vectors_approx(spark, folder).collect()
     assert sorted(row.vec_id for row in found) == sorted(ids * 10)
     assert {row.neighbour_id for row in found} <= set(ids)
@@ -77,8 +81,12 @@ def text_like(rows: int, seed: int) -> np.ndarray:
 
 
 def sparse_frame(spark, matrix: np.ndarray, key: str):
-    rows = [(at, (row.nonzero()[0].tolist(), row[row > 0].tolist())) for at, row in enumerate(matrix)]
-    return spark.createDataFrame(rows, f"{key} long, features struct<indices array<int>, values array<double>>")
+    rows = [
+        (at, (row.nonzero()[0].tolist(), row[row > 0].tolist())) for at, row in enumerate(matrix)
+    ]
+    return spark.createDataFrame(
+        rows, f"{key} long, features struct<indices array<int>, values array<double>>"
+    )
 
 
 @pytest.mark.parametrize("page_size", [4, 64])
@@ -96,3 +104,18 @@ def test_the_sparse_search_is_exact_across_many_pages(spark, monkeypatch, page_s
         listed[row.query, row.neighbour] = row.similarity
     assert len(found) == np.minimum((truth > 0).sum(axis=1), 5).sum()
     assert np.allclose(np.sort(listed)[:, -5:], np.sort(truth)[:, -5:], atol=1e-6)
+
+
+@pytest.mark.parametrize("recall", [0.3, 0.9])
+def test_the_approximate_sparse_search_stops_early_yet_reaches_its_recall(
+    spark, monkeypatch, recall
+):
+    monkeypatch.setattr(sparse_search, "PAGE_SIZE", 8)
+    monkeypatch.setattr(sparse_search, "CALIBRATION_QUERIES", 150)
+    queries, candidates = text_like(600, seed=1), text_like(1_500, seed=2)
+    frames = sparse_frame(spark, queries, "query"), sparse_frame(spark, candidates, "neighbour")
+    found = sparse_search.nearest_sparse(*frames, 5, recall).collect()
+    truth = queries @ candidates.T
+    fifth = np.sort(truth)[:, -5]
+    assert np.allclose([r.similarity for r in found], [truth[r.query, r.neighbour] for r in found])
+    assert recall - 0.03 <= np.mean([r.similarity >= fifth[r.query] - 1e-6 for r in found]) < 1

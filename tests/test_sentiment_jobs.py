@@ -11,7 +11,15 @@ from reviewmill.plans import profiling_sql, sentiment_sql, warehouse_sql
 from reviewmill.plans.sentiment import word_experiment
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text.reviews import polar_reviews
-from tests.support import assert_same_rows, dense, is_held_out, mean_class_recall, query, rows_of
+from tests.support import (
+    assert_same_rows,
+    dense,
+    is_held_out,
+    mean_class_recall,
+    query,
+    rows_of,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +97,9 @@ def test_ensembles(spark, data_dir, holdout, job, column, members, bayes_at):
 
 
 def test_the_networks_can_join_the_vote(spark, tiny_dir, output_dir):
-    scored = jobs.sentiment_voting_ensemble(spark, tiny_dir, output_dir, with_networks=True).collect()
+    scored = jobs.sentiment_voting_ensemble(
+        spark, tiny_dir, output_dir, with_networks=True
+    ).collect()
     assert scored and all(row.support_0 + row.support_1 == pytest.approx(9) for row in scored)
     members = ModelStore(spark, output_dir).describe("sentiment_voting")["members"]
     assert list(members)[-2:] == ["sentiment_lstm", "sentiment_cnn"]
@@ -105,8 +115,20 @@ def test_networks_stop_early_and_keep_their_best_epoch(spark, data_dir, output_d
     assert len(losses) == min(15, np.argmin(losses) + 6)
 
 
+def test_a_network_can_learn_the_neutral_label_too(spark, tiny_dir):
+    scored = jobs.sentiment_lstm(spark, tiny_dir, with_neutral=True).collect()
+    assert {row.label for row in scored} == {0, 1, 2}
+    assert np.allclose(np.array([row.probabilities for row in scored]) @ np.ones(3), 1)
+
+
+def test_every_kind_of_model_copes_with_no_reviews(spark, tmp_path):
+    assert jobs.sentiment_voting_ensemble(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_cleaning_variants_differ_only_in_their_terms(spark, data_dir, holdout):
-    found = {row.variant: row for row in jobs.cleaning_variant_comparison(spark, data_dir).collect()}
+    found = {
+        row.variant: row for row in jobs.cleaning_variant_comparison(spark, data_dir).collect()
+    }
     assert found["no_stop_words"].features < found["plain"].features < found["with_emoji"].features
     assert len({row.train_rows for row in found.values()}) == 1
     assert all(row.test_rows == len(holdout) and row.accuracy >= 0.8 for row in found.values())
@@ -120,14 +142,21 @@ def test_saved_baselines_score_the_mart_once(spark, data_dir, output_dir):
         (kind, len(sample) - test_rows, test_rows) for kind in BASELINES
     }
     assert min(row.accuracy for row in found) >= 0.7
-    assert StoredTable(spark, f"{output_dir}/reports/sentiment_baselines/class_report").read().count() == 35
+    report = StoredTable(spark, f"{output_dir}/reports/sentiment_baselines/class_report")
+    assert report.read().count() == 35
 
     jobs.persist_sentiment_predictions(spark, data_dir, output_dir, first_month=12)
     predictions = jobs.persist_sentiment_predictions(spark, data_dir, output_dir)
     assert ModelStore(spark, output_dir).versions("baseline_logistic") == [1]
     mart = query(data_dir, warehouse_sql.MART_YEAR_REVIEWS)
-    due = [r for r in mart if r["review"] is not None and r["created_date"] and r["created_date"].month >= 9]
-    assert_same_rows(predictions.drop("sentiment"), [{c: r[c] for c in ("review_id", "review")} for r in due])
+    due = [
+        r
+        for r in mart
+        if r["review"] is not None and r["created_date"] and r["created_date"].month >= 9
+    ]
+    assert_same_rows(
+        predictions.drop("sentiment"), [{c: r[c] for c in ("review_id", "review")} for r in due]
+    )
 
     sentiments = {(row.review, row.sentiment) for row in predictions.collect()}
     of_text = dict(sentiments)

@@ -54,7 +54,9 @@ def test_stream_and_batch_loads_fill_one_raw_table(spark, awkward_dir, tmp_path)
     for folder, order in (("stream-first", loaders), ("batch-first", loaders[::-1])):
         for load in order:
             load(spark, awkward_dir, str(tmp_path / folder))
-        assert_same_rows(jobs.load_play_reviews(spark, awkward_dir, str(tmp_path / folder)), expected)
+        assert_same_rows(
+            jobs.load_play_reviews(spark, awkward_dir, str(tmp_path / folder)), expected
+        )
 
 
 def test_state_can_be_kept_on_disk(spark, awkward_dir):
@@ -64,7 +66,9 @@ def test_state_can_be_kept_on_disk(spark, awkward_dir):
     assert_same_rows(found, query(awkward_dir, streaming_sql.STREAM_DAILY_SENTIMENT))
 
 
-def test_a_review_leaves_staging_with_its_winner_and_no_loser_returns_it(spark, tmp_path, output_dir):
+def test_a_review_leaves_staging_with_its_winner_and_no_loser_returns_it(
+    spark, tmp_path, output_dir
+):
     app = {"app_name": "shop", "play_app_id": "play.shop", "ios_app_id": 1}
     write_file(tmp_path / "tracked_apps.parquet", "tracked_apps", [app])
     write_file(tmp_path / "ios_reviews.parquet" / "none.parquet", "ios_reviews", [])
@@ -73,7 +77,10 @@ def test_a_review_leaves_staging_with_its_winner_and_no_loser_returns_it(spark,
         copy = {"review_id": "1", "app_name": "shop", "score": score, "fetched_at": utc(fetched)}
         copy["created_at"] = created and utc(created)
         write_file(tmp_path / "play_reviews.parquet" / f"{score}.parquet", "play_reviews", [copy])
-        return [row.rating for row in jobs.stream_stage_reviews(spark, str(tmp_path), output_dir).collect()]
+        return [
+            row.rating
+            for row in jobs.stream_stage_reviews(spark, str(tmp_path), output_dir).collect()
+        ]
 
     assert staged_after("2021-01-02", "2021-01-01", score=1) == [1]
     assert staged_after("2021-01-09", None, score=2) == []

@@ -25,7 +25,11 @@ from tests.support import query, utc, write_tables
     ],
 )
 def test_each_lexicon_stage_can_be_switched_off(spark, tmp_path, switches, terms):
-    review = {"review_id": "1", "review_text": "DIKIRIM dan gada, cepat!", "fetched_at": utc("2021-01-01")}
+    review = {
+        "review_id": "1",
+        "review_text": "DIKIRIM dan gada, cepat!",
+        "fetched_at": utc("2021-01-01"),
+    }
     folder = write_tables(
         tmp_path,
         play_reviews=[review],

@@ -36,7 +36,7 @@ def plain_inference(counts: np.ndarray, log_topics: np.ndarray, prior: np.ndarra
 
 @pytest.mark.parametrize("kind", ["symmetric", "sparse", "asymmetric"])
 def test_blocks_of_documents_agree_with_single_ones(kind):
-    random, prior = np.random.default_rng(0), np.array(getattr(lda.Priors, kind)(3).topics)
+    random, prior = np.random.default_rng(0), np.array(lda.Priors.named(kind, 3).topics)
     weights = 0.01 + 50 * random.gamma(0.2, size=(3, 300))
     log_topics = digamma(weights) - digamma(weights.sum(axis=1, keepdims=True))
     assert np.allclose(mixtures.expected_logs(weights, axis=1), log_topics, atol=1e-6)
@@ -46,7 +46,9 @@ def test_blocks_of_documents_agree_with_single_ones(kind):
     blocks, odds = list(mixtures.blocks(documents)), mixtures.odds(log_topics)
     assert sorted(np.concatenate([block.rows for block in blocks])) == list(range(len(counts)))
     for block in blocks:
-        plain, bounds = zip(*(plain_inference(row, log_topics, prior) for row in counts[block.rows]))
+        plain, bounds = zip(
+            *(plain_inference(row, log_topics, prior) for row in counts[block.rows])
+        )
         assert np.allclose(mixtures.infer(block, odds, prior[:, None]).T, plain, atol=0.02)
         bound = mixtures.document_bound(block, log_topics, odds, prior[:, None])
         assert bound == pytest.approx(sum(bounds), rel=1e-5)

@@ -43,6 +43,15 @@ def test_the_trained_model_ranks_every_term_in_every_topic(spark, data_dir, outp
     assert saved["word_bound"] < 0 < saved["coherence"]
 
 
+def test_training_takes_its_topics_prior_and_text_stages(spark, tiny_dir, output_dir):
+    terms = jobs.topic_model_train(spark, tiny_dir, output_dir, 2, "asymmetric", 2, stem=False)
+    inflected = {row["word"] for row in query(tiny_dir, "FROM word_forms WHERE kind = 'stem'")}
+    assert len(inflected & {row.term for row in terms.collect()}) > 50
+    assert ModelStore(spark, output_dir).load_topics("mart_topics").priors == Priors.asymmetric(2)
+    with pytest.raises(ValueError, match="prior must be"):
+        jobs.topic_model_train(spark, tiny_dir, prior="flat")
+
+
 def test_every_review_gets_a_mixture_and_its_topic_keywords(spark, data_dir, output_dir, corpus):
     found = jobs.dominant_topics(spark, data_dir, output_dir).collect()
     known = {row["term"] for row in query(data_dir, text_sql.TOPIC_VOCABULARY)}
@@ -66,7 +75,9 @@ def test_every_review_gets_a_mixture_and_its_topic_keywords(spark, data_dir, out
 
 def test_the_summary_adds_up_to_the_corpus(spark, data_dir, corpus):
     found = jobs.topic_summary(spark, data_dir).collect()
-    assert {(row.topic, row.corpus_reviews) for row in found} == {(t, len(corpus)) for t in range(4)}
+    assert {(row.topic, row.corpus_reviews) for row in found} == {
+        (t, len(corpus)) for t in range(4)
+    }
     assert sum(row.reviews for row in found) == len(corpus)
     assert sum(row.total_weight for row in found) == pytest.approx(len(corpus))
     assert all(len(row.top_terms.split(",\n")) == 3 for row in found)
@@ -141,7 +152,8 @@ def test_the_year_is_labelled_by_text_alone(spark, data_dir, output_dir):
     exported = query(data_dir, text_sql.EXPORT_PROCESSED_REVIEWS)
     texts = {row["review_id"]: row["review_formal_processed"] for row in exported}
     assert sorted(row.review_id for row in found) == sorted(texts)
-    assert len({(texts[row.review_id], *row.probabilities) for row in found}) == len({*texts.values()})
+    outcomes = {(texts[row.review_id], *row.probabilities) for row in found}
+    assert len(outcomes) == len({*texts.values()})
     report = StoredTable(spark, f"{output_dir}/reports/reviews_per_topic").read().collect()
     assert dict(report) == Counter(row.topic for row in found) and len(report) == 4
 
@@ -149,7 +161,8 @@ def test_the_year_is_labelled_by_text_alone(spark, data_dir, output_dir):
 def test_monthly_counts_add_up_over_the_topics(spark, data_dir):
     prepared = text_sql.prepared_terms(warehouse_sql.CURRENT_REVIEWS, "review_id", "review")
     ratings = defaultdict(list)
-    for row in query(data_dir, f"FROM ({warehouse_sql.CURRENT_REVIEWS}) JOIN ({prepared}) USING (review_id)"):
+    labelled = f"FROM ({warehouse_sql.CURRENT_REVIEWS}) JOIN ({prepared}) USING (review_id)"
+    for row in query(data_dir, labelled):
         ratings[row["app_name"], row["created_date"].date().replace(day=1)].append(row["rating"])
     months = defaultdict(list)
     for row in jobs.monthly_topic_sentiment(spark, data_dir).collect():

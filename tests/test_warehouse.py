@@ -82,7 +82,9 @@ def test_deliveries_reach_the_marts_and_can_be_queried(spark, tiny_dir, tmp_path
         tables[feed.name] = rows_of(raw_table(spark, output_dir, feed).read())
         for row in tables[feed.name]:
             row["fetched_at"] = row.get("fetched_at") or utc(str(row["file_day"] + timedelta(1)))
-    assert_complete_warehouse(spark, write_tables(tmp_path / "loaded", **tables), output_dir, report)
+    assert_complete_warehouse(
+        spark, write_tables(tmp_path / "loaded", **tables), output_dir, report
+    )
 
     statement = "SELECT count(*) FROM review_fact JOIN review_dimension ON review_key = id"
     (joined,) = jobs.query_warehouse(spark, output_dir, statement).first()
@@ -104,7 +106,9 @@ def test_a_merge_needs_no_raw_history(spark, tmp_path, output_dir):
         return write_tables(tmp_path / day, play_reviews=rows)
 
     jobs.merge_fetched_reviews(spark, fetched("2021-01-01", ("a", 1), ("b", 2)), output_dir)
-    merged = jobs.merge_fetched_reviews(spark, fetched("2022-01-01", ("b", None), ("c", 3)), output_dir)
+    merged = jobs.merge_fetched_reviews(
+        spark, fetched("2022-01-01", ("b", None), ("c", 3)), output_dir
+    )
     assert {(row.review_id, row.score, row.outcome) for row in merged.collect()} == {
         ("a", 1, "kept"),
         ("b", None, "updated"),
@@ -125,15 +129,21 @@ def test_users_who_share_a_key_keep_their_own_names(spark, tmp_path):
     )
     assert len({row.id for row in jobs.user_dimension(spark, folder).collect()}) == 1
     mart = jobs.mart_app_reviews(spark, folder).collect()
-    assert sorted((row.review_id, (row.user_name, row.user_image)) for row in mart) == [*users.items()]
+    assert sorted(
+        (row.review_id, (row.user_name, row.user_image)) for row in mart
+    ) == [*users.items()]
 
 
 def test_marts_take_their_period(spark, awkward_dir):
-    year = rows_of(jobs.mart_year_reviews(spark, awkward_dir, year=2020).dropna(subset="created_date"))
+    year = rows_of(
+        jobs.mart_year_reviews(spark, awkward_dir, year=2020).dropna(subset="created_date")
+    )
     assert {row["created_date"].year for row in year} == {2020}
     day = date(2021, 12, 31)
     texts = jobs.mart_topic_reviews(spark, awkward_dir, first_day=day, last_day=day)
-    assert {row["created_date"].date() for row in rows_of(texts.dropna(subset="created_date"))} == {day}
+    assert {
+        row["created_date"].date() for row in rows_of(texts.dropna(subset="created_date"))
+    } == {day}
 
 
 def test_the_sample_takes_its_size_and_seed(spark, tiny_dir):
@@ -153,8 +163,38 @@ def test_the_calendar_sheet_is_read_as_exported(spark, tmp_path):
     (tmp_path / "calendar.csv").write_bytes("\r\n".join(lines).encode())
     loaded = jobs.load_date_dimension(spark, str(tmp_path / "calendar.csv")).collect()
     assert sorted(map(tuple, loaded)) == [
-        (20210101, date(2021, 1, 1), 5, 1, "Friday", "Fri", True, 0, 0, "January", "Jan", 1, 2021, 202101),
-        (20210102, date(2021, 1, 2), 6, 0, "Saturday", None, False, 53, 1, "January", "Jan", 1, 2021, 202101),
+        (
+            20210101,
+            date(2021, 1, 1),
+            5,
+            1,
+            "Friday",
+            "Fri",
+            True,
+            0,
+            0,
+            "January",
+            "Jan",
+            1,
+            2021,
+            202101,
+        ),
+        (
+            20210102,
+            date(2021, 1, 2),
+            6,
+            0,
+            "Saturday",
+            None,
+            False,
+            53,
+            1,
+            "January",
+            "Jan",
+            1,
+            2021,
+            202101,
+        ),
     ]
 
 
