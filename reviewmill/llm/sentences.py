@@ -1,8 +1,8 @@
 """Removing repeated passages by sliding spans of sentences.
 
-A span starts at every sentence. Spans meet on a 128-bit hash, and an aggregation that begins inside
-each task finds the first occurrence of each. Those are joined to the documents, where every other
-span is known to be a repeat. A passage in a third of all documents thus makes no large group.
+Every sentence starts a span and ends one. Spans meet on a 128-bit hash, and an aggregation that
+begins inside each task finds the first occurrence of each. Those are joined to the documents, where
+every other span is known to be a repeat. So even a very common passage makes no large group.
 """
 
 from __future__ import annotations
@@ -48,24 +48,31 @@ _RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class SpanSize:
-    """How far a span reaches: over so many ``sentences``, unless they are unusually short or long.
+    """Which runs of sentences are long enough to count as a repeat.
 
-    It goes on until it has ``min_words``, since very short sentences repeat by chance. It ends as
-    soon as it has ``enough_words``, so that a passage of one or two long sentences is found too.
+    A run needs so many ``sentences`` and ``min_words``, since short sentences repeat by chance.
+    A run of ``enough_words`` always counts, so a passage of one or two long sentences is found too.
     """
 
     sentences: int = 3
     min_words: int = 12
     enough_words: int = 25
 
-    def ends(self, words: list[int]) -> list[int]:
-        """Given each sentence's words, the end of the span from each sentence that starts one."""
+    def spans(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
+        """The shortest such run [start, end) from each sentence, and up to each sentence.
+
+        Together they cover every sentence of any longer run, so no other run needs a hash.
+        """
+        words, count = [len(sentence) for sentence in sentences], len(sentences)
+        backward = ((count - end, count - start) for start, end in self._forward(words[::-1]))
+        return sorted({*self._forward(words), *backward})
+
+    def _forward(self, words: list[int]) -> Iterable[tuple[int, int]]:
         totals = np.cumsum([0, *words])
-        starts = np.arange(len(words))
         least = np.searchsorted(totals, totals[:-1] + self.min_words)
         enough = np.searchsorted(totals, totals[:-1] + self.enough_words)
-        ends = np.maximum(np.minimum(starts + self.sentences, enough), least)
-        return ends[ends <= len(words)].tolist()
+        ends = np.minimum(np.maximum(np.arange(len(words)) + self.sentences, least), enough)
+        return enumerate(ends[ends <= len(words)].tolist())
 
 
 def _split(text: str) -> tuple[list[list[str]], list[int]]:
@@ -82,8 +89,7 @@ def _split(text: str) -> tuple[list[list[str]], list[int]]:
 def _span_hashes(text: str, size: SpanSize) -> list[bytes]:
     sentences, _ = _split(text)
     plain = [" ".join(words).lower().encode() for words in sentences]
-    ends = size.ends([len(words) for words in sentences])
-    return [xxh3_128_digest(b"\n".join(plain[start:end])) for start, end in enumerate(ends)]
+    return [xxh3_128_digest(b"\n".join(plain[start:end])) for start, end in size.spans(sentences)]
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa.RecordBatch]:
@@ -94,19 +100,19 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[p
             high, low = np.frombuffer(b"".join(map(b"".join, hashes)), np.int64).reshape(-1, 2).T
             keys = batch[rows].select(KEY).take(np.repeat(np.arange(len(counts)), counts))
             columns = [*keys.columns, spans(np.zeros_like(counts), counts), high, low]
-            yield pa.record_batch(columns, [*KEY, "start", "high", "low"])
+            yield pa.record_batch(columns, [*KEY, "number", "high", "low"])
 
 
 def _without_repeats(text: str | None, firsts: list[dict] | None, size: SpanSize) -> tuple:
     sentences, offsets = _split(text or "")
-    repeats = dict(enumerate(size.ends([len(words) for words in sentences])))
+    repeats = dict(enumerate(size.spans(sentences)))
     for first in firsts or []:
-        for start in range(first["start"], first["end"]):
-            repeats.pop(start, None)
+        for number in range(first["start"], first["end"]):
+            repeats.pop(number, None)
     if not repeats:
         return text, len(sentences), 0, []
     covered = np.zeros(len(offsets), bool)
-    for start, end in repeats.items():
+    for start, end in repeats.values():
         covered[start:end] = True
     borders = [offsets[at] for at in np.flatnonzero(np.diff(covered, prepend=False))]
     kept = zip([0, *borders[1::2]], [*borders[::2], len(text)])
@@ -127,11 +133,11 @@ def remove_repeated_passages(documents: DataFrame, size: SpanSize = SpanSize())
     """
     text = F.make_valid_utf8("text")
     texts = documents.where(F.col("text").isNotNull()).select(*key_columns(), text.alias("text"))
-    schema = f"{KEY_SCHEMA}, start long, high long, low long"
+    schema = f"{KEY_SCHEMA}, number long, high long, low long"
     hashed = texts.mapInArrow(partial(_hash_spans, size=size), schema)
-    firsts = hashed.groupBy("high", "low").agg(F.min(F.struct(*KEY, "start")).alias("first"))
-    firsts = firsts.select("first.*", (F.col("first.start") + 1).alias("end"))
-    firsts = store(merged_ranges(firsts, KEY))
+    firsts = hashed.groupBy("high", "low").agg(F.min(F.struct(*KEY, "number")).alias("first"))
+    numbers = {"start": F.col("number"), "end": F.col("number") + 1}
+    firsts = store(merged_ranges(firsts.select("first.*").withColumns(numbers), KEY))
 
     @F.arrow_udf(from_arrow_type(_RESULT))
     def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
