@@ -35,22 +35,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, usage: str | None = None
     A table whose files are small is broadcast whole. Of a larger one only the entries of a fixed
     number of most used keys are broadcast. Rows with those keys or a null key are not shuffled at
     all, and each remaining key has too small a share of the rows to unbalance their shuffle.
+    ``rows`` is then read twice, and must be the same both times.
 
-    ``usage`` names a column of ``table`` that tells how common a key is; ``rows`` is then read
-    twice. Without it, ``rows`` is computed once and stored, and the common keys are estimated from
-    a sample of it. Which keys are picked never changes the result.
+    ``usage`` names a column of ``table`` that tells how common a key is. Without it, the common
+    keys are estimated from a sample of the key column alone. Which keys are picked never changes
+    the result.
     """
     if can_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
 
     if usage is None:
-        rows = materialize(rows)
         usage, counted = "count", rows.select(key).sample(0.01, seed=0).groupBy(key).count()
     else:
         counted = table
     hot_keys = materialize(_most_used(counted, usage).select(key))
     hot_entries = table.join(F.broadcast(hot_keys), key, "left_semi")
-
     marked = rows.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), key, "left")
     stays = F.col("_hot").isNotNull() | F.col(key).isNull()
     common = marked.where(stays).join(F.broadcast(hot_entries), key, "left")

@@ -7,25 +7,26 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    files, location = _locate(spark, pattern)
+    files, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in files.globStatus(location) or [])
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     return files.getFileStatus(location).isDirectory()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that appears whole or not at all."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     draft = location.suffix(f".draft-{uuid.uuid4().hex}")
     stream = files.create(draft, False)
     try:
@@ -38,7 +39,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    files, location = _locate(spark, path)
+    files, location = locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -57,7 +58,7 @@ def files_are_within(scan: DataFrame, max_bytes: int) -> bool:
     addresses = scan._jdf.inputFiles()
     total = 0
     for address in addresses:
-        files, location = _locate(spark, spark._jvm.java.net.URI(address))
+        files, location = locate(spark, spark._jvm.java.net.URI(address))
         total += files.getFileStatus(location).getLen()
         if total > max_bytes:
             return False

@@ -11,6 +11,7 @@ from reviewmill.plans.sentiment import sentiment_naive_bayes
 from reviewmill.plans.staging import ios_review_text
 from reviewmill.sources.stored import StoredTable
 from reviewmill.streaming.runner import BATCHES, StreamJob
+from reviewmill.workspace import materialize
 
 MODEL = "sentiment_naive_bayes"
 
@@ -24,8 +25,9 @@ def score_ios_reviews(job: StreamJob, ios_reviews: DataFrame, model: TextModel)
     table = StoredTable(job.spark, f"{job.output_dir}/mart/ios_predictions", _PREDICTIONS_SCHEMA)
 
     def score_batch(texts: DataFrame, batch_no: int) -> None:
-        # Copies of a review are scored one by one, so each row needs a key of its own.
-        keyed = texts.withColumn("row", F.monotonically_increasing_id())
+        # Copies of a review are scored one by one, so each row needs a key of its own. It is
+        # stored, because scoring may read the rows more than once.
+        keyed = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
         table.append(model.score(keyed, "row", "review"), f"batch{batch_no}")
 
     text = ios_review_text().alias("review")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reviewmill.sources.folders import locate
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -46,16 +48,27 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else scratch_path(spark, "output")
 
 
+class Scratch:
+    """Rows written to a new folder of their own, which can be released once nothing reads them."""
+
+    def __init__(self, rows: DataFrame):
+        self._spark = rows.sparkSession
+        self._path = scratch_path(self._spark, "step")
+        rows.write.parquet(self._path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._path)
+
+    def release(self) -> None:
+        files, location = locate(self._spark, self._path)
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return a scan of the written files.
 
     The result survives the loss of executors, lets later steps read only the columns they need
     and gives the planner a measured size on which to decide about broadcasting.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch(rows).rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:

@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from reviewmill.operators.ranking import latest_per_key, numbered
 from reviewmill.operators.sampling import draw_positions, stratified_sample, three_way_split
 from reviewmill.operators.vectors import mean_vectors
 from reviewmill.text.term_ids import TermIds
-from reviewmill.workspace import materialize
+from reviewmill.workspace import Scratch, materialize
 from tests.support import NO_BROADCASTS, assert_same_rows, session_settings
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -71,19 +73,28 @@ def test_lookup_in_a_large_table_spreads_hot_and_null_keys(spark, usage):
     assert max(tasks.values()) < 3_000
 
 
-def test_chained_lookups_in_large_tables_compute_their_rows_once(spark):
+def test_chained_lookups_in_large_tables_read_only_keys_to_plan_and_store_no_rows(spark):
     calls = spark.sparkContext.accumulator(0)
 
-    def counted(batches):
-        for batch in batches:
-            calls.add(batch.num_rows)
-            yield batch
+    @F.udf("long")
+    def payload(key):
+        calls.add(1)
+        return key
 
-    rows = spark.range(100).mapInArrow(counted, "id long")
+    rows = spark.range(100).withColumn("payload", payload("id"))
     table = materialize(spark.range(50).selectExpr("id", "id AS a", "-id AS b"))
     with session_settings(spark, NO_BROADCASTS):
-        found = lookup(lookup(rows, table.drop("a"), "id"), table.drop("b"), "id").collect()
-    assert len(found) == calls.value == 100
+        planned = lookup(lookup(rows, table.drop("a"), "id"), table.drop("b"), "id")
+        assert calls.value == 0
+        found = planned.collect()
+    assert sorted(found) == [(n, n, *((-n, n) if n < 50 else (None, None))) for n in range(100)]
+
+
+def test_released_scratch_rows_leave_no_files(spark):
+    scratch = Scratch(spark.range(3))
+    folder = Path(urlparse(scratch.rows.inputFiles()[0]).path).parent
+    scratch.release()
+    assert folder.parent.exists() and not folder.exists()
 
 
 @pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
