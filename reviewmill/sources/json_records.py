@@ -17,6 +17,9 @@ from reviewmill.sources.feeds import Feed, Field
 FILE_COLUMNS = ["file_id", "app_name", "file_day"]
 
 _MEMBERS = "map<string,variant>"
+_REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTING_KEPT_AS_WRITTEN = 8
 _JSON_TYPES = {
     "STRING": "STRING",
     "INTEGER": "BIGINT",
@@ -88,7 +91,11 @@ def _with_document(rows: DataFrame, text: str) -> DataFrame:
 
     The parser stops after the first value and overlooks what follows. The text is therefore
     parsed as the head of a list that must go on with a check number and nothing else.
+
+    Of a repeated key, the last value counts. The parser allows that only through a setting of the
+    session, which it reads when the plan runs, so the setting is left on.
     """
+    rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
     check = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check, F.lit("]")))
     whole = F.try_variant_get("document", "$[1]", "string") == check
@@ -115,10 +122,25 @@ def _value(field: Field, any_text: bool) -> str:
         return f"`_{field.column}`"
     if field.type == "STRING" and any_text:
         is_other_value = f"schema_of_variant({member}) NOT IN ('STRING', 'VOID')"
-        return f"if({is_other_value}, get_json_object(record, {_path(field)}), {value})"
+        return f"if({is_other_value}, {_source_text(field)}, {value})"
     return value
 
 
+def _source_text(field: Field) -> str:
+    """A member of a valid record as it was written; a parser would print 2.10 as 2.1.
+
+    Only a very deep value, or one under an escaped name, is left to the parser.
+    """
+    nested = "(?!)"
+    for _ in range(_NESTING_KEPT_AS_WRITTEN):
+        nested = rf'[\[{{](?:[^"\[\]{{}}]++|{_STRING}|{nested})*+[\]}}]'
+    value = rf"{_STRING}|{nested}|[\w.+-]++"
+    member = rf'"\Q{field.name}\E"\s*:\s*({value})|{_STRING}\s*:\s*(?:{value})'
+    pattern = _quoted(rf"\A\s*\{{(?:\s*(?:{member})\s*,?)*+\}}")
+    printed = f"get_json_object(record, {_path(field)})"
+    return f"coalesce(nullif(regexp_extract(record, {pattern}), ''), {printed})"
+
+
 def _member_text(name: Column, value: Column) -> Column:
     """``"name":value`` as JSON; a variant prints 5.0 as 5, so that fraction is put back."""
     whole_decimal = F.schema_of_variant(value).rlike(r"\ADECIMAL\(\d+,0\)")

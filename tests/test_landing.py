@@ -55,6 +55,24 @@ def test_other_values_in_text_fields_become_their_json(spark, tmp_path):
     assert texts == ("7", "true", '{"z":[1],"a":"é"}', "2.0")
 
 
+def test_other_values_in_text_fields_keep_their_spelling(spark, tmp_path):
+    line = (
+        '{"note": {"reviewCreatedVersion": 9.9, "x": "}"}, "reviewCreatedVersion" : 2.10, '
+        '"userName": "\\"reviewId\\": 1", "reviewId": -1E+3, "content": [1.50, {"a": "]"}]}'
+    )
+    (row,) = jobs.load_play_reviews(spark, delivered(tmp_path, "play_reviews", line)).collect()
+    assert (row.app_version, row.review_id) == ("2.10", "-1E+3")
+    assert (row.user_name, row.review_text) == ('"reviewId": 1', '[1.50, {"a": "]"}]')
+
+
+@pytest.mark.parametrize("feed", ["play_reviews", "ios_reviews"])
+def test_of_a_repeated_key_the_last_value_counts(spark, tmp_path, feed):
+    records = ['{"score": 1}', '{"score": 2, "other": 1, "other": 2}', '{"score": 9, "score": 3}']
+    text = "\n".join(records) if feed == "play_reviews" else f"[{','.join(records)}]"
+    loaded = getattr(jobs, f"load_{feed}")(spark.newSession(), delivered(tmp_path, feed, text))
+    assert sorted(row.score for row in loaded.collect()) == [1, 2, 3]
+
+
 def test_both_layouts_of_a_document_give_the_same_rows(spark, tmp_path):
     records = [
         {"id": "1", "text": 'a"\n😀', "score": 5},
