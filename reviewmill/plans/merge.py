@@ -9,38 +9,49 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.times import instant
 from reviewmill.operators.ranking import latest_per_key, ranking_columns
-from reviewmill.sources.stored import StoredTable
+from reviewmill.sources.stored import FoldedTable, StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.workspace import output_folder
 
 SECOND_LOAD_START = datetime(2021, 12, 1, tzinfo=UTC)
 
 
-def merge_load(table: StoredTable, load: DataFrame, name: str) -> DataFrame:
+def _winners(merged: DataFrame) -> DataFrame:
+    """Per review its last fetched copy, and the first and the last load that held one."""
+    ranked = ranking_columns(merged.drop("first_load", "last_load"), ["review_id"], ["fetched_at"])
+    reviews = merged.groupBy("review_id").agg(
+        F.max(F.struct(*ranked)).alias("winner"),
+        F.min("first_load").alias("first_load"),
+        F.max("last_load").alias("last_load"),
+    )
+    return reviews.select("*", "winner.*").select(*merged.columns)
+
+
+def _content_name(load: DataFrame) -> str:
+    """A name that depends on the rows of a load, repeats included, but not on their order."""
+    row_hash = F.xxhash64(*load.columns, *map(F.isnull, load.columns))
+    rows, total = load.agg(F.count("*"), F.sum(row_hash.cast("decimal(38, 0)"))).first()
+    return f"{rows}rows_{int(total or 0) % 2**64:016x}"
+
+
+def merge_load(table: StoredTable, load: DataFrame, name: str | None = None) -> DataFrame:
     """Merge fetched copies into the stored table of latest copies and return the new table.
 
-    The last fetched copy wins whole, nulls included. ``outcome`` says whether this load
-    ``inserted`` a review, ``updated`` it or did not hold it (``kept``). A load with the same
-    ``name`` is merged only once, and readers see the old table until the new one is complete.
+    The last fetched copy wins whole, nulls included. ``outcome`` says whether the newest load
+    ``inserted`` a review, ``updated`` it or did not hold it (``kept``). Only the load's own winners
+    are written, and readers see all of them or none. A load is merged once: it is known by its
+    ``name``, or without one by a hash of its rows.
     """
-    ranked = ranking_columns(load, ["review_id"], ["fetched_at"])
-    arrived = latest_per_key(load, ["review_id"], ranked)
-    if not table.folders():
-        return table.replace(arrived.withColumn("outcome", F.lit("inserted")), name).read()
-
-    old = table.read().select("review_id", F.struct(*ranked).alias("old"))
-    new = arrived.select("review_id", F.struct(*ranked).alias("new"))
+    name, merged = name or _content_name(load), FoldedTable(table, _winners)
+    newest = len({*table.labels(), name} - {""})
+    arrived = latest_per_key(load, ["review_id"], ["fetched_at"])
+    merged.add(arrived.withColumns(dict.fromkeys(("first_load", "last_load"), F.lit(newest))), name)
     outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("new").isNull(), "kept")
-        .otherwise("updated")
-    )
-    merged = (
-        old.join(new, "review_id", "full")
-        .select("review_id", F.greatest("old", "new").alias("winner"), outcome.alias("outcome"))
-        .select("review_id", "winner.*", "outcome")
+        F.when(F.col("first_load") == newest, "inserted")
+        .when(F.col("last_load") == newest, "updated")
+        .otherwise("kept")
     )
-    return table.replace(merged.select(*load.columns, "outcome"), name).read()
+    return merged.read().select(*load.columns, outcome.alias("outcome"))
 
 
 def merge_fetched_reviews(
@@ -52,12 +63,11 @@ def merge_fetched_reviews(
     """Merge the reviews fetched from ``since`` on into the stored table of latest copies.
 
     Earlier fetches are read only if the table does not exist yet, to fill it. A load is known by
-    its start and size, so repeating the job changes nothing until more copies have arrived.
+    its rows, so repeating the job changes nothing until other copies have arrived.
     """
     reviews = read_table(spark, data_dir, "play_reviews")
-    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/staging/latest_play_reviews")
+    table = StoredTable(spark, f"{output_folder(spark, output_dir)}/raw/latest_play_reviews")
     is_new = F.col("fetched_at") >= instant(since)
     if not table.folders():
         merge_load(table, reviews.where(~is_new), "history")
-    load = reviews.where(is_new)
-    return merge_load(table, load, f"since{since:%Y%m%dT%H%M%S}_{load.count()}rows")
+    return merge_load(table, reviews.where(is_new))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +18,19 @@ _LABEL = r"[\w.-]*"
 _WRITE_FOLDER = re.compile(rf"(.*/write=(\d+)-(replace|append)-?({_LABEL}))(?:/_SUCCESS)?")
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One subfolder of a table."""
+
     number: int
     replaces: bool
     label: str
     path: str
 
+    @property
+    def name(self) -> str:
+        """The value of the column ``write`` in its rows while they are scanned."""
+        return self.path.rsplit("/write=", 1)[1]
+
 
 class StoredTable:
     """A folder with one numbered subfolder per write.
@@ -51,11 +58,14 @@ class StoredTable:
         self.file_format = file_format
         self.split_by = split_by
 
-    def folders(self) -> list[str]:
-        """The folders that hold the table's present rows, oldest first."""
+    def present_writes(self) -> list[Write]:
+        """The writes that hold the table's present rows, oldest first."""
         writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.replaces), default=0)
-        return [write.path for write in writes[start:]]
+        return writes[max((at for at, write in enumerate(writes) if write.replaces), default=0) :]
+
+    def folders(self) -> list[str]:
+        """The folders of the ``present_writes``."""
+        return [write.path for write in self.present_writes()]
 
     def labels(self) -> list[str]:
         """The labels of all finished writes, oldest first."""
@@ -63,13 +73,16 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The present rows; a table with a declared schema is empty before its first write."""
-        folders = self.folders()
-        if not folders:
+        return self._scan(self.present_writes())
+
+    def _scan(self, writes: Sequence[Write], visible: Column | None = None) -> DataFrame:
+        if not writes:
             if self.schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
             return small_table(self.spark, [], self.schema)
         reader = self.file_format.reader(self.spark, self.schema).option("basePath", self.path)
-        rows = reader.load(folders).drop("write")
+        rows = reader.load([write.path for write in writes])
+        rows = (rows if visible is None else rows.where(visible)).drop("write")
         if self.split_by:
             # Spark reads the folder of the empty text back as null.
             rows = rows.withColumn(self.split_by, F.coalesce(self.split_by, F.lit("")))
@@ -110,11 +123,11 @@ class StoredTable:
         older = (write.path for write in self._writes(finished=False) if write.number < newest)
         return sorted(set(older) - set(self.folders()))
 
-    def _writes(self, finished: bool = True) -> list[_Write]:
+    def _writes(self, finished: bool = True) -> list[Write]:
         paths = matching_paths(self.spark, f"{self.path}/write=*{'/_SUCCESS' if finished else ''}")
         found = (match.groups() for match in map(_WRITE_FOLDER.fullmatch, paths) if match)
         return sorted(
-            _Write(int(number), kind == "replace", label, path)
+            Write(int(number), kind == "replace", label, path)
             for path, number, kind, label in found
         )
 
@@ -135,3 +148,26 @@ class StoredTable:
                 **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
             )
         return self
+
+
+class FoldedTable:
+    """A stored table of changes, whose present rows are what ``fold`` makes of all of them.
+
+    Adding writes only the changes. Every ``fold_after`` writes, the table is rewritten as its
+    present rows, which bounds the cost of reading it. ``fold`` must keep the columns.
+    """
+
+    def __init__(
+        self, stored: StoredTable, fold: Callable[[DataFrame], DataFrame], fold_after: int = 32
+    ):
+        self.stored = stored
+        self.fold = fold
+        self.fold_after = fold_after
+
+    def add(self, changes: DataFrame, label: str = "") -> None:
+        self.stored.append(changes, label)
+        if len(self.stored.folders()) > self.fold_after:
+            self.stored.replace(self.fold(self.stored.read()))
+
+    def read(self) -> DataFrame:
+        return self.fold(self.stored.read())

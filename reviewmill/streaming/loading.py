@@ -10,7 +10,7 @@ from reviewmill.plans import staging
 from reviewmill.plans.landing import raw_table, rejected_table
 from reviewmill.sources.feeds import PLAY_REVIEWS
 from reviewmill.sources.json_records import parse_records, split_records
-from reviewmill.sources.stored import StoredTable
+from reviewmill.sources.stored import FoldedTable, StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.streaming.runner import BATCHES, KeyedTable, StreamJob
 from reviewmill.workspace import materialize, together
@@ -30,7 +30,8 @@ def load_review_files(job: StreamJob, landing_files: DataFrame) -> DataFrame:
     spark = job.spark
     raw = raw_table(spark, job.output_dir, PLAY_REVIEWS)
     rejected = rejected_table(spark, job.output_dir, PLAY_REVIEWS)
-    counts = StoredTable(spark, f"{job.output_dir}/reports/play_review_loads", _COUNTS_SCHEMA)
+    changes = StoredTable(spark, f"{job.output_dir}/reports/play_review_loads", _COUNTS_SCHEMA)
+    counts = FoldedTable(changes, _added_up)
     accepted = F.col("problem").isNull()
 
     def load_batch(files: DataFrame, batch_no: int) -> None:
@@ -43,6 +44,7 @@ def load_review_files(job: StreamJob, landing_files: DataFrame) -> DataFrame:
             (~accepted).cast("int").alias("rejected"),
             F.when(accepted, F.col("created_at")).alias("newest_review"),
         )
+        additions = _added_up(per_file.unionByName(per_line, allowMissingColumns=True))
         label = f"batch{batch_no}"
         first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
         in_batch = F.col("file_id").between(first, last)
@@ -50,16 +52,14 @@ def load_review_files(job: StreamJob, landing_files: DataFrame) -> DataFrame:
             spark,
             lambda: raw.append_new(parsed.where(accepted), ["file_id"], label, in_batch),
             lambda: rejected.append_new(parsed.where(~accepted), ["file_id"], label, in_batch),
-            lambda: counts.replace(_added_up(counts.read(), per_file, per_line), label),
+            lambda: counts.add(additions, label),
         )
 
     job.run(landing_files.where(F.col("feed") == PLAY_REVIEWS.name), load_batch)
     return counts.read()
 
 
-def _added_up(counts: DataFrame, *additions: DataFrame) -> DataFrame:
-    for addition in additions:
-        counts = counts.unionByName(addition, allowMissingColumns=True)
+def _added_up(counts: DataFrame) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in ("files", "loaded", "rejected"))
     newest = F.max("newest_review").alias("newest_review")
     return counts.fillna(0).groupBy("app_name", "file_day").agg(*sums, newest)

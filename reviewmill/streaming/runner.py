@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.operators.ranking import top_per_group
-from reviewmill.sources.folders import file_count, is_folder
-from reviewmill.sources.stored import StoredTable
+from reviewmill.sources.folders import is_folder, matching_paths
+from reviewmill.sources.stored import FoldedTable, StoredTable
 from reviewmill.sources.tables import SCHEMAS, read_table, table_path
-from reviewmill.workspace import output_folder
+from reviewmill.workspace import materialize, output_folder
 
 BATCHES = 3
+BATCH_BYTES_SETTING = "spark.reviewmill.stream.batchBytes"
+
+_BATCH_BYTES = 1 << 30
+_PART_ROWS = 250_000
 
 
 class StreamJob:
@@ -30,20 +33,25 @@ class StreamJob:
         self.folder = f"{self.output_dir}/streams/{name}"
 
     def source(self, data_dir: str, table: str, batches: int = BATCHES) -> DataFrame:
-        """An input table as a stream whose present files take about so many batches.
+        """An input table as a stream, in batches whose size does not grow with its history.
 
-        A folder is followed as it grows. A single file cannot be taken in parts, so it is cut into
-        smaller files once.
+        A folder is followed as files arrive, a fixed number of bytes at a time. A single file is a
+        snapshot that may be written anew: each run takes the rows that no earlier one has seen,
+        in at least so many ``batches``.
         """
-        rows, path = read_table(self.spark, data_dir, table), table_path(data_dir, table)
-        if not is_folder(self.spark, path):
-            parts = StoredTable(self.spark, f"{self.folder}/input/{table}")
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = parts.replace(rows.repartition(batches * cores), "cut").read()
-            (path,) = parts.folders()
-        files_per_batch = max(1, math.ceil(file_count(rows) / batches))
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        path, reader = table_path(data_dir, table), self.spark.readStream.schema(SCHEMAS[table])
+        if is_folder(self.spark, path):
+            batch_bytes = self.spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+            return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+        parts, cores = f"{self.folder}/input", self.spark.sparkContext.defaultParallelism
+        new_rows = read_table(self.spark, data_dir, table)
+        if seen_before := matching_paths(self.spark, f"{table_path(parts, table)}/part-*"):
+            new_rows = materialize(new_rows.exceptAll(read_table(self.spark, parts, table)))
+        if not (seen_before and new_rows.isEmpty()):
+            writer = new_rows.repartition(batches * cores).write.mode("append")
+            writer.option("maxRecordsPerFile", _PART_ROWS).parquet(table_path(parts, table))
+        return reader.option("maxFilesPerTrigger", cores).parquet(table_path(parts, table))
 
     def run(self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object]) -> None:
         """Hand the new or changed rows of each batch, and its number, to ``handle_batch``."""
@@ -62,11 +70,10 @@ class StreamJob:
         return kept.read()
 
 
-class KeyedTable:
+class KeyedTable(FoldedTable):
     """A stored table with the columns of ``like``, in which a key's last upserted row counts.
 
-    An upsert writes only the batch's rows. Every ``fold_after`` writes, the table is rewritten with
-    one row per key, which bounds the cost of reading it. Upserting a batch twice changes nothing.
+    Upserting a batch twice changes nothing.
     """
 
     def __init__(
@@ -77,21 +84,16 @@ class KeyedTable:
         keys: Sequence[str],
         fold_after: int = 32,
     ):
-        self.stored = StoredTable(spark, path, _numbered(like, 0).schema)
-        self.keys = keys
-        self.fold_after = fold_after
+        def latest(rows: DataFrame) -> DataFrame:
+            return top_per_group(rows, keys, [F.desc("batch_no")], 1, "rank").drop("rank")
+
+        super().__init__(StoredTable(spark, path, _numbered(like, 0).schema), latest, fold_after)
 
     def upsert(self, changed: DataFrame, batch_no: int) -> None:
-        self.stored.append(_numbered(changed, batch_no))
-        if len(self.stored.folders()) > self.fold_after:
-            self.stored.replace(self._latest())
+        self.add(_numbered(changed, batch_no))
 
     def read(self) -> DataFrame:
-        return self._latest().drop("batch_no")
-
-    def _latest(self) -> DataFrame:
-        newest_first = [F.desc("batch_no")]
-        return top_per_group(self.stored.read(), self.keys, newest_first, 1, "rank").drop("rank")
+        return super().read().drop("batch_no")
 
 
 def _numbered(rows: DataFrame, batch_no: int) -> DataFrame:

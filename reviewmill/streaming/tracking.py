@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions import labels, times
 from reviewmill.plans.staging import APP_STORE, DEFAULT_VERSION, PLAY_STORE, VERSION_VARIES
-from reviewmill.sources.stored import StoredTable
+from reviewmill.sources.stored import FoldedTable, StoredTable
 from reviewmill.streaming.runner import BATCHES, StreamJob
 from reviewmill.text.reviews import COPY_ORDER
 from reviewmill.workspace import materialize
@@ -67,6 +67,11 @@ def app_releases(play_details: DataFrame, ios_details: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(days: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in days.columns[2:])
+    return days.groupBy("app_name", "review_day").agg(*sums)
+
+
 def count_daily_sentiment(job: StreamJob, play_reviews: DataFrame) -> DataFrame:
     """Per app and day of writing, count postings by sentiment; an edit counts again, a refetch not.
 
@@ -79,7 +84,8 @@ def count_daily_sentiment(job: StreamJob, play_reviews: DataFrame) -> DataFrame:
         .groupBy("app_name", "review_id", "created_at", "score")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    totals = StoredTable(job.spark, f"{job.output_dir}/mart/daily_sentiment", _DAILY_SCHEMA)
+    changes = StoredTable(job.spark, f"{job.output_dir}/mart/daily_sentiment", _DAILY_SCHEMA)
+    totals = FoldedTable(changes, _added_up)
 
     def add_batch(changed: DataFrame, batch_no: int) -> None:
         day = times.utc_day("created_at").alias("review_day")
@@ -93,10 +99,8 @@ def count_daily_sentiment(job: StreamJob, play_reviews: DataFrame) -> DataFrame:
                 F.sum(F.col("score").cast("double")).alias("stars"),
             )
         )
-        sums = (F.sum(name).alias(name) for name in additions.columns[2:])
         # A replayed batch is not written again, but must still be read to renew the stream's state.
-        days = totals.read().unionByName(materialize(additions)).groupBy("app_name", "review_day")
-        totals.replace(days.agg(*sums), f"batch{batch_no}")
+        totals.add(materialize(additions), f"batch{batch_no}")
 
     job.run(postings, add_batch)
     mean_rating = F.try_divide("stars", "rated")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reviewmill import jobs
 from reviewmill.session import SETTINGS
 from reviewmill.streaming import streaming_sql
-from reviewmill.streaming.runner import KeyedTable
+from reviewmill.streaming.runner import BATCH_BYTES_SETTING, KeyedTable
 from tests.support import (
     assert_same_rows,
     query,
@@ -20,14 +20,14 @@ from tests.support import (
     write_file,
 )
 
-# The write that ends the second batch, counting those that cut the input or save a vocabulary.
+# The write that ends the second batch, counting the one that saves a vocabulary.
 SECOND_BATCH_WRITE = {
-    "stream_load_play_reviews": 6,
-    "stream_stage_reviews": 4,
-    "stream_latest_reviews": 3,
-    "stream_app_releases": 4,
-    "stream_daily_sentiment": 3,
-    "stream_score_sentiment": 4,
+    "stream_load_play_reviews": 5,
+    "stream_stage_reviews": 2,
+    "stream_latest_reviews": 2,
+    "stream_app_releases": 2,
+    "stream_daily_sentiment": 2,
+    "stream_score_sentiment": 3,
 }
 
 
@@ -88,6 +88,32 @@ def test_a_review_leaves_staging_with_its_winner_and_no_loser_returns_it(
     assert staged_after("2021-01-10", "2021-01-08", score=4) == [4]
 
 
+def fetched_copies(*review_ids: str) -> list[dict]:
+    copy = {"app_name": "shop", "fetched_at": utc("2021-01-02")}
+    return [copy | {"review_id": key} for key in review_ids]
+
+
+def test_a_single_file_that_has_grown_gives_just_its_new_rows(spark, tmp_path, output_dir):
+    def copies_after(*review_ids: str) -> dict[str, int]:
+        write_file(tmp_path / "play_reviews.parquet", "play_reviews", fetched_copies(*review_ids))
+        states = jobs.stream_latest_reviews(spark, str(tmp_path), output_dir)
+        return dict(states.select("review_id", "copies").collect())
+
+    assert copies_after("old") == {"old": 1}
+    for _ in range(2):
+        assert copies_after("old", "new", "old") == {"old": 2, "new": 1}
+    assert finished_batches(output_dir) == 2
+
+
+def test_a_batch_of_a_folder_has_a_fixed_size(spark, tmp_path, output_dir):
+    for key in "abcdefgh":
+        path = tmp_path / "play_reviews.parquet" / f"{key}.parquet"
+        write_file(path, "play_reviews", fetched_copies(key))
+    with session_settings(spark, {BATCH_BYTES_SETTING: path.stat().st_size * 9 // 2}):
+        assert jobs.stream_latest_reviews(spark, str(tmp_path), output_dir).count() == 8
+    assert finished_batches(output_dir) == 2
+
+
 def test_a_keyed_table_is_folded_without_changing_its_rows(spark, output_dir):
     def batch(number: int):
         return spark.range(number, number + 2).withColumn("seen", F.lit(number))
