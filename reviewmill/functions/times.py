@@ -19,10 +19,14 @@ _UTC_TEXT = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _CLOCK_TEXT = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
+def in_utc(moment: datetime) -> datetime:
+    """A moment without a zone is taken as UTC."""
+    return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 def instant(moment: datetime) -> Column:
-    """A timestamp literal; a moment without a zone is taken as UTC."""
-    aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-    return F.timestamp_micros(F.lit((aware - EPOCH) // timedelta(microseconds=1)))
+    """A timestamp literal that no session's time zone changes."""
+    return F.timestamp_micros(F.lit((in_utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
 def micros_of_day(moment: Column | str) -> Column:

@@ -14,10 +14,6 @@ REVIEW_FACT_COLUMNS = (
     "app_key review_key user_key review_date_key review_time_key rating thumbs_up_count"
 ).split()
 
-# Name and picture are hashed without a separator, so ('ab', 'c') and ('a', 'bc') share a user
-# key. The stored fact also keeps the length of the name, which tells such users apart.
-USER_NAME_LENGTH = "user_name_length"
-
 
 def with_app_key(rows: DataFrame, apps: DataFrame, store_id: str, version: str) -> DataFrame:
     """Add ``app_key``: that of the row's own version, or else of the app's default row.
@@ -82,9 +78,7 @@ def reviews(
     current_reviews: DataFrame, apps: DataFrame, dates: DataFrame, clock: DataFrame
 ) -> DataFrame:
     """One row per review with its keys, stars and thumbs-up count."""
-    return keyed_reviews(current_reviews, apps, dates, clock).select(
-        *REVIEW_FACT_COLUMNS, F.length("user_name").alias(USER_NAME_LENGTH)
-    )
+    return keyed_reviews(current_reviews, apps, dates, clock).select(*REVIEW_FACT_COLUMNS)
 
 
 def released(current_details: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from reviewmill.functions import keys, labels, times
 from reviewmill.operators.joins import lookup
 from reviewmill.operators.sampling import common_strata, stratified_sample
-from reviewmill.plans.facts import USER_NAME_LENGTH, with_app_key, with_moment_keys
+from reviewmill.plans.facts import with_app_key, with_moment_keys
+from reviewmill.workspace import materialize
 
 REVIEW_MART_COLUMNS = (
     "app_name app_id alt_app_id review_id user_name user_image review rating thumbs_up_count "
@@ -43,11 +44,35 @@ def _listings(apps: DataFrame) -> DataFrame:
     return apps.select(F.col("id").alias("app_key"), "app_name", "app_id", "alt_app_id", version)
 
 
+def _with_authors(fact: DataFrame, users: DataFrame, current_reviews: DataFrame) -> DataFrame:
+    """Add each review's ``user_name`` and ``user_image``.
+
+    Name and picture are hashed without a separator, so ('ab', 'c') and ('a', 'bc') share a key.
+    Only if there are such keys are the current reviews read, to tell whose review is whose.
+    """
+    author = F.struct("user_name", "user_image")
+    authors = users.dropna(subset="id").select(F.col("id").alias("user_key"), author.alias("sole"))
+    shared = materialize(authors.groupBy("user_key").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return lookup(fact, authors, "user_key").select(*fact.columns, "sole.*")
+
+    keyed = current_reviews.select(
+        keys.surrogate_key("review_id").alias("review_key"),
+        keys.user_key("user_name", "user_image").alias("user_key"),
+        author.alias("own"),
+    )
+    settled = lookup(keyed, shared, "user_key").dropna(subset="count").select("review_key", "own")
+    found = lookup(fact, authors.join(shared, "user_key", "left_anti"), "user_key")
+    found = found.join(settled, "review_key", "left").withColumn("own", F.coalesce("own", "sole"))
+    return found.select(*fact.columns, "own.*")
+
+
 def app_reviews(
     fact: DataFrame,
-    apps: DataFrame,
     reviews: DataFrame,
     users: DataFrame,
+    current_reviews: DataFrame,
+    apps: DataFrame,
     dates: DataFrame,
     clock: DataFrame,
 ) -> DataFrame:
@@ -55,11 +80,7 @@ def app_reviews(
 
     Texts are joined last, so they pass through one shuffle only.
     """
-    authors = users.where(F.col("id").isNotNull()).select(
-        F.concat("id", F.length("user_name")).alias("author"), "user_name", "user_image"
-    )
-    flat = fact.withColumn("author", F.concat("user_key", USER_NAME_LENGTH))
-    flat = lookup(lookup(flat, authors, "author"), _listings(apps), "app_key")
+    flat = lookup(_with_authors(fact, users, current_reviews), _listings(apps), "app_key")
     flat = _with_moment(flat, "review", "created_date", dates, clock)
     texts = reviews.withColumnRenamed("id", "review_key")
     return flat.join(texts, "review_key", "left").select(*REVIEW_MART_COLUMNS)
@@ -133,6 +154,13 @@ def sentiment_sample(dataset: DataFrame, threshold: int, size: int, seed: int) -
     return drawn.join(common, "rating", "left_semi").select(*dataset.columns)
 
 
+def review_texts(current_reviews: DataFrame, dates: DataFrame, clock: DataFrame) -> DataFrame:
+    """Text, stars and date of every row of ``app_reviews``, without its joins of large tables."""
+    keyed = with_moment_keys(current_reviews, "created_date", dates, clock)
+    known = F.when(F.isnotnull("date_key") & F.isnotnull("time_key"), F.col("created_date"))
+    return keyed.select("review_id", "review", "rating", known.alias("created_date"))
+
+
 def topic_reviews(
     current_reviews: DataFrame, dates: DataFrame, clock: DataFrame, first: date, last: date
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.plans.landing import load_all_feeds
-from reviewmill.plans.staging import RunDays
+from reviewmill.plans.staging import ALL_DAYS, RunDays
 from reviewmill.plans.warehouse import REPORT_YEAR, Warehouse, layer_of, stored_table
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
@@ -35,10 +35,10 @@ def nightly_warehouse_run(
 ) -> DataFrame:
     """Stage the run days, rebuild all dimensions, facts and marts, and count each table's rows.
 
-    Without days the run catches up on all of them. The first run in an output folder also stages
-    the backfill and the default versions. Every write carries the run's label, and a run is
-    logged only at its end: after a stop, the same call gets the same label and goes on with the
-    tables that are still missing.
+    Without days the run catches up on all of them, and leaves what it would in an empty folder.
+    Such a run, and the first in an output folder, also stages the backfill and the default
+    versions. Every write carries the run's label, and a run is logged only at its end: after a
+    stop, the same call gets the same label and goes on with the tables that are still missing.
     """
     output_dir = output_folder(spark, output_dir)
     return _run(spark, data_dir, output_dir, RunDays.of(first_day, last_day), year, loaded={})
@@ -72,9 +72,9 @@ def _run(
     log = StoredTable(spark, f"{output_dir}/reports/nightly_run")
     finished_runs = len(log.labels())
     label = f"run{finished_runs + 1}_{days}_{year}"
-    is_first = not finished_runs
+    migrates = not finished_runs or days == ALL_DAYS
     warehouse = Warehouse(
-        spark, data_dir, output_dir, days=days, with_migrations=is_first, year=year, loaded=loaded
+        spark, data_dir, output_dir, days=days, with_migrations=migrates, year=year, loaded=loaded
     )
     publish = partial(warehouse.publish, label=label)
     sources, dimensions, facts, marts = STEPS

@@ -38,10 +38,6 @@ DETAIL_COLUMNS = (
     "developer_email developer_website content_rating run_at"
 ).split()
 
-# What identifies a staged row, so that a repeated run can leave it out.
-REVIEW_IDENTITY = ("platform", "app_name", "review_id", "run_at")
-DETAIL_IDENTITY = ("platform", "alt_app_id", "app_id", "version", "screenshots", "run_at")
-
 REVIEW_KEY = ("app_name", "review_id")
 
 _LISTING_FIELDS = (
@@ -79,6 +75,10 @@ class RunDays:
     def __str__(self) -> str:
         return f"{self.first or 'start'}_{self.last or 'end'}"
 
+    def overlap(self, other: RunDays) -> bool:
+        firsts, lasts = zip(*((d.first or date.min, d.last or date.max) for d in (self, other)))
+        return max(firsts) <= min(lasts)
+
     def cover(self, moment: str) -> Column:
         """Whether one of the runs takes a moment: each takes its day up to 23:59:59.000000."""
         covered = times.micros_of_day(moment) <= times.DAY - times.SECOND
@@ -97,15 +97,26 @@ def run_time(moment: str) -> Column:
     return times.on_day(times.utc_day(moment), RUN_TIME_OF_DAY)
 
 
+def _contenders(copies: DataFrame, keys: Sequence[str], recency: str, due: Column) -> DataFrame:
+    """The ``due`` copies and all that could beat one, so that history is neither read nor sorted.
+
+    Such a copy is no older than the oldest due one, a bound that reaches the scan. It also has the
+    key of a due one; keys that merely share a hash lose nothing by being taken along.
+    """
+    all_dated = F.count(recency) == F.count("*")
+    (oldest,) = copies.where(due).agg(F.when(all_dated, F.unix_micros(F.min(recency)))).first()
+    if oldest is not None:
+        copies = copies.where(F.col(recency) >= F.timestamp_micros(F.lit(oldest)))
+    touched = copies.where(due).select(F.xxhash64(*keys).alias("touched")).distinct()
+    return copies.join(touched, F.xxhash64(*keys) == F.col("touched"), "left_semi")
+
+
 def _daily_winners(
     copies: DataFrame, keys: Sequence[str], by: Sequence[str], moment: str, days: RunDays
 ) -> DataFrame:
     """The latest copy of each key if the runs cover its ``moment``, stamped with ``run_at``."""
     if days.first:
-        # Only a key with some copy in these days can be staged, so history need not be sorted.
-        # Keys that merely share a hash drop out again below.
-        touched = copies.where(days.cover(moment)).select(F.xxhash64(*keys).alias("touched"))
-        copies = copies.join(touched.distinct(), F.xxhash64(*keys) == F.col("touched"), "left_semi")
+        copies = _contenders(copies, keys, by[0], days.cover(moment))
     winners = latest_per_key(copies, keys, by).where(days.cover(moment))
     return winners.withColumn("run_at", run_time(moment))
 

@@ -1,7 +1,8 @@
 """Jobs that append to the two staging tables.
 
 A daily job runs for ``first_day`` alone, for ``first_day`` to ``last_day``, or without either
-for every day. Repeating a job adds no row twice. Each returns the stored rows of its own runs.
+for every day. A repeated run takes the place of the earlier one, so it gives what a first run
+would give. Each job returns the stored rows of its own runs.
 """
 
 from __future__ import annotations
@@ -10,12 +11,11 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reviewmill.functions import times
 from reviewmill.plans import staging
 from reviewmill.plans.staging import APP_STORE, MIGRATION_TIME, PLAY_STORE, RunDays
-from reviewmill.plans.warehouse import STAGING_IDENTITIES, stored_table
+from reviewmill.plans.staging_table import Runs
+from reviewmill.plans.warehouse import stored_table
 from reviewmill.sources.tables import read_table
 
 _DESTINATIONS = {
@@ -36,14 +36,8 @@ def _stage(
 ) -> DataFrame:
     name, platform = _DESTINATIONS[source]
     raw, tracked = (read_table(spark, data_dir, table) for table in (source, "tracked_apps"))
-    if isinstance(runs, RunDays):
-        of_runs = runs.cover("run_at") & (F.col("run_at") == staging.run_time("run_at"))
-    else:
-        of_runs = F.col("run_at") == times.instant(runs)
-    own = (F.col("platform") == platform) & of_runs
-    table = stored_table(spark, output_dir, name)
-    table.append_new(select(raw, tracked, runs), STAGING_IDENTITIES[name], within=own)
-    return table.read().where(own)
+    own = Runs(platform, runs) if isinstance(runs, RunDays) else Runs(platform, None, runs)
+    return stored_table(spark, output_dir, name).stage(select(raw, tracked, runs), own).read(own)
 
 
 def stage_play_reviews(

@@ -9,6 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.plans import dimensions, facts, marts, staging
+from reviewmill.plans.staging_table import Runs, StagingTable
 from reviewmill.sources.folders import matching_paths
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
@@ -17,31 +18,30 @@ from reviewmill.workspace import materialize, output_folder, side_by_side
 REPORT_YEAR = 2021
 TOPIC_FIRST_DAY, TOPIC_LAST_DAY = date(2020, 11, 1), date(2021, 12, 1)
 
-STAGING_IDENTITIES = {
-    "staged_reviews": staging.REVIEW_IDENTITY,
-    "staged_details": staging.DETAIL_IDENTITY,
-}
+STAGING_TABLES = ("staged_reviews", "staged_details")
 
 
 def layer_of(name: str) -> str:
-    if name in STAGING_IDENTITIES:
+    if name in STAGING_TABLES:
         return "staging"
     return "mart" if name.startswith("mart_") else "warehouse"
 
 
 def stored_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
     """A warehouse table by name, in the folder of its layer."""
-    return StoredTable(spark, f"{output_folder(spark, output_dir)}/{layer_of(name)}/{name}")
+    kind = StagingTable if name in STAGING_TABLES else StoredTable
+    return kind(spark, f"{output_folder(spark, output_dir)}/{layer_of(name)}/{name}")
 
 
 def register_views(spark: SparkSession, output_dir: str) -> list[str]:
     """Make each written table of the three layers a view for ``spark.sql``; returns their names."""
     names = []
     for path in matching_paths(spark, f"{output_dir}/{{staging,warehouse,mart}}/*"):
-        table = StoredTable(spark, path)
+        name = path.rsplit("/", 1)[1]
+        table = (StagingTable if name in STAGING_TABLES else StoredTable)(spark, path)
         if table.folders():
-            names.append(path.rsplit("/", 1)[1])
-            table.read().createOrReplaceTempView(names[-1])
+            names.append(name)
+            table.read().createOrReplaceTempView(name)
     return names
 
 
@@ -80,15 +80,15 @@ class Warehouse:
         return read_table(self.spark, self.data_dir, name)
 
     def publish(self, name: str, label: str = "") -> DataFrame:
-        """Write a table: staging tables gain their new rows, all others are replaced.
+        """Write a table: staging tables get the rows of these runs, all others are replaced.
 
         A table that already has a finished write with this ``label`` is only read.
         """
         table = stored_table(self.spark, self.output_dir, name)
         if not label or label not in table.labels():
-            if name in STAGING_IDENTITIES:
-                of_runs = None if self.with_migrations else self.days.cover("run_at")
-                table.append_new(getattr(self, name), STAGING_IDENTITIES[name], label, of_runs)
+            if name in STAGING_TABLES:
+                migration = staging.MIGRATION_TIME if self.with_migrations else None
+                table.stage(getattr(self, name), Runs(None, self.days, migration), label)
             else:
                 table.replace(getattr(self, name), label)
         setattr(self, name, table.read())
@@ -169,10 +169,12 @@ class Warehouse:
 
     @cached_property
     def mart_app_reviews(self) -> DataFrame:
-        apps, dates, clock = self.small_dimensions
-        return marts.app_reviews(
-            self.review_fact, apps, self.review_dimension, self.user_dimension, dates, clock
-        )
+        large = self.review_dimension, self.user_dimension, self.current_reviews
+        return marts.app_reviews(self.review_fact, *large, *self.small_dimensions)
+
+    @cached_property
+    def review_texts(self) -> DataFrame:
+        return marts.review_texts(self.current_reviews, self.date_dimension, self.time_dimension)
 
     @cached_property
     def mart_year_reviews(self) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewmill.plans import dimensions, facts, marts
+from reviewmill.plans import dimensions, marts
 from reviewmill.plans.warehouse import (
     REPORT_YEAR,
     TOPIC_FIRST_DAY,
@@ -75,8 +75,7 @@ def user_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def review_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the review fact; a review of an unlisted version refers to its app's default row."""
-    warehouse = Warehouse(spark, data_dir, output_dir).keep("app_dimension")
-    return warehouse.publish("review_fact").select(*facts.REVIEW_FACT_COLUMNS)
+    return Warehouse(spark, data_dir, output_dir).keep("app_dimension").publish("review_fact")
 
 
 def app_info_fact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +88,8 @@ def mart_app_reviews(
 ) -> DataFrame:
     """Rebuild the flat review mart from the review fact and its five dimensions."""
     warehouse = Warehouse(spark, data_dir, output_dir).keep("staged_reviews", "app_dimension")
-    return warehouse.keep("current_reviews", "user_dimension").publish("mart_app_reviews")
+    warehouse.keep("current_reviews", "user_dimension").keep("review_fact")
+    return warehouse.publish("mart_app_reviews")
 
 
 def mart_year_reviews(

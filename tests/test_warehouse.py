@@ -52,8 +52,7 @@ def assert_complete_warehouse(spark, data_dir: str, output_dir: str, report) ->
     assert sorted(counts) == sorted(TABLES) and len(counts) == 15
     for name in set(TABLES) - {"date_dimension", "time_dimension"}:
         expected = query(data_dir, getattr(warehouse_sql, name.upper()))
-        stored = stored_table(spark, output_dir, name).read().select(*expected[0])
-        assert_same_rows(stored, expected)
+        assert_same_rows(stored_table(spark, output_dir, name).read(), expected)
         assert counts[name] == len(expected)
 
 
@@ -99,7 +98,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, output_dir):
         assert_same_rows(merged, query(awkward_dir, staging_sql.MERGE_FETCHED_REVIEWS))
 
 
-def test_a_merge_needs_no_raw_history(spark, tmp_path, output_dir):
+def test_a_merge_needs_no_raw_history_and_tells_loads_of_one_size_apart(spark, tmp_path, output_dir):
     def fetched(day: str, *reviews: tuple[str, int | None]) -> str:
         copy = {"app_name": "shop", "fetched_at": utc(day)}
         rows = [copy | {"review_id": key, "score": score} for key, score in reviews]
@@ -115,6 +114,16 @@ def test_a_merge_needs_no_raw_history(spark, tmp_path, output_dir):
         ("c", 3, "inserted"),
     }
 
+    equally_large = fetched("2022-01-02", ("a", 5), ("d", 4))
+    for _ in range(2):
+        merged = jobs.merge_fetched_reviews(spark, equally_large, output_dir)
+        assert sorted((row.review_id, row.score, row.outcome) for row in merged.collect()) == [
+            ("a", 5, "updated"),
+            ("b", None, "kept"),
+            ("c", 3, "kept"),
+            ("d", 4, "inserted"),
+        ]
+
 
 def test_users_who_share_a_key_keep_their_own_names(spark, tmp_path):
     review = {"app_name": "shop", "created_at": utc("2021-05-05"), "fetched_at": utc("2021-05-06")}
