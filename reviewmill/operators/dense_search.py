@@ -1,49 +1,39 @@
-"""The most similar vectors of every vector, by cosine, through an inverted file of cells.
-
-Vectors are grouped into cells around k-means centres. Each vector first searches its own cell,
-which gives it a floor: its k-th best similarity so far. By the triangle inequality on angles, a
-cell whose rim is further away than that holds nothing better, so probing all other cells gives
-the exact answer. The approximate search probes only the nearest of them, and measures on a sample
-how many that must be for the wanted recall. An exact search among vectors that are small enough to
-broadcast needs no cells.
+"""The most similar vectors of every vector, by cosine.
+
+The exact search multiplies large blocks of vectors and keeps each one's best few. The approximate
+search is neighbour descent (Dong, Charikar and Li, 2011): every vector keeps a short list of
+neighbours, and in each pass the vectors around one vector are compared with each other. It ends
+once a sample, whose true neighbours are known, has found the wanted share of them.
 """
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.functions.arrays import euclidean_length
 from reviewmill.operators.arrow import as_matrix, as_numbers
-from reviewmill.operators.joins import can_broadcast
-from reviewmill.operators.pages import probe_pages
+from reviewmill.operators.blocks import search_in_blocks
+from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.sources.tables import spread
-from reviewmill.workspace import materialize
+from reviewmill.workspace import Scratch, materialize
 
-CELL_SIZE = 512
-MAX_CELLS = 16_384
 CALIBRATION_QUERIES = 256
 
-_RESULT = ("query", "rank", "neighbour", "similarity")
-_SAMPLE_PER_CELL = 64
 _ROWS_PER_PRODUCT = 256
 _MARGIN = 1e-8
+_RANDOM_GROUP_LISTS = 8
+_STALLED_GAIN = 0.02
 
 
 def nearest_vectors(
-    vectors: DataFrame,
-    count: int,
-    recall: float | None = None,
-    decimals: int | None = None,
-    cell_size: int = CELL_SIZE,
+    vectors: DataFrame, count: int, recall: float | None = None, decimals: int | None = None
 ) -> DataFrame:
     """The ``count`` nearest others of each row with a unique ``id`` and a non-zero ``vector``.
 
@@ -53,26 +43,14 @@ def nearest_vectors(
     """
     vectors = materialize(vectors.select("id", "vector"))
     # Of equal vectors, only those with the smallest ids can ever be listed.
-    copies = top_per_group(vectors, ["vector"], ["id"], count + 1, "copy")
-    listable = materialize(copies.select("id", "vector"))
+    listable = materialize(top_per_group(vectors, ["vector"], ["id"], count + 1, "copy"))
+    if recall is None:
+        hits = _exact_hits(vectors, listable, count)
+    else:
+        hits = _descend(listable, count, recall).union(_hits_of_surplus(vectors, listable, count))
     similarity = F.col("similarity") if decimals is None else F.round("similarity", decimals)
-
-    def best(hits: DataFrame) -> DataFrame:
-        return top_per_group(hits, ["query"], [similarity.desc(), "neighbour"], count, "rank")
-
-    queries = vectors.withColumnRenamed("id", "query")
-    if recall is None and can_broadcast(listable):
-        return best(_search_in_task(spread(queries), listable, count)).select(*_RESULT)
-
-    index = _CellIndex(listable, count, cell_size)
-    at_home = queries.withColumns({"cell": index.home_cell("vector"), "floor": F.lit(-1.0)})
-    first = materialize(best(index.search(at_home)).drop("rank"))
-
-    floor = F.when(F.count("*") == count, F.min("similarity")).alias("floor")
-    floors = queries.join(first.groupBy("query").agg(floor), "query", "left").fillna(-1.0, "floor")
-    depth = len(index.centres) if recall is None else index.depth_for(recall)
-    abroad = floors.withColumn("cell", F.explode(index.promising_cells(depth)("vector", "floor")))
-    return best(first.unionByName(index.search(abroad))).select(*_RESULT)
+    best = top_per_group(hits, ["query"], [similarity.desc(), "neighbour"], count, "rank")
+    return best.select("query", "rank", "neighbour", "similarity")
 
 
 def _hit_schema(vectors: DataFrame) -> str:
@@ -80,152 +58,146 @@ def _hit_schema(vectors: DataFrame) -> str:
     return f"query {id_type}, neighbour {id_type}, similarity double"
 
 
-def _search_in_task(queries: DataFrame, vectors: DataFrame, count: int) -> DataFrame:
-    members = vectors.withColumnRenamed("id", "neighbour").toArrow()
-    context = vectors.sparkSession.sparkContext
-    page = context.broadcast((members["neighbour"].combine_chunks(), _unit(members["vector"])))
+def _best(hits: DataFrame, count: int, of: str = "query") -> DataFrame:
+    order = [F.desc("similarity"), "neighbour", "query"]
+    return top_per_group(hits, [of], order, count, "rank").drop("rank")
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _exact_hits(vectors: DataFrame, listable: DataFrame, count: int) -> DataFrame:
+    queries = vectors.select(F.col("id").alias("query"), "vector")
+    candidates = listable.select(F.col("id").alias("neighbour"), "vector")
+    if not can_broadcast(candidates):
+        row_bytes = 4 * F.size("vector") + 32
+        return search_in_blocks(queries, candidates, row_bytes, partial(_multiply, count))
+    shared = vectors.sparkSession.sparkContext.broadcast(candidates.toArrow())
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
-                yield _search_page(count, page.value, batch.slice(start, _ROWS_PER_PRODUCT))
-
-    return queries.withColumn("floor", F.lit(-1.0)).mapInArrow(scan, _hit_schema(vectors))
-
-
-class _CellIndex:
-    """Members by cell. Only centres and radii are collected: one of each per cell."""
-
-    def __init__(self, vectors: DataFrame, count: int, cell_size: int):
-        self._context = vectors.sparkSession.sparkContext
-        self._count = count
-        self._hits = _hit_schema(vectors)
-
-        self.centres = _fit_centres(vectors, cell_size)
-        centres = self._context.broadcast(self.centres)
-
-        @F.arrow_udf("cell int, angle double")
-        def place(column: pa.Array) -> pa.Array:
-            found = [(a.argmin(axis=1), a.min(axis=1)) for _, a in _angles(column, centres.value)]
-            cells, angles = map(np.concatenate, zip(*found))
-            return pa.StructArray.from_arrays([cells.astype(np.int32), angles], ["cell", "angle"])
-
-        self.home_cell = lambda vector: place(vector)["cell"]
-        placed = vectors.withColumnRenamed("id", "neighbour").withColumn("place", place("vector"))
-        self._members = materialize(placed.select("neighbour", "vector", "place.*"))
-        pages = F.ceil(F.count("*") / (4 * cell_size)).alias("pages")
-        cells = self._members.groupBy("cell").agg(F.max("angle").alias("radius"), pages)
-        self._cells = F.broadcast(materialize(cells))
-
-    def search(self, probes: DataFrame) -> DataFrame:
-        """Hits above ``floor`` for each ``query`` and ``vector`` in a ``cell``."""
-        first_page = F.shiftleft(F.col("cell").cast("bigint"), 32)
-        own_page = first_page + F.pmod(F.xxhash64("neighbour"), F.col("pages"))
-        every_page = F.explode(F.sequence(first_page, first_page + F.col("pages") - 1))
-        return probe_pages(
-            self._members.join(self._cells, "cell").select(
-                own_page.alias("page"), "neighbour", "vector"
-            ),
-            probes.join(self._cells, "cell").select(
-                every_page.alias("page"), "query", "vector", "floor"
-            ),
-            _open_page,
-            partial(_search_page, self._count),
-            self._hits,
-        )
+            yield from _multiply(count, batch, shared.value).to_batches()
+
+    return spread(queries).mapInArrow(scan, _hit_schema(vectors))
+
+
+def _hits_of_surplus(vectors: DataFrame, listable: DataFrame, count: int) -> DataFrame:
+    """A copy that cannot be listed itself has enough equal vectors to list."""
+    copies = listable.groupBy("vector").agg(F.collect_list("id").alias("copies"))
+    common = materialize(copies.where(F.size("copies") > count))
+    surplus = lookup(vectors, common, "vector").where(~F.array_contains("copies", F.col("id")))
+    return surplus.select("id", F.explode("copies"), F.lit(1.0))
+
+
+def _descend(vectors: DataFrame, count: int, recall: float) -> DataFrame:
+    """Improve the lists until they reach the recall; lists grow only when progress stalls."""
+    total, floors = vectors.count(), _true_floors(vectors, count)
+    wanted = recall * min(total, CALIBRATION_QUERIES) * min(count, total - 1)
+    length, found, lists = 3 * count, 0, None
+    for seed in itertools.count():
+        groups = comparison_groups(vectors, lists and lists.rows, total, length, seed)
+        earlier, lists = lists, Scratch(_improved(vectors, lists and lists.rows, groups, length))
+        if earlier:
+            earlier.release()
+        of_sample = _best(lists.rows.join(F.broadcast(floors), "query"), count)
+        before, found = found, of_sample.where(f"similarity >= floor - {_MARGIN}").count()
+        if found >= wanted:
+            return lists.rows
+        if found - before < _STALLED_GAIN * wanted:
+            length += length // 2
+
+
+def _true_floors(vectors: DataFrame, count: int) -> DataFrame:
+    """For a sample of fixed size, the similarity of each one's last true neighbour."""
+    drawn = vectors.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
+    sample = drawn.select(F.col("id").alias("query"), "vector").toArrow()
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _multiply(count, sample, batch).to_batches()
+
+    hits = vectors.withColumnRenamed("id", "neighbour").mapInArrow(scan, _hit_schema(vectors))
+    return materialize(_best(hits, count).groupBy("query").agg(F.min("similarity").alias("floor")))
 
-    def promising_cells(self, depth: int):
-        """A function of vector and floor: those of its ``depth`` nearest cells worth a visit."""
-        radii = np.zeros(len(self.centres))
-        for row in self._cells.collect():
-            radii[row.cell] = row.radius
-        geometry = self._context.broadcast((self.centres, radii))
-
-        @F.arrow_udf("array<int>")
-        def promising(column: pa.Array, floors: pa.Array) -> pa.Array:
-            centres, radii = geometry.value
-            widest = np.arccos(np.clip(as_numbers(floors) - _MARGIN, -1, 1)) + math.sqrt(_MARGIN)
-            cells, counts = [], [[0]]
-            for rows, angles in _angles(column, centres):
-                ranked = np.argsort(angles, axis=1, kind="stable")[:, 1:depth]
-                rims = np.take_along_axis(angles, ranked, axis=1) - radii[ranked]
-                reachable = rims <= widest[rows, None]
-                cells.append(ranked[reachable])
-                counts.append(reachable.sum(axis=1))
-            offsets = np.cumsum(np.concatenate(counts), dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, np.concatenate(cells).astype(np.int32))
-
-        return promising
-
-    def depth_for(self, recall: float) -> int:
-        """How many nearest cells hold that share of the true neighbours of a fixed-size sample."""
-        if len(self.centres) == 1:
-            return 1
-        drawn = self._members.orderBy(F.xxhash64("neighbour")).limit(CALIBRATION_QUERIES)
-        columns = F.col("neighbour").alias("query"), "vector", F.lit(-1.0).alias("floor")
-        (sample,) = drawn.select(*columns).toArrow().combine_chunks().to_batches()
-        count = self._count
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield _search_page(count, _open_page(batch), sample)
-
-        hits = self._members.select("neighbour", "vector").mapInArrow(scan, self._hits)
-        truth = top_per_group(hits, ["query"], [F.desc("similarity"), "neighbour"], count, "rank")
-        found = self._members.join(F.broadcast(truth), "neighbour").select("query", "cell")
-        closeness = dict(zip(sample["query"].to_pylist(), _unit(sample["vector"]) @ self.centres.T))
-        depths = [(closeness[q] >= closeness[q][cell]).sum() for q, cell in found.collect()]
-        return int(np.quantile(depths, recall, method="higher"))
-
-
-def _fit_centres(vectors: DataFrame, cell_size: int) -> np.ndarray:
-    total, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cells = min(MAX_CELLS, math.ceil(total / cell_size))
-    if cells < 2:
-        return np.eye(1, dimensions or 1)
-    sample = vectors.sample(min(1.0, cells * _SAMPLE_PER_CELL / total), seed=0)
-    vector = F.col("vector").cast("array<double>")
-    lengths = F.array_repeat(euclidean_length(vector), dimensions)
-    unit = F.zip_with(vector, lengths, lambda value, length: value / length)
-    learner = KMeans(k=cells, initMode="random", maxIter=8, seed=0)
-    model = learner.fit(sample.select(array_to_vector(unit).alias("features")))
-    centres = np.array(model.clusterCenters())
-    centres[~centres.any(axis=1), 0] = 1
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
-
-
-def _unit(column: pa.Array) -> np.ndarray:
+
+def comparison_groups(
+    vectors: DataFrame, lists: DataFrame | None, total: int, length: int, seed: int
+) -> DataFrame:
+    """Each ``group`` whose members, by ``id``, are compared in a pass; ``length`` bounds its size.
+
+    One group surrounds each vector: those that it lists, and the nearest of those that list it.
+    Random groups start the lists and bring in strangers.
+    """
+    shares = F.lit(max(1, math.ceil(total / (_RANDOM_GROUP_LISTS * length))))
+
+    def at_random(deal: int) -> DataFrame:
+        share = F.pmod(F.xxhash64(F.lit(deal), "id"), shares)
+        return vectors.select(F.xxhash64(F.lit(deal), share).alias("group"), "id")
+
+    if lists is None:
+        return at_random(seed).union(at_random(~seed))
+    listed = lists.select(F.xxhash64("query"), "neighbour")
+    listing = _best(lists, length, of="neighbour").select(F.xxhash64("neighbour"), "query")
+    return at_random(seed).union(listed).union(listing)
+
+
+def _improved(
+    vectors: DataFrame, lists: DataFrame | None, groups: DataFrame, length: int
+) -> DataFrame:
+    known = vectors.select("id", "vector", F.lit(-2.0).alias("floor"))
+    if lists is not None:
+        full = lists.groupBy(F.col("query").alias("id")).agg(
+            F.when(F.count("*") >= length, F.min("similarity")).alias("last")
+        )
+        floor = F.coalesce("last", "floor").alias("floor")
+        known = known.join(full, "id", "left").select("id", "vector", floor)
+    members = F.collect_set(F.struct("id", "floor", "vector")).alias("members")
+    gathered = lookup(groups.repartition("group"), known, "id").groupBy("group").agg(members)
+    hits = gathered.mapInArrow(partial(_compare_members, length), _hit_schema(vectors))
+    pairs = (hits if lists is None else hits.union(lists)).groupBy("query", "neighbour")
+    return _best(pairs.agg(F.max("similarity").alias("similarity")), length)
+
+
+def _compare_members(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each member's best others in its groups, as far as they beat the end of its list."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_PRODUCT):
+            groups = batch["members"].slice(start, _ROWS_PER_PRODUCT)
+            ids, floors, vectors = groups.flatten().flatten()
+            unit, floors, found = _unit(vectors), as_numbers(floors), []
+            for first, end in itertools.pairwise([0, *np.cumsum(groups.value_lengths())]):
+                cosines = unit[first:end] @ unit[first:end].T
+                np.fill_diagonal(cosines, -3)
+                rows, columns = _leading(cosines, length, floors[first:end])
+                found.append((rows + first, columns + first, cosines[rows, columns]))
+            rows, columns, cosines = map(np.concatenate, zip(*found))
+            codes = as_numbers(ids.dictionary_encode().indices).astype(np.int64)
+            _, once = np.unique(codes[rows] << 32 | codes[columns], return_index=True)
+            hits = [ids.take(rows[once]), ids.take(columns[once]), cosines[once]]
+            yield pa.record_batch(hits, ["query", "neighbour", "similarity"])
+
+
+def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     matrix = as_matrix(column).astype(np.float64)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _angles(column: pa.Array, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    """The angles between vectors and centres, a slice of the rows at a time."""
-    unit = _unit(column)
-    for start in range(0, len(unit), _ROWS_PER_PRODUCT):
-        rows = slice(start, start + _ROWS_PER_PRODUCT)
-        yield rows, np.arccos(np.clip(unit[rows] @ centres.T, -1, 1).round(12))
-
-
-def _open_page(members: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-    return members["neighbour"], _unit(members["vector"])
-
-
-def _search_page(
-    count: int, page: tuple[pa.Array, np.ndarray], probes: pa.RecordBatch
-) -> pa.RecordBatch:
-    """Each probe's best members above its floor, with all that tie with the last of them."""
-    ids, members = page
-    cosines = _unit(probes["vector"]) @ members.T
-    # One more than needed, because a probe may meet itself.
-    last = -min(count + 1, len(members))
-    floors = np.maximum(np.partition(cosines, last, axis=1)[:, last], as_numbers(probes["floor"]))
-    rows, columns = np.nonzero(cosines >= floors[:, None] - _MARGIN)
-    hits = pa.record_batch(
-        {
-            "query": probes["query"].take(rows),
-            "neighbour": ids.take(columns),
-            "similarity": cosines[rows, columns],
-        }
-    )
-    return hits.filter(pc.not_equal(hits["query"], hits["neighbour"]))
+def _leading(
+    cosines: np.ndarray, count: int, floors: np.ndarray | float = -2.0
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's best ``count`` cells above its floor, with all that tie with the last of them."""
+    last = -min(count, cosines.shape[1])
+    floors = np.maximum(np.partition(cosines, last, axis=1)[:, last], floors)
+    return np.nonzero(cosines >= floors[:, None] - _MARGIN)
+
+
+def _multiply(
+    count: int, queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch
+) -> pa.Table:
+    asked, offered, found = _unit(queries["vector"]), _unit(candidates["vector"]), []
+    for start in range(0, len(asked), _ROWS_PER_PRODUCT):
+        cosines = asked[start : start + _ROWS_PER_PRODUCT] @ offered.T
+        # One more than needed, because a query may meet itself.
+        rows, columns = _leading(cosines, count + 1)
+        found.append((rows + start, columns, cosines[rows, columns]))
+    rows, columns, cosines = map(np.concatenate, zip(*found))
+    query, neighbour = queries["query"].take(rows), candidates["neighbour"].take(columns)
+    hits = pa.table({"query": query, "neighbour": neighbour, "similarity": cosines})
+    return hits.filter(pc.not_equal(query, neighbour))

@@ -1,21 +1,18 @@
-"""Top-k search by dot product among sparse, non-negative vectors of at most unit length.
+"""Exact top-k search by dot product among sparse, non-negative vectors of at most unit length.
 
-Candidates that are small enough to broadcast are searched exactly inside each task, through an
-inverted index. Any others are searched in a shuffle, as follows.
-
-Features must be numbered from the most to the least widespread. A vector's *reach* at a feature is
-the length of its entries up to that feature. A dot product cannot exceed the product of the two
+Features are numbered from the most to the least widespread. A vector's *reach* at a feature is the
+length of its entries up to that feature, and a dot product cannot exceed the product of the two
 reaches at the rarest shared feature (Anastasiu and Karypis, "L2AP", 2014).
 
-Each feature's vectors are cut into pages, the longest reaches first. A query looks at the first
-page of each of its features, which gives it a floor: its k-th best score so far. The exact search
-then visits all later pages whose reach could beat that floor. The approximate search measures on a
-sample how many pages deep it must go for the wanted recall, and stops there.
+The heaviest postings of a query's features give it a floor: its k-th best score so far. Of each
+posting list, ordered by reach, only the prefix that could reach that floor is read, and each pair
+that is left is scored once. The same search runs in every task, on the broadcast candidates or on
+one block of them, so their number changes the plan and never the result.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,24 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from reviewmill.functions.arrays import in_order
-from reviewmill.operators.arrow import (
-    SparseRows,
-    as_numbers,
-    as_ragged,
-    as_ragged_lists,
-    as_sparse,
-    starts_of,
-)
+from reviewmill.operators.arrow import SparseRows, as_sparse, spans, starts_of
+from reviewmill.operators.blocks import search_in_blocks
 from reviewmill.operators.joins import can_broadcast, lookup
-from reviewmill.operators.pages import probe_pages
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.workspace import materialize
 
-PAGE_SIZE = 512
-CALIBRATION_QUERIES = 512
-
-_BANDS = 32
-_PAGE_BITS = 32
+_OPENING_POSTINGS = 16
+_QUERIES_AT_ONCE = 128
+_POSTINGS_AT_ONCE = 1 << 17
+_MARGIN = 1e-7
 
 
 def fingerprint(features: str) -> Column:
@@ -49,202 +38,131 @@ def fingerprint(features: str) -> Column:
     return F.concat_ws("-", *(F.hex(F.xxhash64(F.lit(half), features)) for half in (0, 1)))
 
 
-def with_nearest(
-    rows: DataFrame, candidates: DataFrame, count: int, recall: float | None = None
-) -> DataFrame:
+def with_nearest(rows: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """Add ``nearest``: the ``neighbour`` of each row's best ``count`` candidates, best first.
 
-    Rows and stored candidates have ``features``. Rows with equal features get equal lists.
-    ``recall`` allows an approximate search where the candidates are too many to broadcast.
+    Rows and stored candidates have ``features``. Ties, also at zero, go to the smaller neighbour.
     """
+    candidates = candidates.select("neighbour", "features")
     if can_broadcast(candidates, as_arrays=True):
         return rows.withColumn("nearest", _nearest_in_task(candidates, count))
 
     rows = materialize(rows.withColumn("query", fingerprint("features")))
     distinct = top_per_group(rows.select("query", "features"), ["query"], ["query"], 1, "_copy")
-    hits = nearest_sparse(materialize(distinct), candidates, count, recall)
-    best_first = in_order(-F.col("similarity"), "neighbour").alias("nearest")
-    found = lookup(rows, materialize(hits.groupBy("query").agg(best_first)), "query")
-
-    # Where too few share a feature with the row, all others tie at zero and any of them will do.
-    some = candidates.select("neighbour").orderBy("neighbour").limit(count)
-    fillers = some.agg(F.sort_array(F.collect_list("neighbour"))).scalar()
-    filled = F.slice(F.array_union(F.coalesce("nearest", fillers), fillers), 1, count)
-    return found.withColumn("nearest", filled).drop("query")
+    row_bytes = 12 * F.size("features.indices") + 64
+    hits = search_in_blocks(materialize(distinct), candidates, row_bytes, partial(_hits, count))
+    best = top_per_group(hits, ["query"], [F.desc("similarity"), "neighbour"], count, "rank")
+    lists = best.groupBy("query").agg(in_order("rank", "neighbour").alias("nearest"))
+    found = lookup(rows, materialize(lists), "query")
+    return found.withColumn("nearest", F.coalesce("nearest", F.array())).drop("query")
 
 
 def _nearest_in_task(candidates: DataFrame, count: int) -> Column:
-    table = candidates.select("neighbour", "features").toArrow().sort_by("neighbour")
-    entries = as_sparse(table["features"])
-    by_feature = np.argsort(entries.indices, kind="stable")
-    postings = (*(part[by_feature] for part in entries[:3]), entries.count)
-    context = candidates.sparkSession.sparkContext
-    index = context.broadcast((table["neighbour"].combine_chunks(), postings))
-    count = min(count, entries.count)
+    shared = candidates.sparkSession.sparkContext.broadcast(candidates.toArrow())
 
     @F.arrow_udf(ArrayType(candidates.schema["neighbour"].dataType))
-    def nearest(features: pa.Array) -> pa.Array:
-        neighbours, postings = index.value
-        best = _best_postings(as_sparse(features), SparseRows(*postings), count)
-        offsets = np.arange(len(best) + 1, dtype=np.int32) * count
-        return pa.ListArray.from_arrays(offsets, neighbours.take(best.ravel()))
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _Postings(shared.value)
+        for features in batches:
+            best, _ = index.search(as_sparse(features), count)
+            offsets = np.arange(len(best) + 1, dtype=np.int32) * best.shape[1]
+            yield pa.ListArray.from_arrays(offsets, index.neighbours.take(best.ravel()))
 
     # The mark keeps Spark from searching once more for each column that is made from the result.
     return nearest.asNondeterministic()("features")
 
 
-def _best_postings(queries: SparseRows, postings: SparseRows, count: int) -> np.ndarray:
-    """For each query, the rows of its best candidates; ``postings`` are sorted by feature."""
-    starts, ends = (
-        np.searchsorted(postings.indices, queries.indices, side) for side in ("left", "right")
-    )
-    # An unpickled array has a type object of its own, with which ``add.at`` is ten times slower.
-    weights = postings.values.view(np.float64)
-    best, scores = np.empty((queries.count, count), np.int64), np.empty(postings.count)
-    for row, entries in enumerate(pairwise(np.searchsorted(queries.rows, range(len(best) + 1)))):
-        scores.fill(0)
-        for entry in range(*entries):
-            holders = slice(starts[entry], ends[entry])
-            np.add.at(scores, postings.rows[holders], weights[holders] * queries.values[entry])
-        for rank in range(count):
-            best[row, rank] = winner = scores.argmax()
-            scores[winner] = -1
-    return best
-
-
-def nearest_sparse(
-    queries: DataFrame, candidates: DataFrame, count: int, recall: float | None = None
-) -> DataFrame:
-    """For each ``query``, its best ``count`` of the candidates that share a feature with it.
-
-    ``queries`` has ``query`` and ``features``, ``candidates`` has ``neighbour`` and ``features``,
-    and both are read several times. The result has ``query``, ``neighbour`` and their true
-    ``similarity``. The search is exact unless ``recall`` is the share of true neighbours to find.
-    """
-    index = _PagedIndex(candidates, count)
-    last_page = None if recall is None else index.last_page_for(queries, recall)
-    return index.search(queries, last_page).drop("number")
-
-
-class _PagedIndex:
-    def __init__(self, candidates: DataFrame, count: int):
-        self._count = count
-        postings = _postings(candidates, "neighbour").withColumn("band", _band(F.col("reach")))
-        before_band = (F.count_if(F.col("band") < band) for band in range(_BANDS + 1))
-        self._lists = materialize(
-            postings.groupBy("feature").agg(
-                F.array(*before_band).alias("before"), F.count("*").alias("length")
-            )
-        )
-        # Within a band the order is arbitrary, so a hash stands in for an exact rank.
-        start, end = F.col("before")[F.col("band")], F.col("before")[F.col("band") + 1]
-        place = start + F.pmod(F.xxhash64("neighbour"), end - start)
-        self._members = lookup(postings, self._lists, "feature", "length").select(
-            _page(F.floor(place / PAGE_SIZE)).alias("page"), "neighbour", "features"
-        )
-
-    def search(self, queries: DataFrame, last_page: int | None = None) -> DataFrame:
-        """The best hits, each with the ``number`` of the earliest page that it was met on."""
-        opening = {"number": F.lit(0), "floor": F.lit(0.0)}
-        first = self._best(self._probe(_postings(queries, "query").withColumns(opening)))
-        if last_page == 0:
-            return first
-
-        first = materialize(first)
-        floor = F.when(F.count("*") == self._count, F.min("similarity")).otherwise(0.0)
-        floors = queries.join(first.groupBy("query").agg(floor.alias("floor")), "query")
-        needed_reach = F.col("floor") / F.col("reach")
-        promising = F.ceil(F.col("before")[_band(needed_reach) + 1] / PAGE_SIZE) - 1
-        last = promising if last_page is None else F.least(promising, F.lit(last_page))
-        later = (
-            lookup(_postings(floors, "query", "floor"), self._lists, "feature", "length")
-            .where((needed_reach < 1) & (last > 0))
-            .withColumn("number", F.explode(F.sequence(F.lit(1), last)))
-        )
-        return self._best(first.unionByName(self._probe(later)))
-
-    def last_page_for(self, queries: DataFrame, recall: float) -> int:
-        """The page by which a sample of the queries has met that share of its true neighbours."""
-        drawn = queries.orderBy(F.xxhash64("query")).limit(CALIBRATION_QUERIES)
-        numbers = [row.number for row in self.search(materialize(drawn)).select("number").collect()]
-        return int(np.quantile(numbers or [0], recall, method="higher"))
-
-    def _probe(self, probes: DataFrame) -> DataFrame:
-        probes = probes.select(_page(F.col("number")).alias("page"), "query", "features", "floor")
-        schema = (
-            f"query {probes.schema['query'].dataType.simpleString()}, "
-            f"neighbour {self._members.schema['neighbour'].dataType.simpleString()}, "
-            "similarity float, number long"
-        )
-        search = partial(_search_page, self._count)
-        return probe_pages(self._members, probes, _open_page, search, schema)
-
-    def _best(self, hits: DataFrame) -> DataFrame:
-        """A pair may have been met under several features."""
-        pairs = hits.repartition("query").groupBy("query", "neighbour")
-        once = pairs.agg(F.max("similarity").alias("similarity"), F.min("number").alias("number"))
-        order = [F.desc("similarity"), "neighbour"]
-        return top_per_group(once, ["query"], order, self._count, "rank").drop("rank")
-
-
-def _postings(vectors: DataFrame, *columns: str) -> DataFrame:
-    """One row per vector and ``feature`` of it, with the vector's ``reach`` at that feature."""
-
-    @F.arrow_udf("array<double>")
-    def reaches(lists: pa.Array) -> pa.Array:
-        values, lengths = as_ragged(lists)
-        rows, sums = np.repeat(np.arange(len(lengths)), lengths), np.cumsum(np.append(0, values**2))
-        squares = np.maximum(sums[1:] - sums[starts_of(lengths)[rows]], values**2)
-        return as_ragged_lists(np.sqrt(squares), rows, len(lengths))
-
-    compact = F.col("features").cast("struct<indices array<int>, values array<float>>")
-    entries = F.inline(F.arrays_zip("features.indices", "reaches")).alias("feature", "reach")
-    measured = vectors.withColumn("reaches", reaches("features.values"))
-    return measured.withColumn("features", compact).select(*columns, "features", entries)
-
-
-def _band(reach: Column) -> Column:
-    """Reaches in equal steps, from 0 for the longest."""
-    return F.greatest(F.lit(0), F.least(F.lit(_BANDS - 1), ((1 - reach) * _BANDS).cast("int")))
-
-
-def _page(number: Column) -> Column:
-    return F.shiftleft(F.col("feature").cast("bigint"), _PAGE_BITS) + number
-
-
-class _Page(NamedTuple):
-    ids: pa.Array
-    features: np.ndarray
-    weights: np.ndarray
-
-
-def _open_page(members: pa.RecordBatch) -> _Page:
-    """The members as columns of a dense matrix over the features that occur in the page."""
-    vectors = as_sparse(members["features"])
-    features, slots = np.unique(vectors.indices, return_inverse=True)
-    weights = np.zeros((len(features), vectors.count), np.float32)
-    weights[slots, vectors.rows] = vectors.values
-    return _Page(members["neighbour"], features, weights)
-
-
-def _search_page(count: int, page: _Page, probes: pa.RecordBatch) -> pa.RecordBatch:
-    vectors = as_sparse(probes["features"])
-    slots = np.searchsorted(page.features[:-1], vectors.indices)
-    shared = page.features[slots] == vectors.indices
-    used, columns = np.unique(slots[shared], return_inverse=True)
-    queries = np.zeros((vectors.count, len(used)), np.float32)
-    queries[vectors.rows[shared], columns] = vectors.values[shared]
-    scores = queries @ page.weights[used]
-
-    keep = min(count, scores.shape[1])
-    best = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
-    best_scores = np.take_along_axis(scores, best, axis=1)
-    rows, places = np.nonzero(best_scores > as_numbers(probes["floor"])[:, None])
-    return pa.record_batch(
-        {
-            "query": probes["query"].take(rows),
-            "neighbour": page.ids.take(best[rows, places]),
-            "similarity": best_scores[rows, places],
-            "number": as_numbers(probes["page"])[rows] % (1 << _PAGE_BITS),
-        }
-    )
+def _hits(count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    index = _Postings(candidates)
+    best, scores = index.search(as_sparse(queries["features"]), count)
+    asked = queries["query"].take(np.repeat(np.arange(len(best)), best.shape[1]))
+    found = index.neighbours.take(best.ravel())
+    return pa.table({"query": asked, "neighbour": found, "similarity": scores.ravel()})
+
+
+def _reaches(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+    """Each entry's reach without the entry itself, and with it; neither is ever too short."""
+    sums = np.cumsum(vectors.values**2) - vectors.values**2
+    earlier = np.maximum(sums - sums[np.searchsorted(vectors.rows, vectors.rows)], 0) + _MARGIN
+    return np.sqrt(earlier), np.sqrt(earlier + vectors.values**2)
+
+
+class _Postings:
+    """An inverted index of the candidates, which are numbered in the order of ``neighbours``."""
+
+    def __init__(self, candidates: pa.Table):
+        candidates = candidates.sort_by("neighbour")
+        self.neighbours = candidates["neighbour"].combine_chunks()
+        self._vectors = vectors = as_sparse(candidates["features"])
+        self._lengths = np.bincount(vectors.rows, minlength=vectors.count)
+        self._starts = starts_of(self._lengths)
+        earlier, reach = _reaches(vectors)
+        order = np.argsort(keys := 4.0 * vectors.indices - reach)
+        self._keys, self._holders = keys[order], vectors.rows[order]
+        self._values, self._earlier = vectors.values[order], earlier[order]
+        self._heaviest = vectors.rows[np.argsort(4.0 * vectors.indices - vectors.values)]
+
+    def search(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, the numbers and scores of its best candidates."""
+        count = min(count, self._vectors.count)
+        best, scores = np.zeros((queries.count, count), np.int64), np.zeros((queries.count, count))
+        if not count:
+            return best, scores
+        earlier, reach = _reaches(queries)
+        starts = np.searchsorted(self._keys, 4.0 * queries.indices - 2)
+
+        def prefixes(floors: np.ndarray) -> np.ndarray:
+            needed = np.clip(floors / reach - _MARGIN, -1, 2)
+            return np.searchsorted(self._keys, 4.0 * queries.indices - needed, "right") - starts
+
+        def improve(rows: slice, asked: np.ndarray, found: np.ndarray) -> None:
+            own = np.arange(rows.start, rows.stop)[:, None] << 32
+            pairs = np.sort(np.concatenate([own | best[rows], asked << 32 | found], axis=None))
+            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            asked, found = pairs >> 32, pairs & 0xFFFFFFFF
+            products = self._products(queries, rows, asked, found)
+            order = np.flatnonzero(products >= scores[asked, -1])
+            order = order[np.lexsort((-products[order], asked[order]))]
+            leading = order[np.searchsorted(asked[order], own >> 32) + np.arange(count)]
+            best[rows], scores[rows] = found[leading], products[leading]
+
+        best[:] = np.arange(count)
+        opening = np.minimum(prefixes(np.zeros(len(starts))), _OPENING_POSTINGS)
+        for rows, entries, postings in _portions(queries, starts, opening):
+            improve(rows, queries.rows[entries], self._heaviest[postings])
+
+        floors = scores[queries.rows, -1] - _MARGIN
+        for rows, entries, postings in _portions(queries, starts, prefixes(floors)):
+            bounds = queries.values[entries] * self._values[postings]
+            bounds += earlier[entries] * self._earlier[postings]
+            hopeful = np.flatnonzero(bounds >= floors[entries])
+            improve(rows, queries.rows[entries[hopeful]], self._holders[postings[hopeful]])
+        return best, scores
+
+    def _products(
+        self, queries: SparseRows, rows: slice, asked: np.ndarray, found: np.ndarray
+    ) -> np.ndarray:
+        """The dot products of pairs, with the queries spread over just the features they have."""
+        own = slice(*np.searchsorted(queries.rows, [rows.start, rows.stop]))
+        used, columns = np.unique(queries.indices[own], return_inverse=True)
+        dense = np.zeros((rows.stop - rows.start, len(used) + 1))
+        dense[queries.rows[own] - rows.start, columns + 1] = queries.values[own]
+        column_of = np.zeros(used.max(initial=0) + 2, np.int32)
+        column_of[used] = np.arange(len(used)) + 1
+
+        lengths = self._lengths[found]
+        entries, pairs = spans(self._starts[found], lengths), np.arange(len(found)).repeat(lengths)
+        cells = ((asked - rows.start) * dense.shape[1]).repeat(lengths)
+        cells += column_of.take(self._vectors.indices[entries], mode="clip")
+        return np.bincount(pairs, dense.ravel()[cells] * self._vectors.values[entries], len(found))
+
+
+def _portions(
+    queries: SparseRows, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A few queries at a time, with each posting that they read and the entry that reads it."""
+    costs = np.bincount(queries.rows, lengths, queries.count) + _POSTINGS_AT_ONCE / _QUERIES_AT_ONCE
+    firsts = np.flatnonzero(np.diff(starts_of(costs) // _POSTINGS_AT_ONCE, prepend=-1))
+    for ends in pairwise([*firsts, queries.count]):
+        own = np.arange(*np.searchsorted(queries.rows, ends))
+        yield slice(*ends), own.repeat(lengths[own]), spans(starts[own], lengths[own])

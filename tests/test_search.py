@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from reviewmill import jobs
-from reviewmill.operators import pages, sparse_search
+from reviewmill.operators import blocks, dense_search
 from reviewmill.operators.dense_search import nearest_vectors
+from reviewmill.operators.sparse_search import with_nearest
+from reviewmill.workspace import materialize
 from tests.support import NO_BROADCASTS, query, session_settings
 
 
@@ -26,15 +30,15 @@ def clustered(rows: int, dimensions: int, noise: float) -> np.ndarray:
     return (centres + noise * random.normal(size=(rows, dimensions))).astype(np.float32)
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "cells"])
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "blocks"])
 @pytest.mark.parametrize("noise", [0.2, 5.0])
-def test_the_exact_search_survives_copies_and_busy_pages(spark, monkeypatch, noise, settings):
-    monkeypatch.setattr(pages, "PROBES_PER_TILE", 100)
+def test_the_exact_search_survives_copies_and_many_blocks(spark, monkeypatch, noise, settings):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 15_000)
     matrix = clustered(900, 8, noise)
     matrix[::3] = matrix[0]
     matrix[1] = 4 * matrix[0]
     with session_settings(spark, settings):
-        found = nearest_vectors(vector_frame(spark, matrix), 5, decimals=9, cell_size=16).collect()
+        found = nearest_vectors(vector_frame(spark, matrix), 5, decimals=9).collect()
     truth = cosines(matrix)
     best = np.argsort(-truth.round(9), axis=1, kind="stable")[:, :5]
     assert {(r.query, r.rank - 1): r.neighbour for r in found} == dict(np.ndenumerate(best))
@@ -44,12 +48,27 @@ def test_the_exact_search_survives_copies_and_busy_pages(spark, monkeypatch, noi
 @pytest.mark.parametrize("noise", [0.7, 50.0])
 def test_the_approximate_search_reaches_its_recall_with_or_without_clusters(spark, noise):
     matrix = clustered(3_000, 32, noise)
-    found = nearest_vectors(vector_frame(spark, matrix), 10, recall=0.95, cell_size=64).collect()
+    found = nearest_vectors(vector_frame(spark, matrix), 10, recall=0.95).collect()
     tenth = np.sort(cosines(matrix), axis=1)[:, -10]
     assert len({(row.query, row.neighbour) for row in found}) == 30_000
     assert np.mean([row.similarity >= tenth[row.query] - 1e-12 for row in found]) >= 0.93
 
 
+def test_comparisons_per_vector_grow_far_more_slowly_than_the_vectors(spark, monkeypatch):
+    make_groups, compared = dense_search.comparison_groups, Counter()
+
+    def counted_groups(vectors, lists, total, *arguments):
+        groups = make_groups(vectors, lists, total, *arguments)
+        sizes = groups.distinct().groupBy("group").count()
+        compared[total] += sizes.selectExpr("sum(count * count)").first()[0] / total
+        return groups
+
+    monkeypatch.setattr(dense_search, "comparison_groups", counted_groups)
+    for rows in (500, 8_000):
+        nearest_vectors(vector_frame(spark, clustered(rows, 8, 0.7)), 3, recall=0.9)
+    assert compared[8_000] < 3 * compared[500]
+
+
 @pytest.mark.parametrize("rows", [0, 1, 4])
 @pytest.mark.parametrize("recall", [None, 0.9])
 def test_few_vectors_list_all_the_others(spark, rows, recall):
@@ -89,33 +108,18 @@ def sparse_frame(spark, matrix: np.ndarray, key: str):
     )
 
 
-@pytest.mark.parametrize("page_size", [4, 64])
-def test_the_sparse_search_is_exact_across_many_pages(spark, monkeypatch, page_size):
-    monkeypatch.setattr(sparse_search, "PAGE_SIZE", page_size)
-    monkeypatch.setattr(pages, "PROBES_PER_TILE", 50)
-    queries, candidates = text_like(300, seed=1), text_like(1_500, seed=2)
-    found = sparse_search.nearest_sparse(
-        sparse_frame(spark, queries, "query"), sparse_frame(spark, candidates, "neighbour"), 5
-    ).collect()
-    truth = queries @ candidates.T
-    listed = np.zeros_like(truth)
-    for row in found:
-        assert row.similarity == pytest.approx(truth[row.query, row.neighbour], abs=1e-6)
-        listed[row.query, row.neighbour] = row.similarity
-    assert len(found) == np.minimum((truth > 0).sum(axis=1), 5).sum()
-    assert np.allclose(np.sort(listed)[:, -5:], np.sort(truth)[:, -5:], atol=1e-6)
-
-
-@pytest.mark.parametrize("recall", [0.3, 0.9])
-def test_the_approximate_sparse_search_stops_early_yet_reaches_its_recall(
-    spark, monkeypatch, recall
-):
-    monkeypatch.setattr(sparse_search, "PAGE_SIZE", 8)
-    monkeypatch.setattr(sparse_search, "CALIBRATION_QUERIES", 150)
+def test_the_sparse_search_is_exact_and_alike_with_and_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000)
     queries, candidates = text_like(600, seed=1), text_like(1_500, seed=2)
-    frames = sparse_frame(spark, queries, "query"), sparse_frame(spark, candidates, "neighbour")
-    found = sparse_search.nearest_sparse(*frames, 5, recall).collect()
-    truth = queries @ candidates.T
-    fifth = np.sort(truth)[:, -5]
-    assert np.allclose([r.similarity for r in found], [truth[r.query, r.neighbour] for r in found])
-    assert recall - 0.03 <= np.mean([r.similarity >= fifth[r.query] - 1e-6 for r in found]) < 1
+    asked = sparse_frame(spark, queries, "number")
+    offered = materialize(sparse_frame(spark, candidates, "neighbour"))
+
+    def search() -> list[list[int]]:
+        return [row.nearest for row in with_nearest(asked, offered, 5).orderBy("number").collect()]
+
+    found, truth = search(), queries @ candidates.T
+    assert len(found) == 600 and all(len(set(listed)) == 5 for listed in found)
+    listed = np.take_along_axis(truth, np.array(found), axis=1)
+    assert np.allclose(listed, np.sort(truth)[:, :-6:-1], rtol=0, atol=1e-12)
+    with session_settings(spark, NO_BROADCASTS):
+        assert search() == found
