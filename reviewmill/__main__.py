@@ -17,9 +17,14 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _add_arguments(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
-    """One argument for each of the job's parameters after the session."""
+    """One argument for each of the job's parameters after the session.
+
+    Keyword-only parameters take Python objects, so they are no options.
+    """
     hints = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
+        if parameter.kind is parameter.KEYWORD_ONLY:
+            continue
         kind = (typing.get_args(hints[name]) or [hints[name]])[0]
         if parameter.default is parameter.empty:
             parser.add_argument(name)

@@ -25,7 +25,7 @@ def user_key(name: Column | str, image: Column | str) -> Column:
     return surrogate_key(F.concat(name, image))
 
 
-def draw_order(key: str, seed: int) -> Column:
+def draw_order(key: str, seed: int | str) -> Column:
     """A pseudo-random position, as hex digits, that depends on nothing but the key and seed."""
     return F.md5(F.concat(F.lit(str(seed)), F.col(key).cast("string")))
 

@@ -39,6 +39,7 @@ from reviewmill.plans.profiling import (
 from reviewmill.plans.sentiment import (
     cleaning_variant_comparison,
     persist_sentiment_predictions,
+    score_review_history,
     sentiment_class_report,
     sentiment_cnn,
     sentiment_confusion_matrix,
@@ -54,6 +55,7 @@ from reviewmill.plans.sentiment import (
     sentiment_three_class,
     sentiment_voting_ensemble,
     train_sentiment_baselines,
+    train_sentiment_networks,
 )
 from reviewmill.plans.staging_jobs import (
     backfill_play_reviews,
@@ -64,8 +66,10 @@ from reviewmill.plans.staging_jobs import (
     stage_play_details,
     stage_play_reviews,
 )
+from reviewmill.plans.tagging import score_tagged_sheet
 from reviewmill.plans.topic_labels import (
     label_review_topics,
+    label_with_saved_models,
     monthly_topic_sentiment,
     topic_classifier_from_model,
     topic_classifier_from_tags,
@@ -113,110 +117,118 @@ from reviewmill.text.corpus import (
     topic_corpus,
     topic_vocabulary,
 )
+from reviewmill.text.encoding import encode_new_reviews
 from reviewmill.text.reviews import clean_review_text, review_tokens
 from reviewmill.text.sequences import padded_sequences, word_index
+from reviewmill.text.stages import prepare_with_custom_stages
 from reviewmill.text.tfidf import tfidf_accent_folded, tfidf_weights
 
 __all__ = [
-    "load_play_reviews",
-    "load_ios_reviews",
-    "load_play_details",
-    "load_ios_details",
+    "app_dimension",
+    "app_info_fact",
+    "backfill_play_reviews",
+    "bag_of_words",
+    "clean_review_text",
+    "cleaning_variant_comparison",
+    "current_app_details",
+    "current_reviews",
+    "daily_delivery_check",
+    "default_versions_ios",
+    "default_versions_play",
+    "delivered_files",
+    "dominant_topics",
+    "embed_unseen_words",
+    "embedding_matrix",
+    "encode_new_reviews",
     "export_play_review_files",
+    "export_processed_reviews",
+    "fact_key_coverage",
+    "label_review_topics",
+    "label_with_saved_models",
     "landing_file_audit",
-    "delivered_files",
-    "daily_delivery_check",
     "load_date_dimension",
+    "load_ios_details",
+    "load_ios_reviews",
+    "load_play_details",
+    "load_play_reviews",
     "load_time_dimension",
-    "stage_play_reviews",
-    "stage_ios_reviews",
-    "stage_play_details",
-    "stage_ios_details",
-    "backfill_play_reviews",
-    "default_versions_play",
-    "default_versions_ios",
-    "current_reviews",
-    "current_app_details",
-    "app_dimension",
-    "review_dimension",
-    "user_dimension",
-    "review_fact",
-    "app_info_fact",
-    "nightly_warehouse_run",
-    "warehouse_from_deliveries",
-    "query_warehouse",
-    "replay_daily_staging",
-    "merge_fetched_reviews",
-    "fact_key_coverage",
     "mart_app_reviews",
-    "mart_year_reviews",
-    "mart_update_insight",
-    "mart_update_release",
     "mart_sentiment_dataset",
     "mart_sentiment_sample",
     "mart_topic_reviews",
+    "mart_update_insight",
+    "mart_update_release",
+    "mart_year_reviews",
+    "merge_fetched_reviews",
+    "monthly_topic_sentiment",
+    "nightly_warehouse_run",
+    "padded_sequences",
+    "persist_sentiment_predictions",
+    "prepare_with_custom_stages",
+    "query_warehouse",
+    "rating_distribution",
     "release_review_summary",
-    "clean_review_text",
+    "replay_daily_staging",
+    "review_clusters",
+    "review_dimension",
+    "review_fact",
+    "review_length_quantiles_approx",
+    "review_length_summary",
+    "review_mean_vectors",
+    "review_null_counts",
     "review_tokens",
-    "topic_corpus",
-    "export_processed_reviews",
-    "topic_vocabulary",
-    "bag_of_words",
-    "word_index",
-    "padded_sequences",
-    "tfidf_weights",
-    "tfidf_accent_folded",
-    "train_sentiment_baselines",
-    "sentiment_logistic",
-    "sentiment_three_class",
+    "score_review_history",
+    "score_tagged_sheet",
+    "sentiment_balanced_sample",
+    "sentiment_class_report",
+    "sentiment_cnn",
+    "sentiment_confusion_matrix",
     "sentiment_decision_tree",
-    "sentiment_random_forest",
     "sentiment_linear_svm",
-    "sentiment_nearest_centroid",
+    "sentiment_logistic",
+    "sentiment_lstm",
     "sentiment_naive_bayes",
+    "sentiment_nearest_centroid",
     "sentiment_nearest_neighbours",
-    "sentiment_lstm",
-    "sentiment_cnn",
-    "sentiment_voting_ensemble",
+    "sentiment_random_forest",
     "sentiment_stacking_ensemble",
-    "persist_sentiment_predictions",
-    "sentiment_confusion_matrix",
-    "sentiment_class_report",
-    "cleaning_variant_comparison",
-    "topic_model_train",
-    "dominant_topics",
-    "topic_tagging_sheet",
-    "topic_summary",
-    "topic_model_sweep",
-    "topic_coherence",
-    "topic_accuracy_on_tags",
-    "topic_classifier_from_model",
-    "topic_classifier_from_tags",
-    "topic_lstm",
-    "label_review_topics",
-    "monthly_topic_sentiment",
-    "word_embeddings_cbow",
-    "word_embeddings_skipgram",
-    "subword_embeddings",
-    "similar_words",
+    "sentiment_three_class",
+    "sentiment_voting_ensemble",
+    "similar_trained_words",
     "similar_vectors_approx",
-    "embedding_matrix",
-    "review_mean_vectors",
-    "review_clusters",
-    "review_null_counts",
-    "rating_distribution",
-    "review_length_summary",
-    "review_length_quantiles_approx",
-    "vocabulary_size_approx",
-    "sentiment_balanced_sample",
+    "similar_words",
+    "stage_ios_details",
+    "stage_ios_reviews",
+    "stage_play_details",
+    "stage_play_reviews",
     "stratified_three_way_split",
-    "stream_load_play_reviews",
-    "stream_stage_reviews",
-    "stream_latest_reviews",
     "stream_app_releases",
     "stream_daily_sentiment",
+    "stream_latest_reviews",
+    "stream_load_play_reviews",
     "stream_score_sentiment",
+    "stream_stage_reviews",
+    "subword_embeddings",
+    "tfidf_accent_folded",
+    "tfidf_weights",
+    "topic_accuracy_on_tags",
+    "topic_classifier_from_model",
+    "topic_classifier_from_tags",
+    "topic_coherence",
+    "topic_corpus",
+    "topic_lstm",
+    "topic_model_sweep",
+    "topic_model_train",
+    "topic_summary",
+    "topic_tagging_sheet",
+    "topic_vocabulary",
+    "train_sentiment_baselines",
+    "train_sentiment_networks",
     "train_topic_baselines",
-    "embed_unseen_words",
-    "similar_trained_words",
+    "user_dimension",
+    "vocabulary_size_approx",
+    "warehouse_from_deliveries",
+    "word_embeddings_cbow",
+    "word_embeddings_skipgram",
+    "word_index",
 ]

@@ -81,14 +81,13 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=1, keepdims=True)
 
 
-def matrix_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
-    """A model's matrix as a table of ``row`` numbers and ``values``."""
-    table = pa.table({"row": np.arange(len(matrix), dtype=np.int32), "values": as_lists(matrix)})
-    return spark.createDataFrame(table)
+def write_array(spark: SparkSession, array: np.ndarray, path: str) -> None:
+    """Save parameters whose size is fixed by a model's design, not by its vocabulary."""
+    table = pa.table({"row": np.arange(len(array), dtype=np.int32), "values": as_lists(array)})
+    spark.createDataFrame(table).write.parquet(path)
 
 
-def read_matrix(spark: SparkSession, path: str) -> np.ndarray:
-    """Read a written ``matrix_table``."""
+def read_array(spark: SparkSession, path: str) -> np.ndarray:
     return as_matrix(spark.read.parquet(path).toArrow().sort_by("row")["values"])
 
 

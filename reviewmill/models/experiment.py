@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from reviewmill.models.evaluation import headline_scores, write_evaluation
 from reviewmill.models.features import Tfidf, TokenIds
 from reviewmill.models.networks import Design, NeuralClassifier
 from reviewmill.models.store import BASELINES, ModelStore
-from reviewmill.workspace import materialize, side_by_side
+from reviewmill.sources.stored import StoredTable
+from reviewmill.workspace import materialize, side_by_side, small_table
 
 
 class HoldoutExperiment:
@@ -90,16 +92,16 @@ def fit_network(
     term_rule: str,
     classes: int,
     design: Design,
-    cap: int,
     vectors_for: Callable[[DataFrame], DataFrame],
+    encoder: TokenIds | None = None,
 ) -> TextModel:
     """Train a network on stored ``terms`` with a ``label`` and a ``split_name``.
 
-    The word index comes from the 'train' rows, and the 'valid' rows decide when to stop.
-    ``vectors_for`` adds a starting ``embedding`` to the entries of the index that have one.
+    Without an ``encoder``, every term of the 'train' rows gets an id. The 'valid' rows decide when
+    to stop. ``vectors_for`` adds a starting ``embedding`` to the index entries that have one.
     """
     split = F.col("split_name")
-    encoder = TokenIds.fit(documents.where(split == "train"), cap)
+    encoder = encoder or TokenIds.fit(documents.where(split == "train"))
     encoded = materialize(encoder.encode(documents.where(split != "test"), key))
     training, validation = (
         TrainingSet.of(encoded.where(split == name), key, encoder.size + 1, classes)
@@ -111,10 +113,15 @@ def fit_network(
 
 
 def evaluate_network(
-    model: TextModel, documents: DataFrame, key: str, output_dir: str, name: str
+    model: TextModel, documents: DataFrame, key: str, store: ModelStore, name: str
 ) -> DataFrame:
-    """Save a network, store its report on the 'test' rows and return those rows scored."""
-    ModelStore(documents.sparkSession, output_dir).save(name, model)
+    """Save a network with its losses, and score and report the 'test' rows as it is read back."""
+    spark, output_dir = store.spark, store.output_dir
+    model = store.load(name, store.save(name, model))
+    losses = zip(count(1), model.classifier.training_history, model.classifier.history)
+    StoredTable(spark, f"{output_dir}/reports/{name}/losses").replace(
+        small_table(spark, losses, "epoch int, training_loss double, validation_loss double")
+    )
     test = documents.where(F.col("split_name") == "test").select(key, "label", "terms")
     scored = materialize(model.classifier.score(model.encoder.encode(test, key)).drop("features"))
     write_evaluation(scored, output_dir, name)

@@ -8,18 +8,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewmill.operators.arrow import as_numbers, as_ragged, as_ragged_lists
+from reviewmill.models.matrices import Matrix
+from reviewmill.operators.arrow import SparseRows, as_ragged, as_ragged_lists, as_sparse
 from reviewmill.text.sequences import fit_word_index
 from reviewmill.text.term_ids import TermIds
 from reviewmill.text.tfidf import inverse_document_frequency
 from reviewmill.text.vocabulary import ranked_terms, term_statistics
 
-OWN_FEATURES = 4_000_000
-SHARED_FEATURES = 1_000_000
+_SPARSE_VECTOR = "struct<indices: array<int>, values: array<double>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -40,11 +39,15 @@ class Encoder(ABC):
 
 
 class TokenIds(Encoder):
-    """Features are the ids of a capped word index, in text order."""
+    """Features are the ids of a word index, in text order."""
 
     @classmethod
-    def fit(cls, documents: DataFrame, cap: int) -> Self:
-        index = fit_word_index(documents, cap)
+    def fit(cls, documents: DataFrame, cap: int | None = None) -> Self:
+        return cls.of(fit_word_index(documents, cap))
+
+    @classmethod
+    def of(cls, index: DataFrame) -> Self:
+        """The encoder for terms that are numbered from 1 in ``term_id``."""
         return cls(index, index.count())
 
     def encode(self, documents: DataFrame, key: str) -> DataFrame:
@@ -52,12 +55,7 @@ class TokenIds(Encoder):
 
 
 class TermCounts(Encoder):
-    """Features are a sparse vector of term counts: ascending ``indices`` with their ``values``.
-
-    The four million most widespread terms have a feature each, and any rarer ones share a further
-    million. So the vocabulary may grow without limit while ``width``, and with it the size of
-    every model that gets broadcast, stays bounded.
-    """
+    """Features are a sparse vector of term counts: ascending ``indices`` with their ``values``."""
 
     @classmethod
     def fit(cls, documents: DataFrame) -> Self:
@@ -66,36 +64,24 @@ class TermCounts(Encoder):
     @classmethod
     def of(cls, vocabulary: DataFrame) -> Self:
         """The encoder for terms that are numbered from 0 in ``term_id``."""
-        term_id = F.col("term_id")
-        feature = F.when(term_id < OWN_FEATURES, term_id).otherwise(_shared_feature(term_id))
-        return cls(vocabulary.withColumn("feature", feature), vocabulary.count())
+        return cls(vocabulary, vocabulary.count())
 
     @property
     def width(self) -> int:
-        return max(1, min(self.size, OWN_FEATURES + SHARED_FEATURES))
+        return max(1, self.size)
 
     def encode(self, documents: DataFrame, key: str) -> DataFrame:
-        width, idf = self.width, self._idf
+        width = self.width
 
-        @F.arrow_udf("indices array<int>, values array<double>")
-        def sparse_vectors(lists: pa.Array) -> pa.Array:
+        @F.arrow_udf(_SPARSE_VECTOR)
+        def counted(lists: pa.Array) -> pa.Array:
             ids, lengths = as_ragged(lists)
-            features = np.where(ids < OWN_FEATURES, ids, _shared_feature(ids))
-            cells = np.repeat(np.arange(len(lengths)) * width, lengths) + features
+            cells = np.repeat(np.arange(len(lengths)) * width, lengths) + ids
             cells, counts = np.unique(cells, return_counts=True)
-            rows, indices, values = cells // width, (cells % width).astype("i4"), counts * 1.0
-            if idf is not None:
-                values *= idf.value[indices]
-                values /= np.sqrt(np.bincount(rows, values * values))[rows]
-            parts = [as_ragged_lists(part, rows, len(lengths)) for part in (indices, values)]
-            return pa.StructArray.from_arrays(parts, ["indices", "values"])
+            return _as_vectors(SparseRows(*np.divmod(cells, width), counts * 1.0, len(lengths)))
 
         translated = self._ids.translate(documents, key)
-        return translated.withColumn("features", sparse_vectors("term_ids")).drop("term_ids")
-
-    @cached_property
-    def _idf(self) -> Broadcast | None:
-        return None
+        return translated.withColumn("features", counted("term_ids")).drop("term_ids")
 
 
 class Tfidf(TermCounts):
@@ -107,16 +93,27 @@ class Tfidf(TermCounts):
         idf = inverse_document_frequency(documents.count() if count is None else count)
         return cls.of(ranked_terms(term_statistics(documents), "doc_freq").withColumn("idf", idf))
 
+    def encode(self, documents: DataFrame, key: str) -> DataFrame:
+        counts = super().encode(documents, key)
+        return self._idf.score(counts, "features", _SPARSE_VECTOR, _weighted)
+
     @cached_property
-    def _idf(self) -> Broadcast:
-        """One weight per feature; a shared feature has that of its most widespread term."""
-        first_terms = self.vocabulary.where(F.col("term_id") < self.width)
-        weights = first_terms.select("term_id", "idf").toArrow().sort_by("term_id")["idf"]
-        return self.vocabulary.sparkSession.sparkContext.broadcast(as_numbers(weights))
+    def _idf(self) -> Matrix:
+        table = self.vocabulary.select("term_id", F.array("idf")).toDF("row", "values")
+        return Matrix.of(table, self.width, 1)
+
+
+def _weighted(counts: pa.Array, idf: np.ndarray) -> pa.Array:
+    vectors = as_sparse(counts)
+    values = vectors.values * idf[vectors.indices, 0]
+    values /= np.sqrt(np.bincount(vectors.rows, values * values))[vectors.rows]
+    return _as_vectors(vectors._replace(values=values))
 
 
-def _shared_feature(term_ids):
-    return OWN_FEATURES + (term_ids - OWN_FEATURES) % SHARED_FEATURES
+def _as_vectors(vectors: SparseRows) -> pa.Array:
+    parts = (vectors.indices.astype(np.int32), vectors.values)
+    lists = [as_ragged_lists(part, vectors.rows, vectors.count) for part in parts]
+    return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 
 def feature_entries(rows: DataFrame, *columns: str) -> DataFrame:

@@ -1,71 +1,88 @@
-"""Limited-memory BFGS with a diagonal preconditioner (Nocedal and Wright, 2006, section 7.2).
+"""Limited-memory BFGS in its vector-free form (Chen, Wang and Zhou, 2014).
 
-MLlib's solvers scale each feature to unit variance. With a penalty on the unscaled weights, that
-makes the many rare words of a text corpus so stiff that 500 iterations do not converge. Scaling by
-the diagonal of the Hessian instead takes a few dozen.
+A search direction is a combination of the remembered moves, their changes of the gradient and the
+present gradient. Its coefficients follow from the dot products of those alone, so the vectors
+themselves can stay in a table.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 
-Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
+from reviewmill.models.matrices import Matrix
+
+Objective = Callable[[Matrix], tuple[float, Matrix]]
+
+# Ten pairs of a move and a change, and then the gradient.
+BASIS_VECTORS = 21
 
-_MEMORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 _SMALLEST_STEP = 1e-8
 
 
-def minimise(
-    objective: Objective, curvature: np.ndarray, max_iterations: int, tolerance: float
-) -> np.ndarray:
-    """Minimise a convex function from zero; ``objective`` returns its value and gradient.
+def minimise(objective: Objective, point: Matrix, max_iterations: int, tolerance: float) -> Matrix:
+    """Minimise a convex function from a point; ``objective`` returns its value and gradient.
 
-    ``curvature`` estimates the diagonal of the Hessian. The search ends when a full step promises
-    to lower the value by less than the share ``tolerance``.
+    The search ends when a full step promises to lower the value by less than the share
+    ``tolerance``.
     """
-    point = np.zeros_like(curvature)
-    value, gradient = objective(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+    value, basis = objective(point)
     for _ in range(max_iterations):
-        direction = -_inverse_hessian_times(gradient, history, curvature)
-        slope = _dot(gradient, direction)
+        products = basis.sum(partial(_dot_products, point.width))
+        direction = _direction(products)
+        slope = direction @ products[-1]
         if -slope <= tolerance * max(value, 1.0):
             break
         step = 1.0
         while True:
-            next_value, next_gradient = objective(point + step * direction)
+            moved = basis.map(partial(_moved, step * direction), point)
+            next_value, gradient = objective(moved)
             if next_value <= value + _SUFFICIENT_DECREASE * step * slope:
                 break
             parabola_minimum = -slope * step**2 / (2 * (next_value - value - slope * step))
             step = max(step / 10, min(step / 2, parabola_minimum))
             if step < _SMALLEST_STEP:
                 return point
-        move, change = step * direction, next_gradient - gradient
-        if _dot(move, change) > 0:
-            history.append((move, change))
-        point, value, gradient = point + move, next_value, next_gradient
+        basis = basis.map(_remembered, point, moved, gradient)
+        point, value = moved, next_value
     return point
 
 
-def _dot(left: np.ndarray, right: np.ndarray) -> float:
-    """Unlike ``@``, this wakes no pool of threads, which costs far more than the product."""
-    return np.einsum("i,i", left, right)
+def _vectors(basis: np.ndarray, width: int) -> np.ndarray:
+    return basis.reshape(len(basis), basis.shape[1] // width, width)
+
+
+def _dot_products(width: int, basis: np.ndarray) -> np.ndarray:
+    """Unlike ``@``, ``einsum`` wakes no pool of threads, which costs more than the products."""
+    vectors = np.ascontiguousarray(_vectors(basis, width).swapaxes(0, 1))
+    return np.einsum("ifo,jfo->ij", vectors, vectors)
+
+
+def _moved(coefficients: np.ndarray, basis: np.ndarray, point: np.ndarray) -> np.ndarray:
+    return point + np.einsum("fio,i->fo", _vectors(basis, point.shape[1]), coefficients)
+
+
+def _remembered(
+    basis: np.ndarray, point: np.ndarray, moved: np.ndarray, gradient: np.ndarray
+) -> np.ndarray:
+    width = point.shape[1]
+    earlier = basis[:, -(BASIS_VECTORS - 2) * width : -width]
+    return np.hstack([earlier, moved - point, gradient - basis[:, -width:], gradient])
 
 
-def _inverse_hessian_times(vector: np.ndarray, history: deque, curvature: np.ndarray) -> np.ndarray:
-    result = vector.copy()
-    shares = []
-    for move, change in reversed(history):
-        shares.append(_dot(move, result) / _dot(move, change))
-        result -= shares[-1] * change
-    result /= curvature
-    if history:
-        move, change = history[-1]
-        result *= _dot(move, change) / _dot(change, change / curvature)
-    for (move, change), share in zip(history, reversed(shares)):
-        result += (share - _dot(change, result) / _dot(move, change)) * move
+def _direction(products: np.ndarray) -> np.ndarray:
+    """The two-loop recursion on coefficients; each move is followed by its change."""
+    result = -np.eye(len(products))[-1]
+    moves = [at for at in range(0, len(products) - 1, 2) if products[at, at + 1] > 0]
+    shares = {}
+    for at in reversed(moves):
+        shares[at] = products[at] @ result / products[at, at + 1]
+        result[at + 1] -= shares[at]
+    if moves:
+        result *= products[moves[-1], moves[-1] + 1] / products[moves[-1] + 1, moves[-1] + 1]
+    for at in moves:
+        result[at] += shares[at] - products[at + 1] @ result / products[at, at + 1]
     return result

@@ -9,7 +9,7 @@ and one document at a time, takes about ten times as long.
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import starmap
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.arrays import argmax, array_sum, in_order
 from reviewmill.models import mixtures
-from reviewmill.models.base import matrix_table
 from reviewmill.models.features import TermCounts
+from reviewmill.models.matrices import Matrix
 from reviewmill.models.passes import TrainingShards
+from reviewmill.models.shards import Shard
 from reviewmill.operators.arrow import as_lists, as_sparse
 from reviewmill.operators.ranking import top_per_group
 
@@ -62,18 +63,18 @@ class Priors(NamedTuple):
 class TopicModel:
     """A fitted model. It is only ever applied through its own dictionary, so ids always match.
 
-    ``weights`` has a row per topic with the pseudo-count of each feature. ``word_bound`` is the
+    ``weights`` has a row per term with its pseudo-count in each topic. ``word_bound`` is the
     variational bound on the log likelihood of the training corpus, per term.
     """
 
     dictionary: TermCounts
     priors: Priors
-    weights: np.ndarray
+    weights: Matrix
     word_bound: float | None
 
     def term_weights(self) -> DataFrame:
         """Per ``topic`` and ``term``: its pseudo-count ``weight`` and share ``probability``."""
-        total = F.lit(self.weights.sum(axis=1).tolist())[F.col("topic")]
+        total = F.lit(_topic_totals(self.weights).tolist())[F.col("topic")]
         listed = _term_weights(self.dictionary, self.weights)
         return listed.withColumn("probability", F.col("weight") / total)
 
@@ -87,20 +88,19 @@ class TopicModel:
         ``dominant_topic`` is the greatest of the ``topic_shares`` and ``contribution`` its share.
         A document without known terms gets the shares of the prior.
         """
-        _, term_odds, prior = _for_inference(self.priors, self.weights)
-        odds = documents.sparkSession.sparkContext.broadcast(term_odds)
+        priors, totals = self.priors, _topic_totals(self.weights)
 
-        @F.arrow_udf("array<double>")
-        def topic_shares(features: pa.Array) -> pa.Array:
+        def topic_shares(features: pa.Array, weights: np.ndarray) -> pa.Array:
+            ((_, odds, prior),) = _for_inference([priors], totals, weights)
             counts = np.empty((len(features), len(prior)))
             for block in mixtures.blocks(as_sparse(features)):
-                counts[block.rows] = mixtures.infer(block, odds.value, prior).T
+                counts[block.rows] = mixtures.infer(block, odds, prior).T
             return as_lists(counts / counts.sum(axis=1, keepdims=True))
 
+        encoded = self.dictionary.encode(documents, key)
+        counted = encoded.withColumn("known_terms", array_sum("features.values").cast("int"))
         return (
-            self.dictionary.encode(documents, key)
-            .withColumn("known_terms", array_sum("features.values").cast("int"))
-            .withColumn("topic_shares", topic_shares("features"))
+            self.weights.score(counted, "topic_shares", "array<double>", topic_shares)
             .withColumn("dominant_topic", argmax("topic_shares"))
             .withColumn("contribution", F.round(F.array_max("topic_shares"), 4))
             .drop("features")
@@ -109,17 +109,21 @@ class TopicModel:
 
 def top_terms(models: Sequence[TopicModel], count: int = KEYWORDS) -> list[list[list[str]]]:
     """The heaviest terms of every topic of models that share one dictionary."""
-    weights = _term_weights(models[0].dictionary, np.vstack([model.weights for model in models]))
+    first, *others = (model.weights for model in models)
+    weights = _term_weights(models[0].dictionary, first.map(lambda *each: np.hstack(each), *others))
     best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], count, "rank")
     lists = dict(best.groupBy("topic").agg(in_order("rank", "term")).collect())
-    ends = np.cumsum([len(model.weights) for model in models]).tolist()
+    ends = np.cumsum([model.weights.width for model in models]).tolist()
     return [[lists.get(topic, []) for topic in range(*span)] for span in zip([0, *ends], ends)]
 
 
-def _term_weights(dictionary: TermCounts, weights: np.ndarray) -> DataFrame:
-    by_feature = matrix_table(dictionary.vocabulary.sparkSession, weights.T)
+def _topic_totals(weights: Matrix) -> np.ndarray:
+    return weights.sum(lambda part: part.sum(axis=0))
+
+
+def _term_weights(dictionary: TermCounts, weights: Matrix) -> DataFrame:
     return (
-        dictionary.vocabulary.join(by_feature, F.col("feature") == F.col("row"))
+        dictionary.vocabulary.join(weights.table(), F.col("term_id") == F.col("row"))
         .select("term", "occurrences", F.posexplode("values").alias("topic", "weight"))
         .select("topic", "term", "occurrences", "weight")
     )
@@ -127,6 +131,7 @@ def _term_weights(dictionary: TermCounts, weights: np.ndarray) -> DataFrame:
 
 def fit_topic_models(
     bags: DataFrame,
+    key: str,
     dictionary: TermCounts,
     settings: Sequence[Priors],
     passes: int = PASSES,
@@ -138,68 +143,85 @@ def fit_topic_models(
     An unlucky start merges two themes for good. With several ``starts``, they compete for the
     first third of the passes, and only the one with the best bound goes on.
     """
-    random = np.random.default_rng(seed)
-    trials = [
-        (priors, 1 + random.exponential(size=(len(priors.topics), dictionary.width)))
-        for priors in settings
-        for _ in range(starts)
-    ]
-    with TrainingShards(bags.select("features"), bags.count(), _MIN_SHARD_ROWS) as shards:
+    trials = [priors for priors in settings for _ in range(starts)]
+    topics = sum(len(priors.topics) for priors in trials)
+    draws = Matrix.uniform(bags.sparkSession, dictionary.width, topics, seed)
+    weights = draws.map(lambda uniform: 1 - np.log1p(-uniform))
+    examples = bags.select(key, "features")
+    with TrainingShards(examples, key, min_shard_rows=_MIN_SHARD_ROWS) as shards:
         for done in range(1, passes + 1):
-            trials = _improved(shards, trials)
+            weights = _improved(shards, trials, weights)
             if starts > 1 and done == math.ceil(passes / 3):
-                winners = _bounds(shards, trials).reshape(-1, starts).argmax(axis=1)
-                trials = [trials[at * starts + start] for at, start in enumerate(winners)]
-        bounds = _bounds(shards, trials).tolist()
+                winners = _bounds(shards, trials, weights).reshape(-1, starts).argmax(axis=1)
+                kept = [_columns(trials)[at * starts + start] for at, start in enumerate(winners)]
+                trials, weights = list(settings), _only(weights, np.concatenate(kept))
+        bounds = _bounds(shards, trials, weights).tolist()
 
     terms = dictionary.vocabulary.agg(F.sum("occurrences")).first()[0]
     return [
-        TopicModel(dictionary, priors, weights, bound / terms if terms else None)
-        for (priors, weights), bound in zip(trials, bounds)
+        TopicModel(dictionary, priors, _only(weights, own), bound / terms if terms else None)
+        for priors, own, bound in zip(trials, _columns(trials), bounds)
     ]
 
 
-_Trial = tuple[Priors, np.ndarray]
+def _columns(trials: Sequence[Priors]) -> list[np.ndarray]:
+    """The columns of each trial in the matrix that holds them all side by side."""
+    ends = np.cumsum([len(priors.topics) for priors in trials])
+    return np.split(np.arange(ends[-1]), ends[:-1])
 
 
-def _for_inference(priors: Priors, weights: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms' expected log probabilities, their odds, and the topic prior as a column."""
-    logs = mixtures.expected_logs(weights, axis=1)
-    return logs, mixtures.odds(logs), np.array(priors.topics)[:, None]
+def _only(weights: Matrix, columns: np.ndarray) -> Matrix:
+    return weights.map(lambda part: part[:, columns])
 
 
-def _improved(shards: TrainingShards, trials: list[_Trial]) -> list[_Trial]:
-    models = [(odds, prior) for _, odds, prior in starmap(_for_inference, trials)]
-    ends = np.cumsum([weights.size for _, weights in trials]).tolist()
-    sums = shards.total(_topic_counts, models, ends[-1])
-    return [
-        (priors, priors.word + counts.reshape(weights.shape))
-        for (priors, weights), counts in zip(trials, np.split(sums, ends))
-    ]
+def _word_priors(trials: Sequence[Priors]) -> np.ndarray:
+    return np.array([priors.word for priors in trials for _ in priors.topics])
+
+
+def _for_inference(
+    trials: Sequence[Priors], totals: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per trial: the terms' expected log probabilities, their odds, and the prior as a column."""
+    logs = (mixtures.digamma(weights) - mixtures.digamma(totals)).T
+    for priors, own in zip(trials, _columns(trials)):
+        yield logs[own], mixtures.odds(logs[own]), np.array(priors.topics)[:, None]
+
+
+def _improved(shards: TrainingShards, trials: Sequence[Priors], weights: Matrix) -> Matrix:
+    kernel, priors = partial(_topic_counts, trials, _topic_totals(weights)), _word_priors(trials)
+    counts, _ = shards.total(kernel, weights, weights.width, 0)
+    return counts.map(lambda part: part + priors)
 
 
-def _bounds(shards: TrainingShards, trials: list[_Trial]) -> np.ndarray:
-    models = list(starmap(_for_inference, trials))
-    of_topics = [mixtures.divergence(weights, priors.word, axis=1) for priors, weights in trials]
-    return shards.total(_document_bounds, models, len(models)) - of_topics
+def _bounds(shards: TrainingShards, trials: Sequence[Priors], weights: Matrix) -> np.ndarray:
+    """Each trial's bound: that of the documents, less the topics' divergence from their prior."""
+    totals, priors, terms = _topic_totals(weights), _word_priors(trials), weights.height
 
+    def of_terms(part: np.ndarray) -> np.ndarray:
+        gains = (part - priors) * (mixtures.digamma(part) - mixtures.digamma(totals))
+        return (gains - mixtures.log_gamma(part) + mixtures.log_gamma(priors)).sum(axis=0)
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[mixtures.Block]:
-    for batch in batches:
-        yield from mixtures.blocks(as_sparse(batch["features"]))
+    norms = mixtures.log_gamma(totals) - mixtures.log_gamma(terms * priors)
+    divergences = weights.sum(of_terms) + norms
+    _, bounds = shards.total(partial(_document_bounds, trials, totals), weights, 0, len(trials))
+    return bounds - [divergences[own].sum() for own in _columns(trials)]
 
 
-def _topic_counts(batches: Iterator[pa.RecordBatch], models: list[tuple]) -> np.ndarray:
-    totals = [np.zeros(odds.shape) for odds, _ in models]
-    for block in _blocks(batches):
-        for total, model in zip(totals, models):
-            for topic, counts in zip(total, mixtures.expected_counts(block, *model)):
-                np.add.at(topic, block.terms.ravel(), counts.ravel().astype(np.float64))
-    return np.concatenate(totals, axis=None)
+def _topic_counts(
+    trials: Sequence[Priors], totals: np.ndarray, shard: Shard, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    models, sums = list(_for_inference(trials, totals, weights)), np.zeros(weights.T.shape)
+    for block in mixtures.blocks(as_sparse(shard.rows["features"])):
+        expected = (mixtures.expected_counts(block, odds, prior) for _, odds, prior in models)
+        for topic, counts in zip(sums, (counts for model in expected for counts in model)):
+            topic += np.bincount(block.terms.ravel(), counts.ravel(), len(topic))
+    return sums.T, np.zeros(0)
 
 
-def _document_bounds(batches: Iterator[pa.RecordBatch], models: list[tuple]) -> np.ndarray:
-    totals = np.zeros(len(models))
-    for block in _blocks(batches):
-        totals += [mixtures.document_bound(block, *model) for model in models]
-    return totals
+def _document_bounds(
+    trials: Sequence[Priors], totals: np.ndarray, shard: Shard, weights: np.ndarray
+) -> tuple[None, np.ndarray]:
+    models, bounds = list(_for_inference(trials, totals, weights)), np.zeros(len(trials))
+    for block in mixtures.blocks(as_sparse(shard.rows["features"])):
+        bounds += [mixtures.document_bound(block, *model) for model in models]
+    return None, bounds

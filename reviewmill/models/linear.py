@@ -1,10 +1,9 @@
 """Classifiers whose scores are linear in the features.
 
-Each is one matrix with a row per feature and a last row of intercepts. The feature width bounds
-its size, so it is broadcast and scoring needs no shuffle.
+Each is a matrix with a row per feature and a column per output, and an intercept per output.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -16,17 +15,12 @@ from pyspark.sql import functions as F
 
 from reviewmill.functions.arrays import argmax, euclidean_length
 from reviewmill.models import lbfgs
-from reviewmill.models.base import (
-    Classifier,
-    TrainingSet,
-    matrix_table,
-    read_matrix,
-    softmax,
-    with_class_probabilities,
-)
+from reviewmill.models.base import Classifier, TrainingSet, softmax, with_class_probabilities
 from reviewmill.models.features import feature_entries
+from reviewmill.models.matrices import Matrix
 from reviewmill.models.passes import TrainingShards
-from reviewmill.operators.arrow import SparseRows, as_lists, as_matrix, as_numbers, as_sparse
+from reviewmill.models.shards import Shard
+from reviewmill.operators.arrow import SparseRows, as_lists, as_numbers, as_sparse
 
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
@@ -37,32 +31,34 @@ _MIN_SHARD_ROWS = 20_000
 
 @dataclass(frozen=True, eq=False)
 class LinearClassifier(Classifier):
-    weights: np.ndarray
+    weights: Matrix
+    intercepts: np.ndarray
 
     def save(self, spark: SparkSession, path: str) -> dict:
-        matrix_table(spark, self.weights).write.parquet(path)
-        return {}
+        """Intercepts are saved as text, since that of a label without rows is infinite."""
+        return {"shape": self.weights.save(path), "intercepts": list(map(str, self.intercepts))}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: dict) -> Self:
-        return cls(read_matrix(spark, path))
+        intercepts = np.array(settings["intercepts"], float)
+        return cls(Matrix.load(spark, path, settings["shape"]), intercepts)
 
-    def _outputs(self, rows: DataFrame, link: Callable = np.asarray) -> Column:
-        """``link`` of the linear scores of each row, as a list."""
-        weights = rows.sparkSession.sparkContext.broadcast(self.weights)
+    def _with_outputs(self, rows: DataFrame, name: str, link: Callable = np.asarray) -> DataFrame:
+        """Add ``link`` of the linear scores of each row, as a list."""
+        intercepts = self.intercepts
 
-        @F.arrow_udf("array<double>")
-        def linear_outputs(features: pa.Array) -> pa.Array:
-            return as_lists(link(_scores(as_sparse(features), weights.value)))
+        def outputs(features: pa.Array, weights: np.ndarray) -> pa.Array:
+            return as_lists(link(_products(as_sparse(features), weights) + intercepts))
 
-        return linear_outputs("features")
+        return self.weights.score(rows, name, "array<double>", outputs)
 
 
 class SoftmaxClassifier(LinearClassifier):
     """A linear classifier with one logit per class."""
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return with_class_probabilities(rows, self._outputs(rows, softmax), self.weights.shape[1])
+        scored, classes = self._with_outputs(rows, "_shares", softmax), self.weights.width
+        return with_class_probabilities(scored, F.col("_shares"), classes).drop("_shares")
 
 
 class LogisticRegression(SoftmaxClassifier):
@@ -71,9 +67,10 @@ class LogisticRegression(SoftmaxClassifier):
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
         if training.classes > 2:
-            return cls(_fit_penalised(training, _softmax_loss, training.classes, 0.1))
-        weights = _fit_penalised(training, _log_loss, 1, 0.1)
-        return cls(np.hstack([np.zeros_like(weights), weights]))
+            return cls(*_fit_penalised(training, _softmax_loss, training.classes, 0.1))
+        weights, intercepts = _fit_penalised(training, _log_loss, 1, 0.1)
+        with_zeros = weights.map(lambda column: np.hstack([np.zeros_like(column), column]))
+        return cls(with_zeros, np.append(0, intercepts))
 
 
 class NaiveBayes(SoftmaxClassifier):
@@ -84,10 +81,12 @@ class NaiveBayes(SoftmaxClassifier):
 
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
-        smoothed = _class_sums(training) + 1
+        sums = _class_sums(training)
+        totals = sums.sum(lambda part: (part + 1).sum(axis=0))
+        weights = sums.map(lambda part: np.log((part + 1) / totals))
         sizes = training.class_sizes if training.size else np.ones(training.classes)
         with np.errstate(divide="ignore"):
-            return cls(np.log(np.vstack([smoothed / smoothed.sum(axis=0), sizes / sizes.sum()])))
+            return cls(weights, np.log(sizes / sizes.sum()))
 
 
 class LinearSvm(LinearClassifier):
@@ -101,14 +100,14 @@ class LinearSvm(LinearClassifier):
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
         outputs = training.classes if training.classes > 2 else 1
-        return cls(_fit_penalised(training, _squared_hinge_loss, outputs, 1.0))
+        return cls(*_fit_penalised(training, _squared_hinge_loss, outputs, 1.0))
 
     def score(self, rows: DataFrame) -> DataFrame:
-        margins = self._outputs(rows)
-        if self.weights.shape[1] > 1:
-            return rows.withColumn("margins", margins).withColumn("predicted", argmax("margins"))
-        predicted = (F.col("margin") > 0).cast("int")
-        return rows.withColumn("margin", margins[0]).withColumn("predicted", predicted)
+        scored = self._with_outputs(rows, "margins")
+        if self.weights.width > 1:
+            return scored.withColumn("predicted", argmax("margins"))
+        scored = scored.withColumn("margin", F.col("margins")[0]).drop("margins")
+        return scored.withColumn("predicted", (F.col("margin") > 0).cast("int"))
 
 
 class NearestCentroid(LinearClassifier):
@@ -122,44 +121,42 @@ class NearestCentroid(LinearClassifier):
 
     @classmethod
     def fit(cls, training: TrainingSet) -> Self:
-        centroids = _class_sums(training) / np.maximum(training.class_sizes, 1)
-        squared_lengths = np.where(training.class_sizes > 0, (centroids**2).sum(axis=0), np.inf)
-        return cls(np.vstack([-2 * centroids, squared_lengths]))
+        sums, sizes = _class_sums(training), np.maximum(training.class_sizes, 1)
+        squared_lengths = sums.sum(lambda part: ((part / sizes) ** 2).sum(axis=0))
+        intercepts = np.where(training.class_sizes > 0, squared_lengths, np.inf)
+        return cls(sums.map(lambda part: -2 * part / sizes), intercepts)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        scored = rows.withColumns(
-            {"_linear": self._outputs(rows), "_own": euclidean_length("features.values") ** 2}
-        )
+        scored = self._with_outputs(rows, "_linear")
+        scored = scored.withColumn("_own", euclidean_length("features.values") ** 2)
 
         def distance(label: int) -> Column:
             squared = F.col("_own") + F.col("_linear")[label]
             return F.when(squared < float("inf"), F.sqrt(F.greatest(squared, F.lit(0.0))))
 
-        distances = {f"distance_{label}": distance(label) for label in range(self.weights.shape[1])}
+        distances = {f"distance_{label}": distance(label) for label in range(self.weights.width)}
         nearest = argmax(F.transform("_linear", lambda value: -value))
         return scored.withColumns(distances | {"predicted": nearest}).drop("_linear", "_own")
 
 
-def _per_feature(training: TrainingSet, *sums: Column) -> np.ndarray:
-    """Aggregates over each feature's entries, as a matrix with a row per feature."""
-    entries = feature_entries(training.rows, "label")
-    table = entries.groupBy("feature").agg(F.array(*sums).alias("sums")).toArrow()
-    matrix = np.zeros((training.width, len(sums)))
-    matrix[as_numbers(table["feature"])] = as_matrix(table["sums"]).reshape(-1, len(sums))
-    return matrix
+def _per_feature(training: TrainingSet, *sums: Column) -> DataFrame:
+    """Aggregates over each feature's entries, as the rows of a matrix."""
+    entries = feature_entries(training.rows, "label").groupBy(F.col("feature").alias("row"))
+    return entries.agg(F.array(*sums).alias("values"))
 
 
-def _class_sums(training: TrainingSet) -> np.ndarray:
+def _class_sums(training: TrainingSet) -> Matrix:
     def of_label(label: int) -> Column:
         return F.sum(F.when(F.col("label") == label, F.col("value")).otherwise(0.0))
 
-    return _per_feature(training, *map(of_label, range(training.classes)))
+    sums = _per_feature(training, *map(of_label, range(training.classes)))
+    return Matrix.of(sums, training.width, training.classes)
 
 
-def _scores(features: SparseRows, weights: np.ndarray) -> np.ndarray:
+def _products(features: SparseRows, weights: np.ndarray) -> np.ndarray:
     products = (features.values * column[features.indices] for column in weights.T)
     sums = [np.bincount(features.rows, product, features.count) for product in products]
-    return np.column_stack(sums) + weights[-1]
+    return np.column_stack(sums)
 
 
 def _log_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
@@ -181,46 +178,57 @@ def _squared_hinge_loss(scores: np.ndarray, labels: np.ndarray) -> tuple[float,
 
 
 def _loss_and_gradient(
-    loss: Loss, batches: Iterator[pa.RecordBatch], weights: np.ndarray
-) -> np.ndarray:
-    """One shard's gradient, flattened and followed by its loss."""
-    total, gradient = 0.0, np.zeros_like(weights)
-    for batch in batches:
-        features = as_sparse(batch["features"])
-        value, slopes = loss(_scores(features, weights), as_numbers(batch["label"]))
-        total += value
-        for output, slope in enumerate(slopes.T):
-            pushes = features.values * slope[features.rows]
-            gradient[:, output] += np.bincount(features.indices, pushes, len(weights))
-        gradient[-1] += slopes.sum(axis=0)
-    return np.append(gradient, total)
-
-
-def _fit_penalised(training: TrainingSet, loss: Loss, outputs: int, bend: float) -> np.ndarray:
+    loss: Loss, intercepts: np.ndarray, shard: Shard, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """One shard's gradient for its features, and that for the intercepts followed by the loss."""
+    features, labels = as_sparse(shard.rows["features"]), as_numbers(shard.rows["label"])
+    value, slopes = loss(_products(features, weights) + intercepts, labels)
+    transposed = SparseRows(features.indices, features.rows, features.values, len(weights))
+    return _products(transposed, slopes), np.append(slopes.sum(axis=0), value)
+
+
+def _coordinates(training: TrainingSet, outputs: int, bend: float) -> Matrix:
+    """Per feature its mean, its scale and a 1 for its penalty; a last row is the intercepts'.
+
+    The search runs as if the features were centred, which frees the intercepts from the weights,
+    and scaled by the root of the Hessian's diagonal. MLlib's solvers scale to unit variance, which
+    makes the many rare words of a corpus so stiff that 500 iterations do not converge.
+    """
+    mean = F.sum("value") / max(training.size, 1)
+    spread = F.sum(F.col("value") ** 2) - F.sum("value") * mean
+    features = _per_feature(training, mean, F.sqrt(1 + bend * spread), F.lit(1.0))
+    last = F.lit(training.width), F.lit([-1.0, (1 + bend * training.size) ** 0.5, 0.0])
+    rows = features.union(features.sparkSession.range(1, numPartitions=1).select(*last))
+    return Matrix.of(rows, training.width + 1, 3, widest=lbfgs.BASIS_VECTORS * outputs)
+
+
+def _fit_penalised(
+    training: TrainingSet, loss: Loss, outputs: int, bend: float
+) -> tuple[Matrix, np.ndarray]:
     """Minimise a summed loss plus half the squared weights, with one Spark pass per step.
 
-    ``bend`` is a typical second derivative of the loss. The search runs as if the features were
-    centred, which frees the intercepts from the weights. Both only affect the number of steps.
+    ``bend`` is a typical second derivative of the loss; it only affects the number of steps.
     """
-    sums, squares = _per_feature(training, F.sum("value"), F.sum(F.col("value") ** 2)).T
-    means = sums / max(training.size, 1)
-    spreads = np.append(squares - sums * means, training.size)
-    curvature = np.repeat(1 + bend * spreads, outputs)
-    kernel = partial(_loss_and_gradient, loss)
-    examples = training.rows.select("label", "features")
-
-    def weights_at(point: np.ndarray) -> np.ndarray:
-        weights = point.reshape(-1, outputs).copy()
-        weights[-1] -= np.einsum("f,fo", means, weights[:-1])
-        return weights
-
-    with TrainingShards(examples, training.size, _MIN_SHARD_ROWS) as shards:
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = weights_at(point)
-            totals = shards.total(kernel, weights, weights.size + 1)
-            gradient = totals[:-1].reshape(weights.shape)
-            gradient[:-1] += weights[:-1] - np.outer(means, gradient[-1])
-            return totals[-1] + (weights[:-1] ** 2).sum() / 2, gradient.ravel()
-
-        return weights_at(lbfgs.minimise(objective, curvature, MAX_ITERATIONS, TOLERANCE))
+    coordinates = _coordinates(training, outputs, bend)
+    mean, scale, penalised = np.s_[:, :1], np.s_[:, 1:2], np.s_[:, 2:]
+
+    def model_at(point: Matrix) -> tuple[Matrix, np.ndarray]:
+        weights = point.map(lambda at, axes: at / axes[scale] * axes[penalised], coordinates)
+        shifts = point.sum(lambda at, axes: (at / axes[scale] * axes[mean]).sum(0), coordinates)
+        return weights, -shifts
+
+    def objective(point: Matrix) -> tuple[float, Matrix]:
+        weights, intercepts = model_at(point)
+        kernel = partial(_loss_and_gradient, loss, intercepts)
+        pushes, totals = shards.total(kernel, weights, outputs, outputs + 1)
+
+        def gradient(pushed: np.ndarray, own: np.ndarray, axes: np.ndarray) -> np.ndarray:
+            return (pushed + own - axes[mean] * totals[:-1]) / axes[scale]
+
+        penalty = weights.sum(lambda own: (own**2).sum() / 2)
+        return float(totals[-1] + penalty), pushes.map(gradient, weights, coordinates)
+
+    examples = training.rows.select(training.key, "label", "features")
+    with TrainingShards(examples, training.key, min_shard_rows=_MIN_SHARD_ROWS) as shards:
+        origin = coordinates.map(lambda axes: np.zeros((len(axes), outputs)))
+        return model_at(lbfgs.minimise(objective, origin, MAX_ITERATIONS, TOLERANCE))

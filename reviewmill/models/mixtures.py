@@ -42,7 +42,7 @@ def blocks(documents: SparseRows) -> Iterator[Block]:
             yield Block(rows, documents.indices[at], (documents.values[at] * held).astype("f4"))
 
 
-def _digamma(values: np.ndarray) -> np.ndarray:
+def digamma(values: np.ndarray) -> np.ndarray:
     """Four steps of the recurrence, then the asymptotic series; good to seven decimals."""
     shifted = values + 4
     square = 1 / (shifted * shifted)
@@ -50,15 +50,24 @@ def _digamma(values: np.ndarray) -> np.ndarray:
     return np.log(shifted) - 0.5 / shifted - series - sum(1 / (values + n) for n in range(4))
 
 
+def log_gamma(values: np.ndarray) -> np.ndarray:
+    """Six steps of the recurrence, then Stirling's series; good to eight decimals."""
+    shifted = values + 6
+    square = 1 / (shifted * shifted)
+    series = (1 / 12 - square * (1 / 360 - square / 1260)) / shifted
+    stirling = (shifted - 0.5) * np.log(shifted) - shifted + math.log(math.tau) / 2 + series
+    return stirling - np.log(math.prod(values + n for n in range(6)))
+
+
 def expected_logs(dirichlet: np.ndarray, axis: int) -> np.ndarray:
-    return _digamma(dirichlet) - _digamma(dirichlet.sum(axis=axis, keepdims=True))
+    return digamma(dirichlet) - digamma(dirichlet.sum(axis=axis, keepdims=True))
 
 
 def divergence(dirichlet: np.ndarray, prior: np.ndarray | float, axis: int) -> float:
     """The summed Kullback-Leibler divergence of Dirichlet distributions from their prior."""
 
     def log_norm(values: np.ndarray) -> float:
-        return sum(map(math.lgamma, values.sum(axis=axis))) - sum(map(math.lgamma, values.flat))
+        return log_gamma(values.sum(axis=axis)).sum() - log_gamma(values).sum()
 
     prior = np.broadcast_to(prior, dirichlet.shape)
     gain = ((dirichlet - prior) * expected_logs(dirichlet, axis)).sum()

@@ -1,20 +1,19 @@
 """Recurrent and convolutional text classifiers, trained data-parallel on Spark.
 
-Every shard improves the broadcast weights on its own rows with Adam, and the results are averaged
-(McDonald et al., 2010). Large shards take an epoch in several parts, so that their weights do not
-drift far apart. After each epoch a pass measures the validation loss for early stopping. The cap of
-the word index bounds the size of the weights.
+Every shard improves the weights on its own rows with Adam, and the results are averaged (McDonald
+et al., 2010). Shards have a fixed size and at most a fixed number of them are averaged at a time, so
+a seed gives one model on any cluster. After each epoch a pass measures the validation loss for early
+stopping. The embeddings are a matrix of any height, of which a shard gets its own tokens' rows.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +21,20 @@ from reviewmill.models import layers
 from reviewmill.models.base import (
     Classifier,
     TrainingSet,
-    matrix_table,
-    read_matrix,
+    read_array,
     softmax,
     with_class_probabilities,
+    write_array,
 )
 from reviewmill.models.layers import Weights
+from reviewmill.models.matrices import Matrix
 from reviewmill.models.passes import TrainingShards
-from reviewmill.operators.arrow import as_lists, as_matrix, as_numbers, as_ragged, sum_by_id
+from reviewmill.models.shards import Shard
+from reviewmill.operators.arrow import as_lists, as_numbers, as_ragged, sum_by_id
 from reviewmill.text.sequences import PADDING_ID
 
-_MIN_SHARD_ROWS = 2_000
-_ROWS_BETWEEN_AVERAGES = 100_000
-_MAX_EPOCH_PARTS = 200
+_SHARD_BYTES = 512 << 10
+_SHARDS_PER_AVERAGE = 2_048
 _SCORING_ROWS = 256
 _SAVED_ROW_LENGTH = 1_024
 
@@ -128,16 +128,22 @@ class Network:
 
     def gradients(
         self, weights: Weights, batch: pa.RecordBatch, random: np.random.Generator | None
-    ) -> tuple[Weights, np.ndarray]:
-        """Gradients of the mean log loss; the embedding's covers only the ids returned with it."""
+    ) -> tuple[Weights, np.ndarray, float]:
+        """Gradients of the mean log loss, the ids that the embedding's covers, and the loss sum."""
         gradient, tape = self.forward(weights, batch["features"], random)
+        loss = _summed_loss(gradient, batch)
         gradient[np.arange(batch.num_rows), as_numbers(batch["label"])] -= 1
         gradient /= batch.num_rows
         gradients: Weights = {}
         for backward in reversed(tape):
             gradient = backward(gradient, gradients)
         ids, gradients["embedding"] = sum_by_id(as_ragged(batch["features"])[0], gradient)
-        return gradients, ids
+        return gradients, ids, loss
+
+    def over(self, embeddings: np.ndarray, upper: np.ndarray) -> tuple[Self, np.ndarray]:
+        """This network for just the tokens with the given embeddings, and all its weights."""
+        flat = np.concatenate([embeddings.ravel(), upper], dtype=upper.dtype)
+        return replace(self, tokens=len(embeddings)), flat
 
     def probabilities(self, flat: np.ndarray, texts: pa.Array) -> np.ndarray:
         weights, shares = self.unpack(flat), np.empty((len(texts), self.classes))
@@ -148,11 +154,16 @@ class Network:
 
 @dataclass(frozen=True, eq=False)
 class NeuralClassifier(Classifier):
-    """A trained network; ``history`` holds the validation loss after each epoch."""
+    """A trained network: its ``embeddings``, and the ``weights`` of the layers above them.
+
+    ``history`` holds the validation loss after each epoch, ``training_history`` the loss during it.
+    """
 
     network: Network
+    embeddings: Matrix
     weights: np.ndarray
     history: list[float]
+    training_history: list[float]
 
     @classmethod
     def fit(
@@ -168,47 +179,52 @@ class NeuralClassifier(Classifier):
         ``vectors`` gives the starting ``embedding`` of each ``term_id`` that has one. Without
         validation rows, all epochs are run.
         """
-        network = Network(design, training.width, training.classes)
+        network = Network(design, 0, training.classes)
+        known = vectors.select("term_id", "embedding").toDF("row", "values")
+        embeddings = Matrix.of(known, training.width, design.dimensions)
         weights = network.initial_weights(np.random.default_rng(seed))
-        known = vectors.select("term_id", "embedding").toArrow()
-        rows = as_matrix(known["embedding"]).reshape(-1, design.dimensions)
-        network.unpack(weights)["embedding"][as_numbers(known["term_id"])] = rows
 
-        best, best_epoch, history = weights, 0, []
+        best, best_epoch, history, training_history = (embeddings, weights), 0, [], []
         with _shards(training) as learning, _shards(validation) as checking:
-            shard_rows = training.size / learning.count
-            parts = min(math.ceil(shard_rows / _ROWS_BETWEEN_AVERAGES), _MAX_EPOCH_PARTS)
             for epoch in range(design.max_epochs if training.size else 0):
-                for part in range(parts):
-                    improve = partial(_train_shard, network, (seed, epoch, part))
-                    sums = learning.total(improve, weights, network.size + 1, "f4", (part, parts))
-                    weights = sums[:-1] / sums[-1] if sums[-1] else weights
-                (loss,) = checking.total(partial(_summed_loss, network), weights, 1)
+                seeds = seed, epoch
+                embeddings, weights, loss = _epoch(learning, network, embeddings, weights, seeds)
+                training_history.append(loss / training.size)
+                _, (loss,) = checking.total(partial(_judge, network, weights), embeddings, 0, 1)
                 history.append(float(loss) / max(validation.size, 1))
                 if history[-1] <= min(history):
-                    best, best_epoch = weights, epoch
+                    best, best_epoch = (embeddings, weights), epoch
                 elif epoch - best_epoch >= design.patience:
                     break
-        return cls(network, best, history)
+        return cls(network, *best, history, training_history)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        network, weights = self.network, rows.sparkSession.sparkContext.broadcast(self.weights)
+        """In double precision and rounded, so that a text's batch does not show in its result."""
+        network, weights = self.network, self.weights.astype(np.float64)
 
-        @F.arrow_udf("array<double>")
-        def class_probabilities(texts: pa.Array) -> pa.Array:
-            return as_lists(network.probabilities(weights.value, texts))
+        def shares(texts: pa.Array, embeddings: np.ndarray) -> pa.Array:
+            own, flat = network.over(embeddings, weights)
+            return as_lists(own.probabilities(flat, texts).round(11))
 
-        return with_class_probabilities(rows, class_probabilities(_texts()), network.classes)
+        padded = rows.withColumns({"features": _texts(), "_ids": F.col("features")})
+        scored = self.embeddings.score(padded, "_shares", "array<double>", shares)
+        scored = with_class_probabilities(scored, F.col("_shares"), network.classes)
+        return scored.withColumn("features", F.col("_ids")).drop("_shares", "_ids")
 
     def save(self, spark: SparkSession, path: str) -> dict:
         filled = np.pad(self.weights, (0, -len(self.weights) % _SAVED_ROW_LENGTH))
-        matrix_table(spark, filled.reshape(-1, _SAVED_ROW_LENGTH)).write.parquet(path)
-        return asdict(self.network) | {"history": self.history}
+        write_array(spark, filled.reshape(-1, _SAVED_ROW_LENGTH), f"{path}/layers")
+        return asdict(self.network) | {
+            "shape": self.embeddings.save(f"{path}/embeddings"),
+            "losses": [self.history, self.training_history],
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: dict) -> Self:
         network = Network(Design(**settings["design"]), settings["tokens"], settings["classes"])
-        return cls(network, read_matrix(spark, path).ravel()[: network.size], settings["history"])
+        embeddings = Matrix.load(spark, f"{path}/embeddings", settings["shape"])
+        weights = read_array(spark, f"{path}/layers").ravel()[: network.size]
+        return cls(network, embeddings, weights, *settings["losses"])
 
 
 def _texts() -> Column:
@@ -217,8 +233,31 @@ def _texts() -> Column:
 
 
 def _shards(examples: TrainingSet) -> TrainingShards:
-    rows = examples.rows.select("label", _texts().alias("features"))
-    return TrainingShards(rows, examples.size, _MIN_SHARD_ROWS)
+    rows = examples.rows.select(examples.key, "label", _texts().alias("features"))
+    return TrainingShards(rows, examples.key, _SHARD_BYTES)
+
+
+def _epoch(
+    shards: TrainingShards,
+    network: Network,
+    embeddings: Matrix,
+    weights: np.ndarray,
+    seeds: tuple[int, ...],
+) -> tuple[Matrix, np.ndarray, float]:
+    """The embeddings and weights after all shards have had their turn, and the summed loss."""
+    parts, loss = math.ceil(shards.count / _SHARDS_PER_AVERAGE), 0.0
+    sizes = embeddings.width, len(weights) + 2
+    for part in range(parts):
+        improve = partial(_train, network, weights, seeds)
+        changes, sums = shards.total(improve, embeddings, *sizes, (part, parts))
+        if rows := sums[-1]:
+            embeddings = embeddings.map(partial(_with_mean_change, rows), changes)
+            weights, loss = (sums[:-2] / rows).astype(np.float32), loss + float(sums[-2])
+    return embeddings, weights, loss
+
+
+def _with_mean_change(rows: float, embeddings: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    return (embeddings + changes / rows).astype(np.float32)
 
 
 def _by_length(texts: pa.Array, rows: np.ndarray, size: int) -> list[np.ndarray]:
@@ -239,32 +278,42 @@ def _mini_batches(
     return map(batch.take, groups)
 
 
-def _train_shard(
-    network: Network, seed: tuple[int, ...], batches: Iterator[pa.RecordBatch], start: np.ndarray
-) -> np.ndarray:
-    """Adam over a shard's rows; returns the weights times the number of rows, then that number."""
-    random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-    flat, design = start.copy(), network.design
+def _train(
+    network: Network,
+    start: np.ndarray,
+    seeds: tuple[int, ...],
+    shard: Shard,
+    embeddings: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Adam over a shard's rows.
+
+    Returns the change of its embeddings and the other weights, both times the number of rows. The
+    latter are followed by the summed loss and by that number.
+    """
+    random, design = np.random.default_rng([*seeds, shard.number]), network.design
+    network, flat = network.over(embeddings, start)
     weights, means, squares = map(network.unpack, (flat, np.zeros_like(flat), np.zeros_like(flat)))
-    rows_seen = 0
-    steps = (examples for batch in batches for examples in _mini_batches(batch, design, random))
-    for step, examples in enumerate(steps, 1):
-        rows_seen += examples.num_rows
+    loss, count = 0.0, shard.rows.num_rows
+    for step, examples in enumerate(_mini_batches(shard.rows, design, random), 1):
         rate = design.learning_rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        gradients, ids = network.gradients(weights, examples, random)
+        gradients, ids, batch_loss = network.gradients(weights, examples, random)
+        loss += batch_loss
         for name, gradient in gradients.items():
             rows = ids if name == "embedding" else slice(None)
             means[name][rows] = mean = 0.9 * means[name][rows] + 0.1 * gradient
             squares[name][rows] = square = 0.999 * squares[name][rows] + 0.001 * gradient**2
             weights[name][rows] -= rate * mean / (np.sqrt(square) + 1e-7)
-    return np.append(flat, np.float32(1)) * rows_seen
+    change = weights["embedding"] - embeddings.astype(np.float32)
+    return change * count, np.append(flat[embeddings.size :] * count, np.float32([loss, count]))
+
+
+def _judge(
+    network: Network, weights: np.ndarray, shard: Shard, embeddings: np.ndarray
+) -> tuple[None, np.ndarray]:
+    network, flat = network.over(embeddings, weights)
+    shares = network.probabilities(flat, shard.rows["features"])
+    return None, np.array([_summed_loss(shares, shard.rows)])
 
 
-def _summed_loss(
-    network: Network, batches: Iterator[pa.RecordBatch], weights: np.ndarray
-) -> np.ndarray:
-    loss = 0.0
-    for batch in batches:
-        shares = network.probabilities(weights, batch["features"])
-        loss -= np.log(shares[np.arange(batch.num_rows), as_numbers(batch["label"])] + 1e-12).sum()
-    return np.array([loss])
+def _summed_loss(shares: np.ndarray, rows: pa.RecordBatch) -> float:
+    return -float(np.log(shares[np.arange(rows.num_rows), as_numbers(rows["label"])] + 1e-12).sum())

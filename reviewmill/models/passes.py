@@ -1,109 +1,168 @@
-"""Repeated passes over training data, in which each task adds up an array of the model's size."""
+"""Repeated passes over training data, in which a shard sees only the weights of its own features.
+
+Sums leave a task as sparse pieces: a piece has the sums of a fixed range of features, and pieces
+with negative numbers hold the totals that belong to no feature.
+"""
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-Kernel = Callable[[Iterator[pa.RecordBatch], Any], np.ndarray]
+from reviewmill.models.matrices import ROWS, HeldMatrix, Matrix, StoredMatrix
+from reviewmill.models.shards import PACKED, Shard, pack, unpack
+from reviewmill.operators.arrow import as_lists
+from reviewmill.workspace import Scratch
 
-_PACKED = "number int, batch binary"
-_PIECES = "piece int, numbers binary"
-_PIECE_LENGTH = 4_096
-_DIRECT_COLLECT_BYTES = 16 << 20
+# From a shard and its features' weights: sums for those features, if any, and further totals.
+Kernel = Callable[[Shard, np.ndarray], tuple[np.ndarray | None, np.ndarray]]
+_Piece = tuple[int, np.ndarray, np.ndarray]
 
+SHARD_BYTES = 4 << 20
 
-def shard_count(spark: SparkSession, rows: int, min_shard_rows: int) -> int:
-    """One shard per core, or fewer if the shards would be too small to repay their overhead."""
-    return max(1, min(math.ceil(rows / min_shard_rows), spark.sparkContext.defaultParallelism))
+_ENTRY_BYTES = 12
+_SHARDS_PER_TASK = 32
+_PIECES = "piece int, arrays binary"
+_PIECE_LENGTH = 8_192
+_DIRECT_COLLECT_BYTES = 32 << 20
 
 
 class TrainingShards:
-    """Training rows dealt out to at most one shard per core and cached as Arrow batches.
+    """Stored rows with ``features``, dealt by a hash of their ``key`` into shards of fixed size.
 
-    The cache is only a shortcut: a lost executor's shards are computed again from ``rows``.
+    The rows of a shard are in the order of that hash, their ``draw``, so neither depends on the
+    cluster. Where only sums over all rows matter, ``min_shard_rows`` allows smaller shards to keep
+    idle cores busy. Rows are shuffled once and cached; a lost executor's shards are computed again.
     Use it as a context manager, which frees the cache.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, min_shard_rows: int):
-        self._context = rows.sparkSession.sparkContext
-        self.count = shard_count(rows.sparkSession, row_count, min_shard_rows)
-        self._batches = rows.repartition(self.count).mapInArrow(_pack, _PACKED).persist()
+    def __init__(
+        self, rows: DataFrame, key: str, shard_bytes: int = SHARD_BYTES, min_shard_rows: int = 0
+    ):
+        is_sparse = isinstance(rows.schema["features"].dataType, StructType)
+        entries = F.sum(F.size("features.indices" if is_sparse else "features") + 1)
+        size, entries = rows.agg(F.count("*"), entries).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.count = math.ceil(_ENTRY_BYTES * (entries or 1) / shard_bytes)
+        if min_shard_rows:
+            self.count = max(self.count, min(cores, math.ceil(size / min_shard_rows)))
+        self._tasks = min(self.count, max(cores, math.ceil(self.count / _SHARDS_PER_TASK)))
+
+        def pack_shard(number: tuple, members: pa.Table) -> pa.Table:
+            (ordered,) = members.drop_columns("shard").sort_by("draw").combine_chunks().to_batches()
+            return pa.Table.from_batches([pack(number[0].as_py(), ordered)])
+
+        drawn = rows.withColumn("draw", F.xxhash64(key)).drop(key)
+        dealt = drawn.withColumn("shard", F.pmod("draw", F.lit(self.count)).cast("int"))
+        grouped = dealt.repartitionById(self._tasks, "shard").groupBy("shard")
+        self._packed = grouped.applyInArrow(pack_shard, PACKED).persist()
 
     def __enter__(self) -> TrainingShards:
         return self
 
     def __exit__(self, *_) -> None:
-        self._batches.unpersist()
+        self._packed.unpersist()
+
+    def map(self, step: Callable[[Shard], pa.RecordBatch], schema: str) -> DataFrame:
+        """The rows that ``step`` makes of each shard."""
+        return self._packed.mapInArrow(lambda packed: map(step, unpack(packed)), schema)
 
     def total(
         self,
         kernel: Kernel,
-        model: Any,
-        size: int,
-        dtype: str = "f8",
+        weights: Matrix,
+        width: int,
+        totals: int,
         part: tuple[int, int] = (0, 1),
-    ) -> np.ndarray:
-        """The sum over all shards of ``kernel(batches, model)``, an array of ``size`` numbers.
+    ) -> tuple[Matrix | None, np.ndarray]:
+        """Add up ``kernel`` over the shards: ``width`` sums per feature, and so many ``totals``.
 
-        ``model`` is broadcast, so the caller must bound its size. When the shards' arrays together
-        are large, they are added up piece by piece in a shuffle and only one sum is collected.
-        ``part=(i, n)`` takes every n-th batch of each shard, starting from the i-th.
+        ``part=(i, n)`` takes the i-th of n ranges of the shards.
         """
-        shared = self._context.broadcast(model)
-
-        def run_shard(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            result = kernel(_unpack(packed), shared.value).astype(dtype)
-            starts = range(0, size, _PIECE_LENGTH)
-            yield _piece_batch({at: result[at : at + _PIECE_LENGTH] for at in starts})
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _piece_batch(_sum_pieces(batches, dtype))
 
-        first, step = part
-        chosen = self._batches.where(F.col("number") % step == first) if step > 1 else self._batches
-        pieces = chosen.mapInArrow(run_shard, _PIECES)
-        if (self.count - 1) * size * np.dtype(dtype).itemsize > _DIRECT_COLLECT_BYTES:
-            pieces = pieces.repartition(self.count, F.col("piece")).mapInArrow(add_up, _PIECES)
-        try:
-            sums = _sum_pieces(pieces.toArrow().to_batches(), dtype)
-        finally:
-            shared.destroy()
-        total = np.zeros(size, dtype)
-        for start, numbers in sums.items():
-            total[start : start + len(numbers)] = numbers
-        return total
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, batch in enumerate(batches):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, batch.schema) as stream:
-            stream.write_batch(batch)
-        packed = sink.getvalue().to_pybytes()
-        yield pa.record_batch({"number": pa.array([number], pa.int32()), "batch": [packed]})
+        def run(visited: Iterator[tuple[Shard, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            results = (_cut(shard.ids, *kernel(shard, own)) for shard, own in visited)
+            return _encoded(_added_up(piece for pieces in results for piece in pieces))
+
+        chosen, (number, parts) = self._packed, part
+        if parts > 1:
+            chosen = chosen.where(F.floor(F.col("shard") * parts / self.count) == number)
+        as_table = width and isinstance(weights, StoredMatrix)
+        sent = 8 * (self._tasks - 1) * (weights.height * width + totals)
+        with weights.visit(chosen, run, _PIECES) as pieces:
+            if as_table or sent > _DIRECT_COLLECT_BYTES:
+                pieces = pieces.repartition(self._tasks, "piece").mapInArrow(_reduce, _PIECES)
+            if not as_table:
+                sums, rest = _collected(pieces, (weights.height, width), totals)
+                return HeldMatrix(weights.spark, sums) if width else None, rest
+            kept = Scratch(pieces)
+        _, rest = _collected(kept.rows.where("piece < 0"), (0, 0), totals)
+        by_feature = kept.rows.where("piece >= 0").mapInArrow(_as_rows, ROWS)
+        sums = StoredMatrix.filled(by_feature, weights.height, width)
+        kept.release()
+        return sums, rest
+
+
+def _cut(ids: np.ndarray, sums: np.ndarray | None, totals: np.ndarray) -> Iterator[_Piece]:
+    for start in range(0, len(totals), _PIECE_LENGTH):
+        yield ~start, np.zeros(1, int), totals[None, start : start + _PIECE_LENGTH]
+    if sums is not None:
+        pieces, starts = np.unique(ids // _PIECE_LENGTH, return_index=True)
+        yield from zip(pieces.tolist(), np.split(ids, starts[1:]), np.split(sums, starts[1:]))
+
+
+def _added_up(pieces: Iterable[_Piece]) -> Iterable[_Piece]:
+    """One of each piece. Sums are taken in double precision, so their order hardly matters."""
+    held: dict[int, _Piece] = {}
+    for number, ids, sums in pieces:
+        if number in held:
+            _, earlier_ids, earlier = held[number]
+            both = np.union1d(earlier_ids, ids)
+            total = np.zeros((len(both), sums.shape[1]))
+            total[np.searchsorted(both, earlier_ids)] = earlier
+            total[np.searchsorted(both, ids)] += sums
+            ids, sums = both, total
+        held[number] = number, ids, sums
+    return held.values()
+
+
+def _encoded(pieces: Iterable[_Piece]) -> Iterator[pa.RecordBatch]:
+    for number, ids, sums in pieces:
+        np.save(sink := io.BytesIO(), ids)
+        np.save(sink, sums)
+        yield pa.record_batch({"piece": np.int32([number]), "arrays": [sink.getvalue()]})
+
+
+def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[_Piece]:
+    for batch in batches:
+        for number, arrays in zip(batch["piece"], batch["arrays"]):
+            source = io.BytesIO(arrays.as_py())
+            yield number.as_py(), np.load(source), np.load(source)
 
 
-def _unpack(packed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in packed:
-        for cell in batch["batch"]:
-            yield from pa.ipc.open_stream(cell.as_buffer())
+def _reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _encoded(_added_up(_decoded(batches)))
 
 
-def _piece_batch(pieces: dict[int, np.ndarray]) -> pa.RecordBatch:
-    numbers = pa.array([piece.tobytes() for piece in pieces.values()], pa.binary())
-    return pa.record_batch({"piece": pa.array(list(pieces), pa.int32()), "numbers": numbers})
+def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, ids, sums in _decoded(batches):
+        yield pa.record_batch({"row": ids, "values": as_lists(sums.astype(np.float64))})
 
 
-def _sum_pieces(batches: Iterator[pa.RecordBatch], dtype: str) -> dict[int, np.ndarray]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for start, cell in zip(batch["piece"].to_pylist(), batch["numbers"]):
-            sums[start] = sums.get(start, 0) + np.frombuffer(cell.as_buffer(), dtype)
-    return sums
+def _collected(
+    pieces: DataFrame, shape: tuple[int, int], totals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    by_feature, rest = np.zeros(shape), np.zeros(totals)
+    for number, ids, sums in _decoded(pieces.toArrow().to_batches()):
+        if number < 0:
+            rest[~number : ~number + _PIECE_LENGTH] += sums[0]
+        else:
+            by_feature[ids] += sums
+    return by_feature, rest

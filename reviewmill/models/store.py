@@ -11,13 +11,15 @@ import json
 import re
 import threading
 import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
-from reviewmill.models.base import TextModel, matrix_table, read_matrix
+from reviewmill.models.base import TextModel
 from reviewmill.models.features import Encoder, TermCounts, Tfidf, TokenIds
 from reviewmill.models.lda import Priors, TopicModel
 from reviewmill.models.linear import LinearSvm, LogisticRegression, NaiveBayes, NearestCentroid
+from reviewmill.models.matrices import Matrix
 from reviewmill.models.neighbours import NearestNeighbours
 from reviewmill.models.networks import NeuralClassifier
 from reviewmill.models.trees import DecisionTree, RandomForest
@@ -41,11 +43,18 @@ _CLASSES = {
 }
 
 
+def model_versions(listed: str) -> dict[str, int | None]:
+    """Read a list of saved models such as ``"first, second:3"``; no version means the newest."""
+    entries = (entry.strip().partition(":") for entry in listed.split(","))
+    return {name: int(version) if version else None for name, _, version in entries}
+
+
 class ModelStore:
     """The models in an output folder."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.spark = spark
+        self.output_dir = output_dir
         self.root = f"{output_dir}/models"
         self._vocabulary_lock = threading.Lock()
 
@@ -63,6 +72,14 @@ class ModelStore:
         path = f"{self.root}/{name}/v{version}.json"
         return json.loads(folders.read_text(self.spark, path))
 
+    def absent(self, names: Iterable[str]) -> list[str]:
+        """Those of the names under which nothing is saved."""
+        return [name for name in names if not self.versions(name)]
+
+    def resolved(self, wanted: Mapping[str, int | None]) -> dict[str, int]:
+        """The same models, with the newest version in place of none."""
+        return {name: self.describe(name, version)["version"] for name, version in wanted.items()}
+
     def record(self, name: str, description: dict) -> int:
         """Save a description as the next version of ``name`` and return that version."""
         version = max(self.versions(name), default=0) + 1
@@ -89,10 +106,10 @@ class ModelStore:
 
     def save_topics(self, name: str, model: TopicModel, **scores: float | None) -> int:
         parameters = self.new_parameter_folder(name)
-        matrix_table(self.spark, model.weights.T).write.parquet(f"{self.root}/{parameters}")
         description = {
             "encoder": self._save_encoder(model.dictionary),
             "parameters": parameters,
+            "shape": model.weights.save(f"{self.root}/{parameters}"),
             "priors": model.priors._asdict(),
             "word_bound": model.word_bound,
         }
@@ -100,7 +117,7 @@ class ModelStore:
 
     def load_topics(self, name: str, version: int | None = None) -> TopicModel:
         saved = self.describe(name, version)
-        weights = read_matrix(self.spark, f"{self.root}/{saved['parameters']}").T.copy()
+        weights = Matrix.load(self.spark, f"{self.root}/{saved['parameters']}", saved["shape"])
         dictionary = self._load_encoder(saved["encoder"])
         return TopicModel(dictionary, Priors(**saved["priors"]), weights, saved["word_bound"])
 

@@ -1,135 +1,244 @@
-"""A decision tree and a random forest from MLlib, behind a step that screens the features.
+"""A decision tree and a random forest that choose among all features of sparse rows.
 
-MLlib holds every row densely while it grows trees, at four bytes for each feature. A vocabulary
-has far more terms than trees of limited depth can split on, so every term is first scored by the
-Gini gain of its presence, and the trees choose among the best.
+MLlib holds every row densely while it grows trees, which no vocabulary allows. Here all trees grow
+one level per pass. Shards count the labels of the rows above each threshold for the (node, feature)
+pairs that they hold; what lies below follows by subtraction, so zeros are never visited. Spark adds
+the counts up and returns one best split per node. The depth bounds the size of the model.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from typing import Self
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from reviewmill.models.base import Classifier, TrainingSet, with_class_probabilities
-from reviewmill.models.features import feature_entries
-from reviewmill.models.passes import shard_count
-from reviewmill.workspace import small_table
+from functools import partial
+from itertools import product
+from typing import NamedTuple, Self
 
-_COLUMNS = {
-    "featuresCol": "_screened",
-    "probabilityCol": "_shares",
-    "rawPredictionCol": "",
-    "predictionCol": "",
-}
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewmill.models.base import (
+    Classifier,
+    TrainingSet,
+    read_array,
+    with_class_probabilities,
+    write_array,
+)
+from reviewmill.models.passes import TrainingShards
+from reviewmill.models.shards import Shard
+from reviewmill.operators.arrow import (
+    SparseRows,
+    as_lists,
+    as_matrix,
+    as_numbers,
+    as_sparse,
+    spans,
+    starts_of,
+)
+
+# Features are entries of vectors of unit length, so a few fixed thresholds serve them all.
+THRESHOLDS = (0.0, 0.15, 0.3, 0.5)
+
+_ROUTED_ROWS = 2_048
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
+
+
+class Nodes(NamedTuple):
+    """All nodes of all trees, the roots first and then level by level.
+
+    A row goes to node ``left``, or to the next one if its ``feature`` is above the threshold with
+    the number ``cut``. In a leaf, ``left`` is 0. ``counts`` has the training rows of each label.
+    """
 
-def as_ml_vector(features: Column, width: int) -> Column:
-    """Sparse features as an MLlib vector.
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    counts: np.ndarray
 
-    No cast or function builds a sparse vector, but the JSON reader does, and it stays in the JVM.
-    """
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(width).alias("size"),
-        features["indices"].alias("indices"),
-        features["values"].alias("values"),
-    )
-    schema = StructType().add("vector", VectorUDT())
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), schema)["vector"]
-
-
-def most_telling_features(training: TrainingSet, count: int) -> list[int]:
-    """The features whose presence splits the training rows into the purest two groups."""
-    labels = range(training.classes)
-    inside = [F.count_if(F.col("label") == label).cast("double") for label in labels]
-    outside = [float(size) - held for size, held in zip(training.class_sizes, inside)]
-    purity = sum(
-        sum(rows * rows for rows in group) / F.greatest(sum(group), F.lit(1.0))
-        for group in (inside, outside)
-    )
-    scored = feature_entries(training.rows, "label").groupBy("feature").agg(purity.alias("purity"))
-    best = scored.orderBy(F.desc("purity"), "feature").limit(count).collect()
-    return sorted(row.feature for row in best) or [0]
-
-
-def _blank_rows(training: TrainingSet) -> DataFrame:
-    """MLlib cannot fit to nothing; these rows give a tree that holds all labels equally likely."""
-    rows = [(label, ([], [])) for label in range(training.classes)]
-    schema = training.rows.select("label", "features").schema
-    return small_table(training.rows.sparkSession, rows, schema)
+    @classmethod
+    def leaves(cls, counts: np.ndarray) -> Nodes:
+        return cls(*np.zeros((3, len(counts)), np.int64), counts)
+
+    def split(self, splits: pa.Table) -> Nodes:
+        """Give two leaves to each ``node``, from its ``feature``, ``cut`` and counts ``above``."""
+        parents, above = as_numbers(splits["node"]), as_matrix(splits["above"])
+        counts = np.hstack([self.counts[parents] - above, above]).reshape(2 * len(parents), -1)
+        grown = Nodes(*map(np.concatenate, zip(self, Nodes.leaves(counts))))
+        grown.feature[parents], grown.cut[parents] = splits["feature"], splits["cut"]
+        grown.left[parents] = len(self.left) + 2 * np.arange(len(parents))
+        return grown
+
+    def route(self, vectors: SparseRows, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        """The leaf that each of the ascending ``rows`` reaches from its root."""
+        tested = np.intersect1d(self.feature, vectors.indices)
+        slots = np.where(np.isin(self.feature, tested), np.searchsorted(tested, self.feature), -1)
+        held = np.flatnonzero(np.isin(vectors.indices, tested))
+        reached = roots.copy()
+        for start in range(0, vectors.count, _ROUTED_ROWS):
+            ends = start, start + _ROUTED_ROWS
+            entries = held[slice(*np.searchsorted(vectors.rows[held], ends))]
+            passed = np.zeros((_ROUTED_ROWS, len(tested) + 1), np.uint8)
+            cells = vectors.rows[entries] - start, np.searchsorted(tested, vectors.indices[entries])
+            passed[cells] = np.searchsorted(THRESHOLDS, vectors.values[entries])
+            moving = np.arange(*np.searchsorted(rows, ends))
+            while len(moving := moving[self.left[reached[moving]] > 0]):
+                at = reached[moving]
+                goes_right = passed[rows[moving] - start, slots[at]] > self.cut[at]
+                reached[moving] = self.left[at] + goes_right
+        return reached
 
 
 @dataclass(frozen=True)
+class _Growth:
+    """So many ``trees``, whose nodes each look at a random one of so many ``subsets``."""
+
+    trees: int
+    classes: int
+    subsets: int = 1
+    seed: int = 0
+
+    def _uniform(self, numbers: np.ndarray, count: int, *purpose: int) -> np.ndarray:
+        """For each of the numbers, ``count`` draws from [0, 1) that every task makes alike."""
+        first, second = np.random.default_rng([self.seed, *purpose]).integers(2**63, size=(2, count))
+        mixed = (numbers.astype(np.int64)[:, None] + 1) * (first | 1)
+        return ((mixed ^ mixed >> 32) * (second | 1) >> 11) / 2.0**53 + 0.5
+
+    def _subset(self, numbers: np.ndarray, *purpose: int) -> np.ndarray:
+        return (self._uniform(numbers, 1, *purpose)[:, 0] * self.subsets).astype(np.int64)
+
+    def _sample(self, shard: Shard) -> np.ndarray:
+        """How often each tree takes each row: once, or in a forest by a Poisson bootstrap."""
+        if self.trees == 1:
+            return np.ones((shard.rows.num_rows, 1), np.int64)
+        draws = self._uniform(as_numbers(shard.rows["draw"]), self.trees)
+        return np.searchsorted(_POISSON_STEPS, draws)
+
+    def root_counts(self, shard: Shard) -> pa.RecordBatch:
+        labels = as_numbers(shard.rows["label"])[:, None] == np.arange(self.classes)
+        counts = (self._sample(shard).T @ labels).ravel()
+        return pa.record_batch({"cell": np.arange(len(counts)), "rows": counts})
+
+    @property
+    def totals(self) -> list[str]:
+        return [f"total_{label}" for label in range(self.classes)]
+
+    @property
+    def tallies(self) -> list[str]:
+        cells = product(range(len(THRESHOLDS)), range(self.classes))
+        return [f"above_{cut}_{label}" for cut, label in cells]
+
+    def tally(self, nodes: Nodes, first_open: int, shard: Shard) -> pa.RecordBatch:
+        """Per open node and feature: the node's ``totals`` and this shard's ``tallies``."""
+        local, sample = as_sparse(shard.rows["features"]), self._sample(shard)
+        rows, trees = np.nonzero(sample)
+        at = nodes.route(local._replace(indices=shard.ids[local.indices]), rows, trees)
+        is_open = (at >= first_open) & (np.count_nonzero(nodes.counts, axis=1) > 1)[at]
+        rows, at, times = rows[is_open], at[is_open], sample[rows, trees][is_open]
+
+        lists = local.rows * self.subsets + self._subset(shard.ids, 1, first_open)[local.indices]
+        lengths = np.bincount(lists, minlength=local.count * self.subsets)
+        looked_at = rows * self.subsets + self._subset(np.arange(len(nodes.left)), 2)[at]
+        entries = np.argsort(lists)[spans(starts_of(lengths)[looked_at], lengths[looked_at])]
+        owners = np.repeat(np.arange(len(at)), lengths[looked_at])
+
+        pairs, cells = np.unique(at[owners] << 32 | local.indices[entries], return_inverse=True)
+        shape = len(THRESHOLDS) + 1, self.classes, len(pairs)
+        passed = np.searchsorted(THRESHOLDS, local.values)[entries]
+        cells += (passed * self.classes + as_numbers(shard.rows["label"])[rows[owners]]) * len(pairs)
+        counts = np.bincount(cells, times[owners], math.prod(shape)).reshape(shape)
+        above = np.cumsum(counts[:0:-1], axis=0, dtype=np.int64)[::-1]
+        keys = pairs >> 32, shard.ids[pairs & 0xFFFFFFFF].astype(np.int64)
+        columns = [*keys, *nodes.counts[keys[0]].T, *np.concatenate(above)]
+        return pa.record_batch(columns, ["node", "feature", *self.totals, *self.tallies])
+
+    def best_splits(self, shards: TrainingShards, nodes: Nodes, first_open: int) -> pa.Table:
+        """Each open node's split of least Gini impurity, if that is less than the node's own."""
+
+        def purity(counts: list[str]) -> str:
+            squares = " + ".join(f"double({count}) * ({count})" for count in counts)
+            return f"try_divide({squares}, {' + '.join(counts)})"
+
+        def split_at(cut: int) -> str:
+            above = self.tallies[cut * self.classes : (cut + 1) * self.classes]
+            below = [f"{total} - {count}" for total, count in zip(self.totals, above)]
+            gain = f"({purity(above)} + {purity(below)}) / {purity(self.totals)}"
+            fields = f"-feature AS feature, {-cut} AS cut, array({', '.join(above)}) AS above"
+            return f"struct({gain} AS gain, {fields})"
+
+        keys = ["node", "feature", *self.totals]
+        schema = ", ".join(f"{name} long" for name in keys + self.tallies)
+        tallied = shards.map(partial(self.tally, nodes, first_open), schema)
+        summed = tallied.groupBy(*keys).sum(*self.tallies).toDF(*tallied.columns)
+        best = f"max(greatest({', '.join(map(split_at, range(len(THRESHOLDS))))})) AS best"
+        chosen = summed.groupBy("node").agg(F.expr(best)).where("best.gain > 1 + 1e-12")
+        columns = "node", "-best.feature AS feature", "-best.cut AS cut", "best.above"
+        return chosen.selectExpr(*columns).toArrow().sort_by("node")
+
+
+@dataclass(frozen=True, eq=False)
 class TreeClassifier(Classifier):
     """Predicts the share of each label among the training rows of a row's leaf or leaves."""
 
-    stages: PipelineModel
-    width: int
+    nodes: Nodes
+    trees: int
 
     @classmethod
-    def _grow(
-        cls, training: TrainingSet, learner: Estimator, features: int, min_shard_rows: int
-    ) -> Self:
-        rows = training.rows if training.size else _blank_rows(training)
-        # Every partition shuffles a histogram for every open node, so there should be few.
-        rows = rows.coalesce(shard_count(rows.sparkSession, training.size, min_shard_rows))
-        screen = VectorSlicer(
-            inputCol="_vector",
-            outputCol="_screened",
-            indices=most_telling_features(training, features),
-        )
-        classes = {"ml_attr": {"type": "nominal", "num_vals": training.classes}}
-        examples = rows.select(
-            F.col("label").cast("double").alias("label", metadata=classes),
-            as_ml_vector(F.col("features"), training.width).alias("_vector"),
-        ).persist()
-        try:
-            return cls(Pipeline(stages=[screen, learner]).fit(examples), training.width)
-        finally:
-            examples.unpersist()
+    def _grow(cls, training: TrainingSet, growth: _Growth, depth: int, min_shard_rows: int) -> Self:
+        examples = training.rows.select(training.key, "label", "features")
+        with TrainingShards(examples, training.key, min_shard_rows=min_shard_rows) as shards:
+            roots = shards.map(growth.root_counts, "cell long, rows long").groupBy("cell")
+            counts = as_numbers(roots.sum("rows").toArrow().sort_by("cell")[1])
+            nodes, first_open = Nodes.leaves(counts.reshape(-1, growth.classes)), 0
+            for _ in range(depth if training.size else 0):
+                if not (splits := growth.best_splits(shards, nodes, first_open)).num_rows:
+                    break
+                nodes, first_open = nodes.split(splits), len(nodes.left)
+        if not training.size:
+            nodes = Nodes.leaves(np.zeros((growth.trees, growth.classes), np.int64))
+        return cls(nodes, growth.trees)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        vectors = rows.withColumn("_vector", as_ml_vector(F.col("features"), self.width))
-        shares = self.stages.transform(vectors)
-        classes = self.stages.stages[-1].numClasses
-        scored = with_class_probabilities(shares, vector_to_array(F.col("_shares")), classes)
-        return scored.drop("_vector", "_screened", "_shares")
+        nodes, trees = self.nodes, self.trees
+        # A tree that drew no training row holds all labels equally likely.
+        counts = nodes.counts + ~nodes.counts.any(axis=1, keepdims=True)
+        shares = counts / counts.sum(axis=1, keepdims=True)
+
+        @F.arrow_udf("array<double>")
+        def leaf_shares(features: pa.Array) -> pa.Array:
+            rows, roots = np.divmod(np.arange(len(features) * trees), trees)
+            leaves = nodes.route(as_sparse(features), rows, roots).reshape(-1, trees)
+            return as_lists(shares[leaves].mean(axis=1))
+
+        return with_class_probabilities(rows, leaf_shares("features"), shares.shape[1])
 
     def save(self, spark: SparkSession, path: str) -> dict:
-        self.stages.write().session(spark).save(path)
-        return {"width": self.width}
+        write_array(spark, np.column_stack(self.nodes), path)
+        return {"trees": self.trees}
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: dict) -> Self:
-        return cls(PipelineModel.read().session(spark).load(path), settings["width"])
+        table = read_array(spark, path)
+        return cls(Nodes(*table.T[:3].copy(), table[:, 3:]), settings["trees"])
 
 
 class DecisionTree(TreeClassifier):
     """One tree, split by Gini impurity."""
 
     @classmethod
-    def fit(cls, training: TrainingSet, depth: int = 30, features: int = 1_000) -> Self:
-        learner = DecisionTreeClassifier(impurity="gini", maxDepth=depth, seed=0, **_COLUMNS)
-        return cls._grow(training, learner, features, min_shard_rows=15_000)
+    def fit(cls, training: TrainingSet, depth: int = 20) -> Self:
+        return cls._grow(training, _Growth(1, training.classes), depth, min_shard_rows=15_000)
 
 
 class RandomForest(TreeClassifier):
-    """The mean of many trees, each grown on a bootstrap sample with random feature subsets."""
+    """The mean of many trees, each grown on a bootstrap sample.
+
+    A node looks at a random twentieth of the features, or at the square root of their number if
+    that is more. Most words are so rare that the root alone would seldom hold a useful one.
+    """
 
     @classmethod
-    def fit(
-        cls, training: TrainingSet, trees: int = 100, depth: int = 12, features: int = 500
-    ) -> Self:
-        learner = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=0, **_COLUMNS
-        )
-        return cls._grow(training, learner, features, min_shard_rows=2_500)
+    def fit(cls, training: TrainingSet, trees: int = 100, depth: int = 12, seed: int = 0) -> Self:
+        growth = _Growth(trees, training.classes, min(20, math.isqrt(training.width)), seed)
+        return cls._grow(training, growth, depth, min_shard_rows=2_500)

@@ -7,26 +7,31 @@ of the reviews with the model's outputs.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewmill.embeddings.pretrained import usable_word_vectors
+from reviewmill.embeddings.training import saved_vectors
 from reviewmill.functions import labels, text, times
 from reviewmill.functions.keys import draw_order, in_holdout
 from reviewmill.models import evaluation
 from reviewmill.models.base import TextModel
 from reviewmill.models.ensembles import Members, StackingEnsemble, VotingEnsemble
 from reviewmill.models.experiment import HoldoutExperiment, compare, evaluate_network, fit_network
+from reviewmill.models.features import TokenIds
 from reviewmill.models.networks import Design
-from reviewmill.models.store import BASELINES, ModelStore
+from reviewmill.models.store import BASELINES, ModelStore, model_versions
 from reviewmill.operators.sampling import three_way_split
 from reviewmill.plans.warehouse import REPORT_YEAR, Warehouse
 from reviewmill.plans.warehouse_jobs import mart_sentiment_sample
 from reviewmill.sources.stored import StoredTable
 from reviewmill.text.lexicon import Lexicon
 from reviewmill.text.reviews import graded_reviews, polar_reviews
+from reviewmill.text.sequences import saved_word_index
 from reviewmill.workspace import materialize, output_folder, side_by_side, together
 
 VOTERS = (
@@ -51,7 +56,9 @@ NETWORKS = {
         hidden_dropout=0.2,
     ),
 }
-NETWORK_WORD_CAP = 30_000
+# What the two jobs on the sampled mart save, in the order in which they vote.
+MART_BASELINES = {f"baseline_{kind}": kind for kind in VOTERS}
+MART_NETWORKS = {"network_lstm": "lstm", "network_cnn": "cnn"}
 
 _PREDICTIONS_SCHEMA = "review_id string, review string, sentiment string"
 
@@ -182,50 +189,168 @@ def train_sentiment_baselines(
     scores are those of the models as read back from the store.
     """
     output_dir = output_folder(spark, output_dir)
-    experiment = _save_baselines(spark, data_dir, output_dir)
+    experiment = _save_baselines(_labelled_sample(spark, data_dir, output_dir), output_dir)
     models = VotingEnsemble.load(ModelStore(spark, output_dir), BASELINE_ENSEMBLE).members.models
     trials = {kind: (experiment, model) for kind, model in zip(BASELINES, models)}
     return compare(trials, "model", output_dir, "sentiment_baselines")
 
 
-def _save_baselines(spark: SparkSession, data_dir: str, output_dir: str) -> HoldoutExperiment:
+def _labelled_sample(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     sample = mart_sentiment_sample(spark, data_dir, output_dir)
-    labelled = sample.withColumn("label", labels.polarity("rating"))
-    experiment = word_experiment(labelled, "review_key", "review")
-    store = ModelStore(spark, output_dir)
+    return sample.select("review_key", "review", labels.polarity("rating").alias("label"))
+
+
+def _save_baselines(sample: DataFrame, output_dir: str) -> HoldoutExperiment:
+    experiment = word_experiment(sample, "review_key", "review")
+    store = ModelStore(sample.sparkSession, output_dir)
     members = experiment.fit_and_save(store, "baseline", BASELINES)
     store.record(BASELINE_ENSEMBLE, {"members": members})
     return experiment
 
 
+def train_sentiment_networks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    vectors: str = "cbow",
+    saved_dir: str | None = None,
+) -> DataFrame:
+    """Train both networks on the sampled mart, from the saved word index and saved embeddings.
+
+    The index and the ``vectors`` ('cbow', 'skipgram' or 'subwords') are those in ``saved_dir``, by
+    default the output folder; they are made only if absent. The networks are saved with the index
+    as ``network_lstm`` and ``network_cnn``, beside their losses and reports. Returns what they
+    predict for the test fifth as read back, and how many tokens each review had an id or vector for.
+    """
+    output_dir = output_folder(spark, output_dir)
+    sample = _labelled_sample(spark, data_dir, output_dir)
+    return _save_networks(sample, data_dir, output_dir, MART_NETWORKS, vectors, saved_dir)
+
+
+def _save_networks(
+    sample: DataFrame,
+    data_dir: str,
+    output_dir: str,
+    names: Iterable[str],
+    vectors: str = "cbow",
+    saved_dir: str | None = None,
+) -> DataFrame:
+    spark, key, saved_dir = sample.sparkSession, "review_key", saved_dir or output_dir
+    index, start, documents = together(
+        spark,
+        lambda: TokenIds.of(saved_word_index(spark, data_dir, saved_dir)),
+        lambda: saved_vectors(spark, data_dir, saved_dir, vectors),
+        lambda: _with_tokens(three_way_split(sample, "label", key, seed=""), key, "review"),
+    )
+    store, with_vectors = ModelStore(spark, output_dir), partial(start.join, on="term")
+
+    def train(name: str) -> DataFrame:
+        design = NETWORKS[f"sentiment_{MART_NETWORKS[name]}"]
+        model = fit_network(documents, key, "tokens", 2, design, with_vectors, index)
+        scored = evaluate_network(model, documents, key, store, name)
+        return scored.withColumn("model", F.lit(MART_NETWORKS[name]))
+
+    def counted(encoder: TokenIds, name: str) -> DataFrame:
+        encoded = encoder.encode(documents.where(F.col("split_name") == "test"), key)
+        return encoded.select(key, F.size("features").alias(name))
+
+    embedded = TokenIds.of(materialize(index.vocabulary.join(start, "term", "left_semi")))
+    scored = reduce(DataFrame.unionByName, side_by_side(spark, train, names))
+    scored = scored.join(counted(index, "known_tokens"), key)
+    return scored.join(counted(embedded, "embedded_tokens"), key).select(
+        "model", key, "label", "known_tokens", "embedded_tokens", "probability", "predicted"
+    )
+
+
+def _mart_voters(
+    spark: SparkSession, data_dir: str, output_dir: str, wanted: Mapping[str, int | None]
+) -> Members:
+    """Load saved models. Baselines and networks of the sampled mart are trained first if absent."""
+    store = ModelStore(spark, output_dir)
+    kinds = [MART_BASELINES[name] for name in store.absent(wanted) if name in MART_BASELINES]
+    networks = [name for name in store.absent(wanted) if name in MART_NETWORKS]
+
+    def train_baselines() -> None:
+        if kinds:
+            word_experiment(sample, "review_key", "review").fit_and_save(store, "baseline", kinds)
+
+    def train_networks() -> None:
+        if networks:
+            _save_networks(sample, data_dir, output_dir, networks)
+
+    if kinds or networks:
+        sample = _labelled_sample(spark, data_dir, output_dir)
+        together(spark, train_baselines, train_networks)
+    return Members.load(store, store.resolved(wanted))
+
+
+def score_review_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    members: str = ",".join([*MART_BASELINES, *MART_NETWORKS]),
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """Score the review mart by a vote of saved models, and keep the predictions in a table.
+
+    ``members`` lists their names, each perhaps with a version, as in 'first,second:3'; by default
+    the seven baselines and both networks vote. The list is saved as ``history_voting``. Without
+    years, all reviews with a text are scored, also those without a date. A review that is in the
+    table already keeps its row there.
+    """
+    output_dir = output_folder(spark, output_dir)
+
+    def due_reviews() -> DataFrame:
+        year = F.year(times.utc_day("created_date")).alias("review_year")
+        mart = Warehouse(spark, data_dir).review_texts.dropna(subset="review")
+        mart = mart.select("review_id", "review", "rating", year)
+        if first_year or last_year:
+            mart = mart.where(F.col("review_year").between(first_year or 0, last_year or 9999))
+        return materialize(mart)
+
+    load = partial(_mart_voters, spark, data_dir, output_dir, model_versions(members))
+    voters, reviews = together(spark, load, due_reviews)
+    ensemble = VotingEnsemble(voters)
+    ensemble.save(ModelStore(spark, output_dir), "history_voting")
+    sentiment = F.col("predicted").cast("string").alias("sentiment")
+    scored = ensemble.score(reviews, "review_id", "review")
+    scored = materialize(scored.select(*reviews.columns, "member_supports", sentiment))
+    table = StoredTable(spark, f"{output_dir}/mart/sentiment_history", _PREDICTIONS_SCHEMA)
+    table.append_new(scored, ["review_id"])
+    return scored
+
+
 def persist_sentiment_predictions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     year: int = REPORT_YEAR,
     first_month: int = 9,
+    ensemble: str = BASELINE_ENSEMBLE,
 ) -> DataFrame:
     """Score the mart's reviews from a month to the year's end and add them to a predictions table.
 
-    The saved baselines vote; they are trained first if the output folder holds none. Reviews that
-    are in the table already are not scored again. Returns the stored rows of those months.
+    A saved voting ``ensemble`` decides, by default that of the baselines, which are trained first
+    if the output folder holds none. Reviews that are in the table already are not scored again.
+    Returns the stored rows of those months.
     """
     output_dir = output_folder(spark, output_dir)
     store = ModelStore(spark, output_dir)
 
     def saved_ensemble() -> VotingEnsemble:
-        if not store.versions(BASELINE_ENSEMBLE):
-            _save_baselines(spark, data_dir, output_dir)
-        return VotingEnsemble.load(store, BASELINE_ENSEMBLE)
+        if ensemble == BASELINE_ENSEMBLE and not store.versions(ensemble):
+            _save_baselines(_labelled_sample(spark, data_dir, output_dir), output_dir)
+        return VotingEnsemble.load(store, ensemble)
 
     def due_reviews() -> DataFrame:
         mart = Warehouse(spark, data_dir, year=year).keep("app_dimension").mart_year_reviews
         in_months = mart.where(F.col("created_date") >= times.on_day(date(year, first_month, 1)))
         return materialize(in_months.select("review_id", "review").dropna())
 
-    ensemble, reviews = together(spark, saved_ensemble, due_reviews)
+    voters, reviews = together(spark, saved_ensemble, due_reviews)
     table = StoredTable(spark, f"{output_dir}/mart/sentiment_predictions", _PREDICTIONS_SCHEMA)
-    scored = ensemble.score(table.unseen(reviews, ["review_id"]), "review_id", "review")
+    scored = voters.score(table.unseen(reviews, ["review_id"]), "review_id", "review")
     table.append(scored.withColumn("sentiment", F.col("predicted").cast("string")))
     return table.read().join(reviews, "review_id", "left_semi")
 
@@ -235,13 +360,18 @@ def sentiment_voting_ensemble(
 ) -> DataFrame:
     """Let the saved sentiment models vote on the holdout by summing their supports.
 
-    ``with_networks`` adds the recurrent and the convolutional network to the seven baselines.
+    Only members that the output folder lacks are trained. ``with_networks`` adds a recurrent and a
+    convolutional network, ``voting_lstm`` and ``voting_cnn``, which have not seen the holdout.
     """
     store = ModelStore(spark, output_folder(spark, output_dir))
     reviews = materialize(polar_reviews(spark, data_dir).drop("score"))
-    versions = word_experiment(reviews).fit_and_save(store, "sentiment", VOTERS)
-    if with_networks:
-        versions |= _save_voting_networks(spark, data_dir, store, reviews)
+    kinds = {f"sentiment_{kind}": kind for kind in VOTERS}
+    if absent := store.absent(kinds):
+        word_experiment(reviews).fit_and_save(store, "sentiment", map(kinds.get, absent))
+    networks = ["voting_lstm", "voting_cnn"] if with_networks else []
+    if absent := store.absent(networks):
+        _save_voting_networks(spark, data_dir, store, reviews, absent)
+    versions = store.resolved(dict.fromkeys([*kinds, *networks]))
     ensemble = VotingEnsemble(Members.load(store, versions))
     ensemble.save(store, "sentiment_voting")
     holdout = reviews.where(in_holdout("review_id"))
@@ -262,9 +392,11 @@ def sentiment_stacking_ensemble(
     return ensemble.score(reviews.where(held_out), "review_id", "review_text").drop("review_text")
 
 
-def _with_tokens(split_reviews: DataFrame) -> DataFrame:
-    terms = text.tokens("review_text").alias("terms")
-    return materialize(split_reviews.select("review_id", "label", "split_name", terms))
+def _with_tokens(
+    split_reviews: DataFrame, key: str = "review_id", text_column: str = "review_text"
+) -> DataFrame:
+    terms = text.tokens(text_column).alias("terms")
+    return materialize(split_reviews.select(key, "label", "split_name", terms))
 
 
 def _fit_network(
@@ -273,15 +405,13 @@ def _fit_network(
     def pretrained(index: DataFrame) -> DataFrame:
         return index.join(usable_word_vectors(spark, data_dir), "term")
 
-    return fit_network(
-        documents, "review_id", "tokens", classes, NETWORKS[name], NETWORK_WORD_CAP, pretrained
-    )
+    return fit_network(documents, "review_id", "tokens", classes, NETWORKS[name], pretrained)
 
 
 def _save_voting_networks(
-    spark: SparkSession, data_dir: str, store: ModelStore, reviews: DataFrame
-) -> dict[str, int]:
-    """Train both networks without the ensemble's holdout, stopping on a fifth of the rest."""
+    spark: SparkSession, data_dir: str, store: ModelStore, reviews: DataFrame, names: Iterable[str]
+) -> None:
+    """Train networks without the ensemble's holdout, stopping on a fifth of the rest."""
     split = (
         F.when(in_holdout("review_id"), "test")
         .when(draw_order("review_id", 42) < "33", "valid")
@@ -289,10 +419,11 @@ def _save_voting_networks(
     )
     documents = _with_tokens(reviews.withColumn("split_name", split))
 
-    def save(name: str) -> int:
-        return store.save(name, _fit_network(spark, data_dir, documents, name))
+    def save(name: str) -> None:
+        design = name.replace("voting", "sentiment")
+        store.save(name, _fit_network(spark, data_dir, documents, design))
 
-    return dict(zip(NETWORKS, side_by_side(spark, save, NETWORKS)))
+    side_by_side(spark, save, names)
 
 
 def _network_job(
@@ -302,8 +433,8 @@ def _network_job(
     documents = _with_tokens(three_way_split(materialize(reviews), "label", "review_id", seed=42))
     model = _fit_network(spark, data_dir, documents, name, classes=3 if with_neutral else 2)
     saved_as = f"{name}_three_class" if with_neutral else name
-    output_dir = output_folder(spark, output_dir)
-    return evaluate_network(model, documents, "review_id", output_dir, saved_as)
+    store = ModelStore(spark, output_folder(spark, output_dir))
+    return evaluate_network(model, documents, "review_id", store, saved_as)
 
 
 def sentiment_lstm(

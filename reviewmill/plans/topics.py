@@ -32,17 +32,22 @@ TOPICS = 4
 STARTS = 3
 REVIEW_TOPICS = "review_topics"
 CONFIDENT_CONTRIBUTION = 0.9
+SHEET_COLUMNS = (
+    "document_no review_id review_text score sentiment draw_no dominant_topic contribution "
+    "keywords topic_tag"
+).split()
 SWEEP = (*((topics, "symmetric") for topics in range(2, 11)), (5, "sparse"), (5, "asymmetric"))
 
 
 def _bags(corpus: DataFrame, dictionary: TermCounts) -> DataFrame:
     """The term counts of the documents that have a known term."""
     encoded = dictionary.encode(corpus.select("review_id", "terms"), "review_id")
-    return materialize(encoded.select("features").where(F.size("features.indices") > 0))
+    return materialize(encoded.where(F.size("features.indices") > 0))
 
 
 def _fit(corpus: DataFrame, dictionary: TermCounts, priors: Priors, passes: int) -> TopicModel:
-    return fit_topic_models(_bags(corpus, dictionary), dictionary, [priors], passes, STARTS)[0]
+    bags = _bags(corpus, dictionary)
+    return fit_topic_models(bags, "review_id", dictionary, [priors], passes, STARTS)[0]
 
 
 def fit_review_topics(corpus: DataFrame, topics: int = TOPICS) -> TopicModel:
@@ -134,7 +139,9 @@ def topic_tagging_sheet(
     """Export the balanced sample with the saved model's topics as CSV, to be checked by hand.
 
     Drawn reviews with fewer than two terms are left out, and ``topic_tag`` is left empty for the
-    person who checks. The model is fitted to all reviews first if the output folder holds none.
+    person who checks; ``score_tagged_sheet`` takes the sheet back. A review has the same
+    ``document_no`` on every sheet, short enough for a spreadsheet. The model is fitted to all
+    reviews first if the output folder holds none.
     """
     output_dir = output_folder(spark, output_dir)
     store = ModelStore(spark, output_dir)
@@ -142,14 +149,13 @@ def topic_tagging_sheet(
         store.save_topics(REVIEW_TOPICS, fit_review_topics(prepared_reviews(spark, data_dir)))
     sample = sentiment_balanced_sample(spark, data_dir, size=size, seed=seed)
     prepared = prepare(sample, "review_id", "review_text", Lexicon.read(spark, data_dir))
-    sheet = _with_topics(prepared, store.load_topics(REVIEW_TOPICS)).select(
-        *sample.columns,
-        "dominant_topic",
-        "contribution",
-        "keywords",
-        F.lit(None).cast("bigint").alias("topic_tag"),
+    sheet = _with_topics(prepared, store.load_topics(REVIEW_TOPICS)).withColumns(
+        {
+            "document_no": F.pmod(F.xxhash64("review_id"), F.lit(10**15)),
+            "topic_tag": F.lit(None).cast("bigint"),
+        }
     )
-    return export_csv(sheet, output_dir, "topic_tagging_sheet")
+    return export_csv(sheet.select(*SHEET_COLUMNS), output_dir, "topic_tagging_sheet")
 
 
 def topic_summary(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
@@ -176,7 +182,7 @@ def topic_model_sweep(spark: SparkSession, data_dir: str, passes: int = PASSES)
     dictionary = TermCounts.of(pruned_vocabulary(corpus))
     bags = _bags(corpus, dictionary)
     settings = [Priors.named(prior, topics) for topics, prior in SWEEP]
-    models = fit_topic_models(bags, dictionary, settings, passes)
+    models = fit_topic_models(bags, "review_id", dictionary, settings, passes)
 
     leading = top_terms(models)
     scores = _mean_coherences(corpus, leading)

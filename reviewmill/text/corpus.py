@@ -75,8 +75,17 @@ def topic_vocabulary(
 ) -> DataFrame:
     """Build and save the topic dictionary, pruned of rare and of very common terms."""
     vocabulary = pruned_vocabulary(prepared_reviews(spark, data_dir))
-    path = f"{output_folder(spark, output_dir)}/text/topic_vocabulary"
-    return StoredTable(spark, path).replace(vocabulary).read()
+    return _vocabulary_table(spark, output_folder(spark, output_dir)).replace(vocabulary).read()
+
+
+def _vocabulary_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/text/topic_vocabulary")
+
+
+def saved_topic_vocabulary(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The saved topic dictionary, which is made first if the output folder holds none."""
+    table = _vocabulary_table(spark, output_dir)
+    return table.read() if table.folders() else topic_vocabulary(spark, data_dir, output_dir)
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,19 @@ def word_index(
         (F.col("term_id") < cap).alias("in_use"),
         F.lit(cap).alias("cap"),
     )
-    path = f"{output_folder(spark, output_dir)}/text/word_index"
-    return StoredTable(spark, path).replace(index).read().drop("cap")
+    return _index_table(spark, output_folder(spark, output_dir)).replace(index).read().drop("cap")
+
+
+def _index_table(spark: SparkSession, output_dir: str) -> StoredTable:
+    return StoredTable(spark, f"{output_dir}/text/word_index")
+
+
+def saved_word_index(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """``term`` and ``term_id`` of the tokens in use in the saved index, made first if absent."""
+    table = _index_table(spark, output_dir)
+    if not table.folders():
+        word_index(spark, data_dir, output_dir)
+    return table.read().where("in_use").select("token", "token_id").toDF("term", "term_id")
 
 
 def padded_sequences(

@@ -3,7 +3,9 @@
 DuckDB cannot decompose characters, so the accent folding needs a function ``lower_nfkd(text)``.
 """
 
-from reviewmill.plans.warehouse_sql import MART_YEAR_REVIEWS
+from string import ascii_lowercase
+
+from reviewmill.plans.warehouse_sql import MART_TOPIC_REVIEWS, MART_YEAR_REVIEWS
 
 DISTINCT_REVIEWS = """
 SELECT review_id, review_text, score FROM play_reviews
@@ -43,7 +45,7 @@ FROM ({REVIEW_TEXTS})
 """
 
 
-def prepared_terms(documents: str, key: str, text: str) -> str:
+def prepared_terms(documents: str, key: str, text: str, min_terms: int = 2) -> str:
     return f"""
 SELECT {key}, string_agg(stemmed, ' ' ORDER BY place) AS review_processed,
        list(coalesce(slang.replacement, stemmed) ORDER BY place) AS terms
@@ -53,7 +55,7 @@ FROM (SELECT {key}, place, coalesce(stem.replacement, run) AS stemmed
       LEFT JOIN (FROM word_forms WHERE kind = 'stem') stem ON stem.word = run)
 LEFT JOIN (FROM word_forms WHERE kind = 'slang') slang ON slang.word = stemmed
 WHERE stemmed NOT IN (SELECT word FROM stop_words)
-GROUP BY {key} HAVING count(*) >= 2
+GROUP BY {key} HAVING count(*) >= {min_terms}
 """
 
 
@@ -104,6 +106,55 @@ LEFT JOIN (SELECT review_id, list(token_id ORDER BY place) AS ids FROM kept GROU
 USING (review_id)
 """
 
+_IOS_TEXTS = """
+SELECT review_id, title || ', ' || body AS review_text
+FROM (SELECT review_id, title, review_text AS body FROM ios_reviews
+      QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY updated_at DESC NULLS LAST,
+                                 title DESC NULLS LAST, review_text DESC NULLS LAST) = 1)
+WHERE title IS NOT NULL AND body IS NOT NULL
+"""
+
+ENCODE_NEW_REVIEWS = f"""
+WITH texts AS ({_IOS_TEXTS}), sequences AS (
+    SELECT review_id, list(token_id ORDER BY place) FILTER (in_use) AS ids,
+           count(*) FILTER (in_use IS NOT TRUE) AS strangers
+    FROM (SELECT review_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place
+          FROM (SELECT review_id, {TOKENS} AS tokens FROM texts))
+    LEFT JOIN ({WORD_INDEX}) USING (token) GROUP BY review_id
+), counted AS (
+    SELECT review_id, term_id, CAST(count(*) AS INTEGER) AS times
+    FROM (SELECT review_id, unnest(terms) AS term
+          FROM ({prepared_terms("FROM texts", "review_id", "review_text", 0)}))
+    LEFT JOIN ({TOPIC_VOCABULARY}) USING (term) GROUP BY ALL
+), bags AS (
+    SELECT review_id, list(term_id ORDER BY term_id) FILTER (term_id >= 0) AS ids,
+           list(times ORDER BY term_id) FILTER (term_id >= 0) AS counts,
+           sum(times) FILTER (term_id IS NULL) AS strangers
+    FROM counted GROUP BY review_id
+)
+SELECT review_id, coalesce(sequences.ids, []) AS token_ids,
+       CAST(coalesce(sequences.strangers, 0) AS INTEGER) AS unknown_tokens,
+       coalesce(bags.ids, []) AS term_ids, coalesce(counts, []) AS term_counts,
+       CAST(coalesce(bags.strangers, 0) AS INTEGER) AS unknown_terms
+FROM texts LEFT JOIN sequences USING (review_id) LEFT JOIN bags USING (review_id)
+"""
+
+PREPARE_WITH_CUSTOM_STAGES = rf"""
+WITH stemmed AS (
+    SELECT review_id, (SELECT coalesce(list(word), []) FROM stop_words) AS stops,
+           [regexp_replace(regexp_replace(word, '^(.{{4,}})(kun|nyo|en)$', '\1'),
+                           '^(mu|bor|da|tur)(.{{4,}})$', '\2')
+            FOR word IN {letter_runs("review")}] AS stems
+    FROM ({MART_TOPIC_REVIEWS}) WHERE review IS NOT NULL
+)
+SELECT review_id, coalesce(array_to_string(words, ' '), '') AS review_processed,
+       [array_to_string([if(length(run) > 2, run[1], run) FOR run IN
+            regexp_extract_all(word, '{"+|".join(ascii_lowercase)}+')], '') FOR word IN words]
+           AS terms
+FROM (SELECT review_id, [stem FOR stem IN stems IF NOT list_contains(stops, stem)] AS words
+      FROM stemmed)
+"""
+
 
 def _tfidf(documents: str, key: str) -> str:
     return f"""

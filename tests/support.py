@@ -18,9 +18,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewmill.models.matrices import HELD_BYTES_SETTING, Matrix
 from reviewmill.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEYS_SETTING
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import SCHEMAS
@@ -28,6 +30,7 @@ from reviewmill.sources.tables import SCHEMAS
 # Settings under which every table counts as large.
 NO_BROADCASTS = {
     BROADCAST_BYTES_SETTING: 0,
+    HELD_BYTES_SETTING: 0,
     HOT_KEYS_SETTING: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
@@ -135,6 +138,15 @@ def dense(rows: list[dict], width: int) -> np.ndarray:
     return matrix
 
 
+def values_of(matrix: Matrix) -> np.ndarray:
+    return np.array(matrix.table().toArrow().sort_by("row")["values"].to_pylist())
+
+
+def with_cores(count: int):
+    """Make the library plan its tasks as for a cluster of so many cores."""
+    return mock.patch.object(SparkContext, "defaultParallelism", count)
+
+
 def mean_class_recall(rows: list[dict], label: str = "label") -> float:
     classes = {row[label] for row in rows}
     outcomes = [[row["predicted"] == c for row in rows if row[label] == c] for c in classes]

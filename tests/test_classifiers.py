@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import random
+from itertools import count, product, starmap
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reviewmill.models import features, passes
+from reviewmill.models import linear, passes
 from reviewmill.models.base import softmax
 from reviewmill.models.ensembles import Members, StackingEnsemble, VotingEnsemble
 from reviewmill.models.evaluation import class_report, confusion_counts
+from reviewmill.models.matrices import Matrix, StoredMatrix
 from reviewmill.models.store import BASELINES, ModelStore
+from reviewmill.models.trees import THRESHOLDS
 from reviewmill.plans.sentiment import word_experiment
 from tests.support import (
     NO_BROADCASTS,
@@ -22,6 +25,7 @@ from tests.support import (
     mean_class_recall,
     rows_of,
     session_settings,
+    values_of,
 )
 
 TELLING = [["jelek", "lambat", "rusak"], ["bagus", "cepat", "murah"], ["biasa", "cukup", "lumayan"]]
@@ -49,7 +53,7 @@ def test_features_are_tfidf_of_the_training_rows_alone(spark, experiment):
         for r in corpus(spark, experiment.training.classes).collect()
     }
     training = [words for key, words in texts.items() if not is_held_out(key)]
-    terms = [row.term for row in experiment.encoder.vocabulary.orderBy("feature").collect()]
+    terms = [row.term for row in experiment.encoder.vocabulary.orderBy("term_id").collect()]
     assert sorted(terms) == sorted(set(sum(training, [])))
 
     idf = 1 + np.log(
@@ -61,14 +65,46 @@ def test_features_are_tfidf_of_the_training_rows_alone(spark, experiment):
     assert np.allclose(dense(rows, len(terms)), expected, atol=1e-12)
 
 
-def test_terms_beyond_the_width_share_features_and_still_count(spark, monkeypatch):
-    monkeypatch.setattr(features, "OWN_FEATURES", 5)
-    monkeypatch.setattr(features, "SHARED_FEATURES", 3)
-    documents = spark.createDataFrame([(1, FILLERS + FILLERS[:2])], "key int, terms array<string>")
-    encoder = features.TermCounts.fit(documents)
-    vector = encoder.encode(documents, "key").first().features
-    assert (encoder.size, encoder.width) == (36, 8)
-    assert vector["indices"] == list(range(8)) and sum(vector["values"]) == 38
+@pytest.mark.parametrize("kind", ["logistic", "naive_bayes", "nearest_centroid"])
+def test_a_model_too_large_to_hold_is_the_same_model(spark, monkeypatch, output_dir, kind):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    small = word_experiment(corpus(spark, 2))
+    expected = rows_of(small.score(small.fit(kind)))
+    store, texts = ModelStore(spark, output_dir), corpus(spark, 2).where(F.md5("review_id") < "4")
+    with session_settings(spark, NO_BROADCASTS):
+        model = store.load("large", store.save("large", small.fit(kind)))
+        assert isinstance(model.classifier.weights, StoredMatrix)
+        scored = model.score(texts, "review_id", "review_text")
+        assert_same_rows(scored.drop("review_text"), expected)
+
+
+def test_a_tree_can_split_on_a_word_that_tells_nothing_at_the_root(spark):
+    fillers = ["".join(letters) for letters in product("abcdefghijkl", repeat=3)]
+    texts = [(f"{('jelek', 'bagus')[at % 2]} {word}", at % 2) for at, word in enumerate(fillers)]
+    # 'tidak' turns the sense of both words round, so alone it is the least telling of all.
+    texts[:40] = [(f"tidak {text}", 1 - label) for text, label in texts[:40]]
+    keys = (str(key) for key in count() if not is_held_out(key))
+    rows = [(key, *text) for key, text in zip(keys, texts)]
+    schema = "review_id string, review_text string, label int"
+    experiment = word_experiment(spark.createDataFrame(rows, schema))
+    tree = BASELINES["decision_tree"].fit(experiment.training, depth=2)
+    negation = experiment.encoder.vocabulary.where("term = 'tidak'").first().term_id
+    assert experiment.encoder.size > 1_700 and negation in tree.nodes.feature
+    assert tree.score(experiment.training.rows).where("predicted != label").count() == 0
+
+
+def test_the_root_takes_the_split_of_least_gini_impurity(experiment):
+    rows = rows_of(experiment.training.rows)
+    inputs, labels = dense(rows, experiment.encoder.width), np.array([r["label"] for r in rows])
+
+    def impurity(feature: int, cut: int) -> float:
+        above = inputs[:, feature] > THRESHOLDS[cut]
+        sides = [np.bincount(labels[side]) for side in (above, ~above) if side.any()]
+        return sum(counts.sum() - counts @ counts / counts.sum() for counts in sides)
+
+    nodes = BASELINES["decision_tree"].fit(experiment.training, depth=1).nodes
+    splits = product(range(inputs.shape[1]), range(len(THRESHOLDS)))
+    assert impurity(nodes.feature[0], nodes.cut[0]) == pytest.approx(min(starmap(impurity, splits)))
 
 
 @pytest.mark.parametrize("kind", ["logistic", "linear_svm"])
@@ -76,7 +112,8 @@ def test_linear_models_reach_the_minimum_of_their_objective(experiment, kind):
     rows, classes = rows_of(experiment.training.rows), experiment.training.classes
     inputs = np.column_stack([dense(rows, experiment.encoder.width), np.ones(len(rows))])
     wanted = np.eye(classes)[[row["label"] for row in rows]]
-    weights = experiment.fit(kind).classifier.weights
+    model = experiment.fit(kind).classifier
+    weights = np.vstack([values_of(model.weights)[: experiment.encoder.width], model.intercepts])
     if kind == "logistic":
         slopes = softmax(inputs @ weights) - wanted
     else:
@@ -99,7 +136,7 @@ def test_a_model_learns_and_predicts_the_same_when_read_back(spark, experiment,
     assert_same_rows(again.drop("review_text"), scored)
 
 
-@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "pages"])
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "blocks"])
 def test_neighbours_are_the_five_best_even_for_copies_and_empty_texts(spark, experiment, settings):
     training, test = rows_of(experiment.training.rows), rows_of(experiment.test)
     places = {row["review_id"]: at for at, row in enumerate(training)}
@@ -160,24 +197,34 @@ def test_ensembles_combine_their_members_in_order(spark, output_dir):
     assert_same_rows(StackingEnsemble.load(store, "stack").score(texts, *columns), stacked)
 
 
-def test_large_models_are_added_up_in_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(passes, "_DIRECT_COLLECT_BYTES", 0)
+def numbered_examples(spark, rows: int):
+    return spark.range(rows).select("id", F.array(F.col("id").cast("int") * 100).alias("features"))
 
-    def kernel(batches, model):
-        return model * sum(batch["id"].to_numpy().sum() for batch in batches)
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["held", "stored"])
+def test_large_models_are_added_up_in_a_shuffle(spark, monkeypatch, settings):
+    monkeypatch.setattr(passes, "_DIRECT_COLLECT_BYTES", 0)
     model = np.arange(10_000.0)
-    with passes.TrainingShards(spark.range(100), 100, min_shard_rows=10) as shards:
-        assert np.array_equal(shards.total(kernel, model, len(model)), 4_950 * model)
+
+    def kernel(shard, weights):
+        return 2 * weights, model * shard.ids.sum()
+
+    with session_settings(spark, settings):
+        weights = Matrix.uniform(spark, 10_000, 2, seed=1)
+        with passes.TrainingShards(numbered_examples(spark, 100), "id", 120) as shards:
+            sums, totals = shards.total(kernel, weights, 2, len(model))
+    used = np.arange(10_000)[:, None] % 100 == 0
+    assert shards.count == 20 and np.array_equal(totals, 495_000 * model)
+    assert np.array_equal(values_of(sums), 2 * np.random.default_rng(1).random((10_000, 2)) * used)
 
 
 def test_the_parts_of_a_pass_cover_every_row_once(spark):
-    def seen(batches, _):
-        return sum((np.bincount(batch["id"], minlength=200) for batch in batches), np.zeros(200))
+    def seen(shard, _):
+        return None, np.bincount(shard.ids // 100, minlength=200)
 
-    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
-        with passes.TrainingShards(spark.range(200), 200, min_shard_rows=100) as shards:
-            parts = np.array([shards.total(seen, None, 200, part=(at, 3)) for at in range(3)])
+    weights = Matrix.uniform(spark, 20_000, 1, seed=0)
+    with passes.TrainingShards(numbered_examples(spark, 200), "id", 800) as shards:
+        parts = np.array([shards.total(seen, weights, 0, 200, (at, 3))[1] for at in range(3)])
     assert (parts.sum(axis=0) == 1).all() and parts.sum(axis=1).min() > 50
 
 

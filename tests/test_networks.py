@@ -14,7 +14,7 @@ from reviewmill.models.experiment import fit_network
 from reviewmill.models.networks import Design, Network
 from reviewmill.models.store import ModelStore
 from reviewmill.workspace import materialize
-from tests.support import assert_same_rows, mean_class_recall, rows_of, session_settings
+from tests.support import assert_same_rows, mean_class_recall, rows_of, values_of, with_cores
 
 DESIGNS = {
     "lstm": Design(0.02, lstm_units=6, hidden_units=8, embedding_dropout=0.1, dimensions=8),
@@ -37,7 +37,7 @@ def test_gradients_agree_with_finite_differences(name):
     numeric = [
         (loss(flat + nudge) - loss(flat - nudge)) / 2e-6 for nudge in np.eye(len(flat)) * 1e-6
     ]
-    gradients, ids = network.gradients(network.unpack(flat), batch, np.random.default_rng(1))
+    gradients, ids, _ = network.gradients(network.unpack(flat), batch, np.random.default_rng(1))
     assert list(ids) == list(range(6))
     for layer, expected in network.unpack(np.array(numeric)).items():
         assert np.allclose(gradients[layer], expected, atol=1e-6), layer
@@ -51,12 +51,9 @@ def test_a_text_is_scored_alike_in_any_batch(name):
     assert np.allclose(network.probabilities(flat, pa.array(TEXTS)), alone)
 
 
-@pytest.mark.parametrize("name", DESIGNS)
-@pytest.mark.parametrize("rows_per_part", [100_000, 1_000])
-def test_shards_learn_word_order_together_and_the_model_reads_back(
-    spark, monkeypatch, output_dir, name, rows_per_part
-):
-    monkeypatch.setattr("reviewmill.models.networks._ROWS_BETWEEN_AVERAGES", rows_per_part)
+@pytest.fixture(scope="module")
+def documents(spark):
+    """Made-up texts whose label shows only in the order of their words."""
     draws, rows = random.Random(0), []
     for number in range(6_000):
         label, split = draws.randrange(2), draws.choice(["train"] * 8 + ["valid", "test"])
@@ -64,15 +61,36 @@ def test_shards_learn_word_order_together_and_the_model_reads_back(
         terms = filler + ["tidak", "jelek", "bagus"][:: 1 if label else -1]
         rows.append((number, label, split, terms))
     schema = "key int, label int, split_name string, terms array<string>"
-    documents = materialize(spark.createDataFrame(rows, schema))
+    return materialize(spark.createDataFrame(rows, schema))
 
+
+def fit(documents, name: str):
     def random_vectors(index):
-        return index.withColumn("embedding", F.array(*(F.randn(seed) for seed in range(8))))
+        draws = (F.hash("term", F.lit(place)) / 2**30 for place in range(8))
+        return index.withColumn("embedding", F.array(*draws))
 
     design = replace(DESIGNS[name], max_epochs=3)
-    batch_rows = {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_part // 10}
-    with session_settings(spark, batch_rows):
-        model = fit_network(documents, "key", "tokens", 2, design, 100, random_vectors)
+    return fit_network(documents, "key", "tokens", 2, design, random_vectors)
+
+
+def test_one_seed_gives_one_network_on_any_number_of_cores(monkeypatch, documents):
+    monkeypatch.setattr("reviewmill.models.networks._SHARD_BYTES", 50_000)
+    with with_cores(2):
+        few = fit(documents.repartition(2), "lstm").classifier
+    with with_cores(4):
+        many = fit(documents.repartition(5), "lstm").classifier
+    assert np.array_equal(few.weights, many.weights)
+    assert np.array_equal(values_of(few.embeddings), values_of(many.embeddings))
+
+
+@pytest.mark.parametrize("name", DESIGNS)
+@pytest.mark.parametrize("shards_per_average", [2_048, 2])
+def test_shards_learn_word_order_together_and_the_model_reads_back(
+    spark, monkeypatch, output_dir, documents, name, shards_per_average
+):
+    monkeypatch.setattr("reviewmill.models.networks._SHARD_BYTES", 110_000)
+    monkeypatch.setattr("reviewmill.models.networks._SHARDS_PER_AVERAGE", shards_per_average)
+    model = fit(documents, name)
     texts = documents.where("split_name = 'test'").select(
         "key", "label", F.array_join("terms", " ").alias("text")
     )

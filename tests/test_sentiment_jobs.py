@@ -101,8 +101,12 @@ def test_the_networks_can_join_the_vote(spark, tiny_dir, output_dir):
         spark, tiny_dir, output_dir, with_networks=True
     ).collect()
     assert scored and all(row.support_0 + row.support_1 == pytest.approx(9) for row in scored)
-    members = ModelStore(spark, output_dir).describe("sentiment_voting")["members"]
-    assert list(members)[-2:] == ["sentiment_lstm", "sentiment_cnn"]
+    store = ModelStore(spark, output_dir)
+    members = store.describe("sentiment_voting")["members"]
+    assert list(members)[-2:] == ["voting_lstm", "voting_cnn"]
+
+    jobs.sentiment_voting_ensemble(spark, tiny_dir, output_dir)
+    assert all(store.versions(name) == [1] for name in members)
 
 
 @pytest.mark.parametrize("name", ["sentiment_lstm", "sentiment_cnn"])

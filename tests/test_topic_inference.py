@@ -9,8 +9,10 @@ import pytest
 
 from reviewmill.models import lda, mixtures
 from reviewmill.models.features import TermCounts
+from reviewmill.models.matrices import StoredMatrix
 from reviewmill.operators.arrow import SparseRows
 from reviewmill.workspace import materialize
+from tests.support import NO_BROADCASTS, session_settings, values_of
 
 log_gamma = np.vectorize(math.lgamma)
 
@@ -63,11 +65,24 @@ def test_planted_themes_are_found_alike_by_one_shard_and_by_many(spark, monkeypa
     bags = materialize(dictionary.encode(documents, "key"))
     settings = [lda.Priors.sparse(3), lda.Priors.symmetric(2)]
 
-    three, two = lda.fit_topic_models(bags, dictionary, settings, passes=9, starts=3)
+    three, two = lda.fit_topic_models(bags, "key", dictionary, settings, passes=9, starts=3)
     assert sorted(map(sorted, three.top_terms(12))) == list(map(sorted, themes))
-    assert three.weights.sum() == pytest.approx(sum(len(terms) for _, terms in rows) + 1.08)
+    weights = values_of(three.weights)
+    assert weights.sum() == pytest.approx(sum(len(terms) for _, terms in rows) + 1.08)
     assert two.word_bound < three.word_bound < -math.log(12)
 
     monkeypatch.setattr(lda, "_MIN_SHARD_ROWS", 50)
-    sharded, _ = lda.fit_topic_models(bags, dictionary, settings, passes=9, starts=3)
-    assert np.allclose(sharded.weights, three.weights, atol=0.01)
+    sharded, _ = lda.fit_topic_models(bags, "key", dictionary, settings, passes=9, starts=3)
+    assert np.allclose(values_of(sharded.weights), weights, atol=0.01)
+
+    (held,) = lda.fit_topic_models(bags, "key", dictionary, settings[:1], passes=2, starts=2)
+    with session_settings(spark, NO_BROADCASTS):
+        (large,) = lda.fit_topic_models(bags, "key", dictionary, settings[:1], passes=2, starts=2)
+        sums = large.term_weights().groupBy("topic").sum("probability").collect()
+        mixed = large.assign(documents, "key").orderBy("key").select("topic_shares").collect()
+    assert isinstance(large.weights, StoredMatrix)
+    assert np.allclose(values_of(large.weights), values_of(held.weights))
+    assert large.word_bound == pytest.approx(held.word_bound)
+    assert [total for _, total in sums] == pytest.approx([1, 1, 1])
+    expected = held.assign(documents, "key").orderBy("key").select("topic_shares").collect()
+    assert np.allclose(mixed, expected, atol=1e-4)
