@@ -1 +1,6 @@
-"""Preparing a text corpus for training language models: filtering, deduplication and mixing."""
+"""Preparing a text corpus for training language models: filtering, deduplication and mixing.
+
+Every operator reads whole texts, however long, and gives an empty result for an empty table. Extra
+columns never disturb it, whatever their names: they pass through, or are replaced by a result of
+the same name. What nulls, ties and repeated rows give is stated with each operator.
+"""

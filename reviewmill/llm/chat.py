@@ -111,7 +111,8 @@ def format_conversations(
     comes whole, as ``n_segments`` well-formed texts that ``segment`` numbers from 0.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. A null role or text is
-    empty, repeated rows are each a turn, and the rows without an id are one conversation.
+    empty, repeated rows are each a turn, and the rows without an id are one conversation. Texts of
+    any length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -119,7 +120,8 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    segments = _in_segments(rows, max_turns).groupBy("conversation.conv_id", "segment", "n_segments")
+    segments = _in_segments(rows, max_turns)
+    segments = segments.groupBy("conversation.conv_id", "segment", "n_segments")
     collected = segments.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     rendered = collected.withColumn("pieces", _pieces(_messages(F.col("turns")), loss_roles))
     return rendered.select(

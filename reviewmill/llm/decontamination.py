@@ -260,7 +260,8 @@ def find_contamination(
     ``spans`` lists the word positions [start, end) of the occurrences, ``n_hit`` counts the words
     inside any of them, and ``items`` lists the distinct ids of their items. Null texts have no
     words, on either side. An item without an id hits words but is not listed. Repeated documents
-    each get their row, repeated items count once, and an empty benchmark hits nothing.
+    each get their row, repeated items count once, and an empty benchmark hits nothing. Texts of any
+    length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     found = _overlaps(documents, benchmark, window, shingle, containment)
     positions = F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1))

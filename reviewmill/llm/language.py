@@ -50,7 +50,7 @@ def _sample(labelled: DataFrame, max_examples: int, seed: int) -> pa.Table:
     draw = F.xxhash64(F.lit(seed), "text")
     place = F.shiftrightunsigned(draw, 11) / 2.0**53 * F.col("texts")
     start = F.pmod(draw, F.greatest(F.length("text") - _EXCERPT_CHARS + 1, F.lit(1))) + 1
-    excerpt = F.substring("text", start.cast("int"), _EXCERPT_CHARS)
+    excerpt = F.make_valid_utf8(F.substring("text", start.cast("int"), _EXCERPT_CHARS))
     drawn = usable.join(broadcast_if_small(counts), "lang").where(place < quota)
     examples = drawn.select(place.alias("place"), "lang", excerpt.alias("text")).distinct()
     return examples.orderBy(*examples.columns).limit(max_examples).toArrow()
@@ -114,7 +114,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only ``text`` is read, in lower case. A text that is null or has no letter is ``und`` with score
     0, as is every text if the model knows no language. Ties go to the first language. Every row,
-    repeated or not, gives one row.
+    repeated or not, gives one row. Texts of any length are read whole, an empty table gives no
+    rows, and other columns pass through unless a result has their name.
     """
     names, weights = pa.array([UNDETERMINED, *model.languages]), model.weights
 
@@ -125,4 +126,5 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         fields = [names.take(scores.argmax(axis=1)), scores.max(axis=1), as_lists(pooled)]
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "probabilities"])
 
-    return with_fields(documents, identify(F.when(has_letter(), F.col("text")).otherwise("")))
+    readable = F.when(has_letter(), F.make_valid_utf8("text")).otherwise("")
+    return with_fields(documents, identify(readable))

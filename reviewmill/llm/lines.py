@@ -212,9 +212,10 @@ def remove_repeated_lines(
     at most ``max_distance`` bits and their edit similarity is at least ``min_similarity``. Of each
     connected group, the first line of the document with the smallest id stays in ``text``.
 
-    Lines without a letter or digit always stay. A null text stays null and has no lines, and a
-    text that loses every line becomes empty. Rows with the same id and text are one document and
-    get the same result. ``bucket_limit`` never changes the result.
+    Lines without a letter or digit always stay. A null text stays null and has no lines, and a text
+    that loses every line becomes empty. Rows with the same id and text are one document and get the
+    same result. ``bucket_limit`` never changes the result. Texts of any length are read whole, an
+    empty table gives no rows, and other columns pass through unless a result has their name.
     """
     lines = _distinct_lines(documents)
     variants = _later_variants(documents, lines, max_distance, min_similarity, bucket_limit)

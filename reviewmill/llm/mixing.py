@@ -67,8 +67,10 @@ def mix(
     With ``list_unused``, a document that is not taken appears once, with a null ``copy``.
 
     The chance is drawn by a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree.
-    Rows that share an id, or have none, share one draw, and each of them is emitted. Documents of
-    a source that ``rates`` lacks are not taken.
+    Rows that share an id, or have none, share one draw, and each of them is emitted. Documents of a
+    source that ``rates`` lacks are not taken. A null or empty text is repeated like any other of
+    its source. An empty table gives no rows, and other columns pass through unless a result has
+    their name.
     """
     key, plan, usage = (unused_name(documents, name) for name in ("origin", "plan", "usage"))
     null_safe_source = F.struct("source").alias(key)

@@ -88,7 +88,8 @@ def near_duplicate_groups(
     shorter than a shingle is one shingle; a null or blank one has fingerprint 0 and links like any
     other. Fingerprints link at up to ``max_distance`` differing bits, and the component is named by
     the smallest id that links reach, or null if it has no id. Repeated rows are each listed.
-    ``bucket_limit`` bounds what a task compares at once and never changes the result.
+    ``bucket_limit`` bounds what a task compares at once and never changes the result. Texts of any
+    length are read whole, an empty table gives no rows, and other columns are ignored.
     """
     led = _with_leaders(documents, shingle_words, max_distance, bucket_limit)
     return led.select("document.doc_id", "fingerprint", led.leader.doc_id.alias("component_id"))

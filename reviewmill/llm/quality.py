@@ -55,7 +55,7 @@ def _crowded_with(line: Column, pattern: str, at_least: int, chars_each: int) ->
 
 def is_navigation(line: Column) -> Column:
     """A menu or breadcrumb trail of short entries, or the bare caption of a link."""
-    caption = line.rlike(rf"(?i)^\W*+(?:{'|'.join(LINK_CAPTIONS)})\W*+$")
+    caption = line.rlike(rf"(?iU)^\W*+(?:{'|'.join(LINK_CAPTIONS)})\W*+$")
     return caption | _crowded_with(line, r"[|›•·>»](?<=\s.)(?=\s|$)", 2, 30)
 
 
@@ -84,10 +84,11 @@ def clean_lines(
 ) -> DataFrame:
     """Remove the lines that fail a rule from ``text``, and judge each document by what it lost.
 
-    Adds ``removed_lines`` (the number from 0 and the first failed rule of each), ``lost_share``
-    (of the characters in lines with a word) and ``kept`` (at most ``max_lost_share`` was lost).
-    Blank lines stay. A null, empty or blank text stays as it is, counts as wholly lost and is not
-    kept. Every row, repeated or not, gives one row.
+    Adds ``removed_lines`` (the number from 0 and the first failed rule of each), ``lost_share`` (of
+    the characters in lines with a word) and ``kept`` (at most ``max_lost_share`` was lost). Blank
+    lines stay. A null, empty or blank text stays as it is, counts as wholly lost and is not kept.
+    Every row, repeated or not, gives one row. Texts of any length are read whole, an empty table
+    gives no rows, and other columns pass through unless a result has their name.
     """
 
     def judge(line: Column, number: Column) -> Column:

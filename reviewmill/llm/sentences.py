@@ -130,6 +130,8 @@ def remove_repeated_passages(documents: DataFrame, size: SpanSize = SpanSize())
 
     A text that is null, empty or shorter than a span stays as it is, and one that is wholly
     repeated becomes empty. Rows with the same id and text are one document and get the same result.
+    Texts of any length are read whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     text = F.make_valid_utf8("text")
     texts = documents.where(F.col("text").isNotNull()).select(*key_columns(), text.alias("text"))

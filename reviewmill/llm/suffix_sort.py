@@ -33,7 +33,7 @@ _DIGIT_BYTES = 5
 
 
 def _slide(values: np.ndarray, reach: int, width: int, combine: Callable) -> np.ndarray:
-    """Combine values that each cover ``reach`` positions until they cover ``width``, by doubling."""
+    """Double the ``reach`` of values by combining them, until each covers ``width`` positions."""
     while reach < width:
         step = min(reach, width - reach)
         values, reach = combine(values[:-step], values[step:]), reach + step

@@ -109,11 +109,13 @@ def remove_repeated_bytes(
 
     Texts are taken as UTF-8, and a string never crosses documents. All its occurrences go, in the
     same document too, overlapping or not. Adds ``n_bytes`` of the input, ``removed_spans`` (maximal
-    byte ranges [start, end)) and the remaining ``kept_bytes``, which also become the ``text``; there
-    the rest of a character that was cut in two reads U+FFFD.
+    byte ranges [start, end)) and the remaining ``kept_bytes``, which also become the ``text``;
+    there the rest of a character that was cut in two reads U+FFFD.
 
     A null text has no bytes and stays null. Repeated rows repeat each other's strings.
     ``bucket_limit`` bounds the suffixes that are sorted together and never changes the result.
+    Texts of any length are read whole, an empty table gives no rows, and other columns pass through
+    unless a result has their name.
     """
     if depth < 2:
         raise ValueError("A repeated string must have at least two bytes.")

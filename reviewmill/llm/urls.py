@@ -110,8 +110,8 @@ def mine_rules(
     """Mine rules "these ``tokens`` imply this ``verdict``" from rows of ``url`` and ``verdict``.
 
     A rule has up to ``max_length`` tokens. Its ``support`` counts the distinct URLs that bear it
-    out, which must be ``min_urls`` and the share ``min_support`` of all. Its ``confidence`` is their
-    share of the URLs with its tokens. A rule goes if a part of it is at least as confident.
+    out, which must be ``min_urls`` and the share ``min_support`` of all. Its ``confidence`` is
+    their share of the URLs with its tokens. A rule goes if a part of it is at least as confident.
 
     FP-growth lists all subsets of a common basket, so a URL proposes combinations of its
     ``basket_size`` most telling frequent tokens. Support and confidence are then counted on all
@@ -153,6 +153,8 @@ def judge_urls(
     A site rule fits its host and all subdomains if the path starts with the rule's. The longest is
     given as ``rule`` and decides. Else the most confident of the mined ``rules`` does, whose
     ``rule_tokens`` and ``confidence`` are given, and else ``default``. On ties, block wins.
+    Repeated rows give one row, and a null id is an id like any other. URLs of any length are read
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     urls = _parsed(pages.select("page_id", "url"))
     page = ["page_id", "url", "host", "path"]
