@@ -1,9 +1,10 @@
 """Recurrent and convolutional text classifiers, trained data-parallel on Spark.
 
 Every shard improves the weights on its own rows with Adam, and the results are averaged (McDonald
-et al., 2010). Shards have a fixed size and at most a fixed number of them are averaged at a time, so
-a seed gives one model on any cluster. After each epoch a pass measures the validation loss for early
-stopping. The embeddings are a matrix of any height, of which a shard gets its own tokens' rows.
+et al., 2010). Shards have a fixed size and at most a fixed number of them are averaged at a time,
+so a seed gives one model on any cluster. After each epoch a pass measures the validation loss for
+early stopping. The embeddings are a matrix of any height, of which a shard gets its own tokens'
+rows.
 """
 
 import math

@@ -101,7 +101,8 @@ class _Growth:
 
     def _uniform(self, numbers: np.ndarray, count: int, *purpose: int) -> np.ndarray:
         """For each of the numbers, ``count`` draws from [0, 1) that every task makes alike."""
-        first, second = np.random.default_rng([self.seed, *purpose]).integers(2**63, size=(2, count))
+        random = np.random.default_rng([self.seed, *purpose])
+        first, second = random.integers(2**63, size=(2, count))
         mixed = (numbers.astype(np.int64)[:, None] + 1) * (first | 1)
         return ((mixed ^ mixed >> 32) * (second | 1) >> 11) / 2.0**53 + 0.5
 
@@ -146,7 +147,8 @@ class _Growth:
         pairs, cells = np.unique(at[owners] << 32 | local.indices[entries], return_inverse=True)
         shape = len(THRESHOLDS) + 1, self.classes, len(pairs)
         passed = np.searchsorted(THRESHOLDS, local.values)[entries]
-        cells += (passed * self.classes + as_numbers(shard.rows["label"])[rows[owners]]) * len(pairs)
+        labels = as_numbers(shard.rows["label"])[rows[owners]]
+        cells += (passed * self.classes + labels) * len(pairs)
         counts = np.bincount(cells, times[owners], math.prod(shape)).reshape(shape)
         above = np.cumsum(counts[:0:-1], axis=0, dtype=np.int64)[::-1]
         keys = pairs >> 32, shard.ids[pairs & 0xFFFFFFFF].astype(np.int64)

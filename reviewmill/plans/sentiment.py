@@ -220,7 +220,8 @@ def train_sentiment_networks(
     The index and the ``vectors`` ('cbow', 'skipgram' or 'subwords') are those in ``saved_dir``, by
     default the output folder; they are made only if absent. The networks are saved with the index
     as ``network_lstm`` and ``network_cnn``, beside their losses and reports. Returns what they
-    predict for the test fifth as read back, and how many tokens each review had an id or vector for.
+    predict for the test fifth as read back, and how many tokens each review had an id or vector
+    for.
     """
     output_dir = output_folder(spark, output_dir)
     sample = _labelled_sample(spark, data_dir, output_dir)

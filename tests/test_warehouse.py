@@ -98,7 +98,7 @@ def test_a_merge_can_be_stopped_and_repeated(spark, awkward_dir, output_dir):
         assert_same_rows(merged, query(awkward_dir, staging_sql.MERGE_FETCHED_REVIEWS))
 
 
-def test_a_merge_needs_no_raw_history_and_tells_loads_of_one_size_apart(spark, tmp_path, output_dir):
+def test_a_merge_needs_no_raw_history_and_tells_equal_sizes_apart(spark, tmp_path, output_dir):
     def fetched(day: str, *reviews: tuple[str, int | None]) -> str:
         copy = {"app_name": "shop", "fetched_at": utc(day)}
         rows = [copy | {"review_id": key, "score": score} for key, score in reviews]
