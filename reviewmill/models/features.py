@@ -99,15 +99,17 @@ class Tfidf(TermCounts):
 
     @cached_property
     def _idf(self) -> Matrix:
-        table = self.vocabulary.select("term_id", F.array("idf")).toDF("row", "values")
-        return Matrix.of(table, self.width, 1)
+        """Each term's weight and its id, since a task may know the term by another number."""
+        table = self.vocabulary.select("term_id", F.array("idf", "term_id")).toDF("row", "values")
+        return Matrix.of(table, self.width, 2)
 
 
-def _weighted(counts: pa.Array, idf: np.ndarray) -> pa.Array:
+def _weighted(counts: pa.Array, terms: np.ndarray) -> pa.Array:
     vectors = as_sparse(counts)
-    values = vectors.values * idf[vectors.indices, 0]
+    idf, ids = terms[vectors.indices].T
+    values = vectors.values * idf
     values /= np.sqrt(np.bincount(vectors.rows, values * values))[vectors.rows]
-    return _as_vectors(vectors._replace(values=values))
+    return _as_vectors(vectors._replace(indices=ids, values=values))
 
 
 def _as_vectors(vectors: SparseRows) -> pa.Array:

@@ -100,7 +100,10 @@ class Matrix(ABC):
 
     @abstractmethod
     def score(self, rows: DataFrame, name: str, kind: str, scorer: Scorer) -> DataFrame:
-        """Set a column to ``scorer(features, weights)``, where features index the weights."""
+        """Set a column to ``scorer(features, weights)``.
+
+        The weights may be just some of the rows, with the features renumbered to index them.
+        """
 
 
 class HeldMatrix(Matrix):

@@ -68,6 +68,7 @@ def test_features_are_tfidf_of_the_training_rows_alone(spark, experiment):
 @pytest.mark.parametrize("kind", ["logistic", "naive_bayes", "nearest_centroid"])
 def test_a_model_too_large_to_hold_is_the_same_model(spark, monkeypatch, output_dir, kind):
     monkeypatch.setattr(linear, "MAX_ITERATIONS", 2)
+    monkeypatch.setattr("reviewmill.models.matrices._SCORED_ROWS", 3)
     small = word_experiment(corpus(spark, 2))
     expected = rows_of(small.score(small.fit(kind)))
     store, texts = ModelStore(spark, output_dir), corpus(spark, 2).where(F.md5("review_id") < "4")
