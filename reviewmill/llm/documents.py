@@ -9,6 +9,8 @@ none, are therefore judged apart if their texts differ, and a missing id sorts a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,14 @@ def word_count() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
+def using(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once even if ``use`` reads it for each list element.
+
+    A column of its own would not do, since a later filter copies its expression into the loop.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {column.lower() for column in rows.columns}

@@ -35,6 +35,7 @@ from reviewmill.llm.documents import (
     key_columns,
     text_or_empty,
     unused_name,
+    using,
 )
 from reviewmill.llm.edits import are_similar
 from reviewmill.llm.hamming import (
@@ -228,9 +229,9 @@ def remove_repeated_lines(
     numbers = F.concat(F.coalesce(F.col(found)["numbers"], F.array()), F.array_compact(blank))
     split = joined.withColumn(raw, F.split(text_or_empty(), "\n"))
     split = split.withColumn(kept, F.sort_array(numbers))
-    text = F.array_join(F.transform(kept, lambda number: F.get(raw, number)), "\n")
+    left = using(raw, lambda every: F.transform(kept, lambda number: F.get(every, number)))
     results = {
-        "text": F.when(F.col("text").isNotNull(), text),
+        "text": F.when(F.col("text").isNotNull(), F.array_join(left, "\n")),
         "n_lines": F.when(F.col("text") != "", F.size(raw)).otherwise(0).cast("long"),
         "n_removed_lines": (F.size(raw) - F.size(kept)).cast("long"),
     }

@@ -30,6 +30,7 @@ from reviewmill.llm.documents import (
     key_columns,
     text_or_empty,
     unused_name,
+    using,
 )
 from reviewmill.llm.ranges import gaps, merged_ranges, span
 from reviewmill.llm.steps import store
@@ -123,27 +124,29 @@ def remove_repeated_bytes(
     unique = _unique_suffixes(_pieces(documents, depth), depth, width, bucket_limit)
     unique = store(merged_ranges(unique, KEY))
 
-    found, data, kept = (unused_name(documents, name) for name in ("found", "data", "kept"))
-    size = F.length(data).cast("long")
+    found, kept = (unused_name(documents, name) for name in ("found", "kept"))
+    size = F.octet_length(text_or_empty()).cast("long")
 
     def uncovered(suffixes: Column) -> Column:
         """The bytes of a range of unique suffixes that no repeated neighbour reaches."""
         start = F.when(suffixes["start"] > 0, suffixes["start"] + depth - 1).otherwise(0)
         return span(start, F.when(suffixes["end"] + depth > size, size).otherwise(suffixes["end"]))
 
-    def excerpt(part: Column) -> Column:
-        start, end = part["start"].cast("int"), part["end"].cast("int")
-        return F.substring(data, start + 1, end - start).cast("string")
+    def excerpts(data: Column) -> Column:
+        def excerpt(part: Column) -> Column:
+            start, end = part["start"].cast("int"), part["end"].cast("int")
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        return F.array_join(F.transform(kept, excerpt), "").cast("binary")
 
     ranges = F.transform(F.coalesce(F.col(found)["ranges"], F.array()), uncovered)
     ranges = F.when(size < depth, F.array(span(F.lit(0), size))).otherwise(ranges)
     joined = join_findings(documents, unique.hint("shuffle_hash"), found)
-    joined = joined.withColumn(data, text_or_empty().cast("binary"))
     joined = joined.withColumn(kept, F.filter(ranges, lambda part: part["start"] < part["end"]))
     results = {
         "n_bytes": size,
         "removed_spans": gaps(F.col(kept), F.lit(0), size),
-        "kept_bytes": F.array_join(F.transform(kept, excerpt), "").cast("binary"),
+        "kept_bytes": using(text_or_empty().cast("binary"), excerpts),
     }
     text = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    return joined.withColumns(results).withColumn("text", text).drop(found, data, kept)
+    return joined.withColumns(results).withColumn("text", text).drop(found, kept)
