@@ -196,8 +196,8 @@ def _coordinates(training: TrainingSet, outputs: int, bend: float) -> Matrix:
     """
     mean = F.sum("value") / max(training.size, 1)
     spread = F.sum(F.col("value") ** 2) - F.sum("value") * mean
-    features = _per_feature(training, mean, F.sqrt(1 + bend * spread), F.lit(1.0))
-    last = F.lit(training.width), F.lit([-1.0, (1 + bend * training.size) ** 0.5, 0.0])
+    features = _per_feature(training, mean, (1 + bend * spread) ** -0.5, F.lit(1.0))
+    last = F.lit(training.width), F.lit([-1.0, (1 + bend * training.size) ** -0.5, 0.0])
     rows = features.union(features.sparkSession.range(1, numPartitions=1).select(*last))
     return Matrix.of(rows, training.width + 1, 3, widest=lbfgs.BASIS_VECTORS * outputs)
 
@@ -213,8 +213,8 @@ def _fit_penalised(
     mean, scale, penalised = np.s_[:, :1], np.s_[:, 1:2], np.s_[:, 2:]
 
     def model_at(point: Matrix) -> tuple[Matrix, np.ndarray]:
-        weights = point.map(lambda at, axes: at / axes[scale] * axes[penalised], coordinates)
-        shifts = point.sum(lambda at, axes: (at / axes[scale] * axes[mean]).sum(0), coordinates)
+        weights = point.map(lambda at, axes: at * axes[scale] * axes[penalised], coordinates)
+        shifts = point.sum(lambda at, axes: (at * axes[scale] * axes[mean]).sum(0), coordinates)
         return weights, -shifts
 
     def objective(point: Matrix) -> tuple[float, Matrix]:
@@ -223,7 +223,7 @@ def _fit_penalised(
         pushes, totals = shards.total(kernel, weights, outputs, outputs + 1)
 
         def gradient(pushed: np.ndarray, own: np.ndarray, axes: np.ndarray) -> np.ndarray:
-            return (pushed + own - axes[mean] * totals[:-1]) / axes[scale]
+            return (pushed + own - axes[mean] * totals[:-1]) * axes[scale]
 
         penalty = weights.sum(lambda own: (own**2).sum() / 2)
         return float(totals[-1] + penalty), pushes.map(gradient, weights, coordinates)
