@@ -5,9 +5,10 @@ length of its entries up to that feature, and a dot product cannot exceed the pr
 reaches at the rarest shared feature (Anastasiu and Karypis, "L2AP", 2014).
 
 The heaviest postings of a query's features give it a floor: its k-th best score so far. Of each
-posting list, ordered by reach, only the prefix that could reach that floor is read, and each pair
-that is left is scored once. The same search runs in every task, on the broadcast candidates or on
-one block of them, so their number changes the plan and never the result.
+posting list, ordered by reach, only the prefix that could reach a share of that floor is read. The
+unread postings add less than that share to any pair, so just the pairs whose read postings make up
+the rest are scored, each once. The same search runs in every task, on the broadcast candidates or
+on one block of them, so their number changes the plan and never the result.
 """
 
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from reviewmill.workspace import materialize
 _OPENING_POSTINGS = 16
 _QUERIES_AT_ONCE = 128
 _POSTINGS_AT_ONCE = 1 << 17
+_UNREAD_SHARE = 0.5
+_PRODUCT_BITS = 20
 _MARGIN = 1e-7
 
 
@@ -80,11 +83,19 @@ def _hits(count: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     return pa.table({"query": asked, "neighbour": found, "similarity": scores.ravel()})
 
 
-def _reaches(vectors: SparseRows) -> tuple[np.ndarray, np.ndarray]:
-    """Each entry's reach without the entry itself, and with it; neither is ever too short."""
-    sums = np.cumsum(vectors.values**2) - vectors.values**2
-    earlier = np.maximum(sums - sums[np.searchsorted(vectors.rows, vectors.rows)], 0) + _MARGIN
-    return np.sqrt(earlier), np.sqrt(earlier + vectors.values**2)
+def _reaches(vectors: SparseRows) -> np.ndarray:
+    """Each entry's reach, which rounding never makes too short."""
+    sums = np.cumsum(np.append(0, vectors.values**2))
+    return np.sqrt(sums[1:] - sums[np.searchsorted(vectors.rows, vectors.rows)] + _MARGIN)
+
+
+def _summed(pairs: np.ndarray, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs with their sums, rounded up. Products ride in the sort key's low bits."""
+    unit = 1 << _PRODUCT_BITS - 1
+    keys = np.sort(pairs << _PRODUCT_BITS | (products * unit).astype(np.int64) + 1)
+    pairs, products = keys >> _PRODUCT_BITS, keys & 2 * unit - 1
+    lasts = np.flatnonzero(np.diff(pairs, append=-1))
+    return pairs[lasts], np.diff(np.cumsum(products)[lasts], prepend=0) / unit
 
 
 class _Postings:
@@ -96,10 +107,9 @@ class _Postings:
         self._vectors = vectors = as_sparse(candidates["features"])
         self._lengths = np.bincount(vectors.rows, minlength=vectors.count)
         self._starts = starts_of(self._lengths)
-        earlier, reach = _reaches(vectors)
-        order = np.argsort(keys := 4.0 * vectors.indices - reach)
+        order = np.argsort(keys := 4.0 * vectors.indices - _reaches(vectors))
         self._keys, self._holders = keys[order], vectors.rows[order]
-        self._values, self._earlier = vectors.values[order], earlier[order]
+        self._values = vectors.values[order]
         self._heaviest = vectors.rows[np.argsort(4.0 * vectors.indices - vectors.values)]
 
     def search(self, queries: SparseRows, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,7 +118,7 @@ class _Postings:
         best, scores = np.zeros((queries.count, count), np.int64), np.zeros((queries.count, count))
         if not count:
             return best, scores
-        earlier, reach = _reaches(queries)
+        reach = _reaches(queries)
         starts = np.searchsorted(self._keys, 4.0 * queries.indices - 2)
 
         def prefixes(floors: np.ndarray) -> np.ndarray:
@@ -131,12 +141,13 @@ class _Postings:
         for rows, entries, postings in _portions(queries, starts, opening):
             improve(rows, queries.rows[entries], self._heaviest[postings])
 
-        floors = scores[queries.rows, -1] - _MARGIN
-        for rows, entries, postings in _portions(queries, starts, prefixes(floors)):
-            bounds = queries.values[entries] * self._values[postings]
-            bounds += earlier[entries] * self._earlier[postings]
-            hopeful = np.flatnonzero(bounds >= floors[entries])
-            improve(rows, queries.rows[entries[hopeful]], self._holders[postings[hopeful]])
+        read = prefixes(scores[queries.rows, -1] * _UNREAD_SHARE)
+        for rows, entries, postings in _portions(queries, starts, read):
+            floors = scores[rows, -1] * (1 - _UNREAD_SHARE) - _MARGIN
+            pairs = (queries.rows[entries] - rows.start) << 32 | self._holders[postings]
+            pairs, sums = _summed(pairs, queries.values[entries] * self._values[postings])
+            hopeful = pairs[sums >= floors[pairs >> 32]]
+            improve(rows, (hopeful >> 32) + rows.start, hopeful & 0xFFFFFFFF)
         return best, scores
 
     def _products(
