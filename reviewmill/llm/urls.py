@@ -8,7 +8,8 @@ so a host with a large share of all pages is never a shuffle key while the rules
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.fpm import FPGrowth
@@ -21,7 +22,7 @@ from reviewmill.workspace import materialize, small_table
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_PATH_REST = r"(?s)://([^/?#]*)([^?#]*)(.*)"
-_RULE_SCHEMA = "token string, tokens array<string>, verdict string, support long, confidence double"
+_IS_MIXED = "support < uses"
 
 
 def _lower(text: Column) -> Column:
@@ -77,26 +78,76 @@ def label_by_sites(pages: DataFrame, sites: DataFrame) -> DataFrame:
     return matches.groupBy("url").agg(F.max("site")["verdict"].alias("verdict"))
 
 
-def _frequent_combinations(
-    baskets: DataFrame, least: int, max_length: int, basket_size: int
-) -> DataFrame | None:
-    """The ``tokens`` that FP-growth finds in ``least`` baskets, with their rarest ``token``."""
-    items = baskets.select("example", "label", F.explode("basket").alias("token"))
-    by_label = items.groupBy("token", "label").count().groupBy("token")
-    counts = by_label.agg(F.sum("count").alias("uses"), F.max("count").alias("agreeing"))
-    frequent = broadcast_if_small(materialize(counts.where(F.col("agreeing") >= least)))
-
-    telling = F.struct((F.col("agreeing") / F.col("uses")).alias("purity"), "uses", "token")
-    best = F.slice(F.sort_array(F.collect_list(telling), asc=False), 1, basket_size)
-    transactions = items.join(frequent, "token").groupBy("example")
-    transactions = materialize(transactions.agg(best["token"].alias("items")))
-    if not (total := transactions.count()):
-        return None
-    itemsets = FPGrowth(minSupport=(least - 0.5) / total).fit(transactions).freqItemsets
-    short = itemsets.where(F.size("items") <= max_length)
-    members = short.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+def _supported(matches: DataFrame, combination: Sequence[str], least: int) -> DataFrame:
+    """Per combination: its ``uses``, and its leading ``verdict`` if that has enough ``support``."""
+    by_label = matches.groupBy(*combination, "label").agg(F.sum("urls").alias("urls"))
+    counted = by_label.groupBy(*combination).agg(
+        F.max(F.struct("urls", "label"))["label"].alias("verdict"),
+        F.max("urls").alias("support"),
+        F.sum("urls").alias("uses"),
+    )
+    return counted.where(F.col("support") >= least)
+
+
+def _mine_short_baskets(
+    short: DataFrame, tallied: DataFrame, singles: DataFrame, least: int, max_length: int
+) -> Iterator[DataFrame]:
+    """The combinations that FP-growth finds in the ``short`` baskets, counted on all baskets."""
+    if (total := short.count()) < least:
+        return
+    itemsets = FPGrowth(itemsCol="basket", minSupport=(least - 0.5) / total).fit(short).freqItemsets
+    members = itemsets.where(F.size("items").between(2, max_length)).select(
+        F.col("items").alias("tokens"), F.explode("items").alias("token")
+    )
+    members = members.join(broadcast_if_small(singles.select("token", "uses")), "token")
     rarest = F.min(F.struct("uses", "token"))["token"].alias("token")
-    return materialize(members.join(frequent, "token").groupBy("tokens").agg(rarest))
+    combinations = materialize(members.groupBy("tokens").agg(rarest))
+    yield _supported(_rule_matches(tallied, combinations), combinations.columns, least)
+
+
+def _mine_long_baskets(
+    long: DataFrame, tallied: DataFrame, singles: DataFrame, least: int, max_length: int
+) -> Iterator[DataFrame]:
+    """The combinations in the ``long`` baskets, grown a token at a time and counted on all baskets.
+
+    A token that excludes no URL from a combination adds nothing to it or to any that grows from it.
+    """
+    if long.isEmpty():
+        return
+    last = F.array_position("basket", F.element_at("tokens", -1)).cast("int")
+    commoner = F.explode(F.slice("basket", last + 1, F.size("basket")))
+    longer = F.array_append("tokens", F.col("next")).alias("tokens")
+    level = singles
+    for _ in range(1, max_length):
+        grown = _rule_matches(long, level.where(_IS_MIXED)).withColumn("next", commoner)
+        grown = materialize(grown.select("token", longer, F.col("uses").alias("before")).distinct())
+        counted = _supported(_rule_matches(tallied, grown), grown.columns, least)
+        level = materialize(counted.where("uses < before"))
+        yield level
+
+
+def _combinations(baskets: DataFrame, least: int, max_length: int, basket_size: int) -> DataFrame:
+    """All supported combinations of ``tokens`` that can make a rule, with their rarest ``token``.
+
+    A token whose URLs all have one verdict cannot be bettered, so it joins no longer combination.
+    """
+    items = baskets.select("example", "label", F.explode("basket").alias("token"))
+    singles = _supported(items.withColumn("urls", F.lit(1)), ["token"], least)
+    singles = materialize(singles.withColumn("tokens", F.array("token")))
+
+    by_rarity = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
+    mixed = items.join(broadcast_if_small(singles.where(_IS_MIXED)), "token")
+    mixed = materialize(mixed.groupBy("example", "label").agg(by_rarity.alias("basket")))
+    tallied = materialize(mixed.groupBy("label", "basket").agg(F.count("*").alias("urls")))
+    is_short = F.size("basket") <= basket_size
+    found = [
+        singles,
+        *_mine_short_baskets(mixed.where(is_short), tallied, singles, least, max_length),
+        *_mine_long_baskets(tallied.where(~is_short), tallied, singles, least, max_length),
+    ]
+    confidence = (F.col("support") / F.col("uses")).alias("confidence")
+    columns = ["token", F.sort_array("tokens").alias("tokens"), "verdict", "support", confidence]
+    return reduce(DataFrame.union, (part.select(*columns) for part in found)).distinct()
 
 
 def mine_rules(
@@ -113,26 +164,16 @@ def mine_rules(
     out, which must be ``min_urls`` and the share ``min_support`` of all. Its ``confidence`` is
     their share of the URLs with its tokens. A rule goes if a part of it is at least as confident.
 
-    FP-growth lists all subsets of a common basket, so a URL proposes combinations of its
-    ``basket_size`` most telling frequent tokens. Support and confidence are then counted on all
-    tokens of all URLs. Rows with a null are passed over; with too few rows there are no rules.
+    FP-growth lists all subsets of a common basket, so it takes the URLs with up to ``basket_size``
+    frequent tokens. Longer ones are mined level by level, and ``basket_size`` never changes the
+    result. Rows with a null are passed over; with too few rows there are no rules.
     """
     examples = _parsed(labelled.select("url", F.col("verdict").alias("label")).dropna().distinct())
     number = F.monotonically_increasing_id().alias("example")
     baskets = materialize(examples.select(number, "label", "basket"))
     least = max(1, min_urls, math.ceil(round(min_support * baskets.count(), 6)))
-    combinations = _frequent_combinations(baskets, least, max_length, basket_size)
-    if combinations is None:
-        return small_table(labelled.sparkSession, [], _RULE_SCHEMA)
-
-    tallies = _rule_matches(baskets, combinations).groupBy("token", "tokens", "label").count()
-    rules = tallies.groupBy("token", "tokens").agg(
-        F.max(F.struct("count", "label"))["label"].alias("verdict"),
-        F.max("count").alias("support"),
-        (F.max("count") / F.sum("count")).alias("confidence"),
-    )
-    strong = (F.col("support") >= least) & (F.col("confidence") >= min_confidence)
-    rules = materialize(rules.where(strong))
+    combinations = _combinations(baskets, least, max_length, basket_size)
+    rules = materialize(combinations.where(F.col("confidence") >= min_confidence))
 
     wholes = rules.select(F.col("tokens").alias("basket"), F.struct("*").alias("whole"))
     needless = _rule_matches(wholes, rules).where(

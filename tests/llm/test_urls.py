@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
+
+import pytest
 
 from reviewmill.llm import queries
 from reviewmill.llm.urls import ALLOW, BLOCK, judge_urls, mine_rules, site_rules
@@ -41,7 +43,8 @@ def test_the_longest_site_rule_decides_odd_addresses(spark):
     assert judge_urls(pages_table(spark, []), site_rules(spark, {}), none).collect() == []
 
 
-def test_mined_rules_equal_brute_force_and_judge_unseen_addresses(spark):
+@pytest.mark.parametrize("basket_size", [12, 3, 0])
+def test_mined_rules_equal_brute_force_and_judge_unseen_addresses(spark, basket_size):
     draws = random.Random(0)
 
     def example(number: int) -> tuple[str, str, list[str]]:
@@ -70,7 +73,8 @@ def test_mined_rules_equal_brute_force_and_judge_unseen_addresses(spark):
     }
 
     labels = [row[:2] for row in training] + [training[0][:2]] * 300 + [(None, BLOCK), ("x", None)]
-    rules = mine_rules(small_table(spark, labels, LABELLED), min_support=0.02)
+    labelled = small_table(spark, labels, LABELLED)
+    rules = mine_rules(labelled, min_support=0.02, basket_size=basket_size)
     assert {(tuple(row.tokens), row.verdict): row[-2:] for row in rules.collect()} == expected
     assert (("host:shop", "path:a"), BLOCK) in expected
 
@@ -88,6 +92,18 @@ def test_a_common_long_address_does_not_make_mining_explode(spark):
     assert rules and {(len(row.tokens), *row[2:]) for row in rules} == {(1, BLOCK, 50, 1)}
 
 
+def test_tokens_that_tell_nothing_alone_make_rules_in_long_addresses(spark):
+    template = "http://ads.test/" + "/".join(f"part{number}" for number in range(60))
+    labels, expected = [], set()
+    for digits in product((0, 1), repeat=3):
+        parts = [f"{name}{digit}" for name, digit in zip("xyz", digits)]
+        verdict = BLOCK if sum(digits) % 2 else ALLOW
+        labels += [(f"{template}/{'/'.join(parts)}?{copy}", verdict) for copy in range(5)]
+        expected.add((tuple(f"path:{part}" for part in parts), verdict, 5, 1))
+    rules = mine_rules(small_table(spark, labels, LABELLED)).collect()
+    assert sorted((tuple(row.tokens), *row[2:]) for row in rules) == sorted(expected)
+
+
 def test_the_query_judges_every_page(spark, data_dir, corpus_sql):
     found = {row.page_id: row for row in queries.url_verdicts(spark, data_dir).collect()}
     pages = corpus_sql("SELECT page_id, url FROM pages")
