@@ -58,31 +58,66 @@ def repetition_rates(sources: DataFrame, share: float = 1.0, max_rate: float = 3
     return sources.withColumns({"target": target, "rate": rate})
 
 
+def _with_plans(documents: DataFrame, rates: DataFrame, plan: Column) -> DataFrame:
+    """Add ``plan``, a named column of ``rates``, to the documents of each source."""
+    key, usage = (unused_name(documents, name) for name in ("origin", "usage"))
+    null_safe_source = F.struct("source").alias(key)
+    plans = rates.select(null_safe_source, plan, F.col("documents").alias(usage))
+    return lookup(documents.select("*", null_safe_source), plans, key, usage).drop(key, usage)
+
+
+def _wins_extra_copy(rate: Column, seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / 2.0**53
+    return draw < rate - F.floor(rate)
+
+
+def with_closest_seeds(
+    rates: DataFrame, documents: DataFrame, size: Column, seeds: Sequence[int] = range(32)
+) -> DataFrame:
+    """Add to each source's rate the first ``seed`` under which ``mix`` comes closest to the target.
+
+    A few long documents can make up most of a small source, and one unlucky draw then misses its
+    target by half. All seeds are tried in one aggregation. The choice favours draws that fit, so a
+    document that dominates its source is no longer taken at exactly the fraction's chance.
+    Sources without a document are left out.
+    """
+    sized = documents.select("doc_id", "source", F.coalesce(size, F.lit(0)).alias("size"))
+    planned = _with_plans(sized, rates, F.struct("*").alias("plan"))
+    rate = F.col("plan.rate")
+    owed = F.col("plan.target") - F.floor(rate) * F.col("plan.source_size")
+
+    def outcome(seed: Column) -> Column:
+        extra = F.sum(F.when(_wins_extra_copy(rate, seed), F.col("size")).otherwise(0))
+        return F.struct(extra.alias("extra"), seed.alias("seed"))
+
+    def miss(tried: Column) -> Column:
+        return F.struct(F.abs(tried["extra"] - owed).alias("miss"), tried["seed"].alias("seed"))
+
+    outcomes = F.array(*(outcome(F.lit(seed)) for seed in seeds)).alias("outcomes")
+    closest = F.array_min(F.transform("outcomes", miss))["seed"].alias("seed")
+    return materialize(planned.groupBy("plan").agg(outcomes).select("plan.*", closest))
+
+
 def mix(
-    documents: DataFrame, rates: DataFrame, seed: int = 0, list_unused: bool = False
+    documents: DataFrame, rates: DataFrame, seed: Column | int = 0, list_unused: bool = False
 ) -> DataFrame:
     """Emit each document floor(rate) times, and once more with the chance of the rate's fraction.
 
     Adds the source's ``source_size``, ``target`` and ``rate``, and numbers the ``copy`` from 1.
     With ``list_unused``, a document that is not taken appears once, with a null ``copy``.
 
-    The chance is drawn by a hash of ``seed`` and ``doc_id``, so reruns and retried tasks agree.
-    Rows that share an id, or have none, share one draw, and each of them is emitted. Documents of a
-    source that ``rates`` lacks are not taken. A null or empty text is repeated like any other of
-    its source. An empty table gives no rows, and other columns pass through unless a result has
-    their name.
+    The chance is drawn by a hash of ``doc_id`` and ``seed``, which is a number or a column of
+    ``rates``, so reruns and retried tasks agree. Rows that share an id, or have none, share one
+    draw, and each of them is emitted. Documents of a source that ``rates`` lacks are not taken.
+    A null or empty text is repeated like any other of its source. An empty table gives no rows,
+    and other columns pass through unless a result has their name.
     """
-    key, plan, usage = (unused_name(documents, name) for name in ("origin", "plan", "usage"))
-    null_safe_source = F.struct("source").alias(key)
-    plans = rates.select(
-        null_safe_source,
-        F.struct("source_size", "target", "rate").alias(plan),
-        F.col("documents").alias(usage),
-    )
-    joined = lookup(documents.select("*", null_safe_source), plans, key, usage)
-    planned = with_fields(joined, F.col(plan)).drop(key, plan, usage)
+    name = unused_name(documents, "plan")
+    fields = F.struct("source_size", "target", "rate", F.lit(seed).alias("seed"))
+    joined, plan = _with_plans(documents, rates, fields.alias(name)), F.col(name)
+    planned = with_fields(joined, plan.dropFields("seed"))
 
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
+    copies = F.floor("rate") + _wins_extra_copy(F.col("rate"), plan["seed"]).cast("long")
     numbers = F.when(copies > 0, F.sequence(F.lit(1), copies.cast("int")))
-    return planned.withColumn("copy", (F.explode_outer if list_unused else F.explode)(numbers))
+    each = F.explode_outer if list_unused else F.explode
+    return planned.withColumn("copy", each(numbers)).drop(name)

@@ -9,7 +9,13 @@ from reviewmill.llm.decontamination import find_contamination
 from reviewmill.llm.documents import word_count
 from reviewmill.llm.language import fit_language_model, identify_languages
 from reviewmill.llm.lines import remove_repeated_lines
-from reviewmill.llm.mixing import mix, repetition_rates, source_sizes, weigh_in_turn
+from reviewmill.llm.mixing import (
+    mix,
+    repetition_rates,
+    source_sizes,
+    weigh_in_turn,
+    with_closest_seeds,
+)
 from reviewmill.llm.near_duplicates import near_duplicate_groups
 from reviewmill.llm.quality import clean_lines, with_text_statistics
 from reviewmill.llm.sentences import remove_repeated_passages
@@ -66,12 +72,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """Each document's ``source`` and ``size`` in words, stored so that texts are counted once."""
+    return materialize(documents.select("doc_id", "source", word_count().alias("size")))
+
+
+def mixture_plan(sizes: DataFrame) -> DataFrame:
+    """From ``document_sizes``, the ``rate`` and ``seed`` that bring each source to its weight."""
+    sources = weigh_in_turn(source_sizes(sizes, F.col("size")), SOURCE_WEIGHTS)
+    return with_closest_seeds(repetition_rates(sources), sizes, F.col("size"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their weights, and report the words taken from each document."""
-    documents = read_documents(spark, data_dir)
-    sized = materialize(documents.select("doc_id", "source", word_count().alias("size")))
-    sources = weigh_in_turn(source_sizes(sized, F.col("size")), SOURCE_WEIGHTS)
-    mixed = mix(sized, repetition_rates(sources), list_unused=True)
+    sizes = document_sizes(read_documents(spark, data_dir))
+    mixed = mix(sizes, mixture_plan(sizes), F.col("seed"), list_unused=True)
     report = ["doc_id", "size", "source_size", "target"]
     copies = mixed.groupBy(*report, "source").agg(F.count("copy").alias("copies"))
     taken = (F.col("size") * F.col("copies")).alias("taken")

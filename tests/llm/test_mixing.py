@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from reviewmill.llm import queries
 from reviewmill.llm.documents import word_count
-from reviewmill.llm.mixing import mix, repetition_rates, source_sizes, weigh_in_turn
+from reviewmill.llm.mixing import (
+    mix,
+    repetition_rates,
+    source_sizes,
+    weigh_in_turn,
+    with_closest_seeds,
+)
 from reviewmill.workspace import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import assert_own_columns_pass, odd_rows, texts_table
@@ -43,6 +49,25 @@ def test_copies_reach_the_capped_targets_alike_in_any_plan(spark):
     assert Counter(row.doc_id for row in mix(documents, rates, seed=1).collect()) != copies
 
 
+def test_each_source_gets_the_seed_that_comes_closest_to_its_target(spark):
+    rows = [(at, ["a", "b", None][at % 3], 900 if at < 9 else at % 40 or None) for at in range(240)]
+    documents = small_table(spark, rows, "doc_id long, source string, size long")
+    rates, seeds = rates_of(documents, F.col("size")), range(5)
+    targets = dict(rates.select("source", "target").collect())
+
+    def misses(mixed) -> dict:
+        taken = dict(mixed.groupBy("source").agg(F.sum("size")).collect())
+        return {source: abs(taken[source] - target) for source, target in targets.items()}
+
+    tried = [misses(mix(documents, rates, seed)) for seed in seeds]
+    closest = {source: min(each[source] for each in tried) for source in targets}
+    assert closest not in tried
+    for plan in ({}, NO_BROADCASTS):
+        with session_settings(spark, plan):
+            seeded = with_closest_seeds(rates, documents, F.col("size"), seeds)
+            assert misses(mix(documents, seeded, F.col("seed"))) == closest
+
+
 def test_a_single_source_of_odd_rows_is_taken_once_and_no_rows_give_none(spark):
     documents = texts_table(spark, odd_rows()).withColumn("source", F.lit(None).cast("string"))
     found = rows_of(mix(documents, rates_of(documents, word_count())))
@@ -64,6 +89,8 @@ def test_the_query_reports_every_document_without_python(spark, data_dir, corpus
     targets = brute_force.targets(sizes, queries.SOURCE_WEIGHTS)
     found = {row.doc_id: row for row in report.collect()}
     assert len(found) == len(documents)
+    totals = dict(report.groupBy("source").agg(F.sum("taken")).collect())
+    assert totals == pytest.approx(targets, rel=0.1)
     for row in documents:
         _, *planned, taken, copies, source = found[row["doc_id"]]
         assert planned == pytest.approx([row["size"], sizes[source], targets[source]])
