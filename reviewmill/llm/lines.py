@@ -51,8 +51,8 @@ from reviewmill.operators.arrow import as_numbers, spans, starts_of
 _CONTENT = r"\p{L}\p{M}\p{N}"
 _BYTES_AT_ONCE = 1 << 16
 _GRAM_BITS = np.uint64(47)
-# Long lines of one language share most short grams, so they are described by longer ones.
-_LONG_LINE_BYTES, _SHORT_GRAM, _LONG_GRAM = 512, 4, 8
+# Fingerprints are comparable only if their grams are equally wide, so all lines share one width.
+_GRAM_BYTES = 4
 _SEVERAL_GROUPS = -1
 
 
@@ -66,7 +66,7 @@ def line_fingerprints(lines: pa.Array) -> pa.Array:
     fingerprints = np.zeros(len(lines), np.int64)
     for rows in portions(byte_lengths(lines) + 1, _BYTES_AT_ONCE):
         data, lengths = as_bytes(lines[rows])
-        widths = np.where(lengths < _LONG_LINE_BYTES, lengths.clip(1, _SHORT_GRAM), _LONG_GRAM)
+        widths = lengths.clip(1, _GRAM_BYTES)
         counts = lengths - widths + 1
         grams = eight_bytes(data)[spans(starts_of(lengths), counts)]
         grams = scramble(grams & np.repeat(byte_masks(widths), counts)) >> (64 - _GRAM_BITS)

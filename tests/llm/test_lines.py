@@ -81,6 +81,12 @@ def test_one_line_of_each_connected_group_stays(spark, min_similarity, bucket_li
         assert [row.text for row in found.orderBy("doc_id").collect()] == expected
 
 
+def test_near_copies_of_511_and_513_bytes_link(spark):
+    line = normalised(prose(random.Random(0), 12))[:510] + "a"
+    found = remove_repeated_lines(texts_table(spark, [(0, line), (1, line + "ka")]))
+    assert [row.text for row in found.orderBy("doc_id").collect()] == [line, ""]
+
+
 def test_odd_rows_stay_and_a_later_copy_is_emptied(spark):
     rows = odd_rows()
     found = rows_of(remove_repeated_lines(texts_table(spark, [*rows, (2_000, rows[5][1].upper())])))
