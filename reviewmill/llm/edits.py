@@ -4,8 +4,20 @@ from __future__ import annotations
 
 from os.path import commonprefix
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from reviewmill.llm.buffers import as_bytes, portions
+from reviewmill.operators.arrow import as_numbers, starts_of
+
 _LANDMARK_CHARS = 32
 _SPLIT_ABOVE_CHARS = 256
+_CHARS_AT_ONCE = 1 << 20
+_SYMBOLS = 64
+_ALL_BITS = np.uint64(2**64 - 1)
+# With fewer pairs than this for each word of a bit vector, Python's own integers are faster.
+_PAIRS_PER_WORD = 8
 
 
 def _differing_parts(left: str, right: str) -> tuple[str, str]:
@@ -48,3 +60,69 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     return _upper_bound(left, right) <= allowed or edit_distance(left, right) <= allowed
+
+
+def allowed_edits(lengths: np.ndarray, min_similarity: float) -> np.ndarray:
+    """The most edits between two similar lines, for each length of the longer one."""
+    return np.round((1 - min_similarity) * lengths, 6).astype(np.int64)
+
+
+class Spellings:
+    """Lines with each character folded to one of 64 symbols, which never raises a distance."""
+
+    def __init__(self, lines: pa.Array):
+        self.lengths = as_numbers(pc.utf8_length(lines)).astype(np.int64)
+        self._starts, parts = starts_of(self.lengths), []
+        for rows in portions(self.lengths, _CHARS_AT_ONCE):
+            data, _ = as_bytes(lines[rows])
+            ends_a_character = np.roll(data >> 6 != 0b10, -1)
+            parts.append(data[ends_a_character] & (_SYMBOLS - 1))
+        self._symbols = np.concatenate(parts)
+
+    def _places(self, lines: np.ndarray, words: int) -> np.ndarray:
+        """By word, then by line and symbol, the bits of the positions that hold the symbol."""
+        places = np.zeros((words, len(lines) * _SYMBOLS), np.uint64)
+        word, slots = np.arange(words)[:, None], np.arange(len(lines)) * _SYMBOLS
+        for bit in range(64):
+            symbols = self._symbols.take(self._starts[lines] + 64 * word + bit, mode="clip")
+            places[word, slots + symbols] |= np.uint64(1 << bit)
+        return places
+
+    def possibly_similar(self, pairs: np.ndarray, min_similarity: float) -> np.ndarray:
+        """Of rows (longer line, shorter line), all but those proven to be too many edits apart.
+
+        Runs ``edit_distance`` for all pairs at once. Distances never fall along a diagonal of its
+        table, so a pair is out as soon as the diagonal of the last cell exceeds what is allowed.
+        """
+        words = -(-self.lengths[pairs[:, 0]].max(initial=1) // 64)
+        if len(pairs) < _PAIRS_PER_WORD * words:
+            return pairs
+        lines, slots = np.unique(pairs[:, 0], return_inverse=True)
+        places, slots = self._places(lines, words), slots * _SYMBOLS
+        starts, most = self._starts[pairs[:, 1]], allowed_edits(self.lengths[lines], min_similarity)
+        rising = np.full((words, len(pairs)), _ALL_BITS)
+        falling, reach = np.zeros_like(rising), most.max()
+        for done in range(1, self.lengths[pairs[:, 1]].max() + 1):
+            wanted = slots + self._symbols.take(starts + (done - 1), mode="clip")
+            up, down = np.uint64(1), np.uint64(0)
+            for word in range(min(words, (done + reach) // 64 + 1)):
+                rise, fall = rising[word], falling[word]
+                equal = places[word].take(wanted) | down
+                free = (((equal & rise) + rise) ^ rise) | equal | fall
+                gained, lost = fall | ~(free | rise), rise & free
+                gained, up = gained << 1 | up, gained >> 63
+                lost, down = lost << 1 | down, lost >> 63
+                rising[word], falling[word] = lost | ~(free | gained), gained & free
+            if done % 8 or done < reach:
+                continue
+            longer, shorter = self.lengths[pairs].T
+            bits = (done + longer - shorter - 64 * np.arange(words)[:, None]).clip(0, 64)
+            above = ~(_ALL_BITS << bits.astype(np.uint64))
+            rises, falls = (np.bitwise_count(v & above).sum(0, np.int64) for v in (rising, falling))
+            close = done + rises - falls <= allowed_edits(longer, min_similarity)
+            kept = np.flatnonzero(close | (done > shorter))
+            pairs, slots, starts = pairs.take(kept, 0), slots[kept], starts[kept]
+            rising, falling = rising.take(kept, 1), falling.take(kept, 1)
+            if len(pairs) < _PAIRS_PER_WORD * words:
+                break
+        return pairs

@@ -1,21 +1,24 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-Lines are normalised, and equal ones are reduced to their first occurrence before the shuffle. The
-distinct lines meet on pigeonhole blocks of their SimHash, and only those that have a neighbour
-there fetch their text. Edit similarity is then verified in two steps, so that a large family of
-variants is not compared pair by pair:
-
-1. Each line is compared with its lowest neighbour, which already connects most of a family.
-2. All neighbours that are still in different groups are compared, so no link is lost.
+Lines are normalised, and equal ones are reduced to their first occurrence before the shuffle. Each
+distinct line gets a fingerprint of eight independent SimHashes. Similar lines have similar lengths,
+so lines meet in bands of length, where all fingerprints are compared by matrix products and the
+near pairs are verified by edit similarity. A large band is dealt into buckets, and every two of
+them meet in a task. Pairs that are already connected are skipped, so a large family of variants is
+not verified pair by pair.
+
+Editing a fifth of a line can flip over a third of its fingerprint. No block of bits is both likely
+to survive that and rare among other lines, so the work grows with the square of a band's size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,33 +30,34 @@ from reviewmill.llm.buffers import (
     portions,
     scramble,
 )
-from reviewmill.llm.components import with_roots
+from reviewmill.llm.components import LINK_SCHEMA, as_stars, with_roots
 from reviewmill.llm.documents import (
     KEY,
-    broadcast_if_small,
     join_findings,
     key_columns,
     text_or_empty,
     unused_name,
     using,
 )
-from reviewmill.llm.edits import are_similar
-from reviewmill.llm.hamming import (
-    BUCKET_LIMIT,
-    buckets,
-    majority_bits,
-    near_pairs,
-    pigeonhole_masks,
-)
+from reviewmill.llm.edits import Spellings, allowed_edits, are_similar
+from reviewmill.llm.hamming import majority_bits
 from reviewmill.llm.steps import store
 from reviewmill.operators.arrow import as_numbers, spans, starts_of
 
+FINGERPRINT_BITS = 512
+# Reaches over 99% of the lines that have typos scattered over a fifth of their characters.
+MAX_DISTANCE = 200
+BUCKET_LIMIT = 1 << 17
+
 _CONTENT = r"\p{L}\p{M}\p{N}"
 _BYTES_AT_ONCE = 1 << 16
 _GRAM_BITS = np.uint64(47)
 # Fingerprints are comparable only if their grams are equally wide, so all lines share one width.
 _GRAM_BYTES = 4
-_SEVERAL_GROUPS = -1
+_ZONES = 4
+_BUCKET_BYTES = 48 << 20
+_ROWS_AT_ONCE, _COLUMNS_AT_ONCE = 1 << 10, 1 << 11
+_PAIRS_AT_ONCE = 1 << 14
 
 
 def normalised(line: Column) -> Column:
@@ -62,148 +66,153 @@ def normalised(line: Column) -> Column:
 
 
 def line_fingerprints(lines: pa.Array) -> pa.Array:
-    """The SimHash of each line's set of byte n-grams."""
-    fingerprints = np.zeros(len(lines), np.int64)
+    """Independent SimHashes of each line's set of single bytes and byte n-grams, end to end.
+
+    Long lines of one language share many grams, so a gram counts with the quarter of the line that
+    it stands in. Single bytes and padding leave short lines enough features that survive an edit.
+    """
+    fingerprints = np.zeros((len(lines), FINGERPRINT_BITS // 64), np.int64)
+    padding = pa.scalar(" " * (_GRAM_BYTES - 1), lines.type)
     for rows in portions(byte_lengths(lines) + 1, _BYTES_AT_ONCE):
-        data, lengths = as_bytes(lines[rows])
-        widths = lengths.clip(1, _GRAM_BYTES)
-        counts = lengths - widths + 1
-        grams = eight_bytes(data)[spans(starts_of(lengths), counts)]
-        grams = scramble(grams & np.repeat(byte_masks(widths), counts)) >> (64 - _GRAM_BITS)
+        data, lengths = as_bytes(pc.binary_join_element_wise(padding, padding, lines[rows]))
+        counts = lengths - _GRAM_BYTES + 1
+        grams = eight_bytes(data)[spans(starts_of(lengths), counts)] & byte_masks(_GRAM_BYTES)
+        zones = spans(np.zeros_like(counts), counts) * _ZONES // np.repeat(counts, counts)
+        features = np.concatenate([grams | zones.astype(np.uint64) << 56, data])
         tags = np.arange(len(lengths) + 1, dtype=np.uint64) << _GRAM_BITS
-        tagged = np.sort(np.repeat(tags[:-1], counts) | grams)
+        owners = np.concatenate([np.repeat(tags[:-1], counts), np.repeat(tags[:-1], lengths)])
+        tagged = np.sort(owners | scramble(features) >> (64 - _GRAM_BITS))
         distinct = tagged[np.diff(tagged, append=tags[-1:]) > 0]
-        hashes = scramble(distinct & (tags[1] - np.uint64(1)))
-        fingerprints[rows] = majority_bits(hashes, np.diff(np.searchsorted(distinct, tags)))
-    return pa.array(fingerprints)
+        hashes, sizes = distinct & (tags[1] - 1), np.diff(np.searchsorted(distinct, tags))
+        for word in range(fingerprints.shape[1]):
+            hashes = scramble(hashes)
+            fingerprints[rows, word] = majority_bits(hashes, sizes)
+    return pa.array([words.tobytes() for words in fingerprints], pa.binary())
 
 
 def _distinct_lines(documents: DataFrame) -> DataFrame:
-    """Each distinct line's number ``line``, its ``fingerprint`` and the ``place`` it first has."""
+    """Each distinct line's number ``line``, ``text``, ``fingerprint`` and first ``place``."""
     lines = F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     lines = documents.select(*key_columns(), "text").select(*KEY, lines)
     lines = lines.where(F.col("raw").rlike(f"[{_CONTENT}]"))
     place = F.struct(*KEY, "line_no").alias("place")
     texts = lines.select(place, normalised(F.col("raw")).alias("text"))
-    texts = texts.withColumn("digest", F.xxhash64("text"))
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fingerprints = line_fingerprints(batch["text"])
-            yield batch.drop_columns("text").append_column("fingerprint", fingerprints)
-
-    described = texts.mapInArrow(describe, texts.drop("text").schema.add("fingerprint", "long"))
-    distinct = described.groupBy("fingerprint", "digest").agg(F.min("place").alias("place"))
-    number = F.monotonically_increasing_id().alias("line")
-    return store(distinct.select(number, "fingerprint", "place"))
-
-
-def _neighbourhoods(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """The members that have a neighbour in their bucket, each with the lowest one or itself."""
-    for members, left, right in near_pairs(batches, radius):
-        values = as_numbers(members.flatten().field("fingerprint"))
-        ends, lowest = np.concatenate([left, right]), values.copy()
-        np.minimum.at(lowest, ends, values[np.concatenate([right, left])])
-        paired = np.unique(ends)
-        _, sizes = np.unique(as_numbers(members.value_parent_indices())[paired], return_counts=True)
-        kept = pa.StructArray.from_arrays([values[paired], lowest[paired]], ["fingerprint", "near"])
-        offsets = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
-        yield pa.record_batch({"members": pa.ListArray.from_arrays(offsets, kept)})
-
-
-def _pairs_apart(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of near fingerprints whose lines are not all in one group."""
-    for members, left, right in near_pairs(batches, radius):
-        values, roots = map(as_numbers, members.flatten().flatten())
-        apart = (roots[left] != roots[right]) | (roots[left] == _SEVERAL_GROUPS)
-        low, high = np.sort([values[left[apart]], values[right[apart]]], axis=0)
-        yield pa.record_batch({"fingerprint": low, "near": high})
-
-
-def _with_texts(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add the normalised ``text`` that stands at each line's place."""
-    by_document = lines.groupBy(*(f"place.{name}" for name in KEY))
-    wanted = store(by_document.agg(F.collect_list(F.struct(*lines.columns)).alias("wanted")))
-    joined = documents.select(*key_columns(), "text").join(broadcast_if_small(wanted), KEY)
-    split = joined.select("wanted", F.split("text", "\n").alias("raw"))
-    found = split.select("raw", F.inline("wanted"))
-    text = normalised(F.get("raw", F.col("place.line_no")))
-    return store(found.select(*lines.columns, text.alias("text")).distinct())
-
-
-def _similar_pairs(pairs: DataFrame, min_similarity: float) -> DataFrame:
-    """Of rows with two numbers and their two texts, the numbers whose texts are similar."""
-
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = zip(batch["one_text"].to_pylist(), batch["other_text"].to_pylist())
-            similar = [are_similar(one, other, min_similarity) for one, other in texts]
-            yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
-
-    named = pairs.toDF("one", "other", "one_text", "other_text")
-    return named.mapInArrow(verify, "one long, other long")
-
-
-def _likely_pairs(lines: DataFrame, members: DataFrame) -> DataFrame:
-    """Each line with the first line of its own fingerprint and of its lowest neighbours'."""
-    firsts = lines.groupBy(F.col("fingerprint").alias("near")).agg(
-        F.min(F.struct("place", "line", "text")).alias("first")
-    )
-    itself = lines.select("fingerprint", F.col("fingerprint").alias("near"))
-    partners = itself.unionByName(members.select("fingerprint", "near")).distinct()
-    pairs = lines.join(store(partners.join(firsts, "near")), "fingerprint")
-    return pairs.where("line != first.line").select("line", "first.line", "text", "first.text")
-
-
-def _remaining_pairs(grouped: DataFrame, members: DataFrame, radius: int) -> DataFrame | None:
-    """All pairs of lines with near fingerprints and different roots, if there are any."""
-    groups = grouped.select("fingerprint", "root").distinct()
-    only_root = F.when(F.min("root") == F.max("root"), F.min("root")).otherwise(_SEVERAL_GROUPS)
-    roots = grouped.groupBy("fingerprint").agg(only_root.alias("root"))
-    labelled = F.collect_list(F.struct("fingerprint", "root")).alias("members")
-    found = members.join(roots, "fingerprint").groupBy("bucket").agg(labelled)
-    across = found.mapInArrow(partial(_pairs_apart, radius=radius), "fingerprint long, near long")
-    within = roots.where(F.col("root") == _SEVERAL_GROUPS).select("fingerprint", "fingerprint")
-    if (unsettled := store(across.union(within))).isEmpty():
-        return None
-
-    apart = unsettled.distinct().join(groups, "fingerprint")
-    apart = apart.join(groups.toDF("near", "other"), "near")
-    apart = apart.where("root < other OR (root > other AND fingerprint != near)")
-    texts = grouped.select("fingerprint", "root", "text")
-    one_side = store(apart.join(texts, ["fingerprint", "root"]))
-    pairs = one_side.join(texts.toDF("near", "other", "other_text"), ["near", "other"])
-    return pairs.select("root", "other", "text", "other_text")
-
-
-def _later_variants(
-    documents: DataFrame, lines: DataFrame, radius: int, min_similarity: float, bucket_limit: int
+    distinct = texts.groupBy("text").agg(F.min("place").alias("place"))
+
+    @F.arrow_udf("binary")
+    def describe(texts: pa.Array) -> pa.Array:
+        return line_fingerprints(texts)
+
+    described = distinct.withColumn("fingerprint", describe("text"))
+    return store(described.withColumn("line", F.monotonically_increasing_id()))
+
+
+def _meetings(lines: DataFrame, min_similarity: float, bucket_limit: int) -> DataFrame:
+    """Deal the lines so that any two of similar length share a ``band``, ``low`` and ``high``.
+
+    A line is also a ``guest`` in the band above its own. ``low`` and ``high`` are two buckets of a
+    band, one of which is the line's ``bucket``.
+    """
+    width = 1e-6 - math.log(min(min_similarity, 0.9)) if min_similarity > 0 else math.inf
+    guest = F.explode(F.lit([False, True])).alias("guest")
+    band = F.floor(F.log(F.length("text")) / width) + F.col("guest").cast("long")
+    banded = lines.select("line", "text", "fingerprint", guest).withColumn("band", band)
+    shares = F.greatest(F.count("*") / bucket_limit, F.sum(F.octet_length("text")) / _BUCKET_BYTES)
+    sizes = store(banded.groupBy("band").agg(F.ceil(shares).alias("buckets")))
+    tasks = sizes.agg(F.sum(F.col("buckets") * (F.col("buckets") + 1))).first()[0] or 1
+
+    dealt = banded.join(F.broadcast(sizes), "band")
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("line"), "buckets"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)))
+    ends = {"low": F.least("bucket", "other"), "high": F.greatest("bucket", "other")}
+    return dealt.withColumns(ends).drop("buckets", "other").repartition(tasks, "band", *ends)
+
+
+def _near_pairs(ones: np.ndarray, others: np.ndarray, radius: int) -> Iterator[np.ndarray]:
+    """Some at a time, the rows (one, other) of positions whose fingerprints are within ``radius``.
+
+    A distance is linear in the other's bits, and a float holds two of them exactly, ten bits each.
+    Both are raised so that their highest bit tells whether they exceed the radius.
+    """
+    bits = np.unpackbits(np.pad(ones, ((0, len(ones) % 2), (0, 0))), axis=1).astype(np.float32)
+    slopes = 1 - 2 * bits if radius < FINGERPRINT_BITS else np.zeros_like(bits)
+    bases = (slopes < 0).sum(1, np.int32, keepdims=True) + max(511 - radius, 0)
+    slopes, bases = slopes[::2] + 1024 * slopes[1::2], bases[::2] + 1024 * bases[1::2]
+    too_far, found = np.array([512, 512 << 10], np.int32), []
+    for start in range(0, len(others), _COLUMNS_AT_ONCE):
+        columns = np.unpackbits(others[start : start + _COLUMNS_AT_ONCE], axis=1)
+        flags = (slopes @ columns.astype(np.float32).T).astype(np.int32)
+        flags += bases
+        flags &= too_far[0] | too_far[1]
+        cells = np.flatnonzero(flags != too_far[0] | too_far[1])
+        hits, halves = np.nonzero(flags.take(cells)[:, None] & too_far == 0)
+        row, column = np.divmod(cells[hits], len(columns))
+        found.append(np.column_stack([2 * row + halves, start + column]))
+        if sum(map(len, found)) >= _PAIRS_AT_ONCE or start + len(columns) == len(others):
+            pairs, found = np.concatenate(found), []
+            yield pairs[pairs[:, 0] < len(ones)]
+
+
+def _candidates(
+    meeting: pa.Table, lengths: np.ndarray, radius: int, min_similarity: float
+) -> Iterator[np.ndarray]:
+    """Some at a time, the rows (longer, shorter) of lines with near lengths and fingerprints."""
+    prints = as_bytes(meeting["fingerprint"].combine_chunks())[0].reshape(len(meeting), -1)
+    buckets, guests = as_numbers(meeting["bucket"]), as_numbers(meeting["guest"])
+    firsts = np.searchsorted(lengths, lengths - allowed_edits(lengths, min_similarity))
+    low, high = meeting["low"][0].as_py(), meeting["high"][0].as_py()
+    for own, other in {(low, high), (high, low)}:
+        hosts = np.flatnonzero((buckets == own) & ~guests)
+        partners = np.flatnonzero(buckets == other)
+        for rows in portions(1 + lengths[hosts] // 1024, _ROWS_AT_ONCE):
+            ones = hosts[rows]
+            others = partners[(partners >= firsts[ones[0]]) & (partners < ones[-1])]
+            for near in _near_pairs(prints[ones], prints[others], radius):
+                pairs = np.column_stack([ones[near[:, 0]], others[near[:, 1]]])
+                pairs = pairs[(firsts[pairs[:, 0]] <= pairs[:, 1]) & (pairs[:, 1] < pairs[:, 0])]
+                # Each share is spread over all rows, so the first connects most of a family.
+                shares = 1 + (1 + lengths[pairs[:, 0]] // 1024).sum() // (2 * _PAIRS_AT_ONCE)
+                yield from (pairs[share::shares] for share in range(shares))
+
+
+def _links(meeting: pa.Table, radius: int, min_similarity: float) -> pa.Table:
+    """Links that connect all similar lines of a meeting, which is sorted by length."""
+    texts = meeting["text"].combine_chunks()
+    spellings, roots, groups = Spellings(texts), np.arange(len(texts)), {}
+    for pairs in _candidates(meeting, spellings.lengths, radius, min_similarity):
+        apart = pairs[roots[pairs[:, 0]] != roots[pairs[:, 1]]]
+        for one, other in spellings.possibly_similar(apart, min_similarity).tolist():
+            if roots[one] == roots[other]:
+                continue
+            if are_similar(texts[one].as_py(), texts[other].as_py(), min_similarity):
+                both = (groups.pop(root, [root]) for root in (roots[one], roots[other]))
+                smaller, larger = sorted(both, key=len)
+                larger += smaller
+                roots[smaller], groups[larger[0]] = larger[0], larger
+    stars = as_stars(as_numbers(meeting["line"]), np.arange(len(roots)), roots)
+    return pa.Table.from_batches([stars])
+
+
+def _first_places(
+    lines: DataFrame, radius: int, min_similarity: float, bucket_limit: int
 ) -> DataFrame:
-    """The distinct lines that are connected to a line with an earlier place."""
-    counted = store(lines.groupBy("fingerprint").count())
-    near = buckets(counted, pigeonhole_masks, radius, bucket_limit).mapInArrow(
-        partial(_neighbourhoods, radius=radius),
-        "members array<struct<fingerprint: long, near: long>>",
-    )
-    near = store(near.withColumn("bucket", F.monotonically_increasing_id()))
-    members = near.select("bucket", F.inline("members"))
-    shared = counted.where(F.col("count") > 1).select("fingerprint")
-    involved = store(members.select("fingerprint").union(shared))
-    candidates = lines.join(broadcast_if_small(involved), "fingerprint", "left_semi")
-    candidates = _with_texts(documents, candidates)
-
-    links = _similar_pairs(_likely_pairs(candidates, members), min_similarity)
-    grouped = store(with_roots(candidates, links, "line"))
-    if (remaining := _remaining_pairs(grouped, members, radius)) is not None:
-        links = _similar_pairs(remaining, min_similarity).union(grouped.select("line", "root"))
-        grouped = store(with_roots(grouped.select("line", "place"), links, "line"))
-    firsts = grouped.groupBy("root").agg(F.min_by("line", "place").alias("line"))
-    return store(grouped.select("line").join(firsts, "line", "left_anti"))
+    """The earliest ``place`` of each connected group of similar lines."""
+    if radius < 0 or bucket_limit < 1:
+        raise ValueError("The distance must not be negative, and the limit at least 1.")
+
+    def link(meeting: pa.Table) -> pa.Table:
+        order = pc.sort_indices(pc.utf8_length(meeting["text"]))
+        return _links(meeting.take(order), radius, min_similarity)
+
+    meetings = _meetings(lines, min_similarity, bucket_limit).groupBy("band", "low", "high")
+    links = store(meetings.applyInArrow(link, LINK_SCHEMA))
+    grouped = with_roots(lines.select("line", "place"), links, "line")
+    return store(grouped.groupBy("root").agg(F.min("place").alias("place")).select("place"))
 
 
 def remove_repeated_lines(
     documents: DataFrame,
-    max_distance: int = 3,
+    max_distance: int = MAX_DISTANCE,
     min_similarity: float = 0.8,
     bucket_limit: int = BUCKET_LIMIT,
 ) -> DataFrame:
@@ -211,7 +220,8 @@ def remove_repeated_lines(
 
     Lines are compared without case and punctuation. Two lines link if their fingerprints differ in
     at most ``max_distance`` bits and their edit similarity is at least ``min_similarity``. Of each
-    connected group, the first line of the document with the smallest id stays in ``text``.
+    connected group, the first line of the document with the smallest id stays in ``text``. The
+    default distance suits a similarity of 0.8 or more; at ``FINGERPRINT_BITS`` edits alone decide.
 
     Lines without a letter or digit always stay. A null text stays null and has no lines, and a text
     that loses every line becomes empty. Rows with the same id and text are one document and get the
@@ -219,8 +229,7 @@ def remove_repeated_lines(
     empty table gives no rows, and other columns pass through unless a result has their name.
     """
     lines = _distinct_lines(documents)
-    variants = _later_variants(documents, lines, max_distance, min_similarity, bucket_limit)
-    staying = lines.join(broadcast_if_small(variants), "line", "left_anti").select("place.*")
+    staying = _first_places(lines, max_distance, min_similarity, bucket_limit).select("place.*")
     staying = staying.groupBy(*KEY).agg(F.collect_list("line_no").alias("numbers"))
 
     found, raw, kept = (unused_name(documents, name) for name in ("found", "raw", "kept"))

@@ -6,15 +6,16 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reviewmill.llm import queries
-from reviewmill.llm.edits import are_similar, edit_distance
-from reviewmill.llm.lines import line_fingerprints, remove_repeated_lines
-from tests.llm.brute_force import bits_apart, levenshtein, smallest_linked
+from reviewmill.llm.edits import Spellings, are_similar, edit_distance
+from reviewmill.llm.lines import FINGERPRINT_BITS, MAX_DISTANCE, remove_repeated_lines
+from tests.llm.brute_force import levenshtein, smallest_linked
 from tests.llm.corpora import assert_own_columns_pass, odd_rows, prose, texts_table
 from tests.support import NO_BROADCASTS, rows_of, session_settings
 
@@ -35,17 +36,34 @@ def test_long_lines_are_judged_by_their_true_distance():
     assert are_similar(f"a{huge}b", f"c{huge[:600_000]}d{huge[600_000:]}e", 0.99)
 
 
+@pytest.mark.parametrize("length", [12, 60, 200])
+def test_comparing_many_pairs_at_once_loses_no_similar_pair(length):
+    draws = random.Random(length)
+    # Made-up characters, each line one edit from the one before.
+    lines = ["".join(draws.choices("abcé я😀", k=length))]
+    for _ in range(90):
+        line, at = lines[-1], draws.randrange(len(lines[-1]))
+        lines.append(line[:at] + draws.choice(["", "é", "a", "bя"]) + line[at + 1 :])
+    lines.sort(key=len)
+    pairs = [(one, other) for one in range(len(lines)) for other in range(one)]
+    similar = {(one, other) for one, other in pairs if are_similar(lines[one], lines[other], 0.8)}
+    kept = Spellings(pa.array(lines)).possibly_similar(np.array(pairs), 0.8)
+    assert similar and similar <= set(map(tuple, kept.tolist())) < set(pairs)
+
+
 def normalised(line: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", line.lower()))
 
 
 def without_repeats(texts: list[str], min_similarity: float) -> list[str]:
     lines = sorted({normalised(line) for text in texts for line in text.split("\n")} - {""})
-    prints = dict(zip(lines, line_fingerprints(pa.array(lines)).to_pylist()))
+    chars = {line: Counter(line) for line in lines}
 
     def linked(one: str, other: str) -> bool:
         allowed = (1 - min_similarity) * max(len(one), len(other)) + 1e-9
-        return bits_apart(prints[one], prints[other]) <= 3 and levenshtein(one, other) <= allowed
+        if abs(len(one) - len(other)) > allowed or (chars[one] - chars[other]).total() > allowed:
+            return False
+        return edit_distance(one, other) <= allowed
 
     groups, seen = smallest_linked(lines, linked), Counter()
 
@@ -77,10 +95,26 @@ def test_one_line_of_each_connected_group_stays(spark, min_similarity, bucket_li
 
     with session_settings(spark, plan):
         documents = texts_table(spark, list(enumerate(texts))[::-1])
-        found = remove_repeated_lines(documents, 3, min_similarity, bucket_limit)
+        found = remove_repeated_lines(documents, MAX_DISTANCE, min_similarity, bucket_limit)
         assert [row.text for row in found.orderBy("doc_id").collect()] == expected
 
 
+@pytest.mark.parametrize("settings", [{}, {"max_distance": FINGERPRINT_BITS}])
+def test_variants_go_down_to_the_least_similarity(spark, settings):
+    draws, texts = random.Random(0), []
+    # Made-up lines, each with a copy that has typos in up to a quarter of its characters.
+    for length in (10, 30, 80, 200, 510, 900):
+        for share in (0.05, 0.1, 0.15, 0.2, 0.25):
+            line = normalised(prose(draws, 20))[:length].strip()
+            typos = set(draws.sample(range(len(line)), int(share * len(line))))
+            texts += [line, "".join("x" if at in typos else char for at, char in enumerate(line))]
+        texts.append(line[len(line) // 6 :])
+    expected = without_repeats(texts, 0.8)
+    assert expected.count("") >= 30
+    found = remove_repeated_lines(texts_table(spark, list(enumerate(texts))), **settings)
+    assert [row.text for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_near_copies_of_511_and_513_bytes_link(spark):
     line = normalised(prose(random.Random(0), 12))[:510] + "a"
     found = remove_repeated_lines(texts_table(spark, [(0, line), (1, line + "ka")]))
