@@ -3,14 +3,19 @@
 Every sentence starts a span and ends one. Spans meet on a 128-bit hash, and an aggregation that
 begins inside each task finds the first occurrence of each. Those are joined to the documents, where
 every other span is known to be a repeat. So even a very common passage makes no large group.
+
+A long passage that begins or ends inside a sentence may hold no span. Windows of words are hashed
+at just those places, and are treated like spans from there on.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,7 @@ from reviewmill.operators.arrow import spans
 
 # A sentence ends at a line break, at an ideographic stop, or at a stop before white space.
 _ENDING = re.compile(r"""([.!?…؟।。！？\n](?:(?<=[。！？\n])\s*|["'”’»)\]]*\s+|["'”’»)\]]*\Z))""")
+_WORD = re.compile(r"\S+")
 _BYTES_AT_ONCE = 1 << 22
 _RANGE = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 _RESULT = pa.struct(
@@ -52,11 +58,13 @@ class SpanSize:
 
     A run needs so many ``sentences`` and ``min_words``, since short sentences repeat by chance.
     A run of ``enough_words`` always counts, so a passage of one or two long sentences is found too.
+    So do ``window_words`` words in a row, wherever in a sentence they begin and end.
     """
 
     sentences: int = 3
     min_words: int = 12
     enough_words: int = 25
+    window_words: int = 50
 
     def spans(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
         """The shortest such run [start, end) from each sentence, and up to each sentence.
@@ -67,6 +75,18 @@ class SpanSize:
         backward = ((count - end, count - start) for start, end in self._forward(words[::-1]))
         return sorted({*self._forward(words), *backward})
 
+    def windows(self, sentences: list[list[str]]) -> list[tuple[int, int]]:
+        """Each run [start, end) of ``window_words`` words that has no span strictly inside it.
+
+        That depends on the run's own text alone, so all its occurrences are listed or none.
+        """
+        words = [len(sentence) for sentence in sentences]
+        totals, ends, starts = [0, *accumulate(words)], dict(self._forward(words)), []
+        for at in range(len(words)):
+            last = totals[ends.get(at + 1, len(words))] - self.window_words
+            starts += range(totals[at], min(totals[at + 1], last + 1))
+        return [(start, start + self.window_words) for start in starts]
+
     def _forward(self, words: list[int]) -> Iterable[tuple[int, int]]:
         totals = np.cumsum([0, *words])
         least = np.searchsorted(totals, totals[:-1] + self.min_words)
@@ -92,10 +112,18 @@ def _span_hashes(text: str, size: SpanSize) -> list[bytes]:
     return [xxh3_128_digest(b"\n".join(plain[start:end])) for start, end in size.spans(sentences)]
 
 
-def _hash_spans(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[pa.RecordBatch]:
+def _window_hashes(text: str, size: SpanSize) -> list[bytes]:
+    sentences, _ = _split(text)
+    words = " ".join(map(" ".join, sentences)).lower().encode().split(b" ")
+    return [xxh3_128_digest(b" ".join(words[start:end])) for start, end in size.windows(sentences)]
+
+
+def _hash_runs(
+    batches: Iterable[pa.RecordBatch], hashes_of: Callable[[str], list[bytes]]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in portions(byte_lengths(batch["text"]), _BYTES_AT_ONCE):
-            hashes = [_span_hashes(text, size) for text in batch["text"][rows].to_pylist()]
+            hashes = [hashes_of(text) for text in batch["text"][rows].to_pylist()]
             counts = np.array([len(each) for each in hashes])
             high, low = np.frombuffer(b"".join(map(b"".join, hashes)), np.int64).reshape(-1, 2).T
             keys = batch[rows].select(KEY).take(np.repeat(np.arange(len(counts)), counts))
@@ -103,30 +131,56 @@ def _hash_spans(batches: Iterable[pa.RecordBatch], size: SpanSize) -> Iterator[p
             yield pa.record_batch(columns, [*KEY, "number", "high", "low"])
 
 
-def _without_repeats(text: str | None, firsts: list[dict] | None, size: SpanSize) -> tuple:
+def _first_runs(texts: DataFrame, hashes_of: Callable[[str], list[bytes]]) -> DataFrame:
+    """For each document, the ``ranges`` of the numbers of its runs that occur there first."""
+    schema = f"{KEY_SCHEMA}, number long, high long, low long"
+    hashed = texts.mapInArrow(partial(_hash_runs, hashes_of=hashes_of), schema)
+    firsts = hashed.groupBy("high", "low").agg(F.min(F.struct(*KEY, "number")).alias("first"))
+    numbers = {"start": F.col("number"), "end": F.col("number") + 1}
+    return store(merged_ranges(firsts.select("first.*").withColumns(numbers), KEY))
+
+
+def _later_runs(runs: list[tuple[int, int]], firsts: list[dict] | None) -> list[tuple[int, int]]:
+    numbers = {number for first in firsts or [] for number in range(first["start"], first["end"])}
+    return [run for number, run in enumerate(runs) if number not in numbers]
+
+
+def _word_offsets(text: str, offsets: list[int], totals: list[int], words: list[int]) -> list[int]:
+    """Where the words of these numbers begin, given each sentence's offset and first word."""
+    found = []
+    for at, numbers in groupby(words, lambda word: bisect_right(totals, word) - 1):
+        inner = [word.start() for word in _WORD.finditer(text, *offsets[at : at + 2])]
+        found += [inner[n - totals[at]] if n > totals[at] else offsets[at] for n in numbers]
+    return found
+
+
+def _without_repeats(
+    text: str | None, first_spans: list | None, first_windows: list | None, size: SpanSize
+) -> tuple:
     sentences, offsets = _split(text or "")
-    repeats = dict(enumerate(size.spans(sentences)))
-    for first in firsts or []:
-        for number in range(first["start"], first["end"]):
-            repeats.pop(number, None)
+    totals = [0, *accumulate(map(len, sentences))]
+    runs = [(totals[start], totals[end]) for start, end in size.spans(sentences)]
+    repeats = _later_runs(runs, first_spans) + _later_runs(size.windows(sentences), first_windows)
     if not repeats:
         return text, len(sentences), 0, []
-    covered = np.zeros(len(offsets), bool)
-    for start, end in repeats.values():
+    covered = np.zeros(totals[-1] + 1, bool)
+    for start, end in repeats:
         covered[start:end] = True
-    borders = [offsets[at] for at in np.flatnonzero(np.diff(covered, prepend=False))]
+    changes = np.flatnonzero(np.diff(covered, prepend=False)).tolist()
+    borders = _word_offsets(text, offsets, totals, changes)
+    touched = np.logical_or.reduceat(covered, totals[:-1])
     kept = zip([0, *borders[1::2]], [*borders[::2], len(text)])
     removed = list(zip(borders[::2], borders[1::2]))
-    return "".join(text[a:b] for a, b in kept), len(sentences), int(covered.sum()), removed
+    return "".join(text[a:b] for a, b in kept), len(sentences), int(touched.sum()), removed
 
 
 def remove_repeated_passages(documents: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
-    """Remove from ``text`` each sentence inside a span that has occurred before.
+    """Remove from ``text`` each span of sentences and each window of words that occurred before.
 
     Earlier means in a document with a smaller id, or further up in the same one. Sentences are
     compared without their case, spacing and final stop, and go with the white space after them.
     Adds ``n_sentences``, ``n_removed_sentences`` and ``removed_spans`` (code point ranges
-    [start, end) of the input).
+    [start, end) of the input). A sentence that a window takes only part of counts as removed.
 
     A text that is null, empty or shorter than a span stays as it is, and one that is wholly
     repeated becomes empty. Rows with the same id and text are one document and get the same result.
@@ -135,17 +189,18 @@ def remove_repeated_passages(documents: DataFrame, size: SpanSize = SpanSize())
     """
     text = F.make_valid_utf8("text")
     texts = documents.where(F.col("text").isNotNull()).select(*key_columns(), text.alias("text"))
-    schema = f"{KEY_SCHEMA}, number long, high long, low long"
-    hashed = texts.mapInArrow(partial(_hash_spans, size=size), schema)
-    firsts = hashed.groupBy("high", "low").agg(F.min(F.struct(*KEY, "number")).alias("first"))
-    numbers = {"start": F.col("number"), "end": F.col("number") + 1}
-    firsts = store(merged_ranges(firsts.select("first.*").withColumns(numbers), KEY))
+    # One after the other, so that the two shuffles are never on disk together.
+    of_spans = _first_runs(texts, partial(_span_hashes, size=size)).toDF(*KEY, "spans")
+    of_windows = _first_runs(texts, partial(_window_hashes, size=size)).toDF(*KEY, "windows")
+    firsts = store(of_spans.join(of_windows, KEY, "full"))
 
     @F.arrow_udf(from_arrow_type(_RESULT))
-    def remove(texts: pa.Array, ranges: pa.Array) -> pa.Array:
-        results = (_without_repeats(a.as_py(), b.as_py(), size) for a, b in zip(texts, ranges))
+    def remove(texts: pa.Array, first_spans: pa.Array, first_windows: pa.Array) -> pa.Array:
+        rows = zip(texts, first_spans, first_windows)
+        results = (_without_repeats(*(value.as_py() for value in row), size) for row in rows)
         return pa.array(results, _RESULT)
 
     found = unused_name(documents, "found")
     joined = join_findings(documents, firsts.hint("shuffle_hash"), found)
-    return with_fields(joined, remove(text, F.col(found)["ranges"])).drop(found)
+    results = remove(text, F.col(found)["spans"], F.col(found)["windows"])
+    return with_fields(joined, results).drop(found)

@@ -53,6 +53,19 @@ def test_odd_rows_stay_and_a_respelt_passage_goes(spark):
     assert remove_repeated_passages(texts_table(spark, [])).collect() == []
 
 
+def test_a_long_passage_goes_though_it_begins_and_ends_inside_sentences(spark):
+    draws, texts, expected = random.Random(2), [], []
+    for parts in [(18, 9, 9, 24), (24, 3, 23), (30, 30), (70,), (24, 3, 22)]:
+        passage = " ".join(sentence(draws, count) for count in parts).removesuffix(".")
+        first, later = f"One {passage} two.", f"Three 😀 {passage} four."
+        texts += [first, later]
+        expected += [(first, 0), ("Three 😀 four.", len(parts)) if sum(parts) >= 50 else (later, 0)]
+    texts.append(sentence(draws, 50))
+    expected.append((texts[-1], 0))
+    found = remove_repeated_passages(texts_table(spark, list(enumerate(texts)))).orderBy("doc_id")
+    assert found.select("text", "n_removed_sentences").collect() == expected
+
+
 def test_the_query_empties_later_copies(spark, data_dir, corpus_sql):
     found = {row.doc_id: row for row in queries.deduplicated_passages(spark, data_dir).collect()}
     documents = corpus_sql("SELECT *, min(doc_id) OVER (PARTITION BY text) AS first FROM documents")
