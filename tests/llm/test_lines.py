@@ -17,7 +17,7 @@ from reviewmill.llm.edits import Spellings, are_similar, edit_distance
 from reviewmill.llm.lines import FINGERPRINT_BITS, MAX_DISTANCE, remove_repeated_lines
 from tests.llm.brute_force import levenshtein, smallest_linked
 from tests.llm.corpora import assert_own_columns_pass, odd_rows, prose, texts_table
-from tests.support import NO_BROADCASTS, rows_of, session_settings
+from tests.support import NO_BROADCASTS, rows_of, session_settings, with_cores
 
 
 @settings(deadline=None, database=None)
@@ -134,3 +134,23 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     texts = [row.text for row in queries.read_documents(spark, tiny_dir).sort("doc_id").collect()]
     found = queries.deduplicated_lines(spark, tiny_dir).sort("doc_id").collect()
     assert [row.text for row in found] == without_repeats(texts, 0.8)
+
+
+def test_many_buckets_are_shuffled_a_part_at_a_time(spark, monkeypatch):
+    draws, shuffled = random.Random(0), []
+    # Made-up lines of one length, each with a copy that has a typo.
+    firsts = ["".join(draws.choices("abcdefghijklmnop", k=40)) for _ in range(120)]
+    texts = firsts + [f"x{line[1:]}" for line in firsts]
+
+    def counted(wave, *columns):
+        if columns == ("band", "low", "high"):
+            shuffled.append(wave.count())
+        return group(wave, *columns)
+
+    documents = texts_table(spark, list(enumerate(texts)))
+    group = type(documents).groupBy
+    monkeypatch.setattr(type(documents), "groupBy", counted)
+    with with_cores(4):
+        found = remove_repeated_lines(documents, bucket_limit=60)
+    assert [row.text for row in found.orderBy("doc_id").collect()] == firsts + [""] * 120
+    assert sum(shuffled) == 8 * len(texts) and max(shuffled) < 3 * len(texts)
