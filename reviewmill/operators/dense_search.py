@@ -4,6 +4,9 @@ The exact search multiplies large blocks of vectors and keeps each one's best fe
 search is neighbour descent (Dong, Charikar and Li, 2011): every vector keeps a short list of
 neighbours, and in each pass the vectors around one vector are compared with each other. It ends
 once a sample, whose true neighbours are known, has found the wanted share of them.
+
+A pass of the descent ships every vector to dozens of small groups. Where the vectors fill several
+cells of an inverted file, they first search their nearest cells, which leaves few passes or none.
 """
 
 import itertools
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.arrow import as_matrix, as_numbers
 from reviewmill.operators.blocks import search_in_blocks
+from reviewmill.operators.cells import PROBES, cell_count, search_cells, with_cells
 from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.sources.tables import spread
@@ -91,9 +95,17 @@ def _descend(vectors: DataFrame, count: int, recall: float) -> DataFrame:
     total, floors = vectors.count(), _true_floors(vectors, count)
     wanted = recall * min(total, CALIBRATION_QUERIES) * min(count, total - 1)
     length, found, lists = 3 * count, 0, None
+    probes = []
+    if (cells := cell_count(total)) > 1:
+        vectors, probes = with_cells(vectors, total), [at for at in PROBES if at.start < cells]
     for seed in itertools.count():
-        groups = comparison_groups(vectors, lists and lists.rows, total, length, seed)
-        earlier, lists = lists, Scratch(_improved(vectors, lists and lists.rows, groups, length))
+        known = _with_floors(vectors, lists and lists.rows, length)
+        if lists and probes:
+            hits = _hits_in_cells(known, probes.pop(0), length)
+        else:
+            groups = comparison_groups(vectors, lists and lists.rows, total, length, seed)
+            hits = _hits_in_groups(known.select("id", "vector", "floor"), groups, length)
+        earlier, lists = lists, Scratch(_merged(hits, lists and lists.rows, length))
         if earlier:
             earlier.release()
         of_sample = _best(lists.rows.join(F.broadcast(floors), "query"), count)
@@ -138,19 +150,30 @@ def comparison_groups(
     return at_random(seed).union(listed).union(listing)
 
 
-def _improved(
-    vectors: DataFrame, lists: DataFrame | None, groups: DataFrame, length: int
-) -> DataFrame:
-    known = vectors.select("id", "vector", F.lit(-2.0).alias("floor"))
-    if lists is not None:
-        full = lists.groupBy(F.col("query").alias("id")).agg(
-            F.when(F.count("*") >= length, F.min("similarity")).alias("last")
-        )
-        floor = F.coalesce("last", "floor").alias("floor")
-        known = known.join(full, "id", "left").select("id", "vector", floor)
+def _with_floors(vectors: DataFrame, lists: DataFrame | None, length: int) -> DataFrame:
+    """Add the ``floor`` that a hit must reach to enter the vector's list."""
+    if lists is None:
+        return vectors.withColumn("floor", F.lit(-2.0))
+    full = lists.groupBy(F.col("query").alias("id")).agg(
+        F.when(F.count("*") >= length, F.min("similarity")).alias("floor")
+    )
+    return vectors.join(full, "id", "left").fillna(-2.0, "floor")
+
+
+def _hits_in_cells(known: DataFrame, probes: range, length: int) -> DataFrame:
+    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        return _multiply(length, asked, offered, as_numbers(asked["floor"]))
+
+    return search_cells(known, probes, search, _hit_schema(known))
+
+
+def _hits_in_groups(known: DataFrame, groups: DataFrame, length: int) -> DataFrame:
     members = F.collect_set(F.struct("id", "floor", "vector")).alias("members")
     gathered = lookup(groups.repartition("group"), known, "id").groupBy("group").agg(members)
-    hits = gathered.mapInArrow(partial(_compare_members, length), _hit_schema(vectors))
+    return gathered.mapInArrow(partial(_compare_members, length), _hit_schema(known))
+
+
+def _merged(hits: DataFrame, lists: DataFrame | None, length: int) -> DataFrame:
     pairs = (hits if lists is None else hits.union(lists)).groupBy("query", "neighbour")
     return _best(pairs.agg(F.max("similarity").alias("similarity")), length)
 
@@ -185,17 +208,22 @@ def _leading(
     """Each row's best ``count`` cells above its floor, with all that tie with the last of them."""
     last = -min(count, cosines.shape[1])
     floors = np.maximum(np.partition(cosines, last, axis=1)[:, last], floors)
-    return np.nonzero(cosines >= floors[:, None] - _MARGIN)
+    return np.divmod(np.flatnonzero(cosines >= floors[:, None] - _MARGIN), cosines.shape[1])
 
 
 def _multiply(
-    count: int, queries: pa.Table | pa.RecordBatch, candidates: pa.Table | pa.RecordBatch
+    count: int,
+    queries: pa.Table | pa.RecordBatch,
+    candidates: pa.Table | pa.RecordBatch,
+    floors: np.ndarray | float = -2.0,
 ) -> pa.Table:
     asked, offered, found = _unit(queries["vector"]), _unit(candidates["vector"]), []
+    floors = np.broadcast_to(floors, len(asked))
     for start in range(0, len(asked), _ROWS_PER_PRODUCT):
-        cosines = asked[start : start + _ROWS_PER_PRODUCT] @ offered.T
+        some = slice(start, start + _ROWS_PER_PRODUCT)
+        cosines = asked[some] @ offered.T
         # One more than needed, because a query may meet itself.
-        rows, columns = _leading(cosines, count + 1)
+        rows, columns = _leading(cosines, count + 1, floors[some])
         found.append((rows + start, columns, cosines[rows, columns]))
     rows, columns, cosines = map(np.concatenate, zip(*found))
     query, neighbour = queries["query"].take(rows), candidates["neighbour"].take(columns)
