@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewmill.plans import dimensions, facts, marts, staging
 from reviewmill.plans.staging_table import Runs, StagingTable
 from reviewmill.sources.folders import matching_paths
+from reviewmill.sources.formats import COMPACT_PARQUET
 from reviewmill.sources.stored import StoredTable
 from reviewmill.sources.tables import read_table
 from reviewmill.workspace import materialize, output_folder, side_by_side
@@ -30,7 +31,8 @@ def layer_of(name: str) -> str:
 def stored_table(spark: SparkSession, output_dir: str | None, name: str) -> StoredTable:
     """A warehouse table by name, in the folder of its layer."""
     kind = StagingTable if name in STAGING_TABLES else StoredTable
-    return kind(spark, f"{output_folder(spark, output_dir)}/{layer_of(name)}/{name}")
+    path = f"{output_folder(spark, output_dir)}/{layer_of(name)}/{name}"
+    return kind(spark, path, file_format=COMPACT_PARQUET)
 
 
 def register_views(spark: SparkSession, output_dir: str) -> list[str]:
@@ -97,7 +99,8 @@ class Warehouse:
     def keep(self, *names: str) -> Warehouse:
         """Compute independent tables once into scratch space, because several steps read them."""
         plans = [getattr(self, name) for name in names]
-        for name, kept in zip(names, side_by_side(self.spark, materialize, plans)):
+        store = partial(materialize, file_format=COMPACT_PARQUET)
+        for name, kept in zip(names, side_by_side(self.spark, store, plans)):
             setattr(self, name, kept)
         return self
 
