@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from reviewmill.models import trees
-from reviewmill.models.shards import pack, unpack
+from reviewmill.models.shards import Shard, pack, unpack
 from reviewmill.operators.arrow import as_lists
 
 
@@ -37,3 +37,16 @@ def test_a_shard_is_tallied_in_parts_with_the_same_counts(monkeypatch):
     monkeypatch.setattr(trees, "_TALLIED_VISITS", 10**9, raising=False)
     at_once, high = tallied()
     assert in_parts.equals(at_once) and low < 0.7 * high
+
+
+def test_a_bootstrap_is_drawn_in_little_more_than_a_byte_for_each_row_and_tree():
+    numbers, growth = np.arange(20_000) * 7_919, trees._Growth(100, 2, 20)
+    shard = Shard(0, np.int32([]), pa.record_batch({"draw": numbers}))
+    tracemalloc.start()
+    try:
+        sample = growth._sample(shard)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = np.searchsorted(trees._POISSON_STEPS, growth._uniform(numbers, 100))
+    assert np.array_equal(sample, expected) and peak < 2 * sample.size
