@@ -35,3 +35,13 @@ def test_of_equal_responses_only_the_first_gets_the_gradient():
     peaks, backward = layers.pooled_convolutions(vectors, lengths, weights, (1,), 1)
     assert peaks.ravel().tolist() == [3, -2, 5]
     assert backward(np.ones((3, 1)), {}).ravel().tolist() == [0, 1, 0, 1, 1, 0]
+
+
+def test_repeated_tokens_may_share_one_vector():
+    random, widths = np.random.default_rng(0), (2, 5)
+    weights = {f"filters_{width}": random.normal(size=(3 * width + 1, 7)) for width in widths}
+    vectors, lengths = random.normal(size=(6, 3)), np.array([1, 2, 9, 28])
+    tokens, weights["embedding"] = random.integers(6, size=40), vectors
+    expected, _ = layers.pooled_convolutions(vectors[tokens], lengths, weights, widths, 2)
+    found = layers.pooled_tokens(tokens, lengths, weights, widths, 2)
+    assert np.allclose(found, expected, rtol=0, atol=1e-12)
