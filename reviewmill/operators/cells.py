@@ -8,20 +8,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reviewmill.operators.arrow import as_lists, as_matrix, sum_by_id
+from reviewmill.operators.arrow import as_lists, as_matrix, as_numbers, sum_by_id
 from reviewmill.sources.tables import spread
 from reviewmill.workspace import materialize
 
 CELL_ROWS = 16_384
 FITTED_ROWS = 16_384
 # Places in a vector's list of nearest cells. Their end bounds the work for each vector.
-PROBES = (range(2), range(2, 4), range(4, 8), range(8, 16), range(16, 32))
+PROBES = tuple(range(*ends) for ends in pairwise((0, 2, 4, 8, 16, 32, 48, 64, 96, 128)))
 
 _MAX_CELLS = 1_024
 _FITTING_STEPS = 10
@@ -54,6 +55,23 @@ def with_cells(vectors: DataFrame, total: int) -> DataFrame:
     return materialize(located)
 
 
+def joined_probes(
+    vectors: DataFrame, truth: DataFrame, probes: list[range], recall: float
+) -> list[range]:
+    """Make one round of the later ``probes`` that a small sample's ``truth`` shows to be needed.
+
+    Every round shuffles all lists. The first stays apart, since its floors spare the others hits.
+    """
+    homes = vectors.select(F.col("id").alias("neighbour"), F.col("cells")[0].alias("cell"))
+    wanted = homes.join(F.broadcast(truth), "neighbour").select(F.col("query").alias("id"), "cell")
+    place = F.array_position(F.array_append("cells", F.col("cell")), F.col("cell"))
+    places = as_numbers(vectors.join(F.broadcast(wanted), "id").select(place).toArrow()[0])
+    needed = [at for at in probes[1:] if np.mean(places <= at.start) < recall]
+    if not needed:
+        return probes
+    return [probes[0], range(needed[0].start, needed[-1].stop), *probes[1 + len(needed) :]]
+
+
 def search_cells(
     vectors: DataFrame, probes: range, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -7,6 +7,7 @@ once a sample, whose true neighbours are known, has found the wanted share of th
 
 A pass of the descent ships every vector to dozens of small groups. Where the vectors fill several
 cells of an inverted file, they first search their nearest cells, which leaves few passes or none.
+Only the descent follows spare neighbours, so until it starts a list holds just the wanted ones.
 """
 
 import itertools
@@ -22,15 +23,16 @@ from pyspark.sql import functions as F
 
 from reviewmill.operators.arrow import as_matrix, as_numbers
 from reviewmill.operators.blocks import search_in_blocks
-from reviewmill.operators.cells import PROBES, cell_count, search_cells, with_cells
+from reviewmill.operators.cells import PROBES, cell_count, joined_probes, search_cells, with_cells
 from reviewmill.operators.joins import can_broadcast, lookup
 from reviewmill.operators.ranking import top_per_group
 from reviewmill.sources.tables import spread
-from reviewmill.workspace import Scratch, materialize
+from reviewmill.workspace import Scratch, materialize, releasing_shuffles
 
 CALIBRATION_QUERIES = 256
 
 _ROWS_PER_PRODUCT = 256
+_LANES = 128
 _MARGIN = 1e-8
 _RANDOM_GROUP_LISTS = 8
 _STALLED_GAIN = 0.02
@@ -92,32 +94,36 @@ def _hits_of_surplus(vectors: DataFrame, listable: DataFrame, count: int) -> Dat
 
 def _descend(vectors: DataFrame, count: int, recall: float) -> DataFrame:
     """Improve the lists until they reach the recall; lists grow only when progress stalls."""
-    total, floors = vectors.count(), _true_floors(vectors, count)
+    total, truth = vectors.count(), _true_hits(vectors, count)
+    floors = truth.groupBy("query").agg(F.min("similarity").alias("floor"))
     wanted = recall * min(total, CALIBRATION_QUERIES) * min(count, total - 1)
     length, found, lists = 3 * count, 0, None
     probes = []
     if (cells := cell_count(total)) > 1:
         vectors, probes = with_cells(vectors, total), [at for at in PROBES if at.start < cells]
+        probes = joined_probes(vectors, truth, probes, recall)
     for seed in itertools.count():
-        known = _with_floors(vectors, lists and lists.rows, length)
+        kept = count if probes else length
+        known = _with_floors(vectors, lists and lists.rows, kept)
         if lists and probes:
-            hits = _hits_in_cells(known, probes.pop(0), length)
+            hits = _hits_in_cells(known, probes.pop(0), kept)
         else:
             groups = comparison_groups(vectors, lists and lists.rows, total, length, seed)
-            hits = _hits_in_groups(known.select("id", "vector", "floor"), groups, length)
-        earlier, lists = lists, Scratch(_merged(hits, lists and lists.rows, length))
+            hits = _hits_in_groups(known.select("id", "vector", "floor"), groups, kept)
+        with releasing_shuffles(vectors.sparkSession):
+            earlier, lists = lists, Scratch(_merged(hits, lists and lists.rows, kept))
         if earlier:
             earlier.release()
         of_sample = _best(lists.rows.join(F.broadcast(floors), "query"), count)
         before, found = found, of_sample.where(f"similarity >= floor - {_MARGIN}").count()
         if found >= wanted:
             return lists.rows
-        if found - before < _STALLED_GAIN * wanted:
+        if kept == length and found - before < _STALLED_GAIN * wanted:
             length += length // 2
 
 
-def _true_floors(vectors: DataFrame, count: int) -> DataFrame:
-    """For a sample of fixed size, the similarity of each one's last true neighbour."""
+def _true_hits(vectors: DataFrame, count: int) -> DataFrame:
+    """The true neighbours of a sample of fixed size."""
     drawn = vectors.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
     sample = drawn.select(F.col("id").alias("query"), "vector").toArrow()
 
@@ -126,7 +132,7 @@ def _true_floors(vectors: DataFrame, count: int) -> DataFrame:
             yield from _multiply(count, sample, batch).to_batches()
 
     hits = vectors.withColumnRenamed("id", "neighbour").mapInArrow(scan, _hit_schema(vectors))
-    return materialize(_best(hits, count).groupBy("query").agg(F.min("similarity").alias("floor")))
+    return materialize(_best(hits, count))
 
 
 def comparison_groups(
@@ -211,6 +217,20 @@ def _leading(
     return np.divmod(np.flatnonzero(cosines >= floors[:, None] - _MARGIN), cosines.shape[1])
 
 
+def _hopeful(asked: np.ndarray, offered: np.ndarray, count: int, floors: np.ndarray) -> np.ndarray:
+    """The offered rows that may lead for an asked one, with room for single precision's error.
+
+    What the peaks of ``count`` separate lanes all reach is a floor too, and needs little sorting.
+    """
+    if len(offered) < _LANES or count > _LANES:
+        return np.arange(len(offered))
+    cosines = asked.astype(np.float32) @ offered.T
+    lanes = cosines[:, len(offered) % _LANES :].reshape(len(asked), -1, _LANES).max(axis=1)
+    floors = np.maximum(np.partition(lanes, -count, axis=1)[:, -count], floors, dtype=np.float32)
+    error = (offered.shape[1] + 4) * np.finfo(np.float32).eps
+    return np.flatnonzero((cosines >= floors[:, None] - error).any(axis=0))
+
+
 def _multiply(
     count: int,
     queries: pa.Table | pa.RecordBatch,
@@ -218,13 +238,14 @@ def _multiply(
     floors: np.ndarray | float = -2.0,
 ) -> pa.Table:
     asked, offered, found = _unit(queries["vector"]), _unit(candidates["vector"]), []
-    floors = np.broadcast_to(floors, len(asked))
+    floors, rounded = np.broadcast_to(floors, len(asked)), offered.astype(np.float32)
     for start in range(0, len(asked), _ROWS_PER_PRODUCT):
         some = slice(start, start + _ROWS_PER_PRODUCT)
-        cosines = asked[some] @ offered.T
-        # One more than needed, because a query may meet itself.
+        # One more than needed, because a query may meet itself. No product is left empty.
+        hopeful = np.union1d(_hopeful(asked[some], rounded, count + 1, floors[some]), 0)
+        cosines = asked[some] @ offered[hopeful].T
         rows, columns = _leading(cosines, count + 1, floors[some])
-        found.append((rows + start, columns, cosines[rows, columns]))
+        found.append((rows + start, hopeful[columns], cosines[rows, columns]))
     rows, columns, cosines = map(np.concatenate, zip(*found))
     query, neighbour = queries["query"].take(rows), candidates["neighbour"].take(columns)
     hits = pa.table({"query": query, "neighbour": neighbour, "similarity": cosines})

@@ -26,3 +26,25 @@ def test_cells_spare_the_descent_unless_they_fall_short(spark, monkeypatch, prob
     assert np.allclose([row.similarity - truth[row.query, row.neighbour] for row in found], 0)
     assert np.mean([row.similarity >= fifth[row.query] - 1e-12 for row in found]) >= 0.93
     assert (groups.call_count == 1) == (probes is cells.PROBES)
+
+
+def test_vectors_without_clusters_search_their_cells_in_two_rounds(spark, monkeypatch):
+    rounds = mock.Mock(wraps=dense_search._hits_in_cells)
+    monkeypatch.setattr(dense_search, "_hits_in_cells", rounds)
+    monkeypatch.setattr(cells, "CELL_ROWS", 100)
+    matrix = np.random.default_rng(0).normal(size=(800, 64))
+    found = dense_search.nearest_vectors(vector_frame(spark, matrix), 5, recall=0.95).collect()
+
+    nearest = np.argsort(cosines(matrix), axis=1)[:, -5:].tolist()
+    expected = [(query, other) for query, others in enumerate(nearest) for other in others]
+    assert sorted((row.query, row.neighbour) for row in found) == sorted(expected)
+    assert [call.args[1:] for call in rounds.call_args_list] == [(range(2), 5), (range(2, 8), 5)]
+
+
+@pytest.mark.parametrize("spread", [1.0, 1e-3, 1e-4])
+def test_single_precision_rules_out_no_leading_vector(spread):
+    matrix = 1 + spread * np.random.default_rng(0).normal(size=(1_000, 64))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    hopeful = dense_search._hopeful(matrix[:8], matrix.astype(np.float32), 5, np.full(8, -2.0))
+    assert set(np.argsort(matrix[:8] @ matrix.T, axis=1)[:, -5:].ravel()) <= set(hopeful)
+    assert spread < 1 or len(hopeful) < 60
