@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -86,3 +87,16 @@ def test_planted_themes_are_found_alike_by_one_shard_and_by_many(spark, monkeypa
     assert [total for _, total in sums] == pytest.approx([1, 1, 1])
     expected = held.assign(documents, "key").orderBy("key").select("topic_shares").collect()
     assert np.allclose(mixed, expected, atol=1e-4)
+
+
+def test_slow_documents_share_their_steps_and_keep_their_mixtures(monkeypatch):
+    random, prior = np.random.default_rng(0), np.full((4, 1), 0.25)
+    counts = random.multinomial(random.integers(1, 16, 30_000), [1 / 200] * 200)
+    documents = SparseRows(*counts.nonzero(), counts[counts > 0] * 1.0, len(counts))
+    odds = mixtures.odds(mixtures.expected_logs(1 + 50 * random.gamma(0.5, size=(4, 200)), axis=1))
+    blocks = list(mixtures.blocks(documents))
+    monkeypatch.setattr(mixtures, "_pull", steps := mock.Mock(wraps=mixtures._pull))
+    apart, steps_apart = [mixtures.infer(block, odds, prior) for block in blocks], steps.call_count
+    together = mixtures.infer_together(blocks, odds, prior)
+    assert np.allclose(np.hstack(together), np.hstack(apart), rtol=0, atol=1e-4)
+    assert steps.call_count - steps_apart < 0.6 * steps_apart
