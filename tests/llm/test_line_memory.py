@@ -7,6 +7,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from reviewmill.llm import lines
 
@@ -29,3 +30,12 @@ def test_a_meeting_is_linked_with_one_working_copy_of_its_texts():
         tracemalloc.stop()
     assert peak < 1.5 * meeting["text"].nbytes
     assert links.to_pylist() == [{"node": 0, "root": count - 1}]
+
+
+def test_a_meeting_is_small_even_if_all_lines_are_equally_long(spark):
+    text, prints = F.lpad(F.col("id").cast("string"), 400, "a"), F.lit(bytes(64))
+    rows = spark.range(100_000).select("id", text, prints).toDF("line", "text", "fingerprint")
+    held = F.sum(F.octet_length("text") + F.octet_length("fingerprint")).alias("held")
+    for wave in lines._waves(rows, 0.8, lines.BUCKET_LIMIT):
+        meetings = wave.groupBy("band", "low", "high").agg(held).collect()
+        assert max(meeting.held for meeting in meetings) < 32 << 20
